@@ -1,0 +1,74 @@
+"""Append-only streams derived from events: first deliveries, conversions and price alerts.
+
+Where a function takes a ``horizon`` in seconds, events later than that are dropped and state older
+than that is freed. Without one, nothing is ever dropped and the state grows with the stream.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketgraph.functions.checks import finite_price
+from marketgraph.functions.times import HOUR, seconds_between, slot_start
+from marketgraph.operators.journeys import USER_PRODUCT, timed_actions
+from marketgraph.schemas import EVENT_SCHEMA, INTENT, PURCHASE
+
+CONVERSION_SCHEMA = (
+    "user_id string, product_id string, intent_time timestamp, purchase_time timestamp, "
+    "delay_seconds bigint"
+)
+ALERT_SCHEMA = (
+    "line_id bigint, product_id string, product_cat string, price double, min_price double, "
+    "max_price double, alert string"
+)
+
+
+def first_deliveries(events: DataFrame, horizon: int | None = None) -> DataFrame:
+    """Each timed event once. Events have no id, so two are the same if all their fields are."""
+    content = events.select(*StructType.fromDDL(EVENT_SCHEMA).names)
+    return _once(content.where(F.col("event_time").isNotNull()), "event_time", horizon)
+
+
+def conversions(events: DataFrame, within: int = HOUR, horizon: int | None = None) -> DataFrame:
+    """The pairs of an intent and a purchase by the same user at most ``within`` seconds later.
+
+    Either may arrive first. The join key includes a time slot, so the events of a very active
+    user and product are spread over many tasks and meet only their neighbours in time.
+    """
+
+    def instants(action: str, name: str) -> DataFrame:
+        rows = timed_actions(events, action).select(*USER_PRODUCT, F.col("event_time").alias(name))
+        return _once(rows, name, horizon)
+
+    wanted, bought = F.col("intent_time"), F.col("purchase_time")
+    intents = instants(INTENT, "intent_time").withColumn("slot", slot_start(wanted, within))
+    reachable = F.array(slot_start(bought, within), slot_start(bought, within) - within)
+    purchases = instants(PURCHASE, "purchase_time").withColumn("slot", F.explode(reachable))
+    return (
+        intents.join(purchases, [*USER_PRODUCT, "slot"])
+        .where(bought.between(wanted, wanted + F.expr(f"INTERVAL {within:d} SECONDS")))
+        .select(*USER_PRODUCT, wanted, bought, seconds_between(wanted, bought).alias("delay_seconds"))
+    )
+
+
+def price_alerts(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The events priced outside their category's range, or in a category that has none."""
+    price = F.col("price")
+    alert = (
+        F.when(F.col("min_price").isNull(), "unknown_category")
+        .when(price < F.col("min_price"), "too_low")
+        .when(price > F.col("max_price"), "too_high")
+    )
+    return (
+        events.where(finite_price().isNotNull() & F.col("product_cat").isNotNull())
+        .join(ranges, "product_cat", "left")
+        .withColumn("alert", alert)
+        .where(F.col("alert").isNotNull())
+        .select(*StructType.fromDDL(ALERT_SCHEMA).names)
+    )
+
+
+def _once(rows: DataFrame, time: str, horizon: int | None) -> DataFrame:
+    if horizon is not None:
+        rows = rows.withWatermark(time, f"{horizon} seconds")
+    return rows.dropDuplicates()
