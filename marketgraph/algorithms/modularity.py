@@ -35,10 +35,7 @@ def segment_hierarchy(
     members = network.nodes.select("node_id", "node")
     hierarchy, best = [], float("-inf")
     for level in range(1, levels + 1):
-        with sending(both_ways(links, "weight"), nodes) as send:
-            state = nodes.withColumn("community", F.col("node"))
-            for sweep in range(sweeps):
-                state = scratch.save(_move_nodes(state, send, volume, sweep))
+        state = _local_moves(nodes, links, volume, sweeps, scratch)
         joins = state.select("node", "community")
         nodes, spread = scratch.save_measuring(
             _merged_nodes(state), squares=F.sum((F.col("strength") / volume) ** 2)
@@ -54,48 +51,42 @@ def segment_hierarchy(
     return scratch.finish(_named(reduce(DataFrame.unionByName, hierarchy)))
 
 
-def _move_nodes(state: DataFrame, send: Send, volume: float, sweep: int) -> DataFrame:
-    """Move half of the nodes to the neighbouring community that gains most modularity.
+def _local_moves(
+    nodes: DataFrame, links: DataFrame, volume: float, sweeps: int, scratch: Scratch
+) -> DataFrame:
+    """Start every node in a ``community`` of its own and let it move to the best one nearby.
 
-    If all moved at once, neighbours would swap places for ever. Two successive sweeps take
-    complementary random halves.
+    If all moved at once, neighbours would swap places for ever. So two successive sweeps take
+    complementary random halves, and a lone node that may itself leave attracts only later nodes.
     """
-    totals = state.groupBy("community").agg(
-        F.sum("strength").alias("total"), F.count("*").alias("size")
-    )
-    placed = lookup_join(state, totals, ["community"]).withColumn(
-        "moves", (scramble(sweep // 2, "luck") > 0) == F.lit(sweep % 2 == 0)
-    )
-    offers = placed.select(
-        "node",
-        F.col("community").alias("target"),
-        F.col("total").alias("target_total"),
-        (F.col("moves") & (F.col("size") == 1)).alias("may_vanish"),
-    )
-    pulls = (
-        send(offers)
-        .groupBy("node", "target")
-        .agg(
-            F.sum("weight").alias("pull"),
-            F.max("target_total").alias("target_total"),
-            F.max("may_vanish").alias("may_vanish"),
-        )
-    )
-    share, is_home = F.col("strength") / volume, F.col("target") == F.col("community")
-    # Of two lone nodes that choose each other, only the later one moves.
-    allowed = ~is_home & (~F.col("may_vanish") | (F.col("target") < F.col("community")))
-    gain = F.col("pull") - share * F.col("target_total")
-    options = (
-        lookup_join(pulls, placed.where("moves"), ["node"])
-        .groupBy("node")
-        .agg(
-            F.sum(F.when(is_home, F.col("pull"))).alias("home_pull"),
-            F.max(F.when(allowed, F.struct(gain.alias("gain"), "target"))).alias("best"),
-        )
-    )
-    staying = F.zeroifnull("home_pull") - share * (F.col("total") - F.col("strength"))
-    choice = F.when(F.col("best.gain") > staying, F.col("best.target")).otherwise(F.col("community"))
-    return placed.join(options, "node", "left").withColumn("community", choice).select(state.columns)
+    # Arcs carry what their receiver needs to know of itself. A weightless loop brings its community.
+    receivers = nodes.select(F.col("node").alias("dst"), "strength", "luck")
+    loops = receivers.withColumns({"src": F.col("dst"), "weight": F.lit(0.0)})
+    arcs = lookup_join(both_ways(links, "weight"), receivers, ["dst"]).unionByName(loops)
+    is_home, own_strength = F.bool_or(F.col("src") == F.col("node")), F.max("strength")
+    others = F.max("total") - F.when(is_home, own_strength).otherwise(0)
+    gain = F.sum("weight") - own_strength * others / volume
+    state = nodes.select("node", "strength", "luck", F.col("node").alias("community"))
+    with sending(arcs, nodes) as send:
+        for sweep in range(sweeps):
+            moves = (scramble(sweep // 2, "luck") > 0) == F.lit(sweep % 2 == 0)
+            communities = state.groupBy("community").agg(
+                F.sum("strength").alias("total"),
+                (F.bool_and(moves) & (F.count("*") == 1)).alias("may_vanish"),
+            )
+            offers = lookup_join(state.select("node", "community"), communities, ["community"])
+            is_open = ~F.col("may_vanish") | (F.col("src") < F.col("node"))
+            options = (
+                send(offers)
+                .where((F.col("src") == F.col("node")) | (moves & is_open))
+                .groupBy("node", "luck", "community")
+                .agg(gain.alias("gain"), is_home.alias("is_home"), own_strength.alias("strength"))
+            )
+            best = F.max(F.struct("gain", "is_home", "community"))["community"]
+            state = scratch.save(
+                options.groupBy("node", "strength", "luck").agg(best.alias("community"))
+            )
+    return nodes.join(state.select("node", "community"), "node")
 
 
 def _merged_nodes(state: DataFrame) -> DataFrame:

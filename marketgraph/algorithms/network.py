@@ -88,7 +88,7 @@ def sending(arcs: DataFrame, senders: DataFrame) -> Iterator[Send]:
 
     def send(state: DataFrame) -> DataFrame:
         copies = salting.copy(state.withColumnRenamed("node", "src"))
-        return resident.join(copies.hint("merge"), salting.keys).withColumnRenamed("dst", "node")
+        return resident.join(copies, salting.keys).withColumnRenamed("dst", "node")
 
     try:
         # Spark knows the partitioning of a cached table only once it has been computed.

@@ -1,7 +1,5 @@
 """Users and sellers whose behaviour departs from what is usual in their role."""
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +22,12 @@ def score_accounts(events: DataFrame, threshold: float = 6.0) -> DataFrame:
     busy account and odd for a quiet one. Usual behaviour is fitted a second time without the
     accounts that the first fit flagged, so that they cannot hide one another.
     """
-    accounts = Scratch(events.sparkSession, "anomalies").save(account_measures(events))
     traits = _traits()
-    scored = []
-    for role in (USER, SELLER):
-        peers = accounts.where(F.col("role") == role).withColumns(traits)
-        ordinary = _scored(peers, peers, list(traits)).where(F.col("anomaly_score") <= threshold)
-        scored.append(_scored(peers, ordinary, list(traits)).drop(*traits))
+    scratch = Scratch(events.sparkSession, "anomalies")
+    accounts = scratch.save(account_measures(events).withColumns(traits))
     flagged = F.col("anomaly_score") > threshold
-    return reduce(DataFrame.unionByName, scored).withColumn("is_anomalous", flagged)
+    ordinary = _scored(accounts, accounts, list(traits)).where(~flagged)
+    return _scored(accounts, ordinary, list(traits)).drop(*traits).withColumn("is_anomalous", flagged)
 
 
 def account_measures(events: DataFrame) -> DataFrame:
@@ -76,22 +71,31 @@ def _traits() -> dict[str, Column]:
 
 
 def _scored(accounts: DataFrame, usual: DataFrame, traits: list[str]) -> DataFrame:
-    """Score ``accounts`` against the means and covariances that Spark finds over ``usual``."""
-    means = ", ".join(f"coalesce(avg({name}), 0)" for name in traits)
-    covariances = ", ".join(f"coalesce(covar_pop({a}, {b}), 0)" for a in traits for b in traits)
-    centre, spread = usual.selectExpr(f"array({means})", f"array({covariances})").first()
-    variances, axes = np.linalg.eigh(np.reshape(spread, (len(traits), len(traits))))
-    # The symmetric inverse root decorrelates the traits while keeping each close to its meaning.
-    whitening = axes @ np.diag((variances + _LEAST_VARIANCE) ** -0.5) @ axes.T
-    sums = (
-        " + ".join(f"{w:e} * ({name} - {mean:e})" for w, name, mean in zip(row, traits, centre))
-        for row in whitening
-    )
+    """Score ``accounts`` against each role's means and covariances, as found over ``usual``."""
+    means = ", ".join(f"avg({name})" for name in traits)
+    products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in traits for b in traits)
+    moments = usual.groupBy("role").agg(F.expr(f"array({means})"), F.expr(f"array({products})"))
+    deviations = F.lit([0.0] * len(traits))
+    for role, centre, raw in moments.collect():
+        covariance = np.reshape(raw, (len(traits), len(traits))) - np.outer(centre, centre)
+        own = _squared_deviations(traits, centre, covariance)
+        deviations = F.when(F.col("role") == role, own).otherwise(deviations)
     squares = F.col("_squares")
     largest = F.array_position(squares, F.array_max(squares)).cast("int")
     return (
-        accounts.withColumn("_squares", F.array(*(F.expr(f"pow({each}, 2)") for each in sums)))
+        accounts.withColumn("_squares", deviations)
         .withColumn("anomaly_score", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
         .withColumn("main_signal", F.element_at(F.lit(traits), largest))
         .drop("_squares")
     )
+
+
+def _squared_deviations(traits: list[str], centre: list[float], covariance: np.ndarray) -> Column:
+    """Decorrelate by the symmetric inverse root, which keeps each trait closest to its meaning."""
+    variances, axes = np.linalg.eigh(covariance)
+    whitening = axes @ np.diag((variances + _LEAST_VARIANCE) ** -0.5) @ axes.T
+    sums = (
+        " + ".join(f"{w:e} * ({name} - {mean:e})" for w, name, mean in zip(row, traits, centre))
+        for row in whitening
+    )
+    return F.array(*(F.expr(f"pow({each}, 2)") for each in sums))

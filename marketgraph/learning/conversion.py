@@ -2,11 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.checks import action_counts, has_usable_price, is_action
@@ -16,7 +14,16 @@ from marketgraph.operators.skew import lookup_join
 from marketgraph.schemas import INTENT, LIKE, PURCHASE
 from marketgraph.sources.scratch import Scratch
 
-_SIGNALS = ["log_price", "no_price", "liked", "just_liked", "user_purchases", "user_intents", "user_rate"]
+_CATEGORY_BUCKETS = 32
+_SIGNALS = (
+    "log_price",
+    "no_price",
+    "liked",
+    "just_liked",
+    "user_purchases",
+    "user_intents",
+    "user_rate",
+)
 
 
 def predict_conversions(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -33,8 +40,7 @@ def predict_conversions(events: DataFrame, cutoff: datetime) -> DataFrame:
     later = intents.where(F.col("intent_time") >= cutoff)
     if 0 < known["purchases"] < known["examples"]:
         examples = intents.where(is_settled).withColumn("label", F.col("purchased").cast("double"))
-        later = _classifier().fit(examples).transform(later)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = _fitted_probability(examples)
     else:
         probability = F.lit((known["purchases"] + 1) / (known["examples"] + 2))
     return later.select(*USER_PRODUCT, "intent_time", "purchased", probability.alias("probability"))
@@ -98,11 +104,16 @@ def _track_records(events: DataFrame) -> DataFrame:
     )
 
 
-def _classifier() -> Pipeline:
-    return Pipeline(
-        stages=[
-            FeatureHasher(numFeatures=128, inputCols=["product_cat"], outputCol="category"),
-            VectorAssembler(inputCols=[*_SIGNALS, "category"], outputCol="features"),
-            LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4),
-        ]
+def _fitted_probability(examples: DataFrame) -> Column:
+    """Fit the model and return it as an expression, so that scoring needs no model object."""
+    bucket = F.pmod(F.xxhash64("product_cat"), F.lit(_CATEGORY_BUCKETS)).cast("int")
+    signals = [F.col(name).cast("double") for name in _SIGNALS]
+    one_hot = F.array_insert(F.lit([0.0] * (_CATEGORY_BUCKETS - 1)), bucket + 1, 1.0)
+    features = array_to_vector(F.concat(one_hot, F.array(*signals)))
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(
+        examples.select("label", features.alias("features"))
     )
+    weights = model.coefficients.toArray().tolist()
+    of_category = F.get(F.lit(weights[:_CATEGORY_BUCKETS]), bucket)
+    of_signals = sum(w * signal for w, signal in zip(weights[_CATEGORY_BUCKETS:], signals))
+    return 1 / (1 + F.exp(-(model.intercept + of_category + of_signals)))

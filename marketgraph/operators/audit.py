@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions import checks
 from marketgraph.functions.times import utc_date
-from marketgraph.operators.graph import Graph, degrees
-from marketgraph.schemas import ROLES
+from marketgraph.operators.graph import Graph, attach_degrees, degrees, edge_ends
+from marketgraph.operators.skew import lookup_join
+from marketgraph.schemas import NODE_KEY, OFFER, PRODUCT, ROLES, SELLER, USER
 
 
 def graph_issues(graph: Graph) -> DataFrame:
@@ -42,6 +43,24 @@ def graph_issues(graph: Graph) -> DataFrame:
     )
 
 
+def repaired_nodes(graph: Graph) -> DataFrame:
+    """The nodes with degrees recounted from the edges, and an ``is_new`` node per missing end.
+
+    A missing end takes the role that its edges imply: the target is a product, the source of an
+    offer is a seller, and any other source is a user.
+    """
+    stored = graph.nodes.select(*NODE_KEY).where(F.col("node_id").isNotNull())
+    implied = F.when(F.col("incoming"), PRODUCT).when(F.col("edge_type") == OFFER, SELLER)
+    missing = (
+        edge_ends(graph.edges, "edge_type")
+        .select("node_id", implied.otherwise(USER).alias("node_type"))
+        .distinct()
+        .transform(lookup_join, stored.select("node_id"), ["node_id"], "left_anti")
+    )
+    vertices = stored.withColumn("is_new", F.lit(False)).union(missing.withColumn("is_new", F.lit(True)))
+    return attach_degrees(vertices, graph.edges)
+
+
 def daily_quality(history: DataFrame, categories: DataFrame) -> DataFrame:
     """Per UTC event date: the rows that are repeats, lack an id or hold an unknown value."""
     content = [name for name in history.columns if name != "batch_id"]

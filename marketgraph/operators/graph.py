@@ -93,18 +93,26 @@ def each_role(roles: Column) -> Column:
     return F.explode(F.array_compact(F.array(*names))).alias("node_type")
 
 
-def degree_centrality(events: DataFrame) -> DataFrame:
-    """The nodes of the events' graph with their degrees, in one scan and without a join.
+def collapse_ties(events: DataFrame) -> DataFrame:
+    """All that the graph needs of some events: their collapsed edges, with ``src_roles``.
 
-    Edges that lack an end are collapsed with the others and merely add no degree. That way the
-    collapsed edges also name every vertex.
+    Unlike in :func:`collapse_edges`, those that lack an end are kept, so that the ties also name
+    every vertex. Nodes and edges then both follow without another look at the events.
     """
-    ties = _ties(events).groupBy(*EDGE_KEY).agg(F.bit_or("src_roles").alias("src_roles"))
-    counted, zero = has_both_ends().cast("int"), F.lit(0)
+    return (
+        _ties(events)
+        .groupBy(*EDGE_KEY)
+        .agg(F.count("*").alias("weight"), F.bit_or("src_roles").alias("src_roles"))
+    )
+
+
+def tally_ids(ties: DataFrame, counts: Column) -> DataFrame:
+    """Per id in the ties: its ``roles``, and its degrees over the ties for which ``counts`` holds."""
+    counted, zero = counts.cast("int"), F.lit(0)
     at_source = (F.col("src"), F.col("src_roles"), zero, counted)
     at_target = (F.col("dst"), F.lit(ROLE_BITS[PRODUCT]), counted, zero)
     ends = F.stack(F.lit(2), *at_source, *at_target).alias("node_id", "roles", "arrives", "leaves")
-    per_id = (
+    return (
         ties.select(ends)
         .where(F.col("node_id").isNotNull())
         .groupBy("node_id")
@@ -114,14 +122,24 @@ def degree_centrality(events: DataFrame) -> DataFrame:
             F.sum("leaves").alias("out_degree"),
         )
     )
-    return with_total_degree(
-        per_id.select("node_id", each_role(F.col("roles")), "in_degree", "out_degree")
+
+
+def graph_of_ties(ties: DataFrame) -> Graph:
+    """The nodes with their degree centrality, and the weighted edges. No join is involved."""
+    nodes = tally_ids(ties, has_both_ends()).select(
+        "node_id", each_role(F.col("roles")), "in_degree", "out_degree"
     )
+    return Graph(with_total_degree(nodes), ties.where(has_both_ends()).drop("src_roles"))
 
 
 def build_graph(events: DataFrame) -> Graph:
     """The whole graph of a table of events, as two lazy DataFrames."""
-    return Graph(degree_centrality(events), collapse_edges(events))
+    return graph_of_ties(collapse_ties(events))
+
+
+def degree_centrality(events: DataFrame) -> DataFrame:
+    """The nodes of the events' graph with their degrees: one scan and two shuffles."""
+    return build_graph(events).nodes
 
 
 def _ties(events: DataFrame, *keep: Column | str) -> DataFrame:

@@ -33,27 +33,40 @@ def time_of(action: str) -> Column:
 
 
 def funnel(events: DataFrame) -> DataFrame:
-    """Per liked product: the users who liked it, then wanted it, then bought it, in that order."""
+    """Per liked product: the users who liked it, then wanted it, then bought it, in that order.
+
+    A user converts if some intent lies between their first like and their last purchase. Their
+    first and last intent nearly always settle that; only for the rest are all intents consulted.
+    """
     pairs = (
-        timed_actions(events, LIKE, PURCHASE)
+        timed_actions(events, *ACTIONS)
         .groupBy(*USER_PRODUCT)
-        .agg(F.min(time_of(LIKE)).alias("liked"), F.max(time_of(PURCHASE)).alias("last_bought"))
+        .agg(
+            F.min(time_of(LIKE)).alias("liked"),
+            F.min(time_of(INTENT)).alias("first_intent"),
+            F.max(time_of(INTENT)).alias("last_intent"),
+            F.max(time_of(PURCHASE)).alias("bought"),
+        )
         .where(F.col("liked").isNotNull())
     )
-    wanted = (
-        lookup_join(timed_actions(events, INTENT), pairs, USER_PRODUCT)
-        .where(F.col("event_time") >= F.col("liked"))
-        .groupBy(*USER_PRODUCT)
-        .agg(F.bool_or(F.col("event_time") <= F.col("last_bought")).alias("bought"))
+    liked, first, last, bought = map(F.col, ("liked", "first_intent", "last_intent", "bought"))
+    settled = pairs.groupBy("product_id").agg(
+        F.count("*").alias("nb_liked"),
+        F.count_if(last >= liked).alias("nb_wanted"),
+        F.count_if(first.between(liked, bought) | last.between(liked, bought)).alias("nb_bought"),
+    )
+    unsettled = pairs.where((first < liked) & (liked <= bought) & (bought < last))
+    in_between = (
+        lookup_join(timed_actions(events, INTENT), unsettled, USER_PRODUCT)
+        .where(F.col("event_time").between(liked, bought))
         .groupBy("product_id")
-        .agg(F.count("*").alias("nb_wanted"), F.count_if("bought").alias("nb_bought"))
+        .agg(F.count_distinct("user_id").alias("more"))
     )
     return (
-        pairs.groupBy("product_id")
-        .agg(F.count("*").alias("nb_liked"))
-        .join(wanted, "product_id", "left")
-        .fillna(0)
+        settled.join(in_between, "product_id", "left")
+        .withColumn("nb_bought", F.col("nb_bought") + F.zeroifnull("more"))
         .withColumn("conversion_rate", F.col("nb_bought") / F.col("nb_liked"))
+        .drop("more")
     )
 
 

@@ -44,37 +44,22 @@ def merge_nodes(stored_nodes: DataFrame, events: DataFrame, merged_edges: DataFr
     return graph.attach_degrees(vertices, merged_edges)
 
 
-def unseen_edges(edges: DataFrame, stored_edges: DataFrame) -> DataFrame:
-    """The rows of ``edges`` whose key is not among the stored edges.
+def changed_nodes(stored: Graph, ties: DataFrame) -> DataFrame:
+    """The nodes that a batch's collapsed ties add or change, with their degrees after the batch.
 
-    The stored side is first cut down to the keys in question. While ``edges`` is small enough for
-    Spark to broadcast, the stored edges are then only scanned, never shuffled.
-    """
-    known = lookup_join(stored_edges.select(*EDGE_KEY), edges, EDGE_KEY, "left_semi")
-    return lookup_join(edges, known, EDGE_KEY, "left_anti")
-
-
-def changed_nodes(stored: Graph, events: DataFrame, edges: DataFrame) -> DataFrame:
-    """The nodes that a batch of events adds or changes, with their degrees after it.
-
-    ``edges`` are the batch's collapsed edges. ``stored`` may hold several rows per key, as the
-    parts of a growing graph do. ``is_new`` marks added nodes, and ``new_edges`` sums to the number
-    of added edges.
+    ``stored`` may hold several rows per key, as the parts of a growing graph do. It is first cut
+    down to the batch's keys: while Spark can broadcast those, it is scanned but never shuffled.
+    ``is_new`` marks added nodes, and ``new_edges`` sums to the number of added edges.
     """
     role = graph.role_bit(F.col("node_type"))
-    seen = graph.raw_vertices(events).select("node_id", role.alias("roles"))
-    new_ends = graph.edge_ends(unseen_edges(edges, stored.edges)).drop("other_id")
-    gains = (
-        seen.unionByName(new_ends, allowMissingColumns=True)
-        .groupBy("node_id")
-        .agg(
-            F.bit_or("roles").alias("roles"),
-            F.count_if("incoming").alias("gained_in"),
-            F.count_if(~F.col("incoming")).alias("gained_out"),
-        )
+    known_edges = lookup_join(stored.edges, ties, EDGE_KEY, "left_semi").select(
+        *EDGE_KEY, F.lit(True).alias("known")
+    )
+    gains = graph.tally_ids(
+        lookup_join(ties, known_edges, EDGE_KEY, "left"), graph.has_both_ends() & F.isnull("known")
     )
     before = (
-        stored.nodes.join(seen, "node_id", "left_semi")
+        stored.nodes.join(graph.edge_ends(ties), "node_id", "left_semi")
         .groupBy("node_id")
         .agg(
             F.bit_or(role).alias("old_roles"),
@@ -83,18 +68,19 @@ def changed_nodes(stored: Graph, events: DataFrame, edges: DataFrame) -> DataFra
         )
     )
     roles = F.col("roles").bitwiseOR(F.col("old_roles"))
+    gained_in, gained_out = F.col("in_degree"), F.col("out_degree")
     is_first_role = roles.bitwiseAND(role - 1) == 0
     changed = (
         gains.join(before, "node_id", "left")
         .fillna(0)
-        .where((roles != F.col("old_roles")) | (F.col("gained_in") + F.col("gained_out") > 0))
+        .where((roles != F.col("old_roles")) | (gained_in + gained_out > 0))
         .select("*", graph.each_role(roles))
         .select(
             *NODE_KEY,
-            (F.col("old_in") + F.col("gained_in")).alias("in_degree"),
-            (F.col("old_out") + F.col("gained_out")).alias("out_degree"),
+            (F.col("old_in") + gained_in).alias("in_degree"),
+            (F.col("old_out") + gained_out).alias("out_degree"),
             (F.col("old_roles").bitwiseAND(role) == 0).alias("is_new"),
-            F.when(is_first_role, F.col("gained_out")).otherwise(0).alias("new_edges"),
+            F.when(is_first_role, gained_out).otherwise(0).alias("new_edges"),
         )
     )
     return graph.with_total_degree(changed)

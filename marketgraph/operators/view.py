@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgraph.operators.graph import Graph
+from marketgraph.operators.graph import Graph, collapse_edges, degree_centrality
 from marketgraph.operators.skew import lookup_join
 from marketgraph.schemas import ROLES
+from marketgraph.sources.scratch import Scratch
 
 # More nodes than this make a drawing unreadable.
 VISIBLE_NODES = 80
@@ -51,6 +52,12 @@ def top_subgraph(graph: Graph, k: int = VISIBLE_NODES) -> Graph:
     return Graph(visible, edges_among(graph.edges, visible))
 
 
+def top_edges_of_events(events: DataFrame, k: int = VISIBLE_NODES) -> DataFrame:
+    """The edges among the events' ``k`` most connected nodes. No other edge is weighed."""
+    visible = Scratch(events.sparkSession, "top-nodes").save(top_nodes(degree_centrality(events), k))
+    return edges_among(collapse_edges(events), visible)
+
+
 def counters(graph: Graph) -> DataFrame:
     """One row with the number of nodes in each role, of all nodes and of all edges."""
     rows = graph.nodes.select("node_type", F.lit(True).alias("is_node")).unionByName(

@@ -7,6 +7,7 @@ windows it is in. Events without a time are in no window.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,33 +30,23 @@ BATCHES_PER_BLOCK = 4096
 
 def window_stats(events: DataFrame, windows: Sliding = LIVE_WINDOWS) -> DataFrame:
     """The number of events and the sum of their finite prices, per window and action."""
-    return (
-        _panes(events, windows.pane)
-        .withColumn("start", F.explode(windows.starts(F.col("pane"))))
-        .groupBy("start", "action_type")
-        .agg(*_summed_panes())
-        .select(*windows.bounds(F.col("start")), "action_type", "nb_actions", "total_price")
-    )
+    return _windows_of(_panes(events, windows.pane), windows)
 
 
 def multi_scale_stats(events: DataFrame, scales: Sequence[Sliding]) -> DataFrame:
-    """:func:`window_stats` for several window settings, from one pass over the events."""
-
-    def windows_of(scale: Sliding) -> Column:
-        size, slide = F.lit(scale.size), F.lit(scale.slide)
-        return F.transform(
-            scale.starts(F.col("pane")),
-            lambda start: F.struct(
-                size.alias("window_seconds"), slide.alias("slide_seconds"), *scale.bounds(start)
-            ),
+    """:func:`window_stats` for several window settings, from one pass over the events.
+
+    All settings start from the same fine panes, whose shuffle Spark reuses, and coarsen them.
+    """
+    fine = _panes(events, math.gcd(*(scale.pane for scale in scales)))
+
+    def at_scale(scale: Sliding) -> DataFrame:
+        coarse = fine.groupBy(round_down(F.col("pane"), scale.pane).alias("pane"), "action_type")
+        return _windows_of(coarse.agg(*_summed_panes()), scale).select(
+            F.lit(scale.size).alias("window_seconds"), F.lit(scale.slide).alias("slide_seconds"), "*"
         )
 
-    return (
-        _panes(events, math.gcd(*(scale.pane for scale in scales)))
-        .select("*", F.inline(F.concat(*map(windows_of, scales))))
-        .groupBy("window_seconds", "slide_seconds", "window_start", "window_end", "action_type")
-        .agg(*_summed_panes())
-    )
+    return reduce(DataFrame.union, map(at_scale, scales))
 
 
 def spikes(
@@ -148,5 +139,14 @@ def _panes(events: DataFrame, seconds: int, *keys: str) -> DataFrame:
     )
 
 
+def _windows_of(panes: DataFrame, windows: Sliding) -> DataFrame:
+    return (
+        panes.withColumn("start", F.explode(windows.starts(F.col("pane"))))
+        .groupBy("start", "action_type")
+        .agg(*_summed_panes())
+        .select(*windows.bounds(F.col("start")), "action_type", "nb_actions", "total_price")
+    )
+
+
 def _summed_panes() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("nb_actions", "total_price")]

@@ -1,5 +1,8 @@
 """Ready-made jobs. Each takes a session and the folder of the tables, and returns a DataFrame.
 
+A job that publishes tables takes ``store``, the folder to keep them in. Without it, they go to a
+fresh folder under ``spark.checkpoint.dir``.
+
 Where plain SQL can state a job's result, a ``*_SQL`` constant beside the job does so in DuckDB's
 dialect. The tests hold the job to it.
 """

@@ -61,10 +61,10 @@ FROM snapshot_docs LEFT JOIN counted USING (snapshot_id)
 """
 
 
-def load_latest_snapshots(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def load_latest_snapshots(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Load each run's newest readable document into node and edge tables; return both as one."""
     nodes, edges = load_latest_documents(
-        read_table(spark, tables, "snapshot_docs"), output or work_folder(spark, "runs").path
+        read_table(spark, tables, "snapshot_docs"), store or work_folder(spark, "runs").path
     )
     entries = nodes.withColumns({"kind": F.lit("node"), "entry_type": nodes.node_type}).unionByName(
         edges.withColumns({"kind": F.lit("edge"), "entry_type": edges.edge_type}),

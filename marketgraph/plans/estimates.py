@@ -27,10 +27,10 @@ SELECT DISTINCT node_id, in_degree, out_degree FROM central WHERE total_degree >
 """
 
 
-def approx_rolling_users(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def approx_rolling_users(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Store an audience sketch per seller and day; return daily and seven-day estimates."""
     daily = sketches.daily_audiences(read_table(spark, tables, "event_history"))
-    stored = publish_table(daily, output or work_folder(spark, "audiences").path, DAILY_AUDIENCES)
+    stored = publish_table(daily, store or work_folder(spark, "audiences").path, DAILY_AUDIENCES)
     return sketches.rolling_audiences(stored)
 
 

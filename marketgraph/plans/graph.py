@@ -44,9 +44,17 @@ FROM central QUALIFY node_rank <= 80
 """
 
 
-def rebuild_graph_snapshot(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def top_connected_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the weighted edges among the 80 most connected nodes straight from the history."""
+    return view.top_edges_of_events(read_table(spark, tables, "event_history"))
+
+
+TOP_CONNECTED_EDGES_SQL = f"WITH {sql.HISTORY}, {sql.GRAPH}, {sql.TOP_EDGES} FROM top_edges"
+
+
+def rebuild_graph_snapshot(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Publish the graph of the whole history as a JSON snapshot; return its nodes, read back."""
-    store = GraphStore(spark, output or work_folder(spark, "graph").path, file_format="json")
+    store = GraphStore(spark, store or work_folder(spark, "graph").path, file_format="json")
     store.rebuild(read_table(spark, tables, "event_history"))
     return store.snapshot().graph.nodes
 
@@ -54,10 +62,10 @@ def rebuild_graph_snapshot(spark: SparkSession, tables: str, output: str | None
 REBUILD_GRAPH_SNAPSHOT_SQL = f"WITH {sql.HISTORY}, {sql.GRAPH} SELECT * FROM central"
 
 
-def merge_graph_edges(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def merge_graph_edges(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Upsert the history into the stored weighted edges; return the new version."""
     return upsert_edges(
-        output or work_folder(spark, "edges").path,
+        store or work_folder(spark, "edges").path,
         initial=read_table(spark, tables, "graph_edges"),
         events=read_table(spark, tables, "event_history"),
         merge_id=table_path(tables, "event_history"),
@@ -76,10 +84,10 @@ merged AS (
 MERGE_GRAPH_EDGES_SQL = f"WITH {sql.HISTORY}, {sql.GRAPH}, {_MERGED} SELECT * FROM merged"
 
 
-def merge_graph_degrees(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def merge_graph_degrees(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Publish the stored graph merged with the history; return its nodes with fresh degrees."""
     return upsert_graph(
-        output or work_folder(spark, "graph").path,
+        store or work_folder(spark, "graph").path,
         initial=read_graph(spark, tables),
         events=read_table(spark, tables, "event_history"),
         merge_id=table_path(tables, "event_history"),
@@ -102,9 +110,9 @@ FROM counted
 """
 
 
-def export_graph_layers(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def export_graph_layers(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Write the published graph as one layer per relation type and role; return their sizes."""
-    layers = Layers(spark, output or work_folder(spark, "layers").path)
+    layers = Layers(spark, store or work_folder(spark, "layers").path)
     layers.write(read_graph(spark, tables))
     return view.layer_sizes(layers.read())
 
@@ -142,6 +150,28 @@ SELECT node_id, issue, edges_in, edges_out FROM issues JOIN ids USING (node_id)
 """
 
 
+def repair_graph_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Recount the published nodes' degrees from the edges, and add the nodes that are missing."""
+    return audit.repaired_nodes(read_graph(spark, tables))
+
+
+REPAIR_GRAPH_NODES_SQL = """
+WITH ends AS (
+    SELECT src AS node_id, if(edge_type = 'PROPOSE', 'seller', 'user') AS node_type FROM graph_edges
+    UNION SELECT dst, 'product' FROM graph_edges
+), vertices AS (
+    SELECT node_id, node_type, false AS is_new FROM graph_nodes
+    UNION ALL SELECT *, true FROM ends ANTI JOIN graph_nodes USING (node_id)
+), counted AS (
+    SELECT *, (SELECT count(*) FROM graph_edges WHERE dst = node_id) AS in_degree,
+           (SELECT count(*) FROM graph_edges WHERE src = node_id) AS out_degree
+    FROM vertices WHERE node_id IS NOT NULL
+)
+SELECT node_id, node_type, is_new, in_degree, out_degree, in_degree + out_degree AS total_degree
+FROM counted
+"""
+
+
 def graph_growth_by_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Show how many nodes and edges each batch added, and how large the graph then was."""
     return graph_reports.growth_by_batch(read_table(spark, tables, "event_history"))

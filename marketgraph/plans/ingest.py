@@ -20,10 +20,10 @@ def parse_event_lines(spark: SparkSession, tables: str) -> DataFrame:
 PARSE_EVENT_LINES_SQL = f"WITH {sql.PARSED_LINES} SELECT line_id, {sql.EVENT_COLUMNS} FROM events"
 
 
-def validate_event_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def validate_event_lines(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Write the valid events to one table and the other lines to a quarantine; return that."""
     judged = judge_lines(read_table(spark, tables, "event_lines"))
-    return publish_verdicts(judged, output or work_folder(spark, "validated").path).quarantine
+    return publish_verdicts(judged, store or work_folder(spark, "validated").path).quarantine
 
 
 VALIDATE_EVENT_LINES_SQL = f"""
@@ -41,17 +41,17 @@ FROM events WHERE reason IS NOT NULL
 """
 
 
-def export_event_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def export_event_lines(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Write the history as replayable JSON lines; return the lines read back, with their fields."""
-    output = output or work_folder(spark, "lines").path
+    output = store or work_folder(spark, "lines").path
     write_lines(encode_events(read_table(spark, tables, "event_history")), output)
     return parse_events(read_lines(spark, output), "line_text").drop("event_time")
 
 
-def compact_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def compact_history(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Rewrite the history into one folder of few files per day; return each day's volume."""
     history = read_table(spark, tables, "event_history")
-    return audit.daily_volumes(compact_by_day(history, output or work_folder(spark, "daily").path))
+    return audit.daily_volumes(compact_by_day(history, store or work_folder(spark, "daily").path))
 
 
 COMPACT_HISTORY_SQL = f"""

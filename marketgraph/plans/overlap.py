@@ -79,7 +79,7 @@ def approx_similar_users(spark: SparkSession, tables: str) -> DataFrame:
     return overlap.similar_users(overlap.interests(read_table(spark, tables, "graph_edges")))
 
 
-SIMILAR_USERS_SQL = f"""
+APPROX_SIMILAR_USERS_SQL = f"""
 WITH {sql.INTERESTS}, baskets AS (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS size FROM interests QUALIFY size >= 5
 )

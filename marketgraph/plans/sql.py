@@ -70,6 +70,15 @@ occurrences AS (
     SELECT *, in_degree + out_degree AS total_degree FROM nodes
 )"""
 
+# Needs ``GRAPH``.
+TOP_EDGES = """
+visible AS (
+    SELECT node_id FROM central ORDER BY total_degree DESC, node_id, node_type LIMIT 80
+), top_edges AS (
+    SELECT * FROM edges
+    WHERE src IN (SELECT node_id FROM visible) AND dst IN (SELECT node_id FROM visible)
+)"""
+
 INTERESTS = """
 interests AS (
     SELECT DISTINCT src AS user_id, dst AS product_id FROM graph_edges

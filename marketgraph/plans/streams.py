@@ -22,9 +22,9 @@ from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
 
 
-def marketplace_stream_app(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def marketplace_stream_app(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Run the whole application on the lines; return the sizes of statistics, history and graph."""
-    app = Marketplace(spark, output or work_folder(spark, "marketplace").path)
+    app = Marketplace(spark, store or work_folder(spark, "marketplace").path)
     app.start(stream_table(spark, tables, "event_lines"), UNTIL_CAUGHT_UP).wait()
     return app.summary()
 
@@ -39,9 +39,9 @@ SELECT (SELECT count(*) FROM events) AS history_rows,
 """
 
 
-def stream_window_stats(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_window_stats(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Keep live counts and price totals per action over sliding 30-second windows."""
-    table = LiveTable(spark, output or work_folder(spark, "stats").path, window_stats.WINDOW_STATS)
+    table = LiveTable(spark, store or work_folder(spark, "stats").path, window_stats.WINDOW_STATS)
     stats = window_stats.live_stats(parse_events(stream_table(spark, tables, "event_lines")))
     table.follow(stats, trigger=UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
@@ -79,9 +79,9 @@ WHERE closed_until IS NULL OR window_end > closed_until GROUP BY ALL
 """
 
 
-def stream_window_audience(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_window_audience(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Keep live estimates of the distinct users and products per action and window."""
-    root = output or work_folder(spark, "audience").path
+    root = store or work_folder(spark, "audience").path
     table = LiveTable(spark, root, window_stats.WINDOW_AUDIENCE)
     audience = window_stats.live_audience(parse_events(stream_table(spark, tables, "event_lines")))
     table.follow(audience, trigger=UNTIL_CAUGHT_UP).awaitTermination()
@@ -96,9 +96,9 @@ FROM windowed GROUP BY ALL
 """
 
 
-def stream_history_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_history_ingest(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Store every line as a typed event, exactly once; return the history, read back."""
-    writer = HistoryWriter(spark, output or work_folder(spark, "ingest").path)
+    writer = HistoryWriter(spark, store or work_folder(spark, "ingest").path)
     events = parse_events(stream_table(spark, tables, "event_lines"))
     writer.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
     return writer.history.read().drop("batch_id")
@@ -130,19 +130,15 @@ def stream_live_top_subgraph(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STREAM_LIVE_TOP_SUBGRAPH_SQL = f"""
-WITH {sql.PARSED_LINES}, {sql.GRAPH}, visible AS (
-    SELECT node_id FROM central ORDER BY total_degree DESC, node_id, node_type LIMIT 80
-)
-SELECT * FROM edges
-WHERE src IN (SELECT node_id FROM visible) AND dst IN (SELECT node_id FROM visible)
+WITH {sql.PARSED_LINES}, {sql.GRAPH}, {sql.TOP_EDGES} SELECT * FROM top_edges
 """
 
 
 def stream_trending_products(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:
     """Keep a live list of the five busiest products in each sliding window."""
-    trending = TrendingProducts(spark, output or work_folder(spark, "trending").path)
+    trending = TrendingProducts(spark, store or work_folder(spark, "trending").path)
     events = parse_events(stream_table(spark, tables, "event_lines"))
     trending.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
     return trending.read()
@@ -158,9 +154,9 @@ QUALIFY product_rank <= 5
 """
 
 
-def stream_price_alerts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Raise an alert for each event priced outside its category's range, or without a range."""
-    table = AppendTable(spark, output or work_folder(spark, "alerts").path, feeds.ALERT_SCHEMA)
+    table = AppendTable(spark, store or work_folder(spark, "alerts").path, feeds.ALERT_SCHEMA)
     events = parse_events(stream_table(spark, tables, "event_lines"), "line_id")
     alerts = feeds.price_alerts(events, read_table(spark, tables, "category_ranges"))
     table.follow(alerts, UNTIL_CAUGHT_UP).awaitTermination()
@@ -215,10 +211,10 @@ FROM numbered GROUP BY user_id, visit
 
 
 def stream_intent_to_purchase(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:
     """Match the stream of intents with that of purchases to report conversions within the hour."""
-    root = output or work_folder(spark, "conversions").path
+    root = store or work_folder(spark, "conversions").path
     table = AppendTable(spark, root, feeds.CONVERSION_SCHEMA)
     matches = feeds.conversions(stream_table(spark, tables, "event_history"))
     table.follow(matches, UNTIL_CAUGHT_UP).awaitTermination()

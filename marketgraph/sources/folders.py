@@ -32,6 +32,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones. A missing folder has none."""
         system, path = self._resolve()

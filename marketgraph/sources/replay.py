@@ -9,6 +9,8 @@ from marketgraph.sources.scratch import work_folder
 from marketgraph.sources.tables import read_table
 
 _ARRIVAL_COLUMNS = {"event_lines": "received_at", "event_history": "batch_id"}
+# Small row groups let a delivery be split over all cores even if it lies in a few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def replay(
@@ -39,7 +41,8 @@ def deliveries(rows: DataFrame, delivery: Column) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path)
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
         (waiting / name).move_to(inbox / name)

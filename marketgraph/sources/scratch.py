@@ -5,13 +5,17 @@ true size, so it broadcasts the table only while it really is small.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.sources.folders import Location
 
+_made_in_block: ContextVar[list[Location]] = ContextVar("work_folders")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused place under ``spark.checkpoint.dir``.
@@ -25,7 +29,25 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="marketgraph-"))
         shared = context.getCheckpointDir()
-    return (Location(spark, shared) / f"marketgraph-{context.applicationId}").fresh(purpose)
+    folder = Location(spark, shared).fresh(f"marketgraph-{purpose}")
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_work() -> Iterator[None]:
+    """On leaving the block, remove the work folders that were made inside it.
+
+    Results are lazy and may read from those folders, so write or collect them within the block.
+    """
+    made: list[Location] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 class Scratch:

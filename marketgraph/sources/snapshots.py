@@ -54,19 +54,12 @@ class GraphStore(VersionedTables):
             version.batch_id, Graph(self.read(NODES, version), self.read(EDGES, version))
         )
 
-    def replace(self, whole: Graph, batch_id: int | None) -> Version:
-        """Publish a graph in place of the present one, which stays readable until then."""
-        part, sizes = self.new_part(), {}
-        for table, rows in zip((NODES, EDGES), whole):
-            size = Observation()
-            self.write(part, table, rows.observe(size, F.count("*").alias(f"nb_{table.name}")))
-            sizes.update(size.get)
-        return self.publish(part, batch_id, replace=True, notes=sizes)
-
     def rebuild(self, history: DataFrame) -> Version:
-        """Replace the graph with that of a whole history, tagged with its greatest batch id."""
-        last_batch = history.agg(F.max("batch_id")).first()[0]
-        return self.replace(graph.build_graph(history), last_batch)
+        """Publish the graph of a whole history, tagged with its greatest batch id.
+
+        The present graph stays readable until the new one is complete.
+        """
+        return self._add(history, history.agg(F.max("batch_id")).first()[0], onto=None)
 
     def add_batch(self, events: DataFrame, batch_id: int) -> Version:
         """Publish the graph with one more batch of events. A batch is never added twice.
@@ -75,21 +68,27 @@ class GraphStore(VersionedTables):
         ``nb_nodes`` and ``nb_edges`` of the whole graph.
         """
         previous = self.latest()
-        if previous is None:
-            return self.replace(graph.build_graph(events), batch_id)
-        if previous.includes(batch_id):
+        if previous and previous.includes(batch_id):
             return previous
-        stored = Graph(self.scan(NODES, previous), self.scan(EDGES, previous))
+        return self._add(events, batch_id, onto=previous)
+
+    def _add(self, events: DataFrame, batch_id: int | None, onto: Version | None) -> Version:
+        stored = Graph(self.scan(NODES, onto), self.scan(EDGES, onto))
         part, growth = self.new_part(), Observation()
-        edges = self.write(part, EDGES, graph.collapse_edges(events))
-        nodes = merging.changed_nodes(stored, events, edges).observe(
-            growth,
-            F.count_if("is_new").alias("nb_nodes"),
-            F.coalesce(F.sum("new_edges"), F.lit(0)).alias("nb_edges"),
-        )
-        self.write(part, NODES, nodes)
-        sizes = {name: previous.notes[name] + added for name, added in growth.get.items()}
-        return self.publish(part, batch_id, notes=sizes)
+        ties = graph.collapse_ties(events).persist()
+        try:
+            self.write(part, EDGES, graph.graph_of_ties(ties).edges)
+            nodes = merging.changed_nodes(stored, ties).observe(
+                growth, F.count_if("is_new").alias("nb_nodes"), F.sum("new_edges").alias("nb_edges")
+            )
+            self.write(part, NODES, nodes)
+        finally:
+            ties.unpersist()
+        sizes = {
+            name: (onto.notes[name] if onto else 0) + (added or 0)
+            for name, added in growth.get.items()
+        }
+        return self.publish(part, batch_id, replace=onto is None, notes=sizes)
 
 
 def upsert_edges(root: str, initial: DataFrame, events: DataFrame, merge_id: str) -> DataFrame:

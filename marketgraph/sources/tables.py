@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketgraph.operators.graph import Graph
 from marketgraph.schemas import TABLE_SCHEMAS
+from marketgraph.sources.folders import Location
+
+# JSON text packs so tightly that this much of it keeps a core busy for longer than a shuffle takes.
+_JSON_BYTES_PER_TASK = {"event_lines": 400_000, "snapshot_docs": 50_000}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -13,7 +17,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table against its fixed schema; nothing is inferred from the files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return _on_idle_cores(_scan(spark, folder, name), folder, name)
 
 
 def read_graph(spark: SparkSession, folder: str) -> Graph:
@@ -24,4 +28,21 @@ def read_graph(spark: SparkSession, folder: str) -> Graph:
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream. All files that are waiting at the start form the first batch."""
     # A file stream insists on a folder or a pattern, so the name is given as a pattern.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, f"{{{name}}}"))
+    pattern = table_path(folder, f"{{{name}}}")
+    return _on_idle_cores(spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern), folder, name)
+
+
+def _scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def _on_idle_cores(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Spread JSON text that a scan would leave to a few cores. Large tables are not shuffled."""
+    if name not in _JSON_BYTES_PER_TASK:
+        return rows
+    spark = rows.sparkSession
+    cores, tasks = spark.sparkContext.defaultParallelism, _scan(spark, folder, name).rdd.getNumPartitions()
+    if 2 * tasks >= cores:
+        return rows
+    worthwhile = Location(spark, table_path(folder, name)).size() // _JSON_BYTES_PER_TASK[name]
+    return rows.repartition(min(cores, worthwhile)) if worthwhile > 2 * tasks else rows

@@ -1,7 +1,6 @@
 """The whole application: lines in; window statistics, history and graph out."""
 
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +11,14 @@ from marketgraph.sources.folders import Location
 from marketgraph.sources.snapshots import EDGES, NODES
 from marketgraph.streaming.live_graph import LiveGraph
 from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, LiveTable, Trigger
-from marketgraph.streaming.window_stats import WINDOW_STATS, live_stats
+from marketgraph.streaming.window_stats import WINDOW_STATS, live_stats, print_changes
 
 
-class Queries(NamedTuple):
-    """The application's two running queries."""
-
-    statistics: StreamingQuery
-    graph: StreamingQuery
+class Queries(list[StreamingQuery]):
+    """Streaming queries that run and stop together."""
 
     def wait(self) -> None:
-        """Block until both have ended. If either fails, stop the other and raise the failure."""
+        """Block until all have ended. If one fails, stop the others and raise the failure."""
         try:
             while not all([query.awaitTermination(timeout=1) for query in self]):
                 continue
@@ -30,7 +26,7 @@ class Queries(NamedTuple):
             self.stop()
 
     def stop(self) -> None:
-        """Stop both. A later start resumes from their checkpoints."""
+        """Stop all. A later start resumes from their checkpoints."""
         for query in self:
             query.stop()
 
@@ -39,22 +35,30 @@ class Marketplace:
     """All live outputs under one root. Starting again on the same root resumes."""
 
     def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        statistics_root = (Location(spark, root) / "window_stats").path
+        self._root = Location(spark, root)
+        statistics_root = (self._root / "window_stats").path
         self.window_stats = LiveTable(spark, statistics_root, WINDOW_STATS, **options)
         self.graph = LiveGraph(spark, root, **options)
 
-    def start(self, lines: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS) -> Queries:
+    def start(
+        self, lines: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS, *, console: bool = False
+    ) -> Queries:
         """Feed one stream of ``line_text`` to the statistics and to the history and graph.
 
         Only the statistics have a lateness limit, so they can count fewer events than the graph.
+        With ``console``, a third query prints the window rows that each batch changed.
         """
-        events = parse_events(lines)
-        statistics = self.window_stats.follow(live_stats(events), trigger=trigger)
+        events, queries = parse_events(lines), Queries()
+        statistics = live_stats(events)
         try:
-            return Queries(statistics, self.graph.follow(events, trigger))
+            queries.append(self.window_stats.follow(statistics, trigger=trigger))
+            queries.append(self.graph.follow(events, trigger))
+            if console:
+                queries.append(print_changes(statistics, (self._root / "console").path, trigger))
         except Exception:
-            statistics.stop()
+            queries.stop()
             raise
+        return queries
 
     def summary(self) -> DataFrame:
         """One row with the sizes of all outputs, to reconcile them with each other."""

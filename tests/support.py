@@ -2,10 +2,15 @@
 
 import json
 import math
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
+import pyarrow
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketgraph.schemas import HISTORY_SCHEMA, TABLE_SCHEMAS
@@ -42,9 +47,22 @@ def line(row: dict) -> str:
     return json.dumps({"timestamp": fields.pop("timestamp_text"), **fields})
 
 
-def table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+def table(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
     """A DataFrame of tuples or dictionaries."""
-    return spark.createDataFrame(rows, StructType.fromDDL(schema))
+    return spark.createDataFrame(_arrow(rows, schema), StructType.fromDDL(schema))
+
+
+def write_tables(folder: Path, **rows: Iterable) -> str:
+    """Write every input table to the folder; those that are not given are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        parquet.write_table(_arrow(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow(rows: Iterable, schema: str) -> pyarrow.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pyarrow.Table.from_pylist(records, fields)
 
 
 def history(spark: SparkSession, rows: list[dict]) -> DataFrame:
