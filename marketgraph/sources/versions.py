@@ -139,6 +139,14 @@ class VersionedTables:
         self._expire()
         return version
 
+    def superseded(self) -> list[Location]:
+        """The parts that the latest version does not use, such as those left by earlier runs.
+
+        Whoever owns the folder can delete them while no writer and no older reader is running.
+        """
+        version, parts = self.latest(), self.root / "parts"
+        return [parts / name for name in parts.names() if not version or name not in version.parts]
+
     def _manifest(self, version: Version) -> Location:
         return self.root / "versions" / f"{version.number:012d}.json"
 
