@@ -1,59 +1,45 @@
 """Short vectors for nodes, close together where the nodes' surroundings overlap."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import both_ways, build_network, sending
-from marketgraph.algorithms.pagerank import walkable
+from marketgraph.algorithms.network import both_ways, build_network, sending, walkable
 from marketgraph.functions.hashing import noise
 from marketgraph.sources.scratch import Scratch
 
 
-def embed_nodes(
-    edges: DataFrame,
-    dimensions: int = 32,
-    step_weights: Sequence[float] = (0.0, 0.0, 1.0, 1.0),
-    seed: int = 0,
-) -> DataFrame:
+def embed_nodes(edges: DataFrame, dimensions: int = 32, steps: int = 6, seed: int = 0) -> DataFrame:
     """A unit-length ``embedding`` per ``node_id``; the dot product of two is their similarity.
 
     This is FastRP (Chen et al., 2019): random vectors are repeatedly averaged over neighbours,
-    which projects each node's random-walk profile without ever forming it. ``step_weights`` blends
-    the walk lengths from 1 up. An odd and an even length together put users and products in one
-    space. Hubs are damped, as they say little about anyone's taste. No model is held in one place.
+    which projects each node's random-walk profile without ever forming it. Walks alternate between
+    users and products, so the last two steps are added up to put both in one space. No model is
+    held in one place.
     """
     scratch = Scratch(edges.sparkSession, "embeddings")
     network = build_network(walkable(edges), scratch)
     axes = [f"axis_{number}" for number in range(dimensions)]
     vectors = network.nodes.select(
-        "node", "degree", *(noise(f"{seed}/{axis}", "node_id").alias(axis) for axis in axes)
+        "node", *(noise(f"{seed}/{axis}", "node_id").cast("float").alias(axis) for axis in axes)
     )
     arcs = both_ways(network.links.withColumn("weight", F.log1p("weight")), "weight")
-    averaged = [F.expr(f"sum({axis} * weight / sqrt(degree)) AS {axis}") for axis in axes]
-    steps = []
     with sending(arcs, network.nodes) as send:
-        for weight in step_weights:
-            gathered = send(vectors).groupBy("node").agg(F.count("*").alias("degree"), *averaged)
-            vectors = _unit_length(gathered, axes, "node", "degree")
-            if weight:
-                vectors = scratch.save(vectors.withColumn("blend", F.lit(float(weight))))
-                steps.append(vectors)
-    blended = (
-        scratch.union(steps)
-        .groupBy("node")
-        .agg(*(F.expr(f"sum({axis} * blend) AS {axis}") for axis in axes))
-    )
-    return scratch.finish(
-        network.nodes.join(_unit_length(blended, axes, "node"), "node").select(
-            "node_id", F.array(*axes).alias("embedding")
+        for _ in range(steps - 1):
+            vectors = _mean_direction(send(vectors), axes)
+        vectors = scratch.save(vectors)
+        last_two = vectors.union(_mean_direction(send(vectors), axes))
+        blended = _mean_direction(last_two.withColumn("weight", F.lit(1.0)), axes)
+        return scratch.finish(
+            network.nodes.join(blended, "node").select("node_id", F.array(*axes).alias("embedding"))
         )
-    )
 
 
-def _unit_length(vectors: DataFrame, axes: list[str], *keep: str) -> DataFrame:
+def _mean_direction(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Each node's weighted sum of vectors, scaled to length 1."""
     squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-    return vectors.withColumn("length", F.expr(f"greatest(sqrt({squares}), 1e-300)")).selectExpr(
-        *keep, *(f"float({axis} / length) AS {axis}" for axis in axes)
+    return (
+        vectors.groupBy("node")
+        .agg(*(F.expr(f"sum({axis} * weight) AS {axis}") for axis in axes))
+        .withColumn("length", F.expr(f"greatest(sqrt({squares}), 1e-300)"))
+        .selectExpr("node", *(f"float({axis} / length) AS {axis}" for axis in axes))
     )

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms.network import (
-    Send,
     both_ways,
     build_network,
     relabel,
     sending,
     undirected_links,
+    walkable,
 )
-from marketgraph.algorithms.pagerank import walkable
 from marketgraph.functions.hashing import scramble
 from marketgraph.operators.skew import lookup_join
 from marketgraph.sources.scratch import Scratch
@@ -22,7 +21,7 @@ from marketgraph.sources.scratch import Scratch
 def segment_hierarchy(
     edges: DataFrame, levels: int = 3, sweeps: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Every node's segment at each ``level``, from 1 for the finest. Coarser levels join finer ones.
+    """Every node's segment at each ``level``, from 1 for the finest. The levels are nested.
 
     A segment is named by its first id. ``modularity`` scores the level's whole partition. The
     hierarchy ends early once another level no longer raises it.
@@ -31,7 +30,7 @@ def segment_hierarchy(
     network = build_network(walkable(edges), scratch, "node_id")
     links, measured = scratch.save_measuring(network.links, weight=F.sum("weight"))
     volume = 2 * (measured["weight"] or 1.0)
-    nodes = network.nodes.select("node", "strength", "degree", scramble(seed, "node_id").alias("luck"))
+    nodes = network.nodes.withColumn("luck", scramble(seed, "node_id")).drop("node_id")
     members = network.nodes.select("node_id", "node")
     hierarchy, best = [], float("-inf")
     for level in range(1, levels + 1):
@@ -59,7 +58,7 @@ def _local_moves(
     If all moved at once, neighbours would swap places for ever. So two successive sweeps take
     complementary random halves, and a lone node that may itself leave attracts only later nodes.
     """
-    # Arcs carry what their receiver needs to know of itself. A weightless loop brings its community.
+    # Arcs carry the facts about their receiver, and a weightless loop brings it its community.
     receivers = nodes.select(F.col("node").alias("dst"), "strength", "luck")
     loops = receivers.withColumns({"src": F.col("dst"), "weight": F.lit(0.0)})
     arcs = lookup_join(both_ways(links, "weight"), receivers, ["dst"]).unionByName(loops)

@@ -32,6 +32,11 @@ def proper_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
+def walkable(edges: DataFrame) -> DataFrame:
+    """The edges that a weighted walk can take: proper ones with a positive weight."""
+    return proper_edges(edges).where(F.col("weight") > 0)
+
+
 def undirected_links(edges: DataFrame) -> DataFrame:
     """Every pair of different ids that an edge joins, with the summed weight of their edges."""
     return (

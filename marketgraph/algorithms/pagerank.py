@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import Network, both_ways, build_network, proper_edges, sending
+from marketgraph.algorithms.network import Network, both_ways, build_network, sending, walkable
 from marketgraph.operators.skew import lookup_join
 from marketgraph.sources.scratch import Scratch
 
@@ -13,12 +13,9 @@ ITERATIONS = 20
 ITERATIONS_PER_SAVE = 5
 
 
-def walkable(edges: DataFrame) -> DataFrame:
-    """The edges that a walk can take: between two different ids, with a positive weight."""
-    return proper_edges(edges).where(F.col("weight") > 0)
-
-
-def influence(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
+def influence(
+    edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node_id``. Scores total 1."""
     scratch = Scratch(edges.sparkSession, "pagerank")
     network = build_network(walkable(edges), scratch)

@@ -64,8 +64,8 @@ def taste_communities(pairs: DataFrame, iterations: int = 5) -> DataFrame:
             products, sides.to_users, sides.to_products, commonest, scratch.save, iterations
         )
     names = sides.nodes.select(F.col("node").alias("label"), F.col("node_id").alias("community"))
-    communities = labels.groupBy("label").agg(F.count("*").alias("community_size"))
-    members = lookup_join(sides.nodes.join(labels, "node"), communities.join(names, "label"), ["label"])
+    sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
+    members = lookup_join(sides.nodes.join(labels, "node"), sizes.join(names, "label"), ["label"])
     return scratch.finish(members.select(*NODE_KEY, "community", "community_size"))
 
 
@@ -90,12 +90,14 @@ def _alternate(
 
 @contextmanager
 def _two_sides(pairs: DataFrame, scratch: Scratch, *order: str) -> Iterator[_Sides]:
-    arcs = scratch.save(pairs.select(F.col("user_id").alias("src"), F.col("product_id").alias("dst")))
-    ends = arcs.select(F.stack(F.lit(2), "src", F.lit(USER), "dst", F.lit(PRODUCT)).alias(*NODE_KEY))
-    nodes = scratch.save(numbered(ends.groupBy(*NODE_KEY).agg(F.count("*").alias("degree")), *order))
+    arcs = scratch.save(pairs.select("user_id", "product_id").toDF("src", "dst"))
+    ends = F.stack(F.lit(2), "src", F.lit(USER), "dst", F.lit(PRODUCT)).alias(*NODE_KEY)
+    degrees = arcs.select(ends).groupBy(*NODE_KEY).agg(F.count("*").alias("degree"))
+    nodes = scratch.save(numbered(degrees, *order))
     users, products = nodes_of_type(nodes, USER), nodes_of_type(nodes, PRODUCT)
     for end, side in (("src", users), ("dst", products)):
         arcs = relabel(arcs, side.select("node_id", "node"), end)
-    arcs = scratch.save(arcs)
-    with sending(arcs, users) as to_products, sending(arcs.toDF("dst", "src"), products) as to_users:
+    forward = scratch.save(arcs)
+    backward = forward.toDF("dst", "src")
+    with sending(forward, users) as to_products, sending(backward, products) as to_users:
         yield _Sides(nodes, to_products, to_users)

@@ -18,7 +18,7 @@ from marketgraph.sources.lines import stream_lines
 from marketgraph.sources.scratch import temporary_work
 from marketgraph.sources.snapshots import GraphStore
 from marketgraph.streaming.app import Marketplace
-from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP
+from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -78,7 +78,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     options = dict(option.partition("=")[::2] for option in arguments.options)
     Marketplace(spark, arguments.root).start(
         stream_lines(spark, arguments.source, **options),
-        UNTIL_CAUGHT_UP if arguments.once else EVERY_FIVE_SECONDS,
+        UNTIL_CAUGHT_UP if arguments.once else None,
         console=arguments.console,
     ).wait()
 

@@ -1,4 +1,4 @@
-"""Users and sellers whose behaviour departs from what is usual in their role."""
+"""Users and sellers whose behaviour departs from what is usual for their role and size."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,17 @@ from marketgraph.schemas import SELLER, USER
 from marketgraph.sources.scratch import Scratch
 
 _ACCOUNT = ["account_id", "role"]
+# An account's size, and its traits, on scales where they vary about evenly.
+_SIZE = {"size": "ln(nb_events)", "size_squared": "pow(ln(nb_events), 2)"}
+_TRAITS = {
+    "burst": "ln(greatest(peak_per_minute, 1))",
+    "pace": "ln(greatest(events_per_minute, 1))",
+    "like_share": "asin(sqrt((nb_likes + 2) / (nb_events + 4)))",
+    "purchase_share": "asin(sqrt((nb_purchases + 1) / (nb_events + 4)))",
+    "product_repetition": "log1p(nb_events) - log1p(nb_products)",
+    "partner_repetition": "log1p(nb_events) - log1p(nb_partners)",
+}
+_FEATURES = _SIZE | _TRAITS
 # Keeps a trait that hardly varies from turning a trifle into a large deviation.
 _LEAST_VARIANCE = 0.01
 
@@ -17,35 +28,35 @@ _LEAST_VARIANCE = 0.01
 def score_accounts(events: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every account's measures, its ``anomaly_score`` and the trait that adds most to it.
 
-    The score is the Mahalanobis distance from the role's usual account, over volume, pace, mix of
-    actions and connections. It knows how the traits go together: many products are ordinary for a
-    busy account and odd for a quiet one. Usual behaviour is fitted a second time without the
-    accounts that the first fit flagged, so that they cannot hide one another.
+    A regression per role learns which pace, mix of actions and spread of connections go with an
+    account's size. The score is the Mahalanobis distance from that expectation, so being large is
+    not an anomaly in itself. The model is fitted a second time without the accounts that the first
+    fit flagged, so that they cannot hide one another.
     """
-    traits = _traits()
+    features = {name: F.expr(formula) for name, formula in _FEATURES.items()}
     scratch = Scratch(events.sparkSession, "anomalies")
-    accounts = scratch.save(account_measures(events).withColumns(traits))
+    accounts = scratch.save(account_measures(events).withColumns(features))
     flagged = F.col("anomaly_score") > threshold
-    ordinary = _scored(accounts, accounts, list(traits)).where(~flagged)
-    return _scored(accounts, ordinary, list(traits)).drop(*traits).withColumn("is_anomalous", flagged)
+    ordinary = _scored(accounts, accounts).where(~flagged)
+    return _scored(accounts, ordinary).drop(*features).withColumn("is_anomalous", flagged)
 
 
 def account_measures(events: DataFrame) -> DataFrame:
-    """Per user and seller: events by action, the busiest minute, products and trading partners."""
-    sides = F.stack(F.lit(2), "user_id", F.lit(USER), "seller_id", "seller_id", F.lit(SELLER), "user_id")
-    rows = events.select(
-        sides.alias(*_ACCOUNT, "partner_id"), "product_id", "action_type", "event_time"
-    ).where(F.col("account_id").isNotNull())
+    """Per user and seller: events by action and per active minute, products and partners."""
+    as_user = ("user_id", F.lit(USER), "seller_id")
+    as_seller = ("seller_id", F.lit(SELLER), "user_id")
+    sides = F.stack(F.lit(2), *as_user, *as_seller).alias(*_ACCOUNT, "partner_id")
+    rows = events.select(sides, "product_id", "action_type", "event_time").dropna(subset=_ACCOUNT)
     counts = ("nb_events", "nb_likes", "nb_intents", "nb_purchases")
-    timed = F.when(F.col("minute").isNotNull(), F.col("nb_events")).otherwise(0)
+    in_minute = F.when(F.col("minute").isNotNull(), F.col("nb_events"))
     activity = (
         rows.groupBy(*_ACCOUNT, slot_start("event_time", MINUTE).alias("minute"))
         .agg(F.count("*").alias("nb_events"), *action_counts())
         .groupBy(*_ACCOUNT)
         .agg(
             *(F.sum(name).alias(name) for name in counts),
-            F.count("minute").alias("active_minutes"),
-            F.max(timed).alias("peak_per_minute"),
+            F.zeroifnull(F.avg(in_minute)).alias("events_per_minute"),
+            F.zeroifnull(F.max(in_minute)).alias("peak_per_minute"),
         )
     )
     connections = rows.groupBy(*_ACCOUNT).agg(
@@ -55,47 +66,38 @@ def account_measures(events: DataFrame) -> DataFrame:
     return activity.join(connections, _ACCOUNT)
 
 
-def _traits() -> dict[str, Column]:
-    def share(count: str) -> Column:
-        return F.asin(F.sqrt((F.col(count) + 1) / (F.col("nb_events") + 4)))
-
-    return {
-        "volume": F.log1p("nb_events"),
-        "burst": F.log1p("peak_per_minute"),
-        "pace": F.log1p("nb_events") - F.log1p("active_minutes"),
-        "like_share": share("nb_likes"),
-        "purchase_share": share("nb_purchases"),
-        "product_repetition": F.log1p("nb_events") - F.log1p("nb_products"),
-        "partner_repetition": F.log1p("nb_events") - F.log1p("nb_partners"),
-    }
-
-
-def _scored(accounts: DataFrame, usual: DataFrame, traits: list[str]) -> DataFrame:
+def _scored(accounts: DataFrame, usual: DataFrame) -> DataFrame:
     """Score ``accounts`` against each role's means and covariances, as found over ``usual``."""
-    means = ", ".join(f"avg({name})" for name in traits)
-    products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in traits for b in traits)
+    means = ", ".join(f"avg({name})" for name in _FEATURES)
+    products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in _FEATURES for b in _FEATURES)
     moments = usual.groupBy("role").agg(F.expr(f"array({means})"), F.expr(f"array({products})"))
-    deviations = F.lit([0.0] * len(traits))
+    deviations = F.lit([0.0] * len(_TRAITS))
     for role, centre, raw in moments.collect():
-        covariance = np.reshape(raw, (len(traits), len(traits))) - np.outer(centre, centre)
-        own = _squared_deviations(traits, centre, covariance)
+        covariance = np.reshape(raw, (len(centre), len(centre))) - np.outer(centre, centre)
+        own = _squared_deviations(centre, covariance)
         deviations = F.when(F.col("role") == role, own).otherwise(deviations)
     squares = F.col("_squares")
     largest = F.array_position(squares, F.array_max(squares)).cast("int")
     return (
         accounts.withColumn("_squares", deviations)
         .withColumn("anomaly_score", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
-        .withColumn("main_signal", F.element_at(F.lit(traits), largest))
+        .withColumn("main_signal", F.element_at(F.lit(list(_TRAITS)), largest))
         .drop("_squares")
     )
 
 
-def _squared_deviations(traits: list[str], centre: list[float], covariance: np.ndarray) -> Column:
-    """Decorrelate by the symmetric inverse root, which keeps each trait closest to its meaning."""
-    variances, axes = np.linalg.eigh(covariance)
-    whitening = axes @ np.diag((variances + _LEAST_VARIANCE) ** -0.5) @ axes.T
+def _squared_deviations(centre: list[float], covariance: np.ndarray) -> Column:
+    """What size leaves unexplained of each trait, decorrelated, in squared standard deviations.
+
+    Of all ways to decorrelate, the symmetric inverse root keeps each trait closest to its meaning.
+    """
+    n = len(_SIZE)
+    slopes = covariance[n:, :n] @ np.linalg.inv(covariance[:n, :n] + 1e-6 * np.eye(n))
+    residuals = np.hstack([-slopes, np.eye(len(_TRAITS))])
+    variances, axes = np.linalg.eigh(residuals @ covariance @ residuals.T)
+    weights = axes @ np.diag((variances + _LEAST_VARIANCE) ** -0.5) @ axes.T @ residuals
     sums = (
-        " + ".join(f"{w:e} * ({name} - {mean:e})" for w, name, mean in zip(row, traits, centre))
-        for row in whitening
+        " + ".join(f"{w:e} * ({name} - {mean:e})" for w, name, mean in zip(row, _FEATURES, centre))
+        for row in weights
     )
     return F.array(*(F.expr(f"pow({each}, 2)") for each in sums))

@@ -90,7 +90,8 @@ def intent_signals(events: DataFrame) -> DataFrame:
 
 def _track_records(events: DataFrame) -> DataFrame:
     """Each user's intents and purchases before every hour in which they have one."""
-    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = Window.partitionBy("user_id").orderBy("hour")
+    earlier = hours.rowsBetween(Window.unboundedPreceding, -1)
     return (
         timed_actions(events, INTENT, PURCHASE)
         .groupBy("user_id", slot_start("event_time", HOUR).alias("hour"))

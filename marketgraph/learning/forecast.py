@@ -57,7 +57,7 @@ def forecast_actions(events: DataFrame, cutoff: datetime, hours: int = WEEK // H
 
 
 def _with_counts(hours: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every action at each of these hours, with its count or 0, and the hour's place in the week."""
+    """Every action at each of these hours, with its count or 0 and its place in the week."""
     return (
         hours.withColumn("action_type", F.explode(F.lit(list(ACTIONS))))
         .join(counts, ["hour", "action_type"], "left")

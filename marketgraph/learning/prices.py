@@ -36,15 +36,15 @@ def estimate_prices(events: DataFrame, cutoff: datetime) -> DataFrame:
         .agg(_middle(F.log("price")).alias("level"))
     )
     later = events.where(~is_earlier).dropna(subset=list(SELLER_PRODUCT))
-    observed = exact_median(later.where(has_usable_price()), _OFFER, F.col("price"), "observed_price")
+    usable = later.where(has_usable_price())
+    observed = exact_median(usable, _OFFER, F.col("price"), "observed_price")
+    level, evidence = F.col("level"), F.col("peers")
     offers = lookup_join(later.select(*_OFFER).distinct(), observed, _OFFER, "left").withColumn(
-        "estimate", F.lit(known.agg(_middle(F.col("level"))).first()[0] or 0.0)
+        "estimate", F.lit(known.agg(_middle(level)).first()[0] or 0.0)
     )
     for keys, prior in _PEER_GROUPS:
-        peers = known.groupBy(*keys).agg(
-            _middle(F.col("level")).alias("level"), F.count("*").alias("peers")
-        )
-        blend = (prior * F.col("estimate") + F.col("peers") * F.col("level")) / (prior + F.col("peers"))
+        peers = known.groupBy(*keys).agg(_middle(level).alias("level"), F.count("*").alias("peers"))
+        blend = (prior * F.col("estimate") + evidence * level) / (prior + evidence)
         offers = (
             lookup_join(offers, peers, keys, "left")
             .withColumn("estimate", F.coalesce(blend, "estimate"))

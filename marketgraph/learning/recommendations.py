@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.operators.journeys import USER_PRODUCT, timed_actions
 from marketgraph.operators.ordering import number_rows, top_per_group
-from marketgraph.operators.skew import lookup_join
+from marketgraph.operators.skew import lookup_join, shuffle_partitions
 from marketgraph.schemas import ACTIONS
 from marketgraph.sources.scratch import Scratch
 
@@ -32,7 +32,9 @@ def recommend(events: DataFrame, k: int = 10, refinements: int = 2) -> DataFrame
     # The null group is the whole market.
     memberships = users.withColumn("group", F.explode(F.array("group", F.lit(None))))
     seen = pairs.drop("group")
-    candidates = lookup_join(_places_to_try(memberships, k), _charts(seen, memberships), ["group", "place"])
+    # The places look as small as the users to Spark, and must not be broadcast on that estimate.
+    places = _places_to_try(memberships, k).hint("merge")
+    candidates = lookup_join(places, _charts(seen, memberships), ["group", "place"])
     scored = (
         candidates.groupBy(*USER_PRODUCT)
         .agg(F.max("score").alias("score"))
@@ -88,9 +90,10 @@ def _charts(seen: DataFrame, memberships: DataFrame) -> DataFrame:
 def _places_to_try(memberships: DataFrame, k: int) -> DataFrame:
     """The first ``n + k`` places per membership, in stretches so that no task lists them all."""
     last, first = F.col("voters") + k - 1, F.col("first")
+    stretches = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW))
     return (
-        memberships.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW))))
-        .repartition("user_id", "first")
+        memberships.withColumn("first", F.explode(stretches))
+        .repartition(shuffle_partitions(memberships), "user_id", "first")
         .select(
             "user_id",
             "group",

@@ -9,31 +9,41 @@ from marketgraph.functions.checks import action_counts
 from marketgraph.sources.scratch import Scratch
 
 _COUNTS = ("nb_likes", "nb_intents", "nb_purchases")
+_ATTEMPTS = 10
 
 
-def behaviour_segments(events: DataFrame, k: int = 5, restarts: int = 3, seed: int = 0) -> DataFrame:
+def behaviour_segments(events: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Every user's action counts and ``segment``, numbered from 0 for the least active.
 
     K-means runs on the logarithms of the counts. Most users share their counts with many others,
-    so it sees each distinct point once, weighted by its users. The best of some restarts is kept.
+    so it sees each distinct point once, weighted by its users.
     """
     scratch = Scratch(events.sparkSession, "segments")
     users = scratch.save(events.dropna(subset=["user_id"]).groupBy("user_id").agg(*action_counts()))
     points, nb_points = scratch.save_counting(users.groupBy(*_COUNTS).count().orderBy(*_COUNTS))
-    position = F.array(*map(F.log1p, _COUNTS))
-    if nb_points <= k:
-        centres = [row[0] for row in points.select(position).collect()]
-    else:
-        examples = points.select(array_to_vector(position).alias("features"), "count")
-        models = (
-            KMeans(k=k, weightCol="count", maxIter=100, tol=1e-3, seed=seed + attempt).fit(examples)
-            for attempt in range(restarts)
-        )
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = [centre.tolist() for centre in best.clusterCenters()]
+    centres = _fit(points, k, seed) if nb_points > k else _positions(points)
     return users.withColumn("segment", _nearest(sorted(centres, key=sum)))
 
 
+def _fit(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """The ``k`` centres. An unlucky start can leave one empty; then another is tried."""
+    examples = points.select(array_to_vector(_position()).alias("features"), "count")
+    for attempt in range(_ATTEMPTS):
+        kmeans = KMeans(k=k, weightCol="count", maxIter=100, tol=1e-3, seed=seed + attempt)
+        centres = [centre.tolist() for centre in kmeans.fit(examples).clusterCenters()]
+        if points.select(_nearest(centres)).distinct().count() == k:
+            break
+    return centres
+
+
+def _positions(few_points: DataFrame) -> list[list[float]]:
+    return [position for (position,) in few_points.select(_position()).collect()]
+
+
+def _position() -> Column:
+    return F.array(*map(F.log1p, _COUNTS))
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     distances = F.array(
         *(

@@ -28,11 +28,12 @@ def graph_issues(graph: Graph) -> DataFrame:
         )
     )
     edges_in, edges_out = F.zeroifnull("in_degree"), F.zeroifnull("out_degree")
+    true_degrees = F.array(edges_in, edges_out, edges_in + edges_out)
     faults = {
         "missing_node": F.col("nb_rows").isNull(),
         "several_roles": F.col("nb_rows") > 1,
         "unknown_role": F.col("nb_known") < F.col("nb_rows"),
-        "wrong_degree": F.col("stored_degrees") != F.array(edges_in, edges_out, edges_in + edges_out),
+        "wrong_degree": F.col("stored_degrees") != true_degrees,
     }
     found = F.array_compact(F.array(*(F.when(test, issue) for issue, test in faults.items())))
     return stored.join(degrees(graph.edges), "node_id", "full").select(
@@ -56,9 +57,9 @@ def repaired_nodes(graph: Graph) -> DataFrame:
         .select("node_id", implied.otherwise(USER).alias("node_type"))
         .distinct()
         .transform(lookup_join, stored.select("node_id"), ["node_id"], "left_anti")
+        .withColumn("is_new", F.lit(True))
     )
-    vertices = stored.withColumn("is_new", F.lit(False)).union(missing.withColumn("is_new", F.lit(True)))
-    return attach_degrees(vertices, graph.edges)
+    return attach_degrees(stored.withColumn("is_new", F.lit(False)).union(missing), graph.edges)
 
 
 def daily_quality(history: DataFrame, categories: DataFrame) -> DataFrame:

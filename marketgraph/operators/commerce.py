@@ -24,7 +24,8 @@ def seller_totals(events: DataFrame) -> DataFrame:
         )
     )
     audience = sold.groupBy("seller_id").agg(F.count_distinct("user_id").alias("nb_users"))
-    medians = exact_median(sold.where(is_action(PURCHASE)), ["seller_id"], revenue(), "median_price")
+    purchases = sold.where(is_action(PURCHASE))
+    medians = exact_median(purchases, ["seller_id"], revenue(), "median_price")
     return (
         by_product.join(audience, "seller_id")
         .join(medians, "seller_id", "left")

@@ -88,9 +88,8 @@ def edge_changes(documents: DataFrame) -> DataFrame:
     the next. One aggregation per comparison and edge then sets the two weights side by side.
     """
     edge_lists = readable_documents(documents.select("snapshot_id", "doc_text"), "edges")
-    sides = lookup_join(
-        edge_lists.withColumnRenamed("snapshot_id", "member"), _comparisons(documents), ["member"]
-    )
+    comparisons = Scratch(documents.sparkSession, "comparisons").save(_comparisons(documents))
+    sides = lookup_join(edge_lists.toDF("member", "edges"), comparisons, ["member"])
     comparison = ("run_id", "snapshot_id", "previous_snapshot_id")
     weight, is_new = F.coalesce("weight", F.lit(0)), F.col("member") == F.col("snapshot_id")
     old, new = F.col("old_weight"), F.col("new_weight")

@@ -22,7 +22,7 @@ def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
     return _decoded(lines).select(*keep, *_event_columns())
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add the event's columns and ``reason``: the first rule that the line breaks, or null."""
     events = _decoded(lines).select("*", *_event_columns())
     reason = (

@@ -107,7 +107,7 @@ def collapse_ties(events: DataFrame) -> DataFrame:
 
 
 def tally_ids(ties: DataFrame, counts: Column) -> DataFrame:
-    """Per id in the ties: its ``roles``, and its degrees over the ties for which ``counts`` holds."""
+    """Per id: its ``roles``, and its degrees over the ties for which ``counts`` holds."""
     counted, zero = counts.cast("int"), F.lit(0)
     at_source = (F.col("src"), F.col("src_roles"), zero, counted)
     at_target = (F.col("dst"), F.lit(ROLE_BITS[PRODUCT]), counted, zero)

@@ -146,7 +146,8 @@ def top_products_by_category(events: DataFrame, k: int = 10) -> DataFrame:
 def _degree_changes(dated: DataFrame) -> DataFrame:
     """Each node's degree at the end of every day on which its id gained an edge or a role."""
     first_day = F.min("day").alias("day")
-    new_ends = graph.edge_ends(graph.raw_edges(dated, "day").groupBy(*EDGE_KEY).agg(first_day), "day")
+    new_edges = graph.raw_edges(dated, "day").groupBy(*EDGE_KEY).agg(first_day)
+    new_ends = graph.edge_ends(new_edges, "day")
     new_roles = graph.raw_vertices(dated, "day").groupBy(*NODE_KEY).agg(first_day)
     gains = new_ends.select("node_id", "day", F.lit(1).alias("edges"), F.lit(0).alias("roles"))
     gains = gains.union(

@@ -94,8 +94,9 @@ def open_intents(events: DataFrame) -> DataFrame:
 def attribute_purchases(events: DataFrame) -> DataFrame:
     """Tie every purchase to the buyer's last like or intent on the product; intents win ties."""
     purchases = timed_actions(events, PURCHASE).select(*USER_PRODUCT, "seller_id", "event_time")
+    buyers = purchases.select(*USER_PRODUCT).distinct()
     instants = (
-        lookup_join(timed_actions(events, *ACTIONS), purchases, USER_PRODUCT, "left_semi")
+        lookup_join(timed_actions(events, *ACTIONS), buyers, USER_PRODUCT, "left_semi")
         .groupBy(*USER_PRODUCT, "event_time")
         .agg(F.max(time_of(LIKE)).alias("like"), F.max(time_of(INTENT)).alias("intent"))
     )

@@ -107,7 +107,7 @@ def _on_rings(nodes: DataFrame, radii: Mapping[str, float]) -> DataFrame:
 def _place(indexed: DataFrame, radii: Mapping[str, float]) -> DataFrame:
     precedence = F.array_position(F.lit(list(radii)), F.col("ring")).cast("int")
     place = F.struct(precedence.alias("precedence"), "role_index", "role_size", "ring")
-    radius = F.element_at(F.lit([float(each) for each in radii.values()]), F.col("place.precedence"))
+    radius = F.element_at(F.lit(list(radii.values())), F.col("place.precedence"))
     angle = 2 * math.pi * F.col("place.role_index") / F.col("place.role_size")
 
     def coordinate(direction: Column) -> Column:

@@ -58,8 +58,9 @@ def changed_nodes(stored: Graph, ties: DataFrame) -> DataFrame:
     gains = graph.tally_ids(
         lookup_join(ties, known_edges, EDGE_KEY, "left"), graph.has_both_ends() & F.isnull("known")
     )
+    touched = graph.edge_ends(ties).select("node_id").distinct()
     before = (
-        stored.nodes.join(graph.edge_ends(ties), "node_id", "left_semi")
+        stored.nodes.join(touched, "node_id", "left_semi")
         .groupBy("node_id")
         .agg(
             F.bit_or(role).alias("old_roles"),

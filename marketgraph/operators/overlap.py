@@ -57,10 +57,9 @@ def competing_sellers(edges: DataFrame) -> DataFrame:
     Every two sellers of a product are in the result, so the join is spread instead of pruned.
     """
     listed = offers(edges)
+    first, second = (listed.toDF(f"seller_{side}", "product_id") for side in "ab")
     pairs = (
-        fan_out_join(
-            listed.toDF("seller_a", "product_id"), listed.toDF("seller_b", "product_id"), "product_id"
-        )
+        fan_out_join(first, second, "product_id")
         .where(F.col("seller_a") < F.col("seller_b"))
         .groupBy("seller_a", "seller_b")
         .agg(F.count("*").alias("shared_products"))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.checks import finite_price
@@ -20,15 +20,17 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def estimate_degrees(events: DataFrame) -> DataFrame:
     """Every endpoint's degrees, in one shuffle of sketches instead of all distinct edges."""
-    edge, incoming = F.xxhash64("other_id", "edge_type"), F.col("incoming")
+
+    def distinct_edges(direction: Column) -> Column:
+        edge = F.when(direction, F.xxhash64("other_id", "edge_type"))
+        return F.hll_sketch_estimate(distinct_sketch(edge))
+
     return (
         graph.edge_ends(graph.raw_edges(events), "edge_type")
         .groupBy("node_id")
         .agg(
-            F.hll_sketch_estimate(distinct_sketch(F.when(incoming, edge))).alias("approx_in_degree"),
-            F.hll_sketch_estimate(distinct_sketch(F.when(~incoming, edge))).alias(
-                "approx_out_degree"
-            ),
+            distinct_edges(F.col("incoming")).alias("approx_in_degree"),
+            distinct_edges(~F.col("incoming")).alias("approx_out_degree"),
         )
     )
 

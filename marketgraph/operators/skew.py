@@ -65,10 +65,14 @@ class Salting:
         return rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), self._shard_count()))
 
     def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every shard of its key."""
+        """Repeat each row for every shard of its key.
+
+        Spark's size estimate does not see the copies, so they are barred from being broadcast.
+        """
         if not self.shards:
             return rows
-        return rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        every_shard = F.explode(F.sequence(F.lit(0), self._shard_count() - 1))
+        return rows.withColumn("_shard", every_shard).hint("merge")
 
     def _shard_count(self) -> Column:
         counts = F.create_map(*(F.lit(item) for item in chain(*self.shards.items())))

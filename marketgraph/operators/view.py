@@ -54,7 +54,8 @@ def top_subgraph(graph: Graph, k: int = VISIBLE_NODES) -> Graph:
 
 def top_edges_of_events(events: DataFrame, k: int = VISIBLE_NODES) -> DataFrame:
     """The edges among the events' ``k`` most connected nodes. No other edge is weighed."""
-    visible = Scratch(events.sparkSession, "top-nodes").save(top_nodes(degree_centrality(events), k))
+    scratch = Scratch(events.sparkSession, "top-nodes")
+    visible = scratch.save(top_nodes(degree_centrality(events), k))
     return edges_among(collapse_edges(events), visible)
 
 

@@ -43,7 +43,9 @@ def multi_scale_stats(events: DataFrame, scales: Sequence[Sliding]) -> DataFrame
     def at_scale(scale: Sliding) -> DataFrame:
         coarse = fine.groupBy(round_down(F.col("pane"), scale.pane).alias("pane"), "action_type")
         return _windows_of(coarse.agg(*_summed_panes()), scale).select(
-            F.lit(scale.size).alias("window_seconds"), F.lit(scale.slide).alias("slide_seconds"), "*"
+            F.lit(scale.size).alias("window_seconds"),
+            F.lit(scale.slide).alias("slide_seconds"),
+            "*",
         )
 
     return reduce(DataFrame.union, map(at_scale, scales))

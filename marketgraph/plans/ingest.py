@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgraph.operators import audit
-from marketgraph.operators.events import encode_events, judge_lines, parse_events
+from marketgraph.operators.events import encode_events, check_lines, parse_events
 from marketgraph.plans import sql
 from marketgraph.sources.history import compact_by_day
 from marketgraph.sources.lines import read_lines, write_lines
-from marketgraph.sources.quarantine import publish_verdicts
+from marketgraph.sources.quarantine import publish_checked
 from marketgraph.sources.scratch import work_folder
 from marketgraph.sources.tables import read_table
 
@@ -22,8 +22,8 @@ PARSE_EVENT_LINES_SQL = f"WITH {sql.PARSED_LINES} SELECT line_id, {sql.EVENT_COL
 
 def validate_event_lines(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Write the valid events to one table and the other lines to a quarantine; return that."""
-    judged = judge_lines(read_table(spark, tables, "event_lines"))
-    return publish_verdicts(judged, store or work_folder(spark, "validated").path).quarantine
+    checked = check_lines(read_table(spark, tables, "event_lines"))
+    return publish_checked(checked, store or work_folder(spark, "validated").path).quarantine
 
 
 VALIDATE_EVENT_LINES_SQL = f"""

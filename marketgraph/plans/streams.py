@@ -253,7 +253,7 @@ QUALIFY row_number() OVER (offer ORDER BY event_time DESC, price, product_cat NU
 
 def stream_recent_graph(spark: SparkSession, tables: str) -> DataFrame:
     """Maintain the graph of the last seven days, so that old interactions expire."""
-    recent = RecentGraph(spark, work_folder(spark, "recent-graph").path, keep=1)
+    recent = RecentGraph(spark, work_folder(spark, "recent-graph").path, grace=0)
     for events in replay(spark, tables, "event_history", *RecentGraph.INPUT_COLUMNS):
         recent.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
     return recent.edges()

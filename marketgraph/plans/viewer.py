@@ -12,7 +12,8 @@ WELL_CONNECTED_DEGREE = 5
 _IDENTIFIED = """
     SELECT *, coalesce(total_degree, 0) AS degree FROM graph_nodes WHERE node_id IS NOT NULL"""
 
-_VISIBLE = f"chosen AS ({_IDENTIFIED} ORDER BY degree DESC, node_id, node_type NULLS FIRST LIMIT 80)"
+_VISIBLE = f"""
+chosen AS ({_IDENTIFIED} ORDER BY degree DESC, node_id, node_type NULLS FIRST LIMIT 80)"""
 
 # Needs ``chosen``.
 _PLACED = """

@@ -16,7 +16,10 @@ from marketgraph.sources.snapshots import Snapshot
 from marketgraph.sources.versions import Table, VersionedTables
 
 _ORIGIN = "run_id bigint, snapshot_id bigint, batch_id bigint"
-_RUN_TABLES = Table("nodes", f"{_ORIGIN}, {NODE_SCHEMA}"), Table("edges", f"{_ORIGIN}, {EDGE_SCHEMA}")
+_RUN_TABLES = (
+    Table("nodes", f"{_ORIGIN}, {NODE_SCHEMA}"),
+    Table("edges", f"{_ORIGIN}, {EDGE_SCHEMA}"),
+)
 
 
 def read_document(spark: SparkSession, path: str) -> Snapshot | None:

@@ -8,35 +8,35 @@ from pyspark.sql import functions as F
 from marketgraph.schemas import EVENT_SCHEMA
 from marketgraph.sources.versions import Table, publish_table
 
-_VERDICTS = Table(
+_CHECKED = Table(
     "lines",
-    f"line_id bigint, {EVENT_SCHEMA}, reason string, line_text string, verdict string",
-    partition_by=("verdict",),
+    f"line_id bigint, {EVENT_SCHEMA}, reason string, line_text string, status string",
+    partition_by=("status",),
 )
 
 
-class Verdicts(NamedTuple):
+class CheckedLines(NamedTuple):
     """Typed events, and the rejected lines with their ``reason``. Each line is in exactly one."""
 
     accepted: DataFrame
     quarantine: DataFrame
 
 
-def publish_verdicts(judged: DataFrame, root: str) -> Verdicts:
-    """Write judged lines to the tables ``verdict=accepted`` and ``verdict=quarantine``.
+def publish_checked(checked: DataFrame, root: str) -> CheckedLines:
+    """Write checked lines to the tables ``status=accepted`` and ``status=quarantine``.
 
     One partitioned write fills both, so each line is parsed once. Only rejected lines keep their
     raw text.
     """
     rejected = F.col("reason").isNotNull()
-    routed = judged.withColumns(
+    routed = checked.withColumns(
         {
-            "verdict": F.when(rejected, "quarantine").otherwise("accepted"),
+            "status": F.when(rejected, "quarantine").otherwise("accepted"),
             "line_text": F.when(rejected, F.col("line_text")),
         }
     )
-    stored = publish_table(routed, root, _VERDICTS)
-    return Verdicts(
-        stored.where(F.col("verdict") == "accepted").drop("verdict", "reason", "line_text"),
-        stored.where(F.col("verdict") == "quarantine").select("line_id", "reason", "line_text"),
+    stored = publish_table(routed, root, _CHECKED)
+    return CheckedLines(
+        stored.where(F.col("status") == "accepted").drop("status", "reason", "line_text"),
+        stored.where(F.col("status") == "quarantine").select("line_id", "reason", "line_text"),
     )

@@ -29,7 +29,8 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream. All files that are waiting at the start form the first batch."""
     # A file stream insists on a folder or a pattern, so the name is given as a pattern.
     pattern = table_path(folder, f"{{{name}}}")
-    return _on_idle_cores(spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern), folder, name)
+    stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return _on_idle_cores(stream, folder, name)
 
 
 def _scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,7 +42,8 @@ def _on_idle_cores(rows: DataFrame, folder: str, name: str) -> DataFrame:
     if name not in _JSON_BYTES_PER_TASK:
         return rows
     spark = rows.sparkSession
-    cores, tasks = spark.sparkContext.defaultParallelism, _scan(spark, folder, name).rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = _scan(spark, folder, name).rdd.getNumPartitions()
     if 2 * tasks >= cores:
         return rows
     worthwhile = Location(spark, table_path(folder, name)).size() // _JSON_BYTES_PER_TASK[name]

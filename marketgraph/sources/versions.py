@@ -8,6 +8,7 @@ writer per root, and any number of readers.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from marketgraph.functions.times import HOUR
 from marketgraph.sources.folders import Location
 
 # This many parts of one generation are combined into one part of the next. The number of parts,
@@ -45,6 +47,7 @@ class Version:
     batch_id: int | None
     parts: dict[str, int]
     file_format: str
+    published_at: float
     notes: dict
 
     def includes(self, batch_id: int) -> bool:
@@ -56,8 +59,8 @@ class VersionedTables:
     """Tables under one root that are published together.
 
     A version either replaces the content or adds a part to it, so a small batch costs a small
-    write however large the tables are. Readers of the ``keep`` newest versions are undisturbed.
-    Older files are removed only if this same object wrote them.
+    write however large the tables are. A superseded version stays readable for at least ``grace``
+    seconds. After that its files are removed, but only if this same object wrote them.
     """
 
     def __init__(
@@ -66,20 +69,21 @@ class VersionedTables:
         root: str,
         *tables: Table,
         file_format: str = "parquet",
-        keep: int = 24,
+        grace: float = HOUR,
     ) -> None:
-        if keep < 1:
-            raise ValueError("at least the newest version must be kept")
         self.spark = spark
         self.root = Location(spark, root)
         self._tables = tables
         self._file_format = file_format
-        self._keep = keep
+        self._grace = grace
         self._own_versions: list[Version] = []
         self._own_parts: dict[str, Location] = {}
 
     def latest(self) -> Version | None:
         """The newest complete version, or None before the first."""
+        # The writer knows the answer without a listing, unless another has taken over.
+        if self._own_versions and not self._manifest(self._own_versions[-1].number + 1).exists():
+            return self._own_versions[-1]
         names = (self.root / "versions").names()
         if not names:
             return None
@@ -110,7 +114,7 @@ class VersionedTables:
         columns = StructType.fromDDL(table.schema).names
         stored = rows.select(*columns).withColumnsRenamed(dict(table.stored_names))
         writer = stored.write.format(self._file_format).partitionBy(*table.partition_by)
-        writer.save((self._own_parts[part] / table.name).path)
+        writer.save((self._own_parts[part] / table.name).path, ignoreNullFields=False)
         return self._load(table, [part], self._file_format)
 
     def abandon(self, part: str) -> None:
@@ -130,11 +134,12 @@ class VersionedTables:
             batch_id=batch_id,
             parts=self._folded({**earlier, part: 0}),
             file_format=self._file_format,
+            published_at=time.time(),
             notes=notes or {},
         )
         draft = (self.root / "versions").fresh("_draft")
         draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(self._manifest(version))
+        draft.move_to(self._manifest(version.number))
         self._own_versions.append(version)
         self._expire()
         return version
@@ -147,8 +152,8 @@ class VersionedTables:
         version, parts = self.latest(), self.root / "parts"
         return [parts / name for name in parts.names() if not version or name not in version.parts]
 
-    def _manifest(self, version: Version) -> Location:
-        return self.root / "versions" / f"{version.number:012d}.json"
+    def _manifest(self, number: int) -> Location:
+        return self.root / "versions" / f"{number:012d}.json"
 
     def _load(self, table: Table, parts: list[str], file_format: str) -> DataFrame:
         schema = StructType.fromDDL(table.schema)
@@ -172,9 +177,11 @@ class VersionedTables:
         return self._folded({**rest, folded: youngest + 1})
 
     def _expire(self) -> None:
-        while len(self._own_versions) > self._keep:
-            self._manifest(self._own_versions.pop(0)).remove()
-        in_use = {name for version in self._own_versions for name in version.parts}
+        versions = self._own_versions
+        deadline = versions[-1].published_at - self._grace
+        while len(versions) > 1 and versions[1].published_at <= deadline:
+            self._manifest(versions.pop(0).number).remove()
+        in_use = {name for version in versions for name in version.parts}
         for name in self._own_parts.keys() - in_use:
             self.abandon(name)
 

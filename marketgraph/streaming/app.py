@@ -10,7 +10,7 @@ from marketgraph.operators.events import parse_events
 from marketgraph.sources.folders import Location
 from marketgraph.sources.snapshots import EDGES, NODES
 from marketgraph.streaming.live_graph import LiveGraph
-from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, LiveTable, Trigger
+from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, WITHOUT_PAUSE, LiveTable, Trigger
 from marketgraph.streaming.window_stats import WINDOW_STATS, live_stats, print_changes
 
 
@@ -41,20 +41,21 @@ class Marketplace:
         self.graph = LiveGraph(spark, root, **options)
 
     def start(
-        self, lines: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS, *, console: bool = False
+        self, lines: DataFrame, trigger: Trigger | None = None, *, console: bool = False
     ) -> Queries:
         """Feed one stream of ``line_text`` to the statistics and to the history and graph.
 
         Only the statistics have a lateness limit, so they can count fewer events than the graph.
+        Without a ``trigger`` they are updated without pause, and the graph every five seconds.
         With ``console``, a third query prints the window rows that each batch changed.
         """
         events, queries = parse_events(lines), Queries()
-        statistics = live_stats(events)
+        statistics, pace = live_stats(events), trigger or WITHOUT_PAUSE
         try:
-            queries.append(self.window_stats.follow(statistics, trigger=trigger))
-            queries.append(self.graph.follow(events, trigger))
+            queries.append(self.window_stats.follow(statistics, trigger=pace))
+            queries.append(self.graph.follow(events, trigger or EVERY_FIVE_SECONDS))
             if console:
-                queries.append(print_changes(statistics, (self._root / "console").path, trigger))
+                queries.append(print_changes(statistics, (self._root / "console").path, pace))
         except Exception:
             queries.stop()
             raise

@@ -25,8 +25,9 @@ ALERT_SCHEMA = (
 
 def first_deliveries(events: DataFrame, horizon: int | None = None) -> DataFrame:
     """Each timed event once. Events have no id, so two are the same if all their fields are."""
-    content = events.select(*StructType.fromDDL(EVENT_SCHEMA).names)
-    return _once(content.where(F.col("event_time").isNotNull()), "event_time", horizon)
+    timed = events.select(*StructType.fromDDL(EVENT_SCHEMA).names).dropna(subset="event_time")
+    # State keys are compared byte by byte. Adding zero makes -0.0 equal to 0.0 there as well.
+    return _once(timed.withColumn("price", F.col("price") + 0.0), "event_time", horizon)
 
 
 def conversions(events: DataFrame, within: int = HOUR, horizon: int | None = None) -> DataFrame:
@@ -47,7 +48,8 @@ def conversions(events: DataFrame, within: int = HOUR, horizon: int | None = Non
     return (
         intents.join(purchases, [*USER_PRODUCT, "slot"])
         .where(bought.between(wanted, wanted + F.expr(f"INTERVAL {within:d} SECONDS")))
-        .select(*USER_PRODUCT, wanted, bought, seconds_between(wanted, bought).alias("delay_seconds"))
+        .select(*USER_PRODUCT, wanted, bought)
+        .withColumn("delay_seconds", seconds_between(wanted, bought))
     )
 
 

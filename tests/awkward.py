@@ -145,4 +145,4 @@ def _documents(chance: random.Random) -> list[tuple]:
     texts += [None, "", "{}", "[]", "null", '{"Nodes": [{"id": "a"}], "edges": null}']
     texts += [texts[0], texts[1][:-1], texts[2][:500], texts[3] + "}"]
     chance.shuffle(texts)
-    return [(number, number % 4, at(chance.randrange(4)), text) for number, text in enumerate(texts)]
+    return [(n, n % 4, at(chance.randrange(4)), text) for n, text in enumerate(texts)]

@@ -60,9 +60,11 @@ def niche_market(niches=12):
 def test_components_of_islands_a_giant_and_a_long_chain(spark, awkward):
     chance = random.Random(0)
     edges = AWKWARD["graph_edges"] + chain(*(f"link_{n:04}" for n in range(500)))
-    edges += [(f"a{chance.randrange(200)}", f"b{chance.randrange(200)}", n, 1) for n in map(str, range(190))]
+    for number in range(190):
+        edges.append((f"a{chance.randrange(200)}", f"b{chance.randrange(200)}", str(number), 1))
     graph, expected = neighbours(edges), {}
-    ids = {name for edge in edges for name in edge[:2]} | {node[0] for node in AWKWARD["graph_nodes"]}
+    ids = {name for edge in edges for name in edge[:2]}
+    ids |= {name for name, *_ in AWKWARD["graph_nodes"]}
     for node in sorted(ids - {None}):
         if node not in expected:
             members, _ = search(graph, node)
@@ -121,7 +123,7 @@ def test_betweenness_is_exact_when_every_node_is_a_source(spark):
 def test_sampled_betweenness_finds_the_bridge(spark):
     edges = niche_market(niches=6)
     exact = exact_betweenness(edges)
-    estimates = {r.node_id: r.betweenness for r in betweenness(table(spark, edges, EDGE_SCHEMA)).collect()}
+    estimates = dict(betweenness(table(spark, edges, EDGE_SCHEMA)).drop("path_share").collect())
     assert max(estimates, key=estimates.get) == "hit"
     assert estimates["hit"] == pytest.approx(exact["hit"], rel=0.15)
     assert sum(estimates.values()) == pytest.approx(sum(exact.values()), rel=0.15)

@@ -47,7 +47,8 @@ def test_price_quantiles_hold_a_place_near_their_rank(spark, tables):
         count, *quantiles = estimated[key]
         assert count == len(prices) and quantiles == sorted(quantiles)
         for share, value in zip(PRICE_QUANTILES.values(), quantiles):
-            first, last, slack = bisect_left(prices, value) + 1, bisect_right(prices, value), 0.002 * count + 1
+            first, last = bisect_left(prices, value) + 1, bisect_right(prices, value)
+            slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 

@@ -7,10 +7,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from marketgraph.operators.events import encode_events, judge_lines, parse_events
+from marketgraph.operators.events import encode_events, check_lines, parse_events
 from marketgraph.plans.ingest import export_event_lines
 from marketgraph.schemas import WIRE_FIELDS
-from marketgraph.sources.quarantine import publish_verdicts
+from marketgraph.sources.quarantine import publish_checked
 from marketgraph.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, at, event, history, line, table
@@ -67,8 +67,8 @@ def test_objects_are_recognised_exactly_as_by_a_standard_parser(spark):
         except ValueError:
             return False
 
-    judged = judge_lines(lines_of(spark, texts)).where("reason <> 'not_object'")
-    assert {row.line_text for row in judged.collect()} == set(filter(is_object, texts))
+    checked = check_lines(lines_of(spark, texts)).where("reason <> 'not_object'")
+    assert {row.line_text for row in checked.collect()} == set(filter(is_object, texts))
 
 
 def test_a_filter_does_not_repeat_the_parse(spark, small, capsys):
@@ -88,8 +88,8 @@ def test_every_line_is_accepted_or_quarantined_for_its_first_fault(spark, tmp_pa
         "bad_action": line(event(action="aime", price=0)),
         "bad_price": line(event(price=0)),
     }
-    judged = judge_lines(lines_of(spark, [line(event(5)), *faults.values()]))
-    accepted, quarantine = publish_verdicts(judged, str(tmp_path))
+    checked = check_lines(lines_of(spark, [line(event(5)), *faults.values()]))
+    accepted, quarantine = publish_checked(checked, str(tmp_path))
     assert_rows(accepted, [(0, *list(event(5).values())[:-1])])
     assert_rows(quarantine.drop("line_id"), faults.items())
 

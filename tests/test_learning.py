@@ -66,8 +66,8 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark):
 
 def test_conversion_is_ranked_and_calibrated(spark, medium):
     intents = learning.predict_intent_conversion(spark, medium).toPandas()
-    bought, others = (intents.probability[intents.purchased == flag].values for flag in (True, False))
-    assert np.mean(bought[:, None] > others) > 0.68
+    chances, bought = intents.probability.values, intents.purchased.values
+    assert np.mean(chances[bought, None] > chances[~bought]) > 0.68
     assert abs(intents.probability.mean() - intents.purchased.mean()) < 0.03
 
 
@@ -96,7 +96,8 @@ def test_segments_are_tight_and_ordered_by_activity(spark, medium):
     centres = np.array([points[users.segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == users.segment) > 0.99
-    assert ((points - centres[users.segment]) ** 2).sum() < 0.3 * points.var(axis=0).sum() * len(users)
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[users.segment]) ** 2).sum() < 0.3 * overall_spread
     assert np.all(np.diff(centres.sum(axis=1)) > 0)
 
 
@@ -109,7 +110,8 @@ def test_fewer_kinds_of_users_than_segments(spark):
 def test_price_estimates_beat_the_market_median_also_for_new_products(spark, medium):
     earlier = priced_offers(read_table(spark, medium, "event_history"))
     earlier = earlier.where(earlier.event_time < CUTOFF).select("product_id", "price").toPandas()
-    offers = learning.estimate_offer_prices(spark, medium).dropna(subset="observed_price").toPandas()
+    offers = learning.estimate_offer_prices(spark, medium).toPandas()
+    offers = offers.dropna(subset="observed_price")
     for rows, limit in ((offers, 0.1), (offers[~offers.product_id.isin(earlier.product_id)], 0.55)):
         error = np.abs(np.log(rows.predicted_price / rows.observed_price)).mean()
         assert error < limit * np.abs(np.log(earlier.price.median() / rows.observed_price)).mean()
@@ -121,10 +123,11 @@ def test_observed_prices_are_exact_and_do_not_leak_into_estimates(spark):
         offer = row["seller_id"], row["product_id"], row["product_cat"]
         if None not in (*offer[:2], row["event_time"]) and row["event_time"] >= cutoff:
             prices[offer] += [row["price"]] if 0 < (row["price"] or 0) < math.inf else []
-    expected = [(*offer, statistics.median(seen) if seen else None) for offer, seen in prices.items()]
+    expected = [(*key, statistics.median(seen) if seen else None) for key, seen in prices.items()]
     events = history(spark, AWKWARD_EVENTS)
     estimated = estimate_prices(events, cutoff)
-    assert_rows(estimated.where("predicted_price BETWEEN 0.01 AND 1e10").drop("predicted_price"), expected)
+    plausible = estimated.where("predicted_price BETWEEN 0.01 AND 1e10")
+    assert_rows(plausible.drop("predicted_price"), expected)
     hidden = events.withColumn("price", F.when(events.event_time < cutoff, events.price))
     blind = estimate_prices(hidden, cutoff)
     assert_rows(blind.drop("observed_price"), rows_of(estimated.drop("observed_price")))
@@ -132,7 +135,8 @@ def test_observed_prices_are_exact_and_do_not_leak_into_estimates(spark):
 
 def test_the_forecast_beats_a_flat_average(spark, medium):
     events = read_table(spark, medium, "event_history")
-    earlier = dict(events.where(events.event_time < CUTOFF).groupBy("action_type").count().collect())
+    training = events.where(events.event_time < CUTOFF)
+    earlier = dict(training.groupBy("action_type").count().collect())
     hours = learning.forecast_hourly_actions(spark, medium).collect()
     flat_error = sum(abs(row.nb_actions - earlier[row.action_type] / (21 * 24)) for row in hours)
     assert sum(abs(row.nb_actions - row.forecast) for row in hours) < 0.6 * flat_error
@@ -141,7 +145,8 @@ def test_the_forecast_beats_a_flat_average(spark, medium):
 def test_the_forecast_follows_the_rhythm_but_neither_a_rush_nor_the_future(spark):
     noon = DAY // 2
     rows = [event(day * DAY + noon) for day in range(14) for _ in range(10)]
-    rows += [event(3 * DAY + noon)] * 500 + [event(14 * DAY)] * 7 + [event(None), event(action=None)]
+    rows += [event(3 * DAY + noon)] * 500 + [event(14 * DAY)] * 7
+    rows += [event(None), event(action=None)]
     hours = rows_of(forecast_actions(history(spark, rows), at(14 * DAY), hours=24))
     assert len(hours) == 72
     assert {row for row in hours if any(row[2:])} == {
@@ -169,6 +174,7 @@ def test_planted_accounts_stand_out(spark):
     rows += [event(None, "usr_0", None, None, None), event(user=None, seller=None)]
     accounts = score_accounts(history(spark, rows)).collect()
     assert len(accounts) == 453
-    assert {row.account_id for row in accounts if row.is_anomalous} == {"crawler", "shill", "pushed"}
+    flagged = {row.account_id for row in accounts if row.is_anomalous}
+    assert flagged == {"crawler", "shill", "pushed"}
     (crawler,) = (row for row in accounts if row.account_id == "crawler")
     assert crawler.peak_per_minute == 100 and crawler.main_signal in ("burst", "pace")

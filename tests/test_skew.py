@@ -17,12 +17,6 @@ from tests.test_jobs import JOBS, STATEMENTS
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def final_plan(frame, capsys):
-    frame.collect()
-    frame.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -61,7 +55,10 @@ def test_spark_can_split_a_lookup_against_an_aggregate(spark, configure, capsys)
     )
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 4 > 0, -1, id % 1000) AS key", "id")
     joined = skew.lookup_join(rows, rows.groupBy("key").count(), ["key"])
-    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(joined.id * joined["count"])), capsys)
+    totals = joined.groupBy("key").agg(F.sum(joined.id * joined["count"]))
+    totals.collect()
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_the_top_nodes_need_four_columns_two_shuffles_and_no_sort(spark, small, capsys):

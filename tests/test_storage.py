@@ -1,7 +1,9 @@
 """Versioned tables, the history, graph snapshots, layers and single-file documents."""
 
 import json
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from marketgraph.sources.versions import Table, VersionedTables
 from tests.awkward import ODD_ACTIONS
 from tests.support import assert_rows, event, history, rows_of, table
 
-TOTALS = Table("totals", "key string, n bigint", lambda t: t.groupBy("key").agg(F.sum("n").alias("n")))
+TOTALS = Table(
+    "totals", "key string, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+)
 
 
 def add(store, batch_id, **options):
@@ -39,7 +43,8 @@ def test_a_part_is_invisible_until_published(spark, tmp_path):
 
 def test_parts_are_folded_so_that_few_remain(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "PARTS_PER_FOLD", 2)
-    store = VersionedTables(spark, str(tmp_path), TOTALS, keep=2)
+    monkeypatch.setattr(versions, "time", SimpleNamespace(time=count(step=60).__next__))
+    store = VersionedTables(spark, str(tmp_path), TOTALS, grace=60)
     published = [add(store, batch_id) for batch_id in range(6)]
     assert [len(version.parts) for version in published] == [1, 1, 2, 1, 2, 2]
     assert_rows(store.read(TOTALS), [("a", 6), (None, 15)])
@@ -49,7 +54,7 @@ def test_parts_are_folded_so_that_few_remain(spark, tmp_path, monkeypatch):
 
 def test_a_writer_never_removes_what_another_run_wrote(spark, tmp_path):
     inherited = add(VersionedTables(spark, str(tmp_path), TOTALS), 0)
-    store = VersionedTables(spark, str(tmp_path), TOTALS, keep=1)
+    store = VersionedTables(spark, str(tmp_path), TOTALS, grace=0)
     for batch_id in (1, 2):
         add(store, batch_id, replace=True)
     assert_rows(store.read(TOTALS, inherited), [("a", 1), (None, 0)])
@@ -94,12 +99,13 @@ def test_a_json_snapshot_uses_the_published_names(spark, tmp_path):
         return [json.loads(text) for file in files for text in file.read_text().splitlines()]
 
     assert GraphStore(spark, str(tmp_path)).snapshot().batch_id == 7
-    assert entries("edges") == [{"source": "usr_1", "target": "prod_1", "type": "AIME", "weight": 2}]
+    like = {"source": "usr_1", "target": "prod_1", "type": "AIME", "weight": 2}
+    assert entries("edges") == [like]
     user = {"id": "usr_1", "type": "user", "inDegree": 0, "outDegree": 1, "count": 1}
     assert user in entries("nodes")
 
 
-def test_a_graph_grown_batch_by_batch_equals_one_built_at_once(spark, awkward, tmp_path, monkeypatch):
+def test_a_graph_grown_in_batches_equals_one_built_at_once(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "PARTS_PER_FOLD", 3)
     events = read_table(spark, awkward, "event_history")
     piece = F.pmod(F.hash("batch_id", "user_id"), F.lit(5))
@@ -129,7 +135,8 @@ def test_each_layer_can_be_read_alone(spark, awkward, tmp_path):
     graph, layers = read_graph(spark, awkward), Layers(spark, str(tmp_path))
     layers.write(graph)
     types = {*ODD_ACTIONS, "AIME", "VOUT", "ACHAT"}
-    assert len({folder.name.lower() for folder in tmp_path.glob("parts/*/edges/layer=*")}) == len(types)
+    folders = {folder.name.lower() for folder in tmp_path.glob("parts/*/edges/layer=*")}
+    assert len(folders) == len(types)
     for edge_type in types:
         expected = rows_of(graph.edges.where(F.col("edge_type").eqNullSafe(edge_type)))
         assert_rows(layers.edges(edge_type), expected)

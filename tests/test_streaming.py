@@ -70,9 +70,10 @@ def crash(request, monkeypatch):
         raise RuntimeError("planned crash")
 
     def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        with monkeypatch.context() as patch:
             patch.setattr(VersionedTables, "publish", failing)
-            start().awaitTermination()
+            with pytest.raises(StreamingQueryException, match="planned crash"):
+                start().awaitTermination()
 
     return run
 
@@ -198,7 +199,8 @@ def test_an_overtaken_product_leaves_the_list(spark, inbox, root):
     inbox.send(event(5, product="early"), event(5, product="early"), event(15, product="rising"))
     inbox.send(event(25, product="rising"), event(25, product="rising"))
     trending.follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
-    leaders = {-20: ("early", 2), -10: ("early", 2), 0: ("rising", 3), 10: ("rising", 3), 20: ("rising", 2)}
+    leaders = dict.fromkeys([-20, -10], ("early", 2))
+    leaders |= {0: ("rising", 3), 10: ("rising", 3), 20: ("rising", 2)}
     assert_rows(trending.read(), [(at(s), at(s + 30), 1, *first) for s, first in leaders.items()])
 
 
@@ -214,7 +216,7 @@ def test_a_delayed_event_joins_two_visits(spark, inbox, root):
 
 
 def test_expired_days_leave_the_stored_state(spark, inbox, root):
-    recent = RecentGraph(spark, root, days=2, keep=1)
+    recent = RecentGraph(spark, root, days=2, grace=0)
     for day in (0, 1, 2, 0, 1):
         inbox.send(event(day * DAY, seller=None))
     recent.follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
@@ -239,9 +241,11 @@ def test_a_purchase_may_arrive_before_its_intent(spark, inbox, root, horizon):
     table = AppendTable(spark, root, feeds.CONVERSION_SCHEMA)
     inbox.send(event(5000, action="ACHAT"))
     inbox.send(*(event(second, action="VOUT") for second in (1399.5, 1400, 1400, 5000, 5000.5)))
-    inbox.send(event(5000, action="ACHAT"), event(DAY, action="ACHAT"), event(DAY + 1, action="VOUT"))
+    next_day = event(DAY, action="ACHAT"), event(DAY + 1, action="VOUT")
+    inbox.send(event(5000, action="ACHAT"), *next_day)
     query = table.follow(feeds.conversions(inbox.events(), horizon=horizon), UNTIL_CAUGHT_UP)
     query.awaitTermination()
-    assert_rows(table.read().select("intent_time", "delay_seconds"), [(at(1400), 3600), (at(5000), 0)])
+    matches = table.read().select("intent_time", "delay_seconds")
+    assert_rows(matches, [(at(1400), 3600), (at(5000), 0)])
     (join, *_) = json.loads(query.lastProgress.json)["stateOperators"]
     assert (join["numRowsRemoved"] > 0) == (horizon is not None)
