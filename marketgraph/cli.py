@@ -17,7 +17,7 @@ from marketgraph.sources.folders import Location
 from marketgraph.sources.lines import stream_lines
 from marketgraph.sources.scratch import temporary_work
 from marketgraph.sources.snapshots import GraphStore
-from marketgraph.streaming.app import Marketplace
+from marketgraph.streaming.app import Marketplace, Queries
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP
 
 
@@ -74,13 +74,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Turn a stream of JSON lines into window statistics, a history and a graph."""
+    if arguments.once and arguments.source == "socket":
+        raise SystemExit("a socket has no end to catch up with; leave out --once")
     spark = session_builder().getOrCreate()
     options = dict(option.partition("=")[::2] for option in arguments.options)
-    Marketplace(spark, arguments.root).start(
-        stream_lines(spark, arguments.source, **options),
-        UNTIL_CAUGHT_UP if arguments.once else None,
-        console=arguments.console,
-    ).wait()
+    lines, queries = stream_lines(spark, arguments.source, **options), Queries()
+    if arguments.source == "socket":
+        spooler, lines = spool_lines(lines, (Location(spark, arguments.root) / "spool").path)
+        queries.append(spooler)
+    trigger = UNTIL_CAUGHT_UP if arguments.once else None
+    queries += Marketplace(spark, arguments.root).start(lines, trigger, console=arguments.console)
+    queries.wait()
 
 
 def _view(arguments: argparse.Namespace) -> None:

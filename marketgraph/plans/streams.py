@@ -14,12 +14,13 @@ from marketgraph.sources.replay import deliveries, replay
 from marketgraph.sources.scratch import work_folder
 from marketgraph.sources.snapshots import EDGES, NODES
 from marketgraph.sources.tables import read_table, stream_table
-from marketgraph.streaming import feeds, offers, sessions, window_stats
+from marketgraph.streaming import feeds, offers, sessions
 from marketgraph.streaming.app import Marketplace
 from marketgraph.streaming.live_graph import HistoryWriter, LiveGraph, LiveView
 from marketgraph.streaming.recent_graph import RecentGraph
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
+from marketgraph.streaming.window_stats import AUDIENCE, LiveWindows
 
 
 def marketplace_stream_app(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -41,10 +42,10 @@ SELECT (SELECT count(*) FROM events) AS history_rows,
 
 def stream_window_stats(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Keep live counts and price totals per action over sliding 30-second windows."""
-    table = LiveTable(spark, store or work_folder(spark, "stats").path, window_stats.WINDOW_STATS)
-    stats = window_stats.live_stats(parse_events(stream_table(spark, tables, "event_lines")))
-    table.follow(stats, trigger=UNTIL_CAUGHT_UP).awaitTermination()
-    return table.read()
+    stats = LiveWindows(spark, store or work_folder(spark, "stats").path)
+    events = parse_events(stream_table(spark, tables, "event_lines"))
+    stats.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
+    return stats.read()
 
 
 STREAM_WINDOW_STATS_SQL = f"""
@@ -57,12 +58,11 @@ FROM windowed GROUP BY ALL
 
 def stream_window_stats_late(spark: SparkSession, tables: str) -> DataFrame:
     """Run the statistics once per half hour of arrivals, leaving out events for closed windows."""
-    table = LiveTable(spark, work_folder(spark, "stats").path, window_stats.WINDOW_STATS)
+    stats = LiveWindows(spark, work_folder(spark, "stats").path)
     half_hour = slot_start("received_at", 30 * MINUTE)
     for lines in deliveries(read_table(spark, tables, "event_lines"), half_hour):
-        stats = window_stats.live_stats(parse_events(lines))
-        table.follow(stats, trigger=UNTIL_CAUGHT_UP).awaitTermination()
-    return table.read()
+        stats.follow(parse_events(lines), UNTIL_CAUGHT_UP).awaitTermination()
+    return stats.read()
 
 
 STREAM_WINDOW_STATS_LATE_SQL = f"""
@@ -81,11 +81,10 @@ WHERE closed_until IS NULL OR window_end > closed_until GROUP BY ALL
 
 def stream_window_audience(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Keep live estimates of the distinct users and products per action and window."""
-    root = store or work_folder(spark, "audience").path
-    table = LiveTable(spark, root, window_stats.WINDOW_AUDIENCE)
-    audience = window_stats.live_audience(parse_events(stream_table(spark, tables, "event_lines")))
-    table.follow(audience, trigger=UNTIL_CAUGHT_UP).awaitTermination()
-    return table.read()
+    audience = LiveWindows(spark, store or work_folder(spark, "audience").path, AUDIENCE)
+    events = parse_events(stream_table(spark, tables, "event_lines"))
+    audience.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
+    return audience.read()
 
 
 EXACT_WINDOW_AUDIENCE_SQL = f"""

@@ -1,4 +1,7 @@
-"""A session for the command line. Library users can bring their own; no setting is required."""
+"""Session settings. Library users can bring their own session instead."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +16,19 @@ RECOMMENDED_SETTINGS = {
 def session_builder(name: str = "marketgraph") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and folders are the launcher's."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings within a block. A stream that starts there keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -2,19 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from marketgraph.sources.folders import Location
+from marketgraph.sources.scratch import work_folder
 
 
 def stream_lines(spark: SparkSession, source: str = "text", **options: str) -> DataFrame:
     """A stream of ``line_text`` from any Spark source that has a ``value`` column.
 
-    ``text`` watches the folder given as ``path``. ``socket`` takes ``host`` and ``port``, but
-    cannot deliver a batch again after a failure and opens one connection per query. ``kafka``
-    works where its connector is installed.
+    ``text`` watches the folder given as ``path``. ``socket`` takes ``host`` and ``port``, and
+    is best put through :func:`spool_lines`. ``kafka`` needs its connector to be installed.
     """
     received = spark.readStream.format(source).options(**options).load()
     return received.select(F.col("value").cast("string").alias("line_text"))
 
 
+def spool_lines(lines: DataFrame, root: str) -> tuple[StreamingQuery, DataFrame]:
+    """Start copying a stream to text files; return that query and a stream of the copied lines.
+
+    A socket cannot deliver a line twice, and Spark opens one connection per query. The copy needs
+    a single connection, and any number of queries can read it and resume from it.
+    """
+    spark = lines.sparkSession
+    folder = Location(spark, root)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            draft = (folder / "drafts").fresh("lines")
+            write_lines(batch, draft.path)
+            draft.move_to(folder / "lines" / draft.name)
+
+    # The positions in a connection mean nothing to the next one, so progress starts afresh.
+    checkpoint = work_folder(spark, "spool").path
+    copied = stream_lines(spark, path=(folder / "lines" / "*").path)
+    return lines.writeStream.foreachBatch(store).start(checkpointLocation=checkpoint), copied
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of the text files at ``path``, as ``line_text``."""
     return spark.read.text(path).toDF("line_text")

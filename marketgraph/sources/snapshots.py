@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketgraph import schemas
 from marketgraph.operators import graph, merging
 from marketgraph.operators.graph import Graph
+from marketgraph.sources.scratch import Scratch, temporary_work
 from marketgraph.sources.versions import Table, Version, VersionedTables
 
 
@@ -75,15 +76,13 @@ class GraphStore(VersionedTables):
     def _add(self, events: DataFrame, batch_id: int | None, onto: Version | None) -> Version:
         stored = Graph(self.scan(NODES, onto), self.scan(EDGES, onto))
         part, growth = self.new_part(), Observation()
-        ties = graph.collapse_ties(events).persist()
-        try:
+        with temporary_work():
+            ties = Scratch(self.spark, "ties").save(graph.collapse_ties(events))
             self.write(part, EDGES, graph.graph_of_ties(ties).edges)
             nodes = merging.changed_nodes(stored, ties).observe(
                 growth, F.count_if("is_new").alias("nb_nodes"), F.sum("new_edges").alias("nb_edges")
             )
             self.write(part, NODES, nodes)
-        finally:
-            ties.unpersist()
         sizes = {
             name: (onto.notes[name] if onto else 0) + (added or 0)
             for name, added in growth.get.items()

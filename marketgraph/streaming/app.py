@@ -10,8 +10,8 @@ from marketgraph.operators.events import parse_events
 from marketgraph.sources.folders import Location
 from marketgraph.sources.snapshots import EDGES, NODES
 from marketgraph.streaming.live_graph import LiveGraph
-from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, WITHOUT_PAUSE, LiveTable, Trigger
-from marketgraph.streaming.window_stats import WINDOW_STATS, live_stats, print_changes
+from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, WITHOUT_PAUSE, Trigger
+from marketgraph.streaming.window_stats import LiveWindows
 
 
 class Queries(list[StreamingQuery]):
@@ -35,9 +35,8 @@ class Marketplace:
     """All live outputs under one root. Starting again on the same root resumes."""
 
     def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        self._root = Location(spark, root)
-        statistics_root = (self._root / "window_stats").path
-        self.window_stats = LiveTable(spark, statistics_root, WINDOW_STATS, **options)
+        statistics_root = Location(spark, root) / "window_stats"
+        self.window_stats = LiveWindows(spark, statistics_root.path, **options)
         self.graph = LiveGraph(spark, root, **options)
 
     def start(
@@ -50,12 +49,11 @@ class Marketplace:
         With ``console``, a third query prints the window rows that each batch changed.
         """
         events, queries = parse_events(lines), Queries()
-        statistics, pace = live_stats(events), trigger or WITHOUT_PAUSE
         try:
-            queries.append(self.window_stats.follow(statistics, trigger=pace))
+            queries.append(self.window_stats.follow(events, trigger or WITHOUT_PAUSE))
             queries.append(self.graph.follow(events, trigger or EVERY_FIVE_SECONDS))
             if console:
-                queries.append(print_changes(statistics, (self._root / "console").path, pace))
+                queries.append(self.window_stats.show(events, trigger or WITHOUT_PAUSE))
         except Exception:
             queries.stop()
             raise

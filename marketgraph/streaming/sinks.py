@@ -1,12 +1,12 @@
 """Where streams end. Every sink keeps the stream's checkpoint under the root of its output."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketgraph.session import settings
 from marketgraph.sources.folders import Location
 from marketgraph.sources.versions import Table, VersionedTables
 
@@ -51,7 +51,9 @@ class AppendTable:
     def follow(self, stream: DataFrame, trigger: Trigger = WITHOUT_PAUSE) -> StreamingQuery:
         """Start or resume appending. Unless the session says otherwise, state is kept on disk."""
         writer = resumable(stream, self._root, trigger, has_output=self._rows.exists())
-        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        spark = stream.sparkSession
+        chosen = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        with settings(spark, chosen):
             return writer.start(self._rows.path, format="parquet")
 
     def read(self) -> DataFrame:
@@ -109,15 +111,3 @@ def feed(
     """Start or resume handing the new or changed rows of each batch to a store's writer."""
     writer = resumable(stream, store.root, trigger, has_output=store.latest() is not None)
     return writer.outputMode("update").foreachBatch(add_batch).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,69 +1,108 @@
 """Live statistics per action over sliding windows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketgraph.functions.hashing import distinct_sketch
 from marketgraph.functions.times import LATENESS_SECONDS, LIVE_WINDOWS, Sliding
+from marketgraph.operators.skew import shuffle_partitions
 from marketgraph.operators.windows import action_totals
+from marketgraph.session import settings
 from marketgraph.sources.versions import Table
-from marketgraph.streaming.sinks import WITHOUT_PAUSE, Trigger
+from marketgraph.streaming.sinks import WITHOUT_PAUSE, LiveTable, Trigger
 
 _KEY = ("window_start", "window_end", "action_type")
-_COUNTED = "window_start timestamp, window_end timestamp, action_type string, nb_actions bigint"
-
-
-def _latest_totals(rows: DataFrame) -> DataFrame:
-    """Rows are running totals, so of a window's rows the one with most events is current."""
-    measures = [name for name in rows.columns if name not in _KEY]
-    return rows.groupBy(*_KEY).agg(*(F.max_by(name, "nb_actions").alias(name) for name in measures))
-
-
-WINDOW_STATS = Table("window_stats", f"{_COUNTED}, total_price double", _latest_totals)
-WINDOW_AUDIENCE = Table(
-    "window_audience", f"{_COUNTED}, approx_users bigint, approx_products bigint", _latest_totals
-)
+_KEY_SCHEMA = "window_start timestamp, window_end timestamp, action_type string"
 
 
-def live_stats(
-    events: DataFrame, windows: Sliding = LIVE_WINDOWS, lateness: int = LATENESS_SECONDS
-) -> DataFrame:
-    """A stream of the running count and price total of every window that a batch changed.
+class Measures(NamedTuple):
+    """What is kept per window and action, starting with ``nb_actions``.
 
-    A window closes when events from ``lateness`` seconds after its end have been seen. Its state
-    is then dropped, its last totals stand, and later events count only in their open windows.
+    The state holds only the open windows, however busy the stream is. Every state partition costs
+    a commit per batch, so there are at most ``max_partitions``, also on a large cluster.
     """
-    return _per_window(events, windows, lateness, *action_totals())
+
+    schema: str
+    aggregates: Callable[[], list[Column]]
+    max_partitions: int
 
 
-def live_audience(
-    events: DataFrame, windows: Sliding = LIVE_WINDOWS, lateness: int = LATENESS_SECONDS
-) -> DataFrame:
-    """Like :func:`live_stats`, with distinct users and products from sketches of bounded size."""
-    return _per_window(
-        events,
-        windows,
-        lateness,
+def _audience() -> list[Column]:
+    return [
         F.count("*").alias("nb_actions"),
         F.hll_sketch_estimate(distinct_sketch(F.col("user_id"))).alias("approx_users"),
         F.hll_sketch_estimate(distinct_sketch(F.col("product_id"))).alias("approx_products"),
-    )
+    ]
 
 
-def print_changes(
-    stats: DataFrame, checkpoint: str, trigger: Trigger = WITHOUT_PAUSE
-) -> StreamingQuery:
-    """Show on the console the window rows that each batch changed."""
-    writer = stats.writeStream.trigger(**trigger).outputMode("update")
-    return writer.start(format="console", checkpointLocation=checkpoint, truncate=False)
+TOTALS = Measures("nb_actions bigint, total_price double", action_totals, 4)
+AUDIENCE = Measures("nb_actions bigint, approx_users bigint, approx_products bigint", _audience, 16)
 
 
-def _per_window(events: DataFrame, windows: Sliding, lateness: int, *measures: Column) -> DataFrame:
-    totals = (
-        events.withWatermark("event_time", f"{lateness} seconds")
-        .groupBy(windows.window("event_time"), "action_type")
-        .agg(*measures)
-    )
-    bounds = (F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-    return totals.select(*bounds, *totals.columns[1:])
+class LiveWindows:
+    """A table with the latest measures of every window and action.
+
+    A window closes when events from ``lateness`` seconds after its end have been seen. Its state
+    is then dropped, its last totals stand, and later events count only in their open windows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        measures: Measures = TOTALS,
+        windows: Sliding = LIVE_WINDOWS,
+        lateness: int = LATENESS_SECONDS,
+        **options,
+    ) -> None:
+        stored = Table("windows", f"{_KEY_SCHEMA}, {measures.schema}", _latest_totals)
+        self.table = LiveTable(spark, root, stored, **options)
+        self._measures = measures
+        self._windows = windows
+        self._lateness = lateness
+
+    def changes(self, events: DataFrame) -> DataFrame:
+        """The stream that gives, in update mode, the running totals that each batch changed."""
+        totals = (
+            events.withWatermark("event_time", f"{self._lateness} seconds")
+            .groupBy(self._windows.window("event_time"), "action_type")
+            .agg(*self._measures.aggregates())
+        )
+        bounds = (F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
+        return totals.select(*bounds, *totals.columns[1:])
+
+    def follow(self, events: DataFrame, trigger: Trigger = WITHOUT_PAUSE) -> StreamingQuery:
+        """Start or resume upserting the changed rows into the table."""
+        with self._settings(events):
+            return self.table.follow(self.changes(events), trigger=trigger)
+
+    def show(self, events: DataFrame, trigger: Trigger = WITHOUT_PAUSE) -> StreamingQuery:
+        """Start or resume printing the changed rows on the console."""
+        checkpoint = (self.table.store.root / "console").path
+        writer = self.changes(events).writeStream.trigger(**trigger).outputMode("update")
+        with self._settings(events):
+            return writer.start(format="console", checkpointLocation=checkpoint, truncate=False)
+
+    def read(self) -> DataFrame:
+        """The latest row of every window and action."""
+        return self.table.read()
+
+    def _settings(self, events: DataFrame) -> AbstractContextManager:
+        partitions = min(shuffle_partitions(events), self._measures.max_partitions)
+        values = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            # Windows close in the batch after their time has come, so one must run without data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        }
+        return settings(events.sparkSession, values)
+
+
+def _latest_totals(rows: DataFrame) -> DataFrame:
+    """Rows are running totals, so of a window's rows the one with most events is current."""
+    measures = [name for name in rows.columns if name not in _KEY]
+    return rows.groupBy(*_KEY).agg(*(F.max_by(name, "nb_actions").alias(name) for name in measures))

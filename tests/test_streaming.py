@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketgraph.operators.events import parse_events
 from marketgraph.schemas import EVENT_SCHEMA
-from marketgraph.sources.lines import stream_lines
+from marketgraph.sources.lines import spool_lines, stream_lines
 from marketgraph.sources.snapshots import EDGES
 from marketgraph.sources.versions import VersionedTables
 from marketgraph.streaming import feeds, offers, sessions
@@ -17,7 +17,7 @@ from marketgraph.streaming.live_graph import LiveGraph, LiveView
 from marketgraph.streaming.recent_graph import RecentGraph
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
-from marketgraph.streaming.window_stats import WINDOW_STATS, live_stats
+from marketgraph.streaming.window_stats import LiveWindows
 from tests.support import assert_rows, at, event, line
 from tests.test_graph import FIVE_EVENTS
 
@@ -101,6 +101,18 @@ def test_the_application_runs_on_a_timer_by_default(spark, inbox, root):
     assert_rows(app.summary(), [(1, 3, 3, 3, 2, 2)])
 
 
+def test_spooled_lines_outlive_the_connection_that_brought_them(spark, tmp_path, root):
+    app = Marketplace(spark, root)
+    for number, events in enumerate(([], FIVE_EVENTS[:2], FIVE_EVENTS[2:])):
+        connection = Inbox(spark, tmp_path / f"connection-{number}")
+        connection.send(*events)
+        spooler, lines = spool_lines(connection.lines(), f"{root}/spool")
+        spooler.processAllAvailable()
+        spooler.stop()
+        app.start(lines, UNTIL_CAUGHT_UP).wait()
+    assert_rows(app.summary(), [(5, 12, 15, 6, 7, 10)])
+
+
 def test_a_late_event_misses_the_statistics_but_not_the_graph(spark, inbox, root):
     app = Marketplace(spark, root)
     for second in (100, 5):
@@ -110,7 +122,7 @@ def test_a_late_event_misses_the_statistics_but_not_the_graph(spark, inbox, root
 
 
 def test_batches_emit_only_changed_windows_and_closed_ones_hold_no_state(spark, inbox, root):
-    table = LiveTable(spark, root, WINDOW_STATS)
+    stats = LiveWindows(spark, root)
     script = [
         ([5], {-20: 1, -10: 1, 0: 1}, 3),
         ([6, 21], {-20: 2, -10: 2, 0: 3, 10: 1, 20: 1}, 4),
@@ -120,27 +132,26 @@ def test_batches_emit_only_changed_windows_and_closed_ones_hold_no_state(spark,
     final = {}
     for seconds, changed, open_windows in script:
         inbox.send(*map(event, seconds))
-        query = table.follow(live_stats(inbox.events()), trigger=UNTIL_CAUGHT_UP)
+        query = stats.follow(inbox.events(), UNTIL_CAUGHT_UP)
         query.awaitTermination()
-        newest_part = spark.read.parquet(f"{root}/parts/{[*table.store.latest().parts][-1]}/*")
-        emitted = newest_part.select("window_start", "nb_actions")
+        *_, part = stats.table.store.latest().parts
+        emitted = spark.read.parquet(f"{root}/parts/{part}/*").select("window_start", "nb_actions")
         assert_rows(emitted, [(at(start), count) for start, count in changed.items()])
         assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == open_windows
         final |= changed
     expected = [(at(start), at(start + 30), "AIME", n, 10.0 * n) for start, n in final.items()]
-    assert_rows(table.read(), expected)
+    assert_rows(stats.read(), expected)
 
 
 def test_statistics_survive_a_crash(spark, inbox, root, crash):
     def start():
-        table = LiveTable(spark, root, WINDOW_STATS)
-        return table.follow(live_stats(inbox.events()), trigger=UNTIL_CAUGHT_UP)
+        return LiveWindows(spark, root).follow(inbox.events(), UNTIL_CAUGHT_UP)
 
     inbox.send(event(5))
     crash(start)
     inbox.send(event(6))
     start().awaitTermination()
-    assert_rows(LiveTable(spark, root, WINDOW_STATS).read().select("nb_actions"), [(2,)] * 3)
+    assert_rows(LiveWindows(spark, root).read().select("nb_actions"), [(2,)] * 3)
 
 
 def test_history_and_graph_survive_a_crash(spark, inbox, root, crash):
