@@ -16,6 +16,7 @@ from marketgraph.sources.scratch import Scratch
 
 # As many hyperactive users as one 64-bit number has bits to spare.
 _SIGNATURE_BITS = 63
+_ROUNDING_MARGIN = 1e-9
 
 
 def interests(edges: DataFrame) -> DataFrame:
@@ -186,9 +187,10 @@ def four_cycles(pairs: DataFrame) -> DataFrame:
 def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int = 5) -> DataFrame:
     """All pairs of users whose products have a Jaccard similarity of at least ``threshold``.
 
-    Two such users must share one of the rarest products of each (the prefix filter of Chaudhuri et
-    al., 2006). Candidates meet on those alone, so popular products pair nobody, yet count in full
-    when a candidate is verified. Unlike hashing schemes, this misses no pair.
+    Two such users must share one of the rarest products of each (Xiao et al., "Efficient
+    similarity joins for near duplicate detection", 2008). Candidates meet on those alone, so
+    popular products pair nobody, yet count in full when a candidate is verified. Unlike hashing
+    schemes, this misses no pair.
     """
     scratch = Scratch(pairs.sparkSession, "similar-users")
     pairs = scratch.save(pairs)
@@ -197,54 +199,74 @@ def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int =
     users = _rare_product_limits(items, threshold).where(F.col("size") >= min_products)
     items = scratch.save(lookup_join(items, users, ["user_id"]))
 
-    def side(name: str) -> DataFrame:
-        rare = items.where(F.col("popularity") <= F.col("limit"))
-        facts = (F.col(fact).alias(f"{fact}_{name}") for fact in ("size", "limit", "rest"))
-        return rare.select("product_id", F.col("user_id").alias(f"user_{name}"), *facts)
+    def rare_products(side: str) -> DataFrame:
+        return items.where(F.col("popularity") <= F.col(f"{side}_limit")).select(
+            "product_id",
+            F.col("user_id").alias(side),
+            F.col("size").alias(f"{side}_size"),
+            f"{side}_limit",
+            f"{side}_rest",
+        )
+
+    def similarity(shared: Column) -> Column:
+        return _jaccard(shared, "smaller_size", "larger_size")
 
-    def reaches_threshold(shared: Column) -> Column:
-        return _jaccard(shared, "size_a", "size_b") >= threshold
+    def by_size(side: str) -> Column:
+        return F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("id"))
 
     # Matches are complete up to the lower of the two limits. Beyond it, only that user's
     # remaining products can still match.
-    undecided = F.when(F.col("limit_a") <= F.col("limit_b"), F.col("rest_a")).otherwise(
-        F.col("rest_b")
-    )
-    pair = ("user_a", "user_b", "size_a", "size_b")
+    undecided = F.when(
+        F.col("smaller_limit") <= F.col("larger_limit"), F.col("smaller_rest")
+    ).otherwise(F.col("larger_rest"))
+    pair = ("smaller", "larger", "smaller_size", "larger_size")
     candidates = (
-        fan_out_join(side("a"), side("b"), "product_id")
-        .where((F.col("user_a") < F.col("user_b")) & reaches_threshold(F.least("size_a", "size_b")))
+        fan_out_join(rare_products("larger"), rare_products("smaller"), "product_id")
+        .where(by_size("smaller") < by_size("larger"))
+        .where(similarity(F.col("smaller_size")) >= threshold)
         .groupBy(*pair)
         .agg((F.count("*") + F.max(undecided)).alias("at_most"))
-        .where(reaches_threshold(F.least("at_most", "size_a", "size_b")))
+        .where(similarity(F.least("at_most", "smaller_size")) >= threshold)
     )
     owned = items.select("user_id", "product_id")
-    products_of_a = lookup_join(candidates, owned.toDF("user_a", "product_id"), ["user_a"])
-    also_of_b = ["user_b", "product_id"]
+    of_smaller = lookup_join(candidates, owned.toDF("smaller", "product_id"), ["smaller"])
+    of_larger = owned.toDF("larger", "product_id")
     return (
-        lookup_join(products_of_a, owned.toDF(*also_of_b), also_of_b, "left_semi")
+        lookup_join(of_smaller, of_larger, of_larger.columns, "left_semi")
         .groupBy(*pair)
-        .agg(F.count("*").alias("shared_products"))
-        .withColumn("similarity", _jaccard(F.col("shared_products"), "size_a", "size_b"))
+        .count()
+        .select(
+            F.least("smaller", "larger").alias("user_a"),
+            F.greatest("smaller", "larger").alias("user_b"),
+            F.col("count").alias("shared_products"),
+            similarity(F.col("count")).alias("similarity"),
+        )
         .where(F.col("similarity") >= threshold)
-        .drop("size_a", "size_b")
     )
 
 
 def _rare_product_limits(items: DataFrame, threshold: float) -> DataFrame:
     """Per user: the popularity ``limit`` above which too few products ``rest`` to be similar.
 
-    The window holds one row per distinct popularity, which is few even for a hyperactive user.
+    The user with fewer products must share a greater part of them than the other, so there is a
+    limit for either side of a pair. The window holds one row per distinct popularity, which is few
+    even for a hyperactive user.
     """
+    least_shared = {"larger": threshold, "smaller": 2 * threshold / (1 + threshold)}
     user = Window.partitionBy("user_id")
     size, rest = F.col("size"), F.col("rest")
+    limits = []
+    for side, share in least_shared.items():
+        too_few = rest / size < share - _ROUNDING_MARGIN
+        limits.append(F.min(F.when(too_few, F.col("popularity"))).alias(f"{side}_limit"))
+        limits.append(F.max(F.when(too_few, rest)).alias(f"{side}_rest"))
     return (
-        items.groupBy("user_id", F.col("popularity").alias("limit"))
+        items.groupBy("user_id", "popularity")
         .count()
         .withColumn("size", F.sum("count").over(user))
-        .withColumn("rest", size - F.sum("count").over(user.orderBy("limit")))
-        .where((rest / size < threshold) & ((rest + F.col("count")) / size >= threshold))
-        .drop("count")
+        .withColumn("rest", size - F.sum("count").over(user.orderBy("popularity")))
+        .groupBy("user_id", "size")
+        .agg(*limits)
     )
 
 

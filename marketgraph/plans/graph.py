@@ -67,8 +67,8 @@ def merge_graph_edges(spark: SparkSession, tables: str, store: str | None = None
     return upsert_edges(
         store or work_folder(spark, "edges").path,
         initial=read_table(spark, tables, "graph_edges"),
-        events=read_table(spark, tables, "event_history"),
-        merge_id=table_path(tables, "event_history"),
+        history=read_table(spark, tables, "event_history"),
+        source=table_path(tables, "event_history"),
     )
 
 
@@ -89,8 +89,8 @@ def merge_graph_degrees(spark: SparkSession, tables: str, store: str | None = No
     return upsert_graph(
         store or work_folder(spark, "graph").path,
         initial=read_graph(spark, tables),
-        events=read_table(spark, tables, "event_history"),
-        merge_id=table_path(tables, "event_history"),
+        history=read_table(spark, tables, "event_history"),
+        source=table_path(tables, "event_history"),
     ).nodes
 
 

@@ -90,33 +90,44 @@ class GraphStore(VersionedTables):
         return self.publish(part, batch_id, replace=onto is None, notes=sizes)
 
 
-def upsert_edges(root: str, initial: DataFrame, events: DataFrame, merge_id: str) -> DataFrame:
-    """Merge events into the edge table at ``root`` as a new version, and return that version.
+def upsert_edges(root: str, initial: DataFrame, history: DataFrame, source: str) -> DataFrame:
+    """Merge a history into the edge table at ``root`` as a new version, and return the table.
 
-    ``initial`` holds the edges to start from while ``root`` is empty. ``merge_id`` names the
-    events: a merge that was already applied is skipped, so a job can be retried.
+    ``initial`` holds the edges to start from while ``root`` is empty. Each version remembers the
+    last batch that it has from every ``source``, a name for the history. So a retry adds nothing,
+    and a later run adds only the batches that are new.
     """
-    store = VersionedTables(events.sparkSession, root, MERGED_EDGES)
+    store = VersionedTables(history.sparkSession, root, MERGED_EDGES)
     previous = store.latest()
-    applied = previous.notes["merges"] if previous else []
-    if merge_id not in applied:
+    events, progress = _unmerged(previous, history, source)
+    if previous is None or progress != previous.notes["merged"]:
         part = store.new_part()
         stored = store.read(EDGES, previous) if previous else initial
         store.write(part, MERGED_EDGES, merging.merge_edges(stored, events))
-        store.publish(part, None, replace=True, notes={"merges": [*applied, merge_id]})
+        store.publish(part, progress[source], replace=True, notes={"merged": progress})
     return store.read(MERGED_EDGES)
 
 
-def upsert_graph(root: str, initial: Graph, events: DataFrame, merge_id: str) -> Graph:
+def upsert_graph(root: str, initial: Graph, history: DataFrame, source: str) -> Graph:
     """Like :func:`upsert_edges`, for nodes and edges together as one snapshot."""
-    store = GraphStore(events.sparkSession, root)
+    store = GraphStore(history.sparkSession, root)
     previous = store.latest()
-    applied = previous.notes["merges"] if previous else []
-    if merge_id not in applied:
+    events, progress = _unmerged(previous, history, source)
+    if previous is None or progress != previous.notes["merged"]:
         part = store.new_part()
         stored = store.snapshot().graph if previous else initial
         edges = store.write(part, MERGED_EDGES, merging.merge_edges(stored.edges, events))
         store.write(part, MERGED_NODES, merging.merge_nodes(stored.nodes, events, edges))
-        last_batch = events.agg(F.max("batch_id")).first()[0]
-        store.publish(part, last_batch, replace=True, notes={"merges": [*applied, merge_id]})
+        store.publish(part, progress[source], replace=True, notes={"merged": progress})
     return Graph(store.read(MERGED_NODES), store.read(MERGED_EDGES))
+
+
+def _unmerged(previous: Version | None, history: DataFrame, source: str) -> tuple[DataFrame, dict]:
+    """The events still to merge, and the last batch of every source once they are."""
+    if previous and "merged" not in previous.notes:
+        raise ValueError("this graph was not made by merging; pass it as the initial one instead")
+    progress = previous.notes["merged"] if previous else {}
+    done = progress.get(source)
+    events = history if done is None else history.where(F.col("batch_id") > done)
+    last = events.agg(F.max("batch_id")).first()[0]
+    return events, {**progress, source: done if last is None else last}

@@ -37,3 +37,11 @@ def test_job_copes_with_empty_tables(spark, empty, capsys, name):
     rows = result.collect()
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
     assert all(value is not None for row in rows for value in row)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_price_alerts", "stream_history_ingest", "merge_graph_degrees"]
+)
+def test_a_second_run_on_the_same_store_changes_nothing(spark, awkward, tmp_path, name):
+    JOBS[name](spark, awkward, store=str(tmp_path))
+    assert_matches_sql(JOBS[name](spark, awkward, store=str(tmp_path)), awkward, STATEMENTS[name])

@@ -100,6 +100,25 @@ def test_two_crawlers_and_a_bestseller_do_not_make_overlaps_quadratic(spark):
     assert overlap.similar_products(pairs).where("similarity = 1").count() == 10 * n
 
 
+def test_users_who_share_only_the_bestsellers_are_never_paired(spark):
+    basket = "array('hit_1', 'hit_2', 'hit_3', 'hit_4', 'own_' || greatest(id, 1))"
+    pairs = spark.range(100_000).selectExpr("string(id) user_id", f"explode({basket}) product_id")
+    assert_rows(overlap.similar_users(pairs), [("0", "1", 5, 1.0)])
+
+
+def test_no_similar_pair_is_missed_near_the_threshold(spark, tmp_path):
+    chance = random.Random(0)
+    tastes = [chance.sample(range(60), chance.randint(6, 24)) for _ in range(12)]
+    edges = [
+        (f"usr_{user}", f"prod_{product}", "AIME", 1)
+        for user in range(400)
+        for product in {chance.randrange(200), *chance.choice(tastes)}
+        if chance.random() < 0.85
+    ]
+    folder, name = write_tables(tmp_path, graph_edges=edges), "approx_similar_users"
+    assert assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name]) > 1000
+
+
 def test_numbering_continues_across_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     groups = {"hot": range(0, 900, 3), None: range(40), "": range(1)}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketgraph.operators.graph import build_graph
+from marketgraph.schemas import EDGE_SCHEMA
 from marketgraph.sources import versions
 from marketgraph.sources.documents import read_document
 from marketgraph.sources.history import History, compact_by_day
@@ -131,6 +132,14 @@ def test_merging_in_pieces_or_twice_equals_merging_once(spark, awkward, tmp_path
     assert_rows(published.graph.edges, rows_of(edges.drop("change_type")))
 
 
+def test_a_history_that_has_grown_adds_only_its_new_batches(spark, tmp_path):
+    initial = table(spark, [("usr_1", "prod_1", "AIME", 10)], EDGE_SCHEMA)
+    for batches, weight in (([], 10), ([0], 11), ([0, 5, 5], 13), ([0, 5, 5], 13)):
+        events = history(spark, [event(seller=None, batch_id=number) for number in batches])
+        edges = upsert_edges(str(tmp_path), initial, events, "shop")
+        assert_rows(edges.select("weight"), [(weight,)])
+
+
 def test_each_layer_can_be_read_alone(spark, awkward, tmp_path):
     graph, layers = read_graph(spark, awkward), Layers(spark, str(tmp_path))
     layers.write(graph)
