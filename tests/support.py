@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketgraph.operators.events import parse_events
 from marketgraph.schemas import HISTORY_SCHEMA, TABLE_SCHEMAS
+from marketgraph.sources.lines import stream_lines
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -41,12 +44,41 @@ def event(seconds=0, user="usr_1", product="prod_1", seller="sel_1", action="AIM
     }
 
 
+FIVE_EVENTS = [
+    event(5, "usr_1", "prod_1", "sel_1", "AIME", price=10.0),
+    event(9, "usr_1", "prod_1", "sel_1", "AIME", price=20.0),
+    event(10, "usr_1", "prod_1", "sel_1", "ACHAT", price=30.0),
+    event(15, "usr_2", "prod_1", "sel_2", "VOUT", price=40.0),
+    event(30, "usr_2", "prod_2", "sel_2", "AIME", price=50.0),
+]
+
+
 def line(row: dict) -> str:
     """A history row as the JSON line that would have brought it."""
     fields = {key: row[key] for key in row if key not in ("event_time", "batch_id")}
     return json.dumps({"timestamp": fields.pop("timestamp_text"), **fields})
 
 
+class Inbox:
+    """A folder of text files that a test fills, one file per batch."""
+
+    def __init__(self, spark, folder):
+        self._spark, self._folder, self._sent = spark, folder, 0
+        folder.mkdir()
+
+    def send(self, *events):
+        self._sent += 1
+        file = self._folder / f"{self._sent}.jsonl"
+        file.write_text("".join(f"{line(each)}\n" for each in events))
+        os.utime(file, (self._sent, self._sent))
+
+    def lines(self):
+        return stream_lines(self._spark, path=str(self._folder), maxFilesPerTrigger="1")
+
+    def events(self):
+        return parse_events(self.lines())
+
+
 def table(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
     """A DataFrame of tuples or dictionaries."""
     return spark.createDataFrame(_arrow(rows, schema), StructType.fromDDL(schema))

@@ -2,11 +2,13 @@
 
 import pytest
 
+from marketgraph import cli
 from marketgraph.cli import main
 from marketgraph.plans import graph
 from marketgraph.sources.snapshots import GraphStore
+from marketgraph.streaming.app import Marketplace, Queries
 from tests.conftest import TIME_ZONE
-from tests.support import assert_matches_sql
+from tests.support import Inbox, assert_matches_sql, assert_rows, event
 
 
 @pytest.fixture(autouse=True)
@@ -28,6 +30,30 @@ def test_an_exported_history_streams_into_the_same_graph(spark, awkward, tmp_pat
     assert spark.read.json(f"{tables}/counters").first().nb_edges == edges.count()
 
 
+def test_a_socket_is_read_through_the_spool(spark, tmp_path, monkeypatch):
+    def drain(queries):
+        for query in queries:
+            query.processAllAvailable()
+        queries.stop()
+
+    # A folder of files stands in for the socket, so that the test opens no port.
+    connection, root = Inbox(spark, tmp_path / "connection"), tmp_path / "live"
+    connection.send(event(5))
+    monkeypatch.setattr(cli, "stream_lines", lambda *args, **options: connection.lines())
+    monkeypatch.setattr(Queries, "wait", drain)
+    main(["stream", str(root), "host=feed.example", "port=1", "--source", "socket"])
+    assert list(root.glob("spool/lines/*/*.txt"))
+    assert_rows(Marketplace(spark, str(root)).summary(), [(1, 3, 3, 3, 2, 2)])
+
+
+def test_a_single_document_can_be_viewed(tmp_path, capsys):
+    file = tmp_path / "graph.json"
+    file.write_text('{"nodes": [{"id": "usr_1", "type": "user", "count": 3}]}')
+    main(["view", str(file)])
+    printed = capsys.readouterr().out
+    assert "as of batch unknown" in printed and "usr_1<br>Interactions: 3" in printed
+
+
 def test_a_result_outlives_the_work_folders(spark, awkward, tmp_path):
     main(["run", "merge_graph_edges", awkward, "--output", str(tmp_path / "result")])
     result = spark.read.parquet(str(tmp_path / "result"))

@@ -6,15 +6,7 @@ from pyspark.sql import functions as F
 from marketgraph.functions.times import Sliding
 from marketgraph.operators import graph, layout, view, windows
 from marketgraph.sources.tables import read_table
-from tests.support import assert_rows, at, event, history, rows_of
-
-FIVE_EVENTS = [
-    event(5, "usr_1", "prod_1", "sel_1", "AIME", price=10.0),
-    event(9, "usr_1", "prod_1", "sel_1", "AIME", price=20.0),
-    event(10, "usr_1", "prod_1", "sel_1", "ACHAT", price=30.0),
-    event(15, "usr_2", "prod_1", "sel_2", "VOUT", price=40.0),
-    event(30, "usr_2", "prod_2", "sel_2", "AIME", price=50.0),
-]
+from tests.support import FIVE_EVENTS, assert_rows, at, event, history, rows_of
 
 
 @pytest.fixture

@@ -6,9 +6,8 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketgraph.operators.events import parse_events
 from marketgraph.schemas import EVENT_SCHEMA
-from marketgraph.sources.lines import spool_lines, stream_lines
+from marketgraph.sources.lines import spool_lines
 from marketgraph.sources.snapshots import EDGES
 from marketgraph.sources.versions import VersionedTables
 from marketgraph.streaming import feeds, offers, sessions
@@ -18,32 +17,11 @@ from marketgraph.streaming.recent_graph import RecentGraph
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
 from marketgraph.streaming.window_stats import LiveWindows
-from tests.support import assert_rows, at, event, line
-from tests.test_graph import FIVE_EVENTS
+from tests.support import FIVE_EVENTS, Inbox, assert_rows, at, event
 
 DAY = 86_400
 
 
-class Inbox:
-    """A folder of text files that a test fills, one file per batch."""
-
-    def __init__(self, spark, folder):
-        self._spark, self._folder, self._sent = spark, folder, 0
-        folder.mkdir()
-
-    def send(self, *events):
-        self._sent += 1
-        file = self._folder / f"{self._sent}.jsonl"
-        file.write_text("".join(f"{line(each)}\n" for each in events))
-        os.utime(file, (self._sent, self._sent))
-
-    def lines(self):
-        return stream_lines(self._spark, path=str(self._folder), maxFilesPerTrigger="1")
-
-    def events(self):
-        return parse_events(self.lines())
-
-
 @pytest.fixture(autouse=True)
 def few_state_partitions(configure):
     configure({"spark.sql.shuffle.partitions": "2"})
