@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -9,11 +10,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when joining on it yields more rows than one task should produce.
-ROWS_PER_SHARD = 1_000_000
+# Smaller shards are not worth the copies that they need.
+MIN_SHARD_ROWS = 100_000
 # Only the heaviest keys are sharded. Any other one holds under 1/500 of the work.
 MAX_HOT_KEYS = 500
-MAX_SHARDS = 10_000
 
 
 def lookup_join(
@@ -44,14 +44,19 @@ class Salting:
 
     @classmethod
     def from_loads(cls, loads: DataFrame, key: str) -> Salting:
-        """Find the hot keys, given one row per key with its expected output as ``load``."""
-        heaviest = (
-            loads.where(F.col("load") > ROWS_PER_SHARD)
-            .orderBy(F.desc("load"))
-            .limit(MAX_HOT_KEYS)
-            .select(key, F.least(F.ceil(F.col("load") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)))
-        )
-        return cls(key, dict(heaviest.collect()))
+        """Find the hot keys, given one row per key with its expected output as ``load``.
+
+        A key is hot if it would fill more than half an average partition by itself.
+        """
+        load = F.col("load")
+        large = loads.where(load > MIN_SHARD_ROWS).select(key, load)
+        heaviest = large.orderBy(load.desc()).limit(MAX_HOT_KEYS).collect()
+        if not heaviest:
+            return cls(key, {})
+        average = loads.agg(F.sum(load)).first()[0] / shuffle_partitions(loads)
+        # Shards are hashed to partitions, so they must be small for the partitions to even out.
+        shard = max(average / 8, MIN_SHARD_ROWS)
+        return cls(key, {hot: math.ceil(n / shard) for hot, n in heaviest if n > average / 2})
 
     @property
     def keys(self) -> list[str]:

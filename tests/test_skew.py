@@ -3,11 +3,13 @@
 import random
 import statistics
 from itertools import accumulate as prefix_sums
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketgraph.operators import ordering, overlap, skew
+from marketgraph.operators.skew import Salting
 from marketgraph.plans import graph
 from marketgraph.plans.overlap import CO_INTEREST_PRODUCTS_SQL
 from marketgraph.sources.tables import read_table
@@ -30,14 +32,16 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     ],
 )
 def test_salted_shuffle_joins_give_the_same_result(spark, awkward, monkeypatch, configure, name):
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 8)
+    monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 8)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
-    configure(NO_BROADCAST)
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "16"})
+    with mock.patch.object(Salting, "copy", autospec=True, side_effect=Salting.copy) as spy:
+        assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
+    assert any(call.args[0].shards for call in spy.call_args_list)
 
 
 def test_the_output_of_a_hot_key_is_spread_over_all_tasks(spark, monkeypatch, configure):
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 500)
+    monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 500)
     configure(NO_BROADCAST)
     left = table(spark, [("hot", number) for number in range(1000)], "key string, id bigint")
     joined = skew.fan_out_join(left, left.where("id < 100").toDF("key", "other"), "key")
