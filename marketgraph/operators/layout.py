@@ -21,7 +21,7 @@ DECIMALS = 6
 
 
 def index_within_role(nodes: DataFrame, role: str = "node_type") -> DataFrame:
-    """Add ``role_index``, from 0 for the most connected, and ``role_size`` to any many nodes."""
+    """Add ``role_index``, from 0 for the most connected, and ``role_size``, at any scale."""
     identified = nodes.where(F.col("node_id").isNotNull())
     return number_rows(identified, [role], view.most_connected_first(), "role_index", "role_size")
 
@@ -31,19 +31,30 @@ def ring_layout(nodes: DataFrame, radii: Mapping[str, float] = RING_RADII) -> Da
 
     A node without a type counts as a user. One whose type has no radius gets no place.
     """
-    return _place(index_within_role(_on_rings(nodes, radii), "ring"), radii)
+    ringed = _with_ring(nodes).where(F.col("ring").isin(*radii))
+    return (
+        index_within_role(ringed, "ring")
+        .groupBy("node_id")
+        .agg(_last_place(radii).alias("place"))
+        .select("node_id", "place.ring", *_coordinates(radii))
+    )
 
 
 def visible_layout(nodes: DataFrame, k: int = view.VISIBLE_NODES) -> DataFrame:
-    """The ring layout of the ``k`` most connected nodes, which are few enough for a window."""
+    """The ``k`` most connected nodes, each with the ``x, y`` of its id in their own ring layout.
+
+    An id on no ring lies at the origin. The windows see only ``k`` rows.
+    """
     ring = Window.partitionBy("ring")
-    indexed = _on_rings(view.top_nodes(nodes, k), RING_RADII).withColumns(
-        {
-            "role_index": F.row_number().over(ring.orderBy(*view.most_connected_first())) - 1,
-            "role_size": F.count("*").over(ring),
-        }
+    rank = F.row_number().over(ring.orderBy(*view.most_connected_first()))
+    return (
+        _with_ring(view.top_nodes(nodes, k))
+        .withColumn("role_index", rank - 1)
+        .withColumn("role_size", F.count("*").over(ring))
+        .withColumn("place", _last_place(RING_RADII).over(Window.partitionBy("node_id")))
+        .select(*NODE_KEY, "total_degree", *_coordinates(RING_RADII))
+        .fillna(0.0, ["x", "y"])
     )
-    return _place(indexed, RING_RADII)
 
 
 def jitter(positions: DataFrame, amount: float = JITTER, seed: int = 0) -> DataFrame:
@@ -57,69 +68,66 @@ def jitter(positions: DataFrame, amount: float = JITTER, seed: int = 0) -> DataF
 
 
 def markers(nodes: DataFrame, positions: DataFrame) -> DataFrame:
-    """Position, size and label for each node of a known role. Nodes without a position are left."""
-    coordinates = [name for name in positions.columns if name != "node_id"]
-    degree = F.col("total_degree")
-    return (
-        view.nodes_of_type(nodes, *ROLES)
-        .join(positions, "node_id")
-        .select(
-            *NODE_KEY,
-            *coordinates,
-            marker_size(degree).alias("marker_size"),
-            hover_label(F.col("node_id"), degree).alias("label"),
-        )
-    )
+    """Position, size and label for each node of a known role that has a position."""
+    return _as_markers(nodes.join(positions, "node_id"), "x", "y")
 
 
 def segments(edges: DataFrame, positions: DataFrame) -> DataFrame:
     """Add ``x0, y0`` and ``x1, y1`` for the two ends; the origin for an end without a position."""
-    located = edges
-    for end, suffix in (("src", "0"), ("dst", "1")):
-        at_end = positions.select("node_id", "x", "y").toDF(end, f"x{suffix}", f"y{suffix}")
-        located = located.join(at_end, end, "left")
-    coordinates = (F.coalesce(name, F.lit(0.0)).alias(name) for name in ("x0", "y0", "x1", "y1"))
-    return located.select(*edges.columns, *coordinates)
+    return _with_end_positions(edges, positions, "left")
 
 
 def node_view(nodes: DataFrame, k: int = view.VISIBLE_NODES) -> DataFrame:
     """Markers for the ``k`` most connected nodes, with their ring position and a jittered one."""
-    positions = jitter(visible_layout(nodes, k)).select(
-        "node_id",
+    return _as_markers(
+        jitter(visible_layout(nodes, k)),
         F.col("x").alias("ring_x"),
         F.col("y").alias("ring_y"),
         F.col("jittered_x").alias("x"),
         F.col("jittered_y").alias("y"),
     )
-    return markers(view.top_nodes(nodes, k), positions)
 
 
 def edge_view(graph: Graph, k: int = view.VISIBLE_NODES) -> DataFrame:
     """Segments for the edges among the ``k`` most connected nodes, between ring positions."""
-    return segments(view.top_subgraph(graph, k).edges, visible_layout(graph.nodes, k))
+    positions = visible_layout(graph.nodes, k).select("node_id", "x", "y").distinct()
+    return _with_end_positions(graph.edges, positions, "inner")
+
+
+def _with_end_positions(edges: DataFrame, positions: DataFrame, how: str) -> DataFrame:
+    located = edges
+    for end, suffix in (("src", "0"), ("dst", "1")):
+        at_end = positions.select("node_id", "x", "y").toDF(end, f"x{suffix}", f"y{suffix}")
+        located = located.join(at_end, end, how)
+    coordinates = (F.coalesce(name, F.lit(0.0)).alias(name) for name in ("x0", "y0", "x1", "y1"))
+    return located.select(*edges.columns, *coordinates)
+
 
+def _as_markers(placed: DataFrame, *coordinates: Column | str) -> DataFrame:
+    degree = F.col("total_degree")
+    return view.nodes_of_type(placed, *ROLES).select(
+        *NODE_KEY,
+        *coordinates,
+        marker_size(degree).alias("marker_size"),
+        hover_label(F.col("node_id"), degree).alias("label"),
+    )
 
-def _on_rings(nodes: DataFrame, radii: Mapping[str, float]) -> DataFrame:
+
+def _with_ring(nodes: DataFrame) -> DataFrame:
     ring = F.coalesce("node_type", F.lit(USER))
-    return nodes.where(ring.isin(*radii)).select(*NODE_KEY, "total_degree", ring.alias("ring"))
+    return nodes.select(*NODE_KEY, "total_degree", ring.alias("ring"))
 
 
-def _place(indexed: DataFrame, radii: Mapping[str, float]) -> DataFrame:
-    precedence = F.array_position(F.lit(list(radii)), F.col("ring")).cast("int")
-    place = F.struct(precedence.alias("precedence"), "role_index", "role_size", "ring")
-    radius = F.element_at(F.lit(list(radii.values())), F.col("place.precedence"))
-    angle = 2 * math.pi * F.col("place.role_index") / F.col("place.role_size")
+def _last_place(radii: Mapping[str, float]) -> Column:
+    """Aggregate an id's rows to its last place on its last ring. Rings are numbered from 1."""
+    number = F.array_position(F.lit(list(radii)), F.col("ring")).cast("int")
+    return F.max(F.struct(number.alias("number"), "role_index", "role_size", "ring"))
 
-    def coordinate(direction: Column) -> Column:
-        return F.round(radius * direction, DECIMALS)
 
-    return (
-        indexed.groupBy("node_id")
-        .agg(F.max(place).alias("place"))
-        .select(
-            "node_id",
-            "place.ring",
-            coordinate(F.cos(angle)).alias("x"),
-            coordinate(F.sin(angle)).alias("y"),
-        )
-    )
+def _coordinates(radii: Mapping[str, float]) -> list[Column]:
+    radius = F.get(F.lit(list(radii.values())), F.col("place.number") - 1)
+    angle = math.tau * F.col("place.role_index") / F.col("place.role_size")
+    return [
+        F.round(radius * F.cos(angle), DECIMALS).alias("x"),
+        F.round(radius * F.sin(angle), DECIMALS).alias("y"),
+    ]

@@ -46,12 +46,6 @@ def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
-def top_subgraph(graph: Graph, k: int = VISIBLE_NODES) -> Graph:
-    """The ``k`` most connected nodes and the edges among them. Degrees stay those of the whole."""
-    visible = top_nodes(graph.nodes, k)
-    return Graph(visible, edges_among(graph.edges, visible))
-
-
 def top_edges_of_events(events: DataFrame, k: int = VISIBLE_NODES) -> DataFrame:
     """The edges among the events' ``k`` most connected nodes. No other edge is weighed."""
     scratch = Scratch(events.sparkSession, "top-nodes")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketgraph.functions.times import utc_date
 from marketgraph.schemas import EVENT_SCHEMA, HISTORY_SCHEMA
 from marketgraph.sources.folders import Location
+from marketgraph.sources.tables import empty_table
 from marketgraph.sources.versions import Table, publish_table
 
 DAILY_HISTORY = Table("events", f"{HISTORY_SCHEMA}, event_date date", partition_by=("event_date",))
@@ -37,7 +38,7 @@ class History:
     def read(self) -> DataFrame:
         """All stored events with their ``batch_id``."""
         if not self._root.exists():
-            return self._spark.createDataFrame([], HISTORY_SCHEMA)
+            return empty_table(self._spark, HISTORY_SCHEMA)
         return self._spark.read.schema(HISTORY_SCHEMA).parquet(self._root.path)
 
 

@@ -1,6 +1,8 @@
 """The input tables: ``<folder>/<name>.parquet``, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketgraph.operators.graph import Graph
 from marketgraph.schemas import TABLE_SCHEMAS
@@ -20,6 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _on_idle_cores(_scan(spark, folder, name), folder, name)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def read_graph(spark: SparkSession, folder: str) -> Graph:
     """The published graph among the tables."""
     return Graph(read_table(spark, folder, "graph_nodes"), read_table(spark, folder, "graph_edges"))

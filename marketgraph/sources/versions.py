@@ -13,11 +13,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from marketgraph.functions.times import HOUR
 from marketgraph.sources.folders import Location
+from marketgraph.sources.tables import empty_table
 
 # This many parts of one generation are combined into one part of the next. The number of parts,
 # and the number of times that a row is rewritten, then grow with the logarithm of the batches.
@@ -98,9 +98,7 @@ class VersionedTables:
     def scan(self, table: Table, version: Version | None) -> DataFrame:
         """The rows of all parts, not yet combined: enough to look up keys without a shuffle."""
         if version is None:
-            fields = StructType.fromDDL(table.schema)
-            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in fields)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_table(self.spark, table.schema)
         return self._load(table, list(version.parts), version.file_format)
 
     def new_part(self) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketgraph.session import settings
 from marketgraph.sources.folders import Location
+from marketgraph.sources.tables import empty_table
 from marketgraph.sources.versions import Table, VersionedTables
 
 # Arguments of Spark's ``trigger``.
@@ -59,7 +60,7 @@ class AppendTable:
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
         if not self._rows.exists():
-            return self._spark.createDataFrame([], self._schema)
+            return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._rows.path)
 
 

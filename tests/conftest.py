@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -11,11 +11,13 @@ from marketgraph.algorithms import paths, structure
 from marketgraph.algorithms.betweenness import betweenness
 from marketgraph.algorithms.embeddings import embed_nodes
 from marketgraph.algorithms.modularity import segment_hierarchy
+from marketgraph.algorithms.network import both_ways, build_network, sending
 from marketgraph.operators.graph import Graph
 from marketgraph.schemas import EDGE_SCHEMA
+from marketgraph.sources.scratch import Scratch
 from marketgraph.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, table
+from tests.support import assert_rows, rows_of, table
 
 AWKWARD = awkward_tables()
 
@@ -57,6 +59,16 @@ def niche_market(niches=12):
     return edges
 
 
+def test_passes_go_on_after_the_cached_arcs_are_lost(spark):
+    scratch = Scratch(spark, "test")
+    network = build_network(table(spark, AWKWARD["graph_edges"], EDGE_SCHEMA), scratch)
+    degrees = rows_of(network.nodes.select("node", "degree"))
+    with sending(both_ways(network.links), network.nodes) as send:
+        for _ in range(2):
+            assert_rows(send(network.nodes).groupBy("node").count(), degrees)
+            spark.catalog.clearCache()
+
+
 def test_components_of_islands_a_giant_and_a_long_chain(spark, awkward):
     chance = random.Random(0)
     edges = AWKWARD["graph_edges"] + chain(*(f"link_{n:04}" for n in range(500)))

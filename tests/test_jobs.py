@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from marketgraph.cli import jobs
+from marketgraph.sources.tables import read_table, table_path
 from tests.support import assert_matches_sql
 
 JOBS = jobs()
@@ -45,3 +46,9 @@ def test_job_copes_with_empty_tables(spark, empty, capsys, name):
 def test_a_second_run_on_the_same_store_changes_nothing(spark, awkward, tmp_path, name):
     JOBS[name](spark, awkward, store=str(tmp_path))
     assert_matches_sql(JOBS[name](spark, awkward, store=str(tmp_path)), awkward, STATEMENTS[name])
+
+
+def test_a_table_may_be_a_folder_of_many_files(spark, awkward, tmp_path):
+    lines, name = read_table(spark, awkward, "event_lines"), "stream_window_stats"
+    lines.repartition(5).write.parquet(table_path(str(tmp_path), "event_lines"))
+    assert_matches_sql(JOBS[name](spark, tmp_path.as_uri()), awkward, STATEMENTS[name])
