@@ -14,6 +14,7 @@ from marketgraph.algorithms.network import (
     walkable,
 )
 from marketgraph.functions.hashing import scramble
+from marketgraph.operators.graph import degrees
 from marketgraph.operators.skew import lookup_join
 from marketgraph.sources.scratch import Scratch
 
@@ -30,14 +31,17 @@ def segment_hierarchy(
     network = build_network(walkable(edges), scratch, "node_id")
     links, measured = scratch.save_measuring(network.links, weight=F.sum("weight"))
     volume = 2 * (measured["weight"] or 1.0)
-    nodes = network.nodes.withColumn("luck", scramble(seed, "node_id")).drop("node_id")
-    members = network.nodes.select("node_id", "node")
+    # Hardly any edge joins two sources or two targets, so at first these are the two halves.
+    side = F.when(F.col("in_degree") > F.col("out_degree"), -1).otherwise(0).cast("long")
+    sides = degrees(walkable(edges)).select("node_id", side.alias("turns"), F.lit(1).alias("size"))
+    nodes = scratch.save(network.nodes.join(sides, "node_id"))
+    members = nodes.select("node_id", "node")
     hierarchy, best = [], float("-inf")
     for level in range(1, levels + 1):
-        state = _local_moves(nodes, links, volume, sweeps, scratch)
-        joins = state.select("node", "community")
+        joins = _local_moves(nodes, links, volume, sweeps, scratch)
         nodes, spread = scratch.save_measuring(
-            _merged_nodes(state), squares=F.sum((F.col("strength") / volume) ** 2)
+            _merged(nodes.join(joins, "node"), f"{seed}/{level}"),
+            squares=F.sum((F.col("strength") / volume) ** 2),
         )
         links, cut = scratch.save_measuring(
             undirected_links(relabel(links, joins, "src", "dst")), weight=F.sum("weight")
@@ -46,29 +50,38 @@ def segment_hierarchy(
         if modularity <= best + 1e-9:
             break
         best, members = modularity, scratch.save(relabel(members, joins, "node"))
-        hierarchy.append(members.withColumns({"level": F.lit(level), "modularity": F.lit(best)}))
-    return scratch.finish(_named(reduce(DataFrame.unionByName, hierarchy)))
+        hierarchy.append(
+            lookup_join(members, nodes.withColumnRenamed("node_id", "first_id"), ["node"]).select(
+                "node_id",
+                F.lit(level).alias("level"),
+                F.col("first_id").alias("community_id"),
+                F.col("size").alias("community_size"),
+                F.lit(modularity).alias("modularity"),
+            )
+        )
+    return scratch.finish(reduce(DataFrame.union, hierarchy))
 
 
 def _local_moves(
     nodes: DataFrame, links: DataFrame, volume: float, sweeps: int, scratch: Scratch
 ) -> DataFrame:
-    """Start every node in a ``community`` of its own and let it move to the best one nearby.
+    """Start every ``node`` in a ``community`` of its own and let it move to the best one nearby.
 
-    If all moved at once, neighbours would swap places for ever. So two successive sweeps take
-    complementary random halves, and a lone node that may itself leave attracts only later nodes.
+    If all moved at once, neighbours would swap places for ever. So each node moves in only one of
+    two successive sweeps, as a bit of its ``turns`` says. And a lone node that may itself leave
+    attracts only later nodes.
     """
     # Arcs carry the facts about their receiver, and a weightless loop brings it its community.
-    receivers = nodes.select(F.col("node").alias("dst"), "strength", "luck")
+    receivers = nodes.select(F.col("node").alias("dst"), "strength", "turns")
     loops = receivers.withColumns({"src": F.col("dst"), "weight": F.lit(0.0)})
     arcs = lookup_join(both_ways(links, "weight"), receivers, ["dst"]).unionByName(loops)
     is_home, own_strength = F.bool_or(F.col("src") == F.col("node")), F.max("strength")
     others = F.max("total") - F.when(is_home, own_strength).otherwise(0)
     gain = F.sum("weight") - own_strength * others / volume
-    state = nodes.select("node", "strength", "luck", F.col("node").alias("community"))
+    state = nodes.select("node", "strength", "turns", F.col("node").alias("community"))
     with sending(arcs, nodes) as send:
         for sweep in range(sweeps):
-            moves = (scramble(sweep // 2, "luck") > 0) == F.lit(sweep % 2 == 0)
+            moves = F.bit_get("turns", F.lit(sweep // 2 % 64)) == sweep % 2
             communities = state.groupBy("community").agg(
                 F.sum("strength").alias("total"),
                 (F.bool_and(moves) & (F.count("*") == 1)).alias("may_vanish"),
@@ -78,28 +91,20 @@ def _local_moves(
             options = (
                 send(offers)
                 .where((F.col("src") == F.col("node")) | (moves & is_open))
-                .groupBy("node", "luck", "community")
+                .groupBy("node", "turns", "community")
                 .agg(gain.alias("gain"), is_home.alias("is_home"), own_strength.alias("strength"))
             )
             best = F.max(F.struct("gain", "is_home", "community"))["community"]
             state = scratch.save(
-                options.groupBy("node", "strength", "luck").agg(best.alias("community"))
+                options.groupBy("node", "strength", "turns").agg(best.alias("community"))
             )
-    return nodes.join(state.select("node", "community"), "node")
-
-
-def _merged_nodes(state: DataFrame) -> DataFrame:
-    return state.groupBy(F.col("community").alias("node")).agg(
-        F.sum("strength").alias("strength"),
-        F.sum("degree").alias("degree"),
-        F.xxhash64(F.min("luck")).alias("luck"),
-    )
+    return state.select("node", "community")
 
 
-def _named(members: DataFrame) -> DataFrame:
-    segments = members.groupBy("level", "node").agg(
-        F.min("node_id").alias("community_id"), F.count("*").alias("community_size")
-    )
-    return lookup_join(members, segments, ["level", "node"]).select(
-        "node_id", "level", "community_id", "community_size", "modularity"
+def _merged(nodes: DataFrame, seed: str) -> DataFrame:
+    """Every community as a node of the next level, where the halves are drawn at random."""
+    return nodes.groupBy(F.col("community").alias("node")).agg(
+        F.min("node_id").alias("node_id"),
+        scramble(seed, F.min("node_id")).alias("turns"),
+        *(F.sum(name).alias(name) for name in ("size", "degree", "strength")),
     )
