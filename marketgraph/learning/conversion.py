@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.checks import action_counts, has_usable_price, is_action
 from marketgraph.functions.times import DAY, HOUR, MICROS, micros_between, slot_start
-from marketgraph.operators.journeys import USER_PRODUCT, time_of, timed_actions
+from marketgraph.operators.journeys import USER_PRODUCT, action_times, time_of, timed_actions
 from marketgraph.operators.skew import lookup_join
 from marketgraph.schemas import INTENT, LIKE, PURCHASE
 from marketgraph.sources.scratch import Scratch
@@ -62,7 +62,7 @@ def intent_signals(events: DataFrame) -> DataFrame:
     )
     intents = Scratch(events.sparkSession, "intents").save(intents)
     fulfilled = (
-        lookup_join(timed_actions(events, PURCHASE), intents, USER_PRODUCT)
+        lookup_join(action_times(events, PURCHASE), intents, USER_PRODUCT)
         .where(micros_between("intent_time", "event_time").between(0, DAY * MICROS))
         .select(*USER_PRODUCT, F.lit(True).alias("purchased"))
         .distinct()

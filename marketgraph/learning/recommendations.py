@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from marketgraph.operators.journeys import USER_PRODUCT, timed_actions
 from marketgraph.operators.ordering import number_rows, top_per_group
-from marketgraph.operators.skew import lookup_join, shuffle_partitions
+from marketgraph.operators.skew import lookup_join, repeat_rows
 from marketgraph.schemas import ACTIONS
 from marketgraph.sources.scratch import Scratch
 
 # Imagined members without any interest, which keep a tiny group's rates from looking certain.
 GROUP_PRIOR = 5
-_PLACES_PER_ROW = 1000
 
 
 def recommend(events: DataFrame, k: int = 10, refinements: int = 2) -> DataFrame:
@@ -33,7 +32,7 @@ def recommend(events: DataFrame, k: int = 10, refinements: int = 2) -> DataFrame
     memberships = users.withColumn("group", F.explode(F.array("group", F.lit(None))))
     seen = pairs.drop("group")
     # The places look as small as the users to Spark, and must not be broadcast on that estimate.
-    places = _places_to_try(memberships, k).hint("merge")
+    places = repeat_rows(memberships, F.col("voters") + k, "place").hint("merge")
     candidates = lookup_join(places, _charts(seen, memberships), ["group", "place"])
     scored = (
         candidates.groupBy(*USER_PRODUCT)
@@ -85,18 +84,3 @@ def _charts(seen: DataFrame, memberships: DataFrame) -> DataFrame:
     return lookup_join(ranked, sizes, ["group"]).select(
         "group", "place", "product_id", (F.col("count") / F.col("members")).alias("score")
     )
-
-
-def _places_to_try(memberships: DataFrame, k: int) -> DataFrame:
-    """The first ``n + k`` places per membership, in stretches so that no task lists them all."""
-    last, first = F.col("voters") + k - 1, F.col("first")
-    stretches = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW))
-    return (
-        memberships.withColumn("first", F.explode(stretches))
-        .repartition(shuffle_partitions(memberships), "user_id", "first")
-        .select(
-            "user_id",
-            "group",
-            F.explode(F.sequence(first, F.least(last, first + _PLACES_PER_ROW - 1))).alias("place"),
-        )
-    )

@@ -93,7 +93,7 @@ def growth_by_batch(history: DataFrame) -> DataFrame:
     return accumulate(
         batches,
         keys=[],
-        order="batch_id",
+        order=["batch_id"],
         block=round_down(F.col("batch_id"), BATCHES_PER_BLOCK),
         columns={"nb_nodes": running_sum("new_nodes"), "nb_edges": running_sum("new_edges")},
     )

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.checks import has_usable_price, is_action
-from marketgraph.functions.times import DAY, seconds_between, slot_start
+from marketgraph.functions.times import DAY, MICROS, micros_between, seconds_between, slot_start
 from marketgraph.operators.ordering import accumulate, running_max
-from marketgraph.operators.skew import lookup_join
+from marketgraph.operators.skew import lookup_join, repeat_rows
 from marketgraph.schemas import ACTIONS, INTENT, LIKE, PURCHASE
+from marketgraph.sources.scratch import Scratch
 
 USER_PRODUCT = ("user_id", "product_id")
 SELLER_PRODUCT = ("seller_id", "product_id")
@@ -22,6 +23,11 @@ def timed_actions(events: DataFrame, *actions: str) -> DataFrame:
     return events.where(is_action(*actions) & _all_present(*USER_PRODUCT, "event_time"))
 
 
+def action_times(events: DataFrame, action: str) -> DataFrame:
+    """The distinct instants at which each user took this action on each product."""
+    return timed_actions(events, action).select(*USER_PRODUCT, "event_time").distinct()
+
+
 def priced_offers(events: DataFrame) -> DataFrame:
     """The events that show a usable price for a seller's product at a known time."""
     return events.where(has_usable_price() & _all_present(*SELLER_PRODUCT, "event_time"))
@@ -57,7 +63,7 @@ def funnel(events: DataFrame) -> DataFrame:
     )
     unsettled = pairs.where((first < liked) & (liked <= bought) & (bought < last))
     in_between = (
-        lookup_join(timed_actions(events, INTENT), unsettled, USER_PRODUCT)
+        lookup_join(action_times(events, INTENT), unsettled, USER_PRODUCT)
         .where(F.col("event_time").between(liked, bought))
         .groupBy("product_id")
         .agg(F.count_distinct("user_id").alias("more"))
@@ -77,14 +83,15 @@ def open_intents(events: DataFrame) -> DataFrame:
         .groupBy(*USER_PRODUCT)
         .agg(F.max("event_time").alias("last_bought"))
     )
+    intents = timed_actions(events, INTENT).groupBy(*USER_PRODUCT, "seller_id", "event_time")
     latest_first = F.struct(-F.unix_micros("event_time"), F.isnull("seller_id"), "seller_id")
     return (
-        lookup_join(timed_actions(events, INTENT), purchases, USER_PRODUCT, "left")
+        lookup_join(intents.count(), purchases, USER_PRODUCT, "left")
         .where(F.isnull("last_bought") | (F.col("event_time") > F.col("last_bought")))
         .groupBy(*USER_PRODUCT)
         .agg(
             F.min(latest_first)["seller_id"].alias("seller_id"),
-            F.count("*").alias("nb_intents"),
+            F.sum("count").alias("nb_intents"),
             F.min("event_time").alias("first_intent_time"),
             F.max("event_time").alias("last_intent_time"),
         )
@@ -93,23 +100,29 @@ def open_intents(events: DataFrame) -> DataFrame:
 
 def attribute_purchases(events: DataFrame) -> DataFrame:
     """Tie every purchase to the buyer's last like or intent on the product; intents win ties."""
-    purchases = timed_actions(events, PURCHASE).select(*USER_PRODUCT, "seller_id", "event_time")
-    buyers = purchases.select(*USER_PRODUCT).distinct()
-    instants = (
-        lookup_join(timed_actions(events, *ACTIONS), buyers, USER_PRODUCT, "left_semi")
-        .groupBy(*USER_PRODUCT, "event_time")
-        .agg(F.max(time_of(LIKE)).alias("like"), F.max(time_of(INTENT)).alias("intent"))
+    is_purchase = is_action(PURCHASE)
+    steps = (
+        timed_actions(events, *ACTIONS)
+        .withColumns({"bought": is_purchase, "seller_id": F.when(is_purchase, F.col("seller_id"))})
+        .groupBy(*USER_PRODUCT, "event_time", "bought", "seller_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.max(time_of(LIKE)).alias("like"),
+            F.max(time_of(INTENT)).alias("intent"),
+        )
     )
-    touches = accumulate(
-        instants,
+    buyers = timed_actions(events, PURCHASE).select(*USER_PRODUCT).distinct()
+    scratch = Scratch(events.sparkSession, "attribution")
+    purchases = accumulate(
+        scratch.save(lookup_join(steps, buyers, USER_PRODUCT, "left_semi")),
         keys=USER_PRODUCT,
-        order="event_time",
+        order=["event_time", "bought"],
         block=slot_start("event_time", DAY),
         columns={"last_like": running_max("like"), "last_intent": running_max("intent")},
-    )
+    ).where("bought")
     touched = F.greatest("last_like", "last_intent")
     action = F.when(touched == F.col("last_intent"), INTENT).when(touched.isNotNull(), LIKE)
-    return lookup_join(purchases, touches, [*USER_PRODUCT, "event_time"]).select(
+    return repeat_rows(purchases, F.col("copies"), "copy").select(
         *USER_PRODUCT,
         "seller_id",
         F.col("event_time").alias("purchase_time"),
@@ -119,6 +132,28 @@ def attribute_purchases(events: DataFrame) -> DataFrame:
     )
 
 
+def quick_purchases(earlier: DataFrame, later: DataFrame, within: int) -> DataFrame:
+    """Pair the intents in ``earlier`` with the purchases in ``later`` up to ``within`` seconds on.
+
+    The join key includes a time slot, so the events of a very active user and product are spread
+    over many tasks and meet only their neighbours in time.
+    """
+    time, slot = F.col("event_time"), slot_start("event_time", within)
+    intents = timed_actions(earlier, INTENT).select(
+        *USER_PRODUCT, time.alias("intent_time"), slot.alias("slot")
+    )
+    own_and_previous = F.explode(F.array(slot, slot - within))
+    purchases = timed_actions(later, PURCHASE).select(
+        *USER_PRODUCT, time.alias("purchase_time"), own_and_previous.alias("slot")
+    )
+    return (
+        intents.join(purchases, [*USER_PRODUCT, "slot"])
+        .where(micros_between("intent_time", "purchase_time").between(0, within * MICROS))
+        .withColumn("delay_seconds", seconds_between("intent_time", "purchase_time"))
+        .drop("slot")
+    )
+
+
 def price_periods(events: DataFrame) -> DataFrame:
     """The periods during which each offer kept one price. At one instant the lowest price holds.
 

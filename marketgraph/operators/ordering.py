@@ -74,13 +74,13 @@ def running_max(value: Column | str) -> Running:
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     block: Column,
     columns: Mapping[str, Running],
     *,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add running aggregates over each group in ascending ``order``, which is unique in a group.
+    """Add running aggregates over each group in ascending ``order``; ties fall either way.
 
     ``block`` is a coarser form of ``order``, such as its hour. Blocks accumulate in parallel and
     then receive what came before them, so a group's window holds one row per block.
@@ -102,7 +102,7 @@ def accumulate(
     ).dropna(how="all", subset=[f"_carried_{name}" for name in columns])
     own_block = (
         Window.partitionBy(*keys, "_block")
-        .orderBy(order)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
     local = blocked.withColumns(
@@ -128,35 +128,29 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str)
     values = (
         rows.select(*keys, value.alias("_value"))
         .where(number.isNotNull())
+        .groupBy(*keys, number)
+        .count()
         .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * 64))
     )
     group = Window.partitionBy(*keys)
-    total = F.sum("count").over(group)
-    bands = values.groupBy(*keys, "_band").count()
     middle_bands = (
-        bands.withColumns(
-            {
-                "_before": F.sum("count").over(group.orderBy("_band")) - F.col("count"),
-                "_half": total / 2,
-            }
-        )
-        .where(_covers_middle(F.col("_before")))
+        values.groupBy(*keys, "_band")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("_before", F.sum("count").over(group.orderBy("_band")) - F.col("count"))
+        .withColumn("_half", F.sum("count").over(group) / 2)
+        .where(_covers_middle())
         .drop("count")
     )
-    tallies = (
-        lookup_join(values, middle_bands, [*keys, "_band"])
-        .groupBy(*keys, "_band", "_before", "_half", "_value")
-        .count()
-    )
     in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
     before = F.col("_before") + F.sum("count").over(in_band) - F.col("count")
     return (
-        tallies.withColumn("_before", before)
-        .where(_covers_middle(F.col("_before")))
+        lookup_join(values, middle_bands, [*keys, "_band"])
+        .withColumn("_before", before)
+        .where(_covers_middle())
         .groupBy(*keys)
         .agg((F.min(number) / 2 + F.max(number) / 2).alias(name))
     )
 
 
-def _covers_middle(rows_before: Column) -> Column:
-    return F.col("_half").between(rows_before, rows_before + F.col("count"))
+def _covers_middle() -> Column:
+    return F.col("_half").between(F.col("_before"), F.col("_before") + F.col("count"))

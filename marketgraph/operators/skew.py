@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 MIN_SHARD_ROWS = 100_000
 # Only the heaviest keys are sharded. Any other one holds under 1/500 of the work.
 MAX_HOT_KEYS = 500
+_COPIES_PER_STRETCH = 1000
 
 
 def lookup_join(
@@ -24,6 +25,9 @@ def lookup_join(
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. A plain join to a per-key aggregate
     fails that test. A null-safe condition has a partitioning of its own, and passes.
+
+    Skew is judged by compressed size, and exact copies of a row compress to almost nothing. Count
+    or drop them first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -101,6 +105,20 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return spread.join(salting.copy(right), salting.keys).drop("_shard")
 
 
+def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Repeat each row so many times, at least once, with the copies numbered from 0.
+
+    Long runs of copies are cut into stretches that go to different tasks.
+    """
+    last, first = times - 1, F.col("_first")
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_STRETCH))))
+        .repartition(shuffle_partitions(rows), *rows.columns, first)
+        .withColumn("_last", F.least(last, first + _COPIES_PER_STRETCH - 1))
+        .select(*rows.columns, F.explode(F.sequence(first, "_last")).alias(number))
+    )
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

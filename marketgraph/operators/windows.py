@@ -102,7 +102,7 @@ def lateness_losses(
     limits = accumulate(
         newest,
         keys=[],
-        order="batch_id",
+        order=["batch_id"],
         block=round_down(F.col("batch_id"), BATCHES_PER_BLOCK),
         columns={"seen_before": running_max("newest")},
         inclusive=False,

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marketgraph.functions.times import MINUTE, slot_start
 from marketgraph.operators.events import parse_events
 from marketgraph.plans import sql
-from marketgraph.schemas import EVENT_SCHEMA
 from marketgraph.sources.replay import deliveries, replay
 from marketgraph.sources.scratch import work_folder
 from marketgraph.sources.snapshots import EDGES, NODES
 from marketgraph.sources.tables import read_table, stream_table
-from marketgraph.streaming import feeds, offers, sessions
+from marketgraph.streaming import alerts, offers, sessions
 from marketgraph.streaming.app import Marketplace
+from marketgraph.streaming.conversions import Conversions
 from marketgraph.streaming.live_graph import HistoryWriter, LiveGraph, LiveView
 from marketgraph.streaming.recent_graph import RecentGraph
+from marketgraph.streaming.repeats import FirstDeliveries
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
 from marketgraph.streaming.window_stats import AUDIENCE, LiveWindows
@@ -155,10 +156,10 @@ QUALIFY product_rank <= 5
 
 def stream_price_alerts(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Raise an alert for each event priced outside its category's range, or without a range."""
-    table = AppendTable(spark, store or work_folder(spark, "alerts").path, feeds.ALERT_SCHEMA)
+    table = AppendTable(spark, store or work_folder(spark, "alerts").path, alerts.ALERT_SCHEMA)
     events = parse_events(stream_table(spark, tables, "event_lines"), "line_id")
-    alerts = feeds.price_alerts(events, read_table(spark, tables, "category_ranges"))
-    table.follow(alerts, UNTIL_CAUGHT_UP).awaitTermination()
+    raised = alerts.price_alerts(events, read_table(spark, tables, "category_ranges"))
+    table.follow(raised, UNTIL_CAUGHT_UP).awaitTermination()
     return table.read()
 
 
@@ -174,10 +175,10 @@ WHERE isfinite(price) AND product_cat IS NOT NULL AND alert IS NOT NULL
 
 def stream_dedupe_events(spark: SparkSession, tables: str) -> DataFrame:
     """Pass each event on only once, also when its repeat comes after a restart."""
-    table = AppendTable(spark, work_folder(spark, "distinct-events").path, EVENT_SCHEMA)
+    distinct = FirstDeliveries(spark, work_folder(spark, "distinct-events").path)
     for events in replay(spark, tables, "event_history", count=2):
-        table.follow(feeds.first_deliveries(events), UNTIL_CAUGHT_UP).awaitTermination()
-    return table.read()
+        distinct.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
+    return distinct.read()
 
 
 STREAM_DEDUPE_EVENTS_SQL = f"""
@@ -213,11 +214,9 @@ def stream_intent_to_purchase(
     spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:
     """Match the stream of intents with that of purchases to report conversions within the hour."""
-    root = store or work_folder(spark, "conversions").path
-    table = AppendTable(spark, root, feeds.CONVERSION_SCHEMA)
-    matches = feeds.conversions(stream_table(spark, tables, "event_history"))
-    table.follow(matches, UNTIL_CAUGHT_UP).awaitTermination()
-    return table.read()
+    matches = Conversions(spark, store or work_folder(spark, "conversions").path)
+    matches.follow(stream_table(spark, tables, "event_history"), UNTIL_CAUGHT_UP).awaitTermination()
+    return matches.read()
 
 
 STREAM_INTENT_TO_PURCHASE_SQL = f"""

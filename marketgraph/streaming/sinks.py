@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketgraph.session import settings
 from marketgraph.sources.folders import Location
 from marketgraph.sources.tables import empty_table
 from marketgraph.sources.versions import Table, VersionedTables
@@ -17,14 +16,6 @@ WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 EVERY_FIVE_SECONDS: Trigger = {"processingTime": "5 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def resumable(
     stream: DataFrame, root: Location, trigger: Trigger, *, has_output: bool
@@ -50,12 +41,9 @@ class AppendTable:
         self._schema = schema
 
     def follow(self, stream: DataFrame, trigger: Trigger = WITHOUT_PAUSE) -> StreamingQuery:
-        """Start or resume appending. Unless the session says otherwise, state is kept on disk."""
+        """Start or resume appending."""
         writer = resumable(stream, self._root, trigger, has_output=self._rows.exists())
-        spark = stream.sparkSession
-        chosen = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-        with settings(spark, chosen):
-            return writer.start(self._rows.path, format="parquet")
+        return writer.start(self._rows.path, format="parquet")
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""

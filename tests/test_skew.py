@@ -8,12 +8,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from marketgraph.operators import ordering, overlap, skew
+from marketgraph.operators import journeys, ordering, overlap, skew
 from marketgraph.operators.skew import Salting
 from marketgraph.plans import graph
 from marketgraph.plans.overlap import CO_INTEREST_PRODUCTS_SQL
 from marketgraph.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, table, write_tables
+from tests.support import assert_matches_sql, assert_rows, event, history, table, write_tables
 from tests.test_jobs import JOBS, STATEMENTS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -123,6 +123,14 @@ def test_no_similar_pair_is_missed_near_the_threshold(spark, tmp_path):
     assert assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name]) > 1000
 
 
+def test_copies_of_one_purchase_all_come_back_but_not_from_one_task(spark):
+    rows = history(spark, [event(0), event(200_000, action="ACHAT")])
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40_001))))
+    attributed = journeys.attribute_purchases(copies).where("delay_seconds = 200000")
+    loads = [row["count"] for row in attributed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_001 and max(loads) < 12_000
+
+
 def test_numbering_continues_across_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     groups = {"hot": range(0, 900, 3), None: range(40), "": range(1)}
@@ -142,7 +150,8 @@ def test_running_totals_continue_across_blocks(spark):
     steps = [-12, -3, 0, 1, 9, 10, 47]
     rows = table(spark, [(key, n) for key in ("a", None) for n in steps], "key string, n bigint")
     columns = {"total": ordering.running_sum("n"), "highest": ordering.running_max("n")}
-    before = ordering.accumulate(rows, ["key"], "n", F.floor(rows.n / 10), columns, inclusive=False)
+    tens = F.floor(rows.n / 10)
+    before = ordering.accumulate(rows, ["key"], ["n"], tens, columns, inclusive=False)
     expected = list(zip(steps, prefix_sums([0, *steps]), [None, *steps]))
     assert_rows(before, [(key, *row) for key in ("a", None) for row in expected])
 

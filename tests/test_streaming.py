@@ -1,20 +1,20 @@
 """Streams batch by batch: lateness, restarts, replayed batches and expiry."""
 
-import json
 import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketgraph.schemas import EVENT_SCHEMA
+from marketgraph.sources import versions
 from marketgraph.sources.lines import spool_lines
 from marketgraph.sources.snapshots import EDGES
 from marketgraph.sources.versions import VersionedTables
-from marketgraph.streaming import feeds, offers, sessions
+from marketgraph.streaming import offers, repeats, sessions
 from marketgraph.streaming.app import Marketplace
+from marketgraph.streaming.conversions import Conversions
 from marketgraph.streaming.live_graph import LiveGraph, LiveView
 from marketgraph.streaming.recent_graph import RecentGraph
-from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, LiveTable
+from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
 from marketgraph.streaming.window_stats import LiveWindows
 from tests.support import FIVE_EVENTS, Inbox, assert_rows, at, event
@@ -214,27 +214,26 @@ def test_expired_days_leave_the_stored_state(spark, inbox, root):
     assert_rows(on_disk, [(at(DAY),), (at(2 * DAY),)])
 
 
-@pytest.mark.parametrize("horizon, kept", [(None, [0, 1, 9000]), (60, [0, 9000])])
-def test_repeats_are_removed_across_a_restart(spark, inbox, root, horizon, kept):
-    table = AppendTable(spark, root, EVENT_SCHEMA)
-    for seconds in ([0, 0, 9000], [9000, 0, 1, None]):
-        inbox.send(*map(event, seconds))
-        distinct = feeds.first_deliveries(inbox.events(), horizon)
-        table.follow(distinct, UNTIL_CAUGHT_UP).awaitTermination()
-    assert_rows(table.read().select("event_time"), [(at(second),) for second in kept])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+@pytest.mark.parametrize("listed_hours", [1, 100])
+def test_repeats_are_removed_across_restarts(spark, inbox, root, monkeypatch, listed_hours):
+    monkeypatch.setattr(repeats, "_MAX_LISTED_HOURS", listed_hours)
+    monkeypatch.setattr(versions, "PARTS_PER_FOLD", 2)
+    for seconds in ([0, 0, 9 * DAY], [9 * DAY, 0, 1, None], [1], [None]):
+        inbox.send(*(event(second, seller=None) for second in seconds))
+        distinct = repeats.FirstDeliveries(spark, root)
+        distinct.follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(distinct.read().select("event_time"), [(at(0),), (at(1),), (at(9 * DAY),)])
+
 
+def test_conversions_are_matched_in_any_order_and_survive_a_crash(spark, inbox, root, crash):
+    def start():
+        return Conversions(spark, root).follow(inbox.events(), UNTIL_CAUGHT_UP)
 
-@pytest.mark.parametrize("horizon", [None, 7200])
-def test_a_purchase_may_arrive_before_its_intent(spark, inbox, root, horizon):
-    table = AppendTable(spark, root, feeds.CONVERSION_SCHEMA)
     inbox.send(event(5000, action="ACHAT"))
+    start().awaitTermination()
     inbox.send(*(event(second, action="VOUT") for second in (1399.5, 1400, 1400, 5000, 5000.5)))
-    next_day = event(DAY, action="ACHAT"), event(DAY + 1, action="VOUT")
-    inbox.send(event(5000, action="ACHAT"), *next_day)
-    query = table.follow(feeds.conversions(inbox.events(), horizon=horizon), UNTIL_CAUGHT_UP)
-    query.awaitTermination()
-    matches = table.read().select("intent_time", "delay_seconds")
-    assert_rows(matches, [(at(1400), 3600), (at(5000), 0)])
-    (join, *_) = json.loads(query.lastProgress.json)["stateOperators"]
-    assert (join["numRowsRemoved"] > 0) == (horizon is not None)
+    crash(start)
+    inbox.send(event(5000, action="ACHAT"), event(8600.25, action="ACHAT"))
+    start().awaitTermination()
+    matches = Conversions(spark, root).read().select("intent_time", "delay_seconds")
+    assert_rows(matches, [(at(1400), 3600), (at(5000), 0), (at(5000.5), 3599)])
