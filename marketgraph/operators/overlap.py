@@ -4,20 +4,15 @@ Pairing all users of a popular product, or all products of a hyperactive account
 Each function here is exact, and says how it avoids the pairs that cannot be in its result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.operators.graph import has_both_ends
-from marketgraph.operators.ordering import top_per_group
 from marketgraph.operators.skew import fan_out_join, lookup_join
 from marketgraph.operators.view import edges_of_type
 from marketgraph.schemas import ACTIONS, OFFER, PURCHASE
 from marketgraph.sources.scratch import Scratch
 
-# As many hyperactive users as one 64-bit number has bits to spare.
-_SIGNATURE_BITS = 63
-_ROUNDING_MARGIN = 1e-9
-
 
 def interests(edges: DataFrame) -> DataFrame:
     """The distinct ``user_id, product_id`` pairs with a like, an intent or a purchase."""
@@ -31,7 +26,10 @@ def offers(edges: DataFrame) -> DataFrame:
 
 
 def link_users_to_sellers(edges: DataFrame) -> DataFrame:
-    """Per user and seller: the seller's products that the user cares for, and how much."""
+    """Per user and seller: the seller's products that the user cares for, and how much.
+
+    Every user and seller of a product are in the result, so the join is spread instead of pruned.
+    """
     tastes = (
         _user_edges(edges)
         .groupBy("user_id", "product_id")
@@ -75,66 +73,6 @@ def competing_sellers(edges: DataFrame) -> DataFrame:
     return pairs
 
 
-def similar_products(
-    pairs: DataFrame, k: int = 10, min_shared: int = 2, hyperactive: int = 256
-) -> DataFrame:
-    """Each product's ``k`` nearest by Jaccard similarity of audiences, given user-product pairs.
-
-    Products are paired through their ordinary users only. The most active of the users with over
-    ``hyperactive`` products each get a bit in a per-product signature instead, from which their
-    part of any overlap is read off. Two products that share only such users are the more similar
-    the smaller their audiences. So of all products with one signature, only the ``k + 1`` smallest
-    can enter a list that way, and only those are paired through hyperactive users.
-    """
-    scratch = Scratch(pairs.sparkSession, "similar-products")
-    pairs = scratch.save(pairs)
-    busiest = (
-        pairs.groupBy("user_id")
-        .count()
-        .where(F.col("count") > hyperactive)
-        .orderBy(F.desc("count"), "user_id")
-        .limit(_SIGNATURE_BITS)
-    )
-    bit = F.lit(0).cast("long")
-    for position, user in enumerate(busiest.collect()):
-        bit = F.when(F.col("user_id") == user.user_id, 1 << position).otherwise(bit)
-    marked = pairs.withColumn("bit", bit)
-    products = scratch.save(
-        marked.groupBy("product_id")
-        .agg(F.count("*").alias("audience"), F.bit_or("bit").alias("signature"))
-        .where(F.col("audience") >= min_shared)
-    )
-    smallest = top_per_group(
-        products.where(F.bit_count("signature") >= min_shared),
-        ["signature"],
-        ["audience", "product_id"],
-        k + 1,
-        "place",
-    ).select("product_id", "place")
-    ordinary = F.col("bit") == 0
-    members = scratch.save(
-        lookup_join(marked, products.join(smallest, "product_id", "left"), ["product_id"]).where(
-            ordinary | (F.bit_count("signature") >= min_shared)
-        )
-    )
-    own = ("product_id", "audience", "signature")
-    other = ("other_product_id", "other_audience", "other_signature")
-    partners = members.where(ordinary | F.col("place").isNotNull()).select("user_id", *own)
-    through_signature = F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
-    scored = (
-        fan_out_join(members.drop("place"), partners.toDF("user_id", *other), "user_id")
-        .where(F.col("product_id") != F.col("other_product_id"))
-        .groupBy(*own, *other)
-        .agg((F.count_if(ordinary) + through_signature).alias("shared_users"))
-        .where(F.col("shared_users") >= min_shared)
-        .withColumn("similarity", _jaccard(F.col("shared_users"), "audience", "other_audience"))
-    )
-    nearest_first = [F.desc("similarity"), "other_product_id"]
-    return top_per_group(scored, ["product_id"], nearest_first, k, "neighbour_rank").select(
-        "product_id", "other_product_id", "neighbour_rank", "shared_users", "similarity"
-    )
-
-
 def four_cycles(pairs: DataFrame) -> DataFrame:
     """Per product: its users, and the cycles of two users and two products that it lies on.
 
@@ -184,96 +122,6 @@ def four_cycles(pairs: DataFrame) -> DataFrame:
     return audiences.join(cycles, "product_id", "left").fillna(0, ["nb_cycles"])
 
 
-def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int = 5) -> DataFrame:
-    """All pairs of users whose products have a Jaccard similarity of at least ``threshold``.
-
-    Two such users must share one of the rarest products of each (Xiao et al., "Efficient
-    similarity joins for near duplicate detection", 2008). Candidates meet on those alone, so
-    popular products pair nobody, yet count in full when a candidate is verified. Unlike hashing
-    schemes, this misses no pair.
-    """
-    scratch = Scratch(pairs.sparkSession, "similar-users")
-    pairs = scratch.save(pairs)
-    popularity = pairs.groupBy("product_id").agg(F.count("*").alias("popularity"))
-    items = scratch.save(lookup_join(pairs, popularity, ["product_id"]))
-    users = _rare_product_limits(items, threshold).where(F.col("size") >= min_products)
-    items = scratch.save(lookup_join(items, users, ["user_id"]))
-
-    def rare_products(side: str) -> DataFrame:
-        return items.where(F.col("popularity") <= F.col(f"{side}_limit")).select(
-            "product_id",
-            F.col("user_id").alias(side),
-            F.col("size").alias(f"{side}_size"),
-            f"{side}_limit",
-            f"{side}_rest",
-        )
-
-    def similarity(shared: Column) -> Column:
-        return _jaccard(shared, "smaller_size", "larger_size")
-
-    def by_size(side: str) -> Column:
-        return F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("id"))
-
-    # Matches are complete up to the lower of the two limits. Beyond it, only that user's
-    # remaining products can still match.
-    undecided = F.when(
-        F.col("smaller_limit") <= F.col("larger_limit"), F.col("smaller_rest")
-    ).otherwise(F.col("larger_rest"))
-    pair = ("smaller", "larger", "smaller_size", "larger_size")
-    candidates = (
-        fan_out_join(rare_products("larger"), rare_products("smaller"), "product_id")
-        .where(by_size("smaller") < by_size("larger"))
-        .where(similarity(F.col("smaller_size")) >= threshold)
-        .groupBy(*pair)
-        .agg((F.count("*") + F.max(undecided)).alias("at_most"))
-        .where(similarity(F.least("at_most", "smaller_size")) >= threshold)
-    )
-    owned = items.select("user_id", "product_id")
-    of_smaller = lookup_join(candidates, owned.toDF("smaller", "product_id"), ["smaller"])
-    of_larger = owned.toDF("larger", "product_id")
-    return (
-        lookup_join(of_smaller, of_larger, of_larger.columns, "left_semi")
-        .groupBy(*pair)
-        .count()
-        .select(
-            F.least("smaller", "larger").alias("user_a"),
-            F.greatest("smaller", "larger").alias("user_b"),
-            F.col("count").alias("shared_products"),
-            similarity(F.col("count")).alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
-    )
-
-
-def _rare_product_limits(items: DataFrame, threshold: float) -> DataFrame:
-    """Per user: the popularity ``limit`` above which too few products ``rest`` to be similar.
-
-    The user with fewer products must share a greater part of them than the other, so there is a
-    limit for either side of a pair. The window holds one row per distinct popularity, which is few
-    even for a hyperactive user.
-    """
-    least_shared = {"larger": threshold, "smaller": 2 * threshold / (1 + threshold)}
-    user = Window.partitionBy("user_id")
-    size, rest = F.col("size"), F.col("rest")
-    limits = []
-    for side, share in least_shared.items():
-        too_few = rest / size < share - _ROUNDING_MARGIN
-        limits.append(F.min(F.when(too_few, F.col("popularity"))).alias(f"{side}_limit"))
-        limits.append(F.max(F.when(too_few, rest)).alias(f"{side}_rest"))
-    return (
-        items.groupBy("user_id", "popularity")
-        .count()
-        .withColumn("size", F.sum("count").over(user))
-        .withColumn("rest", size - F.sum("count").over(user.orderBy("popularity")))
-        .groupBy("user_id", "size")
-        .agg(*limits)
-    )
-
-
 def _user_edges(edges: DataFrame) -> DataFrame:
     acted = edges_of_type(edges, *ACTIONS).where(has_both_ends())
     return acted.withColumnsRenamed({"src": "user_id", "dst": "product_id"})
-
-
-def _jaccard(shared: Column, size: str, other_size: str) -> Column:
-    return shared / (F.col(size) + F.col(other_size) - shared)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketgraph.operators import overlap
+from marketgraph.operators import overlap, similarity
 from marketgraph.plans import sql
 from marketgraph.sources.tables import read_table
 
@@ -34,7 +34,7 @@ WHERE edge_type IN ('AIME', 'VOUT', 'ACHAT') AND src IS NOT NULL GROUP BY ALL
 
 def co_interest_products(spark: SparkSession, tables: str) -> DataFrame:
     """List for each product the ten that most share its audience: "people also liked"."""
-    return overlap.similar_products(overlap.interests(read_table(spark, tables, "graph_edges")))
+    return similarity.similar_products(overlap.interests(read_table(spark, tables, "graph_edges")))
 
 
 CO_INTEREST_PRODUCTS_SQL = f"""
@@ -76,7 +76,7 @@ GROUP BY ALL
 
 def approx_similar_users(spark: SparkSession, tables: str) -> DataFrame:
     """Find accounts interested in nearly the same products, such as duplicates or rings."""
-    return overlap.similar_users(overlap.interests(read_table(spark, tables, "graph_edges")))
+    return similarity.similar_users(overlap.interests(read_table(spark, tables, "graph_edges")))
 
 
 APPROX_SIMILAR_USERS_SQL = f"""

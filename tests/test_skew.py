@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from marketgraph.operators import journeys, ordering, overlap, skew
+from marketgraph.operators import journeys, ordering, overlap, similarity, skew
 from marketgraph.operators.skew import Salting
 from marketgraph.plans import graph
 from marketgraph.plans.overlap import CO_INTEREST_PRODUCTS_SQL
@@ -79,8 +79,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, capsys):
     assert "3, Partial" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("hyperactive", [0, 6, 30])
-def test_signatures_for_hyperactive_users_lose_no_neighbour(spark, tmp_path, hyperactive):
+@pytest.mark.parametrize("hyperactive, bits", [(0, 63), (6, 63), (30, 63), (0, 0), (4, 2)])
+def test_hyperactive_users_cost_no_neighbour(spark, tmp_path, monkeypatch, hyperactive, bits):
+    monkeypatch.setattr(similarity, "SIGNATURE_BITS", bits)
     chance = random.Random(hyperactive)
     sizes = [110, 100, 90, *chance.choices(range(1, 10), k=70)]
     edges = [
@@ -90,7 +91,7 @@ def test_signatures_for_hyperactive_users_lose_no_neighbour(spark, tmp_path, hyp
     ]
     folder = write_tables(tmp_path, graph_edges=edges)
     pairs = overlap.interests(read_table(spark, folder, "graph_edges"))
-    similar = overlap.similar_products(pairs, hyperactive=hyperactive)
+    similar = similarity.similar_products(pairs, hyperactive=hyperactive)
     assert_matches_sql(similar, folder, CO_INTEREST_PRODUCTS_SQL)
 
 
@@ -100,14 +101,20 @@ def test_two_crawlers_and_a_bestseller_do_not_make_overlaps_quadratic(spark):
     bestseller = spark.range(n).selectExpr("'usr_' || id", "'hit'")
     pairs = crawled.union(bestseller).toDF("user_id", "product_id")
     assert_rows(overlap.four_cycles(pairs).agg(F.sum("nb_cycles")), [(n * (n - 1),)])
-    assert_rows(overlap.similar_users(pairs), [("bot_0", "bot_1", n, 1.0)])
-    assert overlap.similar_products(pairs).where("similarity = 1").count() == 10 * n
+    assert_rows(similarity.similar_users(pairs), [("bot_0", "bot_1", n, 1.0)])
+    assert similarity.similar_products(pairs).where("similarity = 1").count() == 10 * n
+
+
+def test_more_crawlers_than_signature_bits_are_not_paired_through(spark):
+    fans = "explode(array('bot_' || id div 3000, 'usr_' || id div 2)) user_id"
+    pairs = spark.range(100 * 3000).selectExpr(fans, "string(id) product_id")
+    assert similarity.similar_products(pairs).where("shared_users = 2").count() == 100 * 3000
 
 
 def test_users_who_share_only_the_bestsellers_are_never_paired(spark):
     basket = "array('hit_1', 'hit_2', 'hit_3', 'hit_4', 'own_' || greatest(id, 1))"
     pairs = spark.range(100_000).selectExpr("string(id) user_id", f"explode({basket}) product_id")
-    assert_rows(overlap.similar_users(pairs), [("0", "1", 5, 1.0)])
+    assert_rows(similarity.similar_users(pairs), [("0", "1", 5, 1.0)])
 
 
 def test_no_similar_pair_is_missed_near_the_threshold(spark, tmp_path):
