@@ -10,6 +10,9 @@ from marketgraph.operators.skew import lookup_join
 from marketgraph.operators.view import VISIBLE_NODES
 from marketgraph.sources.scratch import Scratch
 
+# Arcs are pruned at this distance and whenever it has doubled. Most searches end sooner.
+_FIRST_PRUNING = 8
+
 
 def largest_seller(edges: DataFrame) -> str | None:
     """The source of most offer edges, the first id among equals; None without offers."""
@@ -54,12 +57,16 @@ def _breadth_first(
     """The ``hops`` from the start nodes to all in reach, with the lowest nearest ``source``.
 
     A neighbour of one level lies in that level, the one before or the next. So a pass consults
-    two levels, not everything visited.
+    two levels, not everything visited. A search that runs long drops the arcs into visited nodes
+    now and then, so that following a long chain does not scan the whole graph at every step.
     """
     first = start.select("node_id", "source", F.lit(0).alias("hops"))
     levels = [first]
     while max_hops is None or len(levels) <= max_hops:
         hops = len(levels)
+        if hops >= _FIRST_PRUNING and hops.bit_count() == 1:
+            behind = scratch.union(levels[1:]).select(F.col("node_id").alias("other_id"))
+            arcs = scratch.save(lookup_join(arcs, behind, ["other_id"], "left_anti"))
         reached = lookup_join(arcs, levels[-1], ["node_id"]).select(
             F.col("other_id").alias("node_id"), "source", F.lit(hops).alias("hops")
         )
