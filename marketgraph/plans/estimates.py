@@ -1,4 +1,4 @@
-"""Jobs that trade a small, bounded error for much less shuffling.
+"""Jobs that trade a small, bounded error for less shuffling.
 
 Their ``EXACT_*_SQL`` statements give the true numbers that the estimates are measured against.
 """

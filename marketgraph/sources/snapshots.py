@@ -69,6 +69,8 @@ class GraphStore(VersionedTables):
         ``nb_nodes`` and ``nb_edges`` of the whole graph.
         """
         previous = self.latest()
+        if previous and "nb_nodes" not in previous.notes:
+            raise ValueError("batches can only be added to a graph that was built from events")
         if previous and previous.includes(batch_id):
             return previous
         return self._add(events, batch_id, onto=previous)

@@ -140,6 +140,23 @@ def test_a_history_that_has_grown_adds_only_its_new_batches(spark, tmp_path):
         assert_rows(edges.select("weight"), [(weight,)])
 
 
+def test_streamed_and_merged_graphs_do_not_share_a_folder(spark, empty, tmp_path):
+    nothing, events = read_graph(spark, empty), history(spark, [event()])
+    streamed, merged = str(tmp_path / "streamed"), str(tmp_path / "merged")
+    GraphStore(spark, streamed).add_batch(events, 0)
+    upsert_graph(merged, nothing, events, "shop")
+    with pytest.raises(ValueError, match="not made by merging"):
+        upsert_graph(streamed, nothing, events, "shop")
+    with pytest.raises(ValueError, match="built from events"):
+        GraphStore(spark, merged).add_batch(events, 1)
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Scratch(SimpleNamespace(conf={}, sparkContext=cluster), "anything")
+
+
 def test_each_layer_can_be_read_alone(spark, awkward, tmp_path):
     graph, layers = read_graph(spark, awkward), Layers(spark, str(tmp_path))
     layers.write(graph)
