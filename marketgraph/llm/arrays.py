@@ -13,6 +13,7 @@ import zstandard
 CHUNK_BYTES = 4 << 20
 CHUNK_ROWS = 4096
 WHITESPACE = b" \t\n\v\f\r"
+DOC_KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 
 # The multipliers of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -167,6 +168,17 @@ def phrase_hashes(hashes: np.ndarray, longest: int) -> dict[int, np.ndarray]:
     return found
 
 
+def compress(texts: pa.Array) -> pa.Array:
+    """Each text compressed on its own."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, encoded), pa.binary())
+
+
+def decompress(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The UTF-8 bytes of compressed texts."""
+    return list(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()))
+
+
 def pack(batch: pa.RecordBatch) -> bytes:
     """Many small rows as one compressed value, which a shuffle moves far more cheaply."""
     return zstandard.compress(batch.serialize(), 1)

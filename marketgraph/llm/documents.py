@@ -9,12 +9,11 @@ whatever their names, except that a result column replaces an input column of th
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketgraph.llm.arrays import CHUNK_BYTES, chunks
+from marketgraph.llm.arrays import CHUNK_BYTES, chunks, compress
 from marketgraph.operators.skew import shuffle_partitions
 from marketgraph.session import settings
 from marketgraph.sources.scratch import Scratch
@@ -81,15 +80,4 @@ def annotate(
 
 def compress_texts(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its compressed bytes, which take 40% less room in a shuffle."""
-
-    def compress(chunk: pa.RecordBatch) -> list[pa.Array]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-        return [pa.array(map(compressor.compress, texts), pa.binary())]
-
-    return annotate(rows, "text binary", lambda: compress)
-
-
-def decompress_texts(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """Within a task, the UTF-8 bytes of what :func:`compress_texts` made."""
-    return list(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()))
+    return annotate(rows, "text binary", lambda: lambda chunk: [compress(chunk["text"])])

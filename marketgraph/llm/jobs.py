@@ -1,25 +1,142 @@
 """Ready-made corpus jobs: functions of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgraph.llm import near_duplicates, substrings
+from marketgraph.llm import (
+    documents,
+    hamming_search,
+    licences,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    sentence_pieces,
+    substrings,
+    vectors,
+    warc,
+)
+from marketgraph.llm.permutation_index import PermutationIndex
+from marketgraph.sources.scratch import work_folder
 from marketgraph.sources.tables import table_path
 
+END_OF_DOCUMENT = 2
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return read(spark, folder, "labels").where(is_trusted).select("doc_id")
+
+
+def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
+    """A file in the folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near duplicates, and whether it is the one to keep."""
     return near_duplicates.duplicate_classes(read(spark, folder, "documents")).drop("doc_key")
 
 
+def archive_round_trip(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Archive the pages, read them back, and list each one's payload and the page it repeats."""
+    archive = archive or work_folder(spark, "archive").path
+    warc.write_archive(read(spark, folder, "pages"), archive)
+    size = F.length("payload").cast("bigint").alias("size")
+    records = warc.read_archive(spark, archive).select("*", size).drop("payload", "url", "file")
+    listed = documents.Workspace(spark, "archive-index").save(records)
+    return warc.resolve_revisits(listed, "page_id", "size").select(
+        "page_id",
+        F.coalesce("size", "original.size").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "segments",
+        "problem",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among sequences of 4096 tokens, with a checksum."""
+    definition = tokenizer_file("word_bpe_49k.json", tokenizers)
+    pieces = packing.pack(read(spark, folder, "documents"), definition, END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key"
+    )
+
+
+def nearest_sign_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the ten others whose signs differ from its own the least."""
+    codes = vectors.sign_codes(read(spark, folder, "embeddings"))
+    return hamming_search.nearest_codes(codes, codes.where(F.col("vec_id") % 20 == 0))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it passes."""
+    docs = read(spark, folder, "documents")
+    return quality.classify(docs, trusted_ids(spark, folder)).drop("doc_key")
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's pieces and of their decoded text, and the bytes that they span."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    encoded = sentence_pieces.encode(_texts(spark, folder), model, decoded=True)
+    spanned = F.try_element_at("byte_ends", F.lit(-2)) - F.get("byte_starts", 0)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.zeroifnull(spanned).cast("bigint").alias("spanned_bytes"),
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and the strictest terms among them."""
+    return licences.scan_licences(read(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a digest of each document's pattern matches, and all spans with the tagger's."""
+    docs = _texts(spark, folder)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    return pii.find_personal_data(docs, pii.train_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.PATTERNS),
+        F.sha2(listed(of_kind(*pii.PATTERNS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others of the largest cosine that the index finds."""
+    embeddings = read(spark, folder, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words, and a digest of the others."""
-    cleaned = substrings.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = substrings.remove_repeats(_texts(spark, folder))
     single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "documents").select("doc_id", "text")

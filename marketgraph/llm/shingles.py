@@ -89,7 +89,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in arrays.portions(batch["size"].to_numpy()):
             block = batch[rows]
-            texts = pa.array(documents.decompress_texts(block["text"])).view(pa.string())
+            texts = pa.array(arrays.decompress(block["text"])).view(pa.string())
             yield pa.record_batch(
                 {
                     "block": block["text_id"][:1],

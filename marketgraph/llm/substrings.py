@@ -42,7 +42,7 @@ _TEXT_BYTES_PER_LEAF = 90
 # then the suffix. ``head`` is a hash of the suffix's first words. Known repeats have no words.
 _LEAF = pa.schema(
     {
-        "doc_key": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}),
+        "doc_key": arrays.DOC_KEY,
         "start": pa.int32(),
         "before": pa.int32(),
         "head": pa.uint32(),
