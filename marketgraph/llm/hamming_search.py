@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketgraph.llm import arrays, documents, vectors
 from marketgraph.operators.ordering import top_per_group
 from marketgraph.operators.skew import lookup_join, shuffle_partitions
-from marketgraph.sources.tables import empty_table
+from marketgraph.sources.empty import empty_table
 
 _FOUND = "code binary, vec_id bigint, distance int"
 _MAX_LOW_BITS = 16
