@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.llm import arrays, documents
+from marketgraph.operators.pruning import probably_among
 from marketgraph.operators.skew import lookup_join, shuffle_partitions
 
 # These two bytes never occur in UTF-8. They stand before and after every text.
@@ -63,9 +64,12 @@ def train(docs: DataFrame, chosen_ids: DataFrame, order: int = 5) -> LanguageMod
     if not 1 <= order <= 7:
         raise ValueError("the order must lie between 1 and 7")
     workspace = documents.Workspace(docs.sparkSession, "kneser-ney")
-    texts = documents.compress_texts(docs.select(documents.doc_id(), *_language_text_and_size()))
+    ids, chosen = workspace.save_counting(chosen_ids.select(documents.doc_id()))
+    texts = docs.select(documents.doc_id(), *_language_text_and_size())
+    # Most texts are not chosen, and the bitmap spares them the shuffle.
+    likely = documents.compress_texts(texts.where(probably_among(ids, chosen)))
     longest = workspace.save(
-        lookup_join(texts, chosen_ids.select(documents.doc_id()), ["doc_id"], "left_semi")
+        lookup_join(likely, ids, ["doc_id"], "left_semi")
         .mapInArrow(partial(_count, order=order), "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
