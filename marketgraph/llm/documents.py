@@ -55,6 +55,16 @@ def by_number(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
 
 
+def hash_sample(rows: DataFrame, chance: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, those of the lowest 64-bit ``chance``, in its order.
+
+    A filter first leaves about twice as many in all. Otherwise each task would send its own best.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    likely = rows.where(chance < (share - 0.5) * 2.0**64) if share < 1 else rows
+    return likely.orderBy(chance).limit(size)
+
+
 def annotate(
     rows: DataFrame,
     schema: str,

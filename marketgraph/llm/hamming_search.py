@@ -17,13 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.llm import arrays, documents, vectors
 from marketgraph.operators.ordering import top_per_group
 from marketgraph.operators.skew import lookup_join, shuffle_partitions
-from marketgraph.sources.empty import empty_table
 
 _FOUND = "code binary, vec_id bigint, distance int"
 _MAX_LOW_BITS = 16
@@ -45,10 +44,11 @@ class _Segment(NamedTuple):
         spare = 8 * (last + 1) - self.start - self.width
         value = F.shiftright(window.cast("bigint"), spare) % (1 << self.width)
         masks = [mask for n in range(radius + 1) for mask in _masks(self.width - self.low, n)]
+        home = F.shiftright(value, self.low) + (self.number << 32)
         return F.transform(
             F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})"),
             lambda mask: F.struct(
-                (F.shiftright(value, self.low).bitwiseXOR(mask) + (self.number << 32)).alias("cell"),
+                home.bitwiseXOR(mask).alias("cell"),
                 (value % (1 << self.low)).alias("bucket"),
                 F.lit(self.low).alias("low"),
                 (radius - F.bit_count(mask)).alias("flips"),
@@ -84,9 +84,14 @@ def nearest_codes(
     entries = workspace.save(lookup_join(entries, cells, ["cell"]).withColumn("part", part))
 
     queries = workspace.save(queries)
-    pending = queries.select("code").distinct().withColumn("bound", F.lit(8 * size))
-    found, radius, remaining = empty_table(codes.sparkSession, _FOUND), 0, count
+    # A query's last row bounds its distances. Until it has enough, that is one beyond all codes.
+    found = queries.select("code").distinct()
+    found = found.selectExpr("code", "bigint(NULL) vec_id", f"{8 * size + 1} distance", "1 rank")
+    is_open = is_last = F.col("vec_id").isNull() | (F.col("rank") == wanted)
+    rank = F.dense_rank().over(Window.partitionBy("code").orderBy("distance", "vec_id"))
+    radius, remaining = 0, count
     while remaining:
+        pending = found.where(is_open).select("code", F.col("distance").alias("bound"))
         probes = _placed(pending, segments, radius).where(F.col("flips") <= F.col("low"))
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         verified = (
@@ -97,16 +102,15 @@ def nearest_codes(
             .sortWithinPartitions("cell", "part", "flips")
             .mapInArrow(partial(_search_cells, k=wanted), _FOUND)
         )
-        known = found.drop("rank").union(verified).distinct()
-        superseded = found, pending
-        found = workspace.save(top_per_group(known, ["code"], ["distance", "vec_id"], wanted, "rank"))
+        # Codes met through several segments share a rank, and are merged after the cut.
+        ranked = found.drop("rank").union(verified).withColumn("rank", rank)
         radius += 1
-        pending, remaining = workspace.save_counting(
-            pending.join(found.where(F.col("rank") == wanted), "code", "left")
-            .select("code", F.coalesce("distance", "bound").alias("bound"))
-            .where(F.col("bound") >= len(segments) * radius)
+        is_open = is_last & (F.col("distance") >= len(segments) * radius)
+        best, measured = workspace.save_measuring(
+            ranked.where(F.col("rank") <= wanted).distinct(), remaining=F.count_if(is_open)
         )
-        workspace.discard(*superseded)
+        workspace.discard(found)
+        found, remaining = best, measured["remaining"]
 
     answers = lookup_join(queries.withColumnRenamed("vec_id", "query_id"), found, ["code"])
     others = answers.where(F.col("vec_id") != F.col("query_id"))

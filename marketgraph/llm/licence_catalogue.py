@@ -117,7 +117,12 @@ _GNU = {
     "LGPL": ("(?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
     "AGPL": ("affero general public license", ("3.0",)),
 }
-_ELEMENTS = {"BY": "attribution", "NC": "non ?commercial", "ND": r"no ?deriv\w+", "SA": "share ?alike"}
+_ELEMENTS = {
+    "BY": "attribution",
+    "NC": "non ?commercial",
+    "ND": r"no ?deriv\w+",
+    "SA": "share ?alike",
+}
 _COMMONS = {
     "BY": "permissive",
     "BY-SA": "copyleft",

@@ -92,7 +92,8 @@ class WeightedSampler:
     """Samples that two vectors share with a probability of their weighted Jaccard similarity."""
 
     def __init__(self, samples: int, seed: int) -> None:
-        draws = arrays.chain(np.full(1, seed, np.uint64), np.arange(5 * samples, dtype=np.uint64) + 1)
+        places = np.arange(1, 5 * samples + 1, dtype=np.uint64)
+        draws = arrays.chain(np.full(1, seed, np.uint64), places)
         self._multipliers = (draws | 1).astype(np.uint32).reshape(5, 1, samples)
 
     def sample(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:

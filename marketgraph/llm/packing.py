@@ -63,7 +63,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
 
 
 def sequences(pieces: DataFrame, pad_id: int, length: int = 4096) -> DataFrame:
-    """One row per sequence: ``n_tokens``, ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+    """One row per sequence: ``n_tokens``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
 
     A short sequence is padded to ``length``, unless its own length is a power of two.
     """

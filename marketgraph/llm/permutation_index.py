@@ -67,13 +67,13 @@ class PermutationIndex:
         dimensions, count = vectors.commonest(usable, F.size("embedding"))
         rows = workspace.save(_of_length(usable, dimensions))
         chance = F.xxhash64("vec_id", F.lit("sample"))
-        sample = _matrix(rows.orderBy(chance).limit(pivots).toArrow(), dimensions)
+        sample = _matrix(documents.hash_sample(rows, chance, pivots).toArrow(), dimensions)
         chosen = np.unique(sample / np.linalg.norm(sample, axis=1, keepdims=True), axis=0)
         prefix = max(1, min(prefix, len(chosen) // 2))
         shard_count = max(1, math.ceil(count / shard_rows))
         shards = _in_groups(rows, shard_count, partial(_shard, chosen, prefix), _SHARD)
         index = cls(chosen, prefix, workspace.save(shards), shard_count)
-        exact = index._ranked(rows.orderBy(chance.desc()).limit(trials), k)
+        exact = index._ranked(documents.hash_sample(rows, F.bitwise_not(chance), trials), k)
         needed = exact.agg(F.percentile("depth", recall)).first()[0]
         workspace.discard(rows)
         return replace(index, depth=needed or 1.0)
@@ -94,8 +94,9 @@ class PermutationIndex:
         block_count = max(1, math.ceil(count / _QUERIES_PER_BLOCK))
         lanes = math.ceil(block_count / _BLOCKS_PER_TASK)
         blocks = _in_groups(usable, block_count, partial(_block, self.pivots, self.prefix), _BLOCK)
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shard_count - 1)))
         visits = (
-            blocks.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(self.shard_count - 1))))
+            blocks.withColumn("number", every_shard)
             .withColumn("lane", F.col("block") % lanes)
             .repartition(shuffle_partitions(queries), "number", "lane")
         )

@@ -243,7 +243,7 @@ def _lay_out(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _losses(scores: np.ndarray, moves: np.ndarray, tags: np.ndarray) -> tuple:
-    """The summed loss and its gradients for scores and transitions, by forward and backward sums."""
+    """The summed loss and its gradients for scores and transitions, by forward-backward."""
     shifted = scores - scores.max(axis=1, keepdims=True)
     emitted, odds = np.exp(np.maximum(shifted, -30)), np.exp(moves)
     forward, backward, scale = emitted.copy(), np.ones_like(emitted), np.empty_like(emitted[:, :1])

@@ -16,7 +16,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def sign_codes(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and a binary ``code`` for the usable vectors: a set bit for each positive value."""
+    """``vec_id`` and a binary ``code`` for the usable vectors: a set bit per positive value."""
     vector = F.col("embedding")
 
     def byte(first: Column) -> Column:

@@ -52,7 +52,7 @@ CASES = [
     (MIT.upper(), ["MIT"], "permissive", []),
     (f"{MIT}\n{GNU}{MIT}", ["MIT", "LGPL-2.1-or-later"], "copyleft", []),
     (MIT.replace(": The", ": A. B. C. D. The"), [], None, ["mit-grant", "mit-keep"]),
-    ("import os\n# SPDX-License-Identifier: AGPL-3.0-only\nx = 1", ["AGPL-3.0-only"], "copyleft", []),
+    ("a\n# SPDX-License-Identifier: AGPL-3.0-only\nb = 1", ["AGPL-3.0-only"], "copyleft", []),
     (
         "This page is available under a Creative Commons Attribution-ShareAlike 3.0 Licence!",
         ["CC-BY-SA-3.0"],

@@ -16,6 +16,7 @@ from marketgraph.llm.tagger import WINDOW, Span, Tagger, viterbi
 from tests.llm.support import CLASHING, ODD_TEXTS, corpus
 
 SECRET = "3f9a0c7be1d24586a0b19c73e5d4f6a87c21be09"
+FRAGMENTS = [*"a@.._-+ (é٣", "1.", "25", "256", "b@c.d", "4111 1111 ", "1111"]
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -44,13 +45,14 @@ def tagger(spark, small):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"a@.._-+ (é٣", "1.", "25", "256", "b@c.d", "4111 1111 ", "1111"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_patterns_equal_their_plain_form(parts):
     assert pii.pattern_spans("".join(parts)) == list(plain_spans("".join(parts)))
 
 
 def test_long_runs_are_matched_in_linear_time():
-    assert pii.pattern_spans("a" * 500_000 + " @ " + "7" * 200_000 + ".1.1 0.0.0." + "9" * 5000) == []
+    text = "a" * 500_000 + " @ " + "7" * 200_000 + ".1.1 0.0.0." + "9" * 5000
+    assert pii.pattern_spans(text) == []
 
 
 def test_gradients_equal_finite_differences():

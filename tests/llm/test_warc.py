@@ -53,8 +53,10 @@ def test_copies_revisit_the_largest_id(spark, tmp_path):
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n0\r\n\r\n", prose(1, 100_000)] * 2
     urls = [None, "", "http://a.example/é b\r\nWARC-Type: x"]
     pages = [(n - 3, urls[n % 3], html) for n, html in enumerate(htmls)]
-    with_clashes(table(spark, pages + pages[-2:], SCHEMA)).write.parquet(f"{tmp_path}/pages.parquet")
-    assert_rows(jobs.archive_round_trip(spark, str(tmp_path)).drop("segments"), expected_rows(pages))
+    repeated = with_clashes(table(spark, pages + pages[-2:], SCHEMA))
+    repeated.write.parquet(f"{tmp_path}/pages.parquet")
+    found = jobs.archive_round_trip(spark, str(tmp_path))
+    assert_rows(found.drop("segments"), expected_rows(pages))
 
 
 def test_payloads_survive_tiny_segments_in_standard_gzip_members(spark, tmp_path):
@@ -71,7 +73,8 @@ def test_payloads_survive_tiny_segments_in_standard_gzip_members(spark, tmp_path
 def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path):
     a, b, c, total = BLOCK[:52], BLOCK[52:70], BLOCK[70:], len(BLOCK)
     plain = [stored("whole", c, 3, total), stored("whole", b, 2), stored("gap", c, 3, total)]
-    plain += [stored("short", c, 2, total), stored("orphan", b, 2), stored("split", b + c, 2, total)]
+    plain += [stored("short", c, 2, total), stored("orphan", b, 2)]
+    plain += [stored("split", b + c, 2, total)]
     packed = [stored(name, a, 1) for name in ("whole", "gap", "short", "endless", "split")]
     packed += [stored("whole", b, 2), stored("split", c + b, 2, total), stored("cut", a + b)]
     packed += [stored("forged", BLOCK, **{"WARC-Payload-Digest": f"sha1:{digest(b'')}"})]
