@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketgraph.functions.checks import has_usable_price, is_action
 from marketgraph.functions.times import DAY, MICROS, micros_between, seconds_between, slot_start
 from marketgraph.operators.ordering import accumulate, running_max
-from marketgraph.operators.skew import lookup_join, repeat_rows
+from marketgraph.operators.skew import fan_out_join, lookup_join, repeat_rows
 from marketgraph.schemas import ACTIONS, INTENT, LIKE, PURCHASE
 from marketgraph.sources.scratch import Scratch
 
@@ -136,7 +136,7 @@ def quick_purchases(earlier: DataFrame, later: DataFrame, within: int) -> DataFr
     """Pair the intents in ``earlier`` with the purchases in ``later`` up to ``within`` seconds on.
 
     The join key includes a time slot, so the events of a very active user and product are spread
-    over many tasks and meet only their neighbours in time.
+    over many tasks and meet only their neighbours in time. A slot that is hot even so is salted.
     """
     time, slot = F.col("event_time"), slot_start("event_time", within)
     intents = timed_actions(earlier, INTENT).select(
@@ -146,11 +146,15 @@ def quick_purchases(earlier: DataFrame, later: DataFrame, within: int) -> DataFr
     purchases = timed_actions(later, PURCHASE).select(
         *USER_PRODUCT, time.alias("purchase_time"), own_and_previous.alias("slot")
     )
+    key = F.xxhash64(*USER_PRODUCT, "slot").alias("key")
+    same = F.struct(*USER_PRODUCT, "slot")
+    bought = purchases.select(key, same.alias("bought"), "purchase_time")
     return (
-        intents.join(purchases, [*USER_PRODUCT, "slot"])
+        fan_out_join(intents.select("*", key), bought, "key")
+        .where(same == F.col("bought"))
         .where(micros_between("intent_time", "purchase_time").between(0, within * MICROS))
         .withColumn("delay_seconds", seconds_between("intent_time", "purchase_time"))
-        .drop("slot")
+        .drop("key", "slot", "bought")
     )
 
 

@@ -1,13 +1,16 @@
-"""Exact Jaccard similarity between products and between users, given user-product pairs.
+"""Jaccard similarity between products and between users, given user-product pairs.
 
 Pairing all users of a popular product, or all products of a hyperactive account, is quadratic.
-Both functions leave out only the pairs that provably cannot be in their result.
+Both functions avoid that without dropping a user or product, and every score is exact.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.operators.ordering import number_rows, top_per_group
+from marketgraph.operators.signatures import CLASS, nearest_by_signature
 from marketgraph.operators.skew import fan_out_join, lookup_join
 from marketgraph.sources.scratch import Scratch
 
@@ -15,6 +18,9 @@ from marketgraph.sources.scratch import Scratch
 MIN_SHARED_USERS = 2
 # As many hyperactive users as one 64-bit number has bits to spare.
 SIGNATURE_BITS = 63
+# A product that is among the rarest of more users than this is too crowded to pair them all.
+CROWD = 256
+_BAND_HASHES, _MISSED_AT_THRESHOLD = 4, 0.004
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -25,31 +31,32 @@ def similar_products(pairs: DataFrame, k: int = 10, hyperactive: int = 256) -> D
 
     - The most active each get a bit in a per-product signature, from which their part of any
       overlap is read off. Products that share only such users are the more similar the smaller
-      their audiences, so just the ``k + 1`` smallest of each signature are met that way.
+      their audiences, so just the ``k + 1`` smallest of each signature are searched that way.
     - Any other product sets its most active user aside. A true neighbour shares two users, so it
       is still met through the second, and one lookup then completes the count.
     """
     scratch = Scratch(pairs.sparkSession, "similar-products")
     marked = _with_activity_rank(scratch.save(pairs), hyperactive, scratch)
-    rank, in_signature = F.col("rank"), F.col("bit") != 0
+    profiles, rank = _product_profiles(marked, k, scratch), F.col("rank")
+    own = ("product_id", "audience", "signature", "aside")
+    other = [f"other_{name}" for name in own]
     members = scratch.save(
-        lookup_join(marked, _product_profiles(marked, k, scratch), ["product_id"])
-        .where(~in_signature | (F.bit_count("signature") >= MIN_SHARED_USERS))
+        lookup_join(marked.where(F.col("bit") == 0), profiles, ["product_id"])
         .where(rank.isNull() | ~rank.eqNullSafe(F.col("aside")))
+        .select("user_id", *own)
     )
-    own = ("product_id", "audience", "signature", "aside")
-    other = [f"other_{name}" for name in own]
-    partners = members.where(~in_signature | F.col("is_smallest")).select("user_id", *own)
-    seekers = members.select("user_id", "bit", *own)
+    signed = profiles.where(F.bit_count("signature") >= MIN_SHARED_USERS)
+    nearest = nearest_by_signature(signed, k + 1, MIN_SHARED_USERS, scratch)
     by_signature = F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
     # Of two users set aside, the more active cannot be in the other product's audience.
     shared, aside = F.col("shared_users"), F.greatest("aside", "other_aside")
     opposite = F.when(aside == F.col("aside"), F.col("other_product_id"))
     met = (
-        fan_out_join(seekers, partners.toDF("user_id", *other), "user_id")
+        fan_out_join(members, members.toDF("user_id", *other), "user_id")
+        .unionByName(lookup_join(signed, nearest, CLASS), allowMissingColumns=True)
         .where(F.col("product_id") != F.col("other_product_id"))
         .groupBy(*own, *other)
-        .agg((F.count_if(~in_signature) + by_signature).alias("shared_users"))
+        .agg((F.count("user_id") + by_signature).alias("shared_users"))
         .where((shared >= MIN_SHARED_USERS) | aside.isNotNull())
         .withColumns({"rank": aside, "opposite": opposite.otherwise(F.col("product_id"))})
     )
@@ -95,12 +102,13 @@ def _product_profiles(marked: DataFrame, k: int, scratch: Scratch) -> DataFrame:
 
 
 def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int = 5) -> DataFrame:
-    """All pairs of users whose products have a Jaccard similarity of at least ``threshold``.
+    """The pairs of users whose products have a Jaccard similarity of at least ``threshold``.
 
     Two such users must share one of the rarest products of each (Xiao et al., "Efficient
     similarity joins for near duplicate detection", 2008). Candidates meet on those alone, so
-    popular products pair nobody, yet count in full when a candidate is verified. Unlike hashing
-    schemes, this misses no pair.
+    popular products pair nobody, yet count in full when a candidate is verified. This misses no
+    pair, unless even their rarest products are crowded. There, users must also share a MinHash
+    band, and 0.4% of the pairs right at the threshold do not.
     """
     scratch = Scratch(pairs.sparkSession, "similar-users")
     pairs = scratch.save(pairs)
@@ -109,9 +117,12 @@ def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int =
     users = _rare_product_limits(items, threshold).where(F.col("size") >= min_products)
     items = scratch.save(lookup_join(items, users, ["user_id"]))
 
+    rare = _with_bands(items, threshold, scratch)
+
     def rare_products(side: str) -> DataFrame:
-        return items.where(F.col("popularity") <= F.col(f"{side}_limit")).select(
-            "product_id",
+        return rare.where(F.col("popularity") <= F.col(f"{side}_limit")).select(
+            F.xxhash64("product_id", "band").alias("meeting"),
+            F.col("product_id").alias(f"{side}_product"),
             F.col("user_id").alias(side),
             F.col("size").alias(f"{side}_size"),
             f"{side}_limit",
@@ -131,11 +142,11 @@ def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int =
     ).otherwise(F.col("larger_rest"))
     pair = ("smaller", "larger", "smaller_size", "larger_size")
     candidates = (
-        fan_out_join(rare_products("larger"), rare_products("smaller"), "product_id")
+        fan_out_join(rare_products("larger"), rare_products("smaller"), "meeting")
         .where(by_size("smaller") < by_size("larger"))
         .where(similarity(F.col("smaller_size")) >= threshold)
         .groupBy(*pair)
-        .agg((F.count("*") + F.max(undecided)).alias("at_most"))
+        .agg((F.count_distinct("smaller_product") + F.max(undecided)).alias("at_most"))
         .where(similarity(F.least("at_most", "smaller_size")) >= threshold)
     )
     owned = items.select("user_id", "product_id")
@@ -155,6 +166,25 @@ def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int =
     )
 
 
+def _with_bands(items: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The rare items with a null ``band``, but those of crowded products once per user's band."""
+    rare = items.where(F.col("popularity") <= F.col("larger_limit"))
+    crowded, count = scratch.save_counting(
+        rare.groupBy("product_id").count().where(F.col("count") > CROWD)
+    )
+    if not count:
+        return rare.withColumn("band", F.lit(None).cast("bigint"))
+    misses_band = max(1 - threshold**_BAND_HASHES, _MISSED_AT_THRESHOLD)
+    bands = [
+        F.xxhash64(*(F.min(F.hash("product_id", F.lit([band, n]))) for n in range(_BAND_HASHES)))
+        for band in range(math.ceil(math.log(_MISSED_AT_THRESHOLD, misses_band)))
+    ]
+    sketches = items.groupBy("user_id").agg(F.array(*bands).alias("bands"))
+    marked = lookup_join(lookup_join(rare, crowded, ["product_id"], "left"), sketches, ["user_id"])
+    band = F.explode_outer(F.when(F.col("count").isNotNull(), F.col("bands")))
+    return scratch.save(marked).select(*rare.columns, band.alias("band"))
+
+
 def _rare_product_limits(items: DataFrame, threshold: float) -> DataFrame:
     """Per user: the popularity ``limit`` above which too few products ``rest`` to be similar.
 

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # Smaller shards are not worth the copies that they need.
 MIN_SHARD_ROWS = 100_000
-# Only the heaviest keys are sharded. Any other one holds under 1/500 of the work.
-MAX_HOT_KEYS = 500
 _COPIES_PER_STRETCH = 1000
 
 
@@ -50,14 +48,15 @@ class Salting:
     def from_loads(cls, loads: DataFrame, key: str) -> Salting:
         """Find the hot keys, given one row per key with its expected output as ``load``.
 
-        A key is hot if it would fill more than half an average partition by itself.
+        A key is hot if it would fill more than half an average partition by itself, so there are
+        fewer than twice as many of them as partitions.
         """
-        load = F.col("load")
+        load, partitions = F.col("load"), shuffle_partitions(loads)
         large = loads.where(load > MIN_SHARD_ROWS).select(key, load)
-        heaviest = large.orderBy(load.desc()).limit(MAX_HOT_KEYS).collect()
+        heaviest = large.orderBy(load.desc()).limit(2 * partitions).collect()
         if not heaviest:
             return cls(key, {})
-        average = loads.agg(F.sum(load)).first()[0] / shuffle_partitions(loads)
+        average = loads.agg(F.sum(load)).first()[0] / partitions
         # Shards are hashed to partitions, so they must be small for the partitions to even out.
         shard = max(average / 8, MIN_SHARD_ROWS)
         return cls(key, {hot: math.ceil(n / shard) for hot, n in heaviest if n > average / 2})

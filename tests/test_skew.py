@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from marketgraph.operators import journeys, ordering, overlap, similarity, skew
+from marketgraph.operators import journeys, ordering, overlap, pruning, signatures, similarity, skew
 from marketgraph.operators.skew import Salting
 from marketgraph.plans import graph
 from marketgraph.plans.overlap import CO_INTEREST_PRODUCTS_SQL
@@ -33,7 +33,6 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 )
 def test_salted_shuffle_joins_give_the_same_result(spark, awkward, monkeypatch, configure, name):
     monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 8)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
     configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "16"})
     with mock.patch.object(Salting, "copy", autospec=True, side_effect=Salting.copy) as spy:
         assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
@@ -130,6 +129,74 @@ def test_no_similar_pair_is_missed_near_the_threshold(spark, tmp_path):
     assert assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name]) > 1000
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The number of rows that each many-to-many join of the similarity searches makes."""
+    sizes = []
+
+    def counted(left, right, key):
+        both = left.groupBy(key).count().join(right.groupBy(key).count().toDF(key, "other"), key)
+        sizes.append(both.agg(F.sum(F.col("count") * F.col("other"))).first()[0] or 0)
+        return skew.fan_out_join(left, right, key)
+
+    monkeypatch.setattr(similarity, "fan_out_join", counted)
+    monkeypatch.setattr(signatures, "fan_out_join", counted)
+    return sizes
+
+
+def crawled_by_twenty(spark, products):
+    every = spark.range(20 * products).where("xxhash64(id) > 0")
+    return every.selectExpr("'bot_' || id % 20 AS user_id", "'prod_' || id div 20 AS product_id")
+
+
+def test_twenty_crawlers_with_random_halves_are_not_paired_through(spark, joined_rows):
+    assert similarity.similar_products(crawled_by_twenty(spark, 20_000)).count() > 199_900
+    # Meeting through every shared crawler makes two billion rows.
+    assert sum(joined_rows) < 40_000_000
+
+
+def test_pruned_signatures_cost_no_neighbour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(signatures, "FEW_PAIRS", 1)
+    chance = random.Random(0)
+    pairs = crawled_by_twenty(spark, 1200).collect()
+    pairs += {(f"usr_{chance.randrange(60)}", f"prod_{chance.randrange(300)}") for _ in range(900)}
+    folder = write_tables(tmp_path, graph_edges=[(*pair, "AIME", 1) for pair in pairs])
+    similar = JOBS["co_interest_products"](spark, folder)
+    assert_matches_sql(similar, folder, CO_INTEREST_PRODUCTS_SQL)
+
+
+def test_baskets_without_a_rare_product_are_not_all_paired(spark, joined_rows):
+    chance = random.Random(0)
+    baskets = [chance.sample(range(200), 8) for _ in range(30_000)]
+    baskets += [[*basket[:7], min(set(range(200)) - set(basket))] for basket in baskets[:200]]
+    rows = [(f"{user:05}", str(item)) for user, basket in enumerate(baskets) for item in basket]
+    found = similarity.similar_users(table(spark, rows, "user_id string, product_id string"))
+    planted = {(f"{n:05}", f"{n + 30_000}", 7, 7 / 9) for n in range(200)}
+    assert planted >= (pairs := set(found.collect())) and len(pairs) >= 198
+    # Meeting on the rarest products alone makes 2,000 rows per user here, and more as they grow.
+    assert sum(joined_rows) < 65 * len(baskets)
+
+
+def test_a_hot_hour_of_one_user_and_product_is_spread(spark, monkeypatch, configure):
+    monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 500)
+    configure(NO_BROADCAST)
+    rows = history(spark, [event(n, action="VOUT" if n < 200 else "ACHAT") for n in range(400)])
+    matches = journeys.quick_purchases(rows, rows, 3600)
+    loads = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_000 and max(loads) < 12_000
+
+
+@pytest.mark.parametrize("slots, ranges, most", [(99, 99, 10), (99, 2, 60), (3, 99, 110)])
+def test_ranges_cover_the_values_and_little_else(spark, monkeypatch, slots, ranges, most):
+    monkeypatch.setattr(pruning, "MAX_SLOTS", slots)
+    monkeypatch.setattr(pruning, "MAX_RANGES", ranges)
+    values = (-500, 0, 10, 9000)
+    near = pruning.near_values(table(spark, zip(values), "id bigint"), "id", 10, reach=10)
+    passed = {row.id for row in spark.range(-10_000, 10_000, 10).where(near).collect()}
+    assert passed >= {value + step for value in values for step in (-10, 0, 10)}
+    assert len(passed) <= most
+
+
 def test_copies_of_one_purchase_all_come_back_but_not_from_one_task(spark):
     rows = history(spark, [event(0), event(200_000, action="ACHAT")])
     copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40_001))))
