@@ -1,6 +1,7 @@
 """A hierarchy of market segments by the Louvain method (Blondel et al., 2008), run in parallel."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ from marketgraph.operators.graph import degrees
 from marketgraph.operators.skew import lookup_join
 from marketgraph.sources.scratch import Scratch
 
+TOLERANCE = 0.001
 
-def segment_hierarchy(
-    edges: DataFrame, levels: int = 3, sweeps: int = 4, seed: int = 0
-) -> DataFrame:
+
+def segment_hierarchy(edges: DataFrame, tolerance: float = TOLERANCE, seed: int = 0) -> DataFrame:
     """Every node's segment at each ``level``, from 1 for the finest. The levels are nested.
 
-    A segment is named by its first id. ``modularity`` scores the level's whole partition. The
-    hierarchy ends early once another level no longer raises it.
+    A segment is named by its first id. ``modularity`` scores the level's whole partition. Nodes
+    keep moving, and levels are added, until that gains no more than ``tolerance``.
     """
     scratch = Scratch(edges.sparkSession, "louvain")
     network = build_network(walkable(edges), scratch, "node_id")
@@ -37,8 +38,8 @@ def segment_hierarchy(
     nodes = scratch.save(network.nodes.join(sides, "node_id"))
     members = nodes.select("node_id", "node")
     hierarchy, best = [], float("-inf")
-    for level in range(1, levels + 1):
-        joins = _local_moves(nodes, links, volume, sweeps, scratch)
+    for level in count(1):
+        joins = _local_moves(nodes, links, volume, tolerance, scratch)
         nodes, spread = scratch.save_measuring(
             _merged(nodes.join(joins, "node"), f"{seed}/{level}"),
             squares=F.sum((F.col("strength") / volume) ** 2),
@@ -49,7 +50,7 @@ def segment_hierarchy(
         modularity = 1 - 2 * (cut["weight"] or 0) / volume - (spread["squares"] or 0)
         if modularity <= best + 1e-9:
             break
-        best, members = modularity, scratch.save(relabel(members, joins, "node"))
+        members = scratch.save(relabel(members, joins, "node"))
         hierarchy.append(
             lookup_join(members, nodes.withColumnRenamed("node_id", "first_id"), ["node"]).select(
                 "node_id",
@@ -59,17 +60,21 @@ def segment_hierarchy(
                 F.lit(modularity).alias("modularity"),
             )
         )
+        if modularity <= best + tolerance:
+            break
+        best = modularity
     return scratch.finish(reduce(DataFrame.union, hierarchy))
 
 
 def _local_moves(
-    nodes: DataFrame, links: DataFrame, volume: float, sweeps: int, scratch: Scratch
+    nodes: DataFrame, links: DataFrame, volume: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
     """Start every ``node`` in a ``community`` of its own and let it move to the best one nearby.
 
     If all moved at once, neighbours would swap places for ever. So each node moves in only one of
     two successive sweeps, as a bit of its ``turns`` says. And a lone node that may itself leave
-    attracts only later nodes.
+    attracts only later nodes. Each sweep also measures the modularity that it starts from; once
+    two in a row have gained no more than ``tolerance``, the best state is returned.
     """
     # Arcs carry the facts about their receiver, and a weightless loop brings it its community.
     receivers = nodes.select(F.col("node").alias("dst"), "strength", "turns")
@@ -79,8 +84,10 @@ def _local_moves(
     others = F.max("total") - F.when(is_home, own_strength).otherwise(0)
     gain = F.sum("weight") - own_strength * others / volume
     state = nodes.select("node", "strength", "turns", F.col("node").alias("community"))
+    # The gains of staying at home add up to the modularity, but for a constant.
+    at_home, visited = F.max(F.when(F.col("is_home"), F.col("gain"))).alias("at_home"), []
     with sending(arcs, nodes) as send:
-        for sweep in range(sweeps):
+        for sweep in count():
             moves = F.bit_get("turns", F.lit(sweep // 2 % 64)) == sweep % 2
             communities = state.groupBy("community").agg(
                 F.sum("strength").alias("total"),
@@ -95,10 +102,14 @@ def _local_moves(
                 .agg(gain.alias("gain"), is_home.alias("is_home"), own_strength.alias("strength"))
             )
             best = F.max(F.struct("gain", "is_home", "community"))["community"]
-            state = scratch.save(
-                options.groupBy("node", "strength", "turns").agg(best.alias("community"))
+            moved, measured = scratch.save_measuring(
+                options.groupBy("node", "strength", "turns").agg(best.alias("community"), at_home),
+                score=F.zeroifnull(F.sum("at_home")) / volume,
             )
-    return state.select("node", "community")
+            visited.append((measured["score"], state))
+            if sweep and sweep % 2 == 0 and measured["score"] <= visited[-3][0] + tolerance:
+                return max(visited, key=lambda scored: scored[0])[1].select("node", "community")
+            state = moved
 
 
 def _merged(nodes: DataFrame, seed: str) -> DataFrame:

@@ -4,11 +4,11 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from marketgraph.session import session_builder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import assert_no_slow_operator, plan_of, write_tables
 
 # Far from UTC, with a half-hour offset and summer time, so that any reliance on the zone shows.
 TIME_ZONE = "America/St_Johns"
@@ -50,6 +50,20 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Checks and lists the plan of everything that a test writes, intermediate tables included."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows) -> None:
+        plans.append(plan_of(rows))
+        assert_no_slow_operator(plans[-1])
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -19,6 +19,7 @@ from marketgraph.schemas import HISTORY_SCHEMA, TABLE_SCHEMAS
 from marketgraph.sources.lines import stream_lines
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InArrow", "InPandas")
 
 
 def at(seconds: float) -> datetime:
@@ -102,6 +103,16 @@ def history(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return table(spark, rows, HISTORY_SCHEMA)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_no_slow_operator(plan: str) -> None:
+    """The plan holds no cross join and no Python."""
+    assert [name for name in SLOW_OPERATORS if name in plan] == []
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, with instants in UTC."""
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from marketgraph.algorithms import paths, structure
-from marketgraph.algorithms.betweenness import betweenness
+from marketgraph.algorithms.betweenness import TARGET_ERROR, betweenness
 from marketgraph.algorithms.embeddings import embed_nodes
 from marketgraph.algorithms.modularity import segment_hierarchy
 from marketgraph.algorithms.network import both_ways, build_network, sending
@@ -16,9 +16,12 @@ from marketgraph.operators.graph import Graph
 from marketgraph.schemas import EDGE_SCHEMA
 from marketgraph.sources.scratch import Scratch
 from marketgraph.sources.tables import read_table
+from marketgraph.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, rows_of, table
 
+pytestmark = pytest.mark.usefixtures("written_plans")
+
 AWKWARD = awkward_tables()
 
 
@@ -128,19 +131,59 @@ def test_betweenness_is_exact_when_every_node_is_a_source(spark):
     edges = chain(*"abcdefa", "") + chain(*"bgdhij") + chain(*"xyz") + chain("h", "h", None)
     scores = exact_betweenness(edges)
     pairs = (len(scores) - 1) * (len(scores) - 2) / 2
-    expected = [(node, score, score / pairs) for node, score in scores.items()]
+    expected = [(node, score, score / pairs, 0.0, len(scores)) for node, score in scores.items()]
     assert_rows(betweenness(table(spark, edges + chain(*"ba"), EDGE_SCHEMA)), expected)
 
 
 def test_sampled_betweenness_finds_the_bridge(spark):
     edges = niche_market(niches=6)
     exact = exact_betweenness(edges)
-    estimates = dict(betweenness(table(spark, edges, EDGE_SCHEMA)).drop("path_share").collect())
+    found = betweenness(table(spark, edges, EDGE_SCHEMA), error=0.02, wave=16).collect()
+    assert 16 < found[0].nb_sources < len(exact) and max(row.share_error for row in found) <= 0.02
+    estimates = {row.node_id: row.betweenness for row in found}
     assert max(estimates, key=estimates.get) == "hit"
     assert estimates["hit"] == pytest.approx(exact["hit"], rel=0.15)
     assert sum(estimates.values()) == pytest.approx(sum(exact.values()), rel=0.15)
 
 
+def brandes(edges):
+    """Exact betweenness for graphs of some thousand nodes."""
+    graph = neighbours(edges)
+    number = {node: n for n, node in enumerate(graph)}
+    src, dst = np.array([(number[a], number[b]) for a in graph for b in graph[a]]).T
+    scores = np.zeros(len(graph))
+    for source in range(len(graph)):
+        ways, steps = np.zeros(len(graph)), []
+        ways[source], frontier = 1, np.arange(len(graph)) == source
+        while len(arcs := np.flatnonzero(frontier[src] & (ways == 0)[dst])):
+            arrived = np.bincount(dst[arcs], ways[src[arcs]], len(graph))
+            ways, frontier = ways + arrived, arrived > 0
+            steps.append((src[arcs], dst[arcs]))
+        owed = np.zeros(len(graph))
+        for near, far in reversed(steps[1:]):
+            owed += np.bincount(near, ways[near] / ways[far] * (1 + owed[far]), len(graph))
+        scores += owed / 2
+    return dict(zip(graph, scores))
+
+
+def test_sampled_betweenness_is_close_to_exact_on_the_sample_graph(spark, medium):
+    edges = read_table(spark, medium, "graph_edges")
+    exact, found = brandes(edges.collect()), betweenness(edges).collect()
+    pairs = (len(exact) - 1) * (len(exact) - 2) / 2
+    assert max(abs(row.path_share - exact[row.node_id] / pairs) for row in found) < 2 * TARGET_ERROR
+    highest = {row.node_id for row in sorted(found, key=lambda row: -row.betweenness)[:80]}
+    assert len(highest & set(sorted(exact, key=exact.get)[-80:])) >= 70
+
+
+def test_levels_are_added_until_the_gain_is_within_the_tolerance(spark):
+    ring = table(spark, chain(*map(str, range(256)), "0"), EDGE_SCHEMA)
+    scores = sorted({row.modularity for row in segment_hierarchy(ring, tolerance=0.05).collect()})
+    gains = [after - before for before, after in pairwise(scores)]
+    assert len(scores) > 3 and gains[-1] <= 0.05 < min(gains[:-1])
+    # The best split, into 16 arcs, scores 0.875.
+    assert scores[-1] > 0.875 - 0.05
+
+
 def test_segments_are_nested_and_recover_the_niches(spark):
     edges = niche_market()
     links = [edge for edge in edges if edge[0] not in (None, edge[1])]

@@ -8,6 +8,8 @@ from marketgraph.operators.sketches import PRICE_QUANTILES, heavy_nodes
 from marketgraph.plans import estimates, streams
 from tests.support import rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("written_plans")
+
 
 @pytest.fixture(params=["awkward", "medium"])
 def tables(request):

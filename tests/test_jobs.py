@@ -6,7 +6,7 @@ import pytest
 
 from marketgraph.cli import jobs
 from marketgraph.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_no_slow_operator, plan_of
 
 JOBS = jobs()
 STATEMENTS = {
@@ -19,22 +19,21 @@ ROWS_WITHOUT_INPUT = {
     "marketplace_stream_app": 1,
     "forecast_hourly_actions": 504,
 }
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, request, name, tables):
+def test_job_matches_its_sql(spark, request, written_plans, name, tables):
     folder = request.getfixturevalue(tables)
-    assert assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name]) > 0
+    result = JOBS[name](spark, folder)
+    assert_no_slow_operator(plan_of(result))
+    assert assert_matches_sql(result, folder, STATEMENTS[name]) > 0
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty, capsys, name):
+def test_job_copes_with_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(operator in plan for operator in SLOW_OPERATORS)
+    assert_no_slow_operator(plan_of(result))
     rows = result.collect()
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
     assert all(value is not None for row in rows for value in row)

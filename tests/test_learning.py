@@ -23,6 +23,8 @@ from marketgraph.sources.tables import read_table
 from tests.awkward import PRODUCTS, awkward_tables
 from tests.support import assert_rows, at, event, history, rows_of
 
+pytestmark = pytest.mark.usefixtures("written_plans")
+
 DAY = 86_400
 AWKWARD_EVENTS = awkward_tables()["event_history"]
 
