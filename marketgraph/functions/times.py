@@ -13,13 +13,21 @@ MICROS = 1_000_000
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _OFFSET = r"Z|[+-]\d\d(:?\d\d)?"
+_BASIC_FORMAT = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time. No offset means UTC; anything unreadable gives null.
 
-    A bare cast would also accept "2025" or "12:30", and would read zoneless times as local.
+    The basic format, without dashes and colons, and a decimal comma are read too.
     """
+    with_seconds = F.regexp_replace(text, rf"{_BASIC_FORMAT}(\d\d)", "$1-$2-$3T$4:$5:$6")
+    extended = F.regexp_replace(with_seconds, _BASIC_FORMAT, "$1-$2-$3T$4:$5")
+    return F.coalesce(_parse_extended(text), _parse_extended(F.translate(extended, ",", ".")))
+
+
+def _parse_extended(text: Column) -> Column:
+    """A bare cast would also accept "2025" or "12:30", and would read zoneless times as local."""
     with_offset = F.when(text.rlike(rf"^{_LOCAL_TIME}({_OFFSET})\z"), text).when(
         text.rlike(rf"^{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
     )

@@ -124,8 +124,19 @@ def _comparisons(documents: DataFrame) -> DataFrame:
 
 
 def _decoded(documents: DataFrame, *keys: str) -> DataFrame:
+    """One entry that is no object makes its list unreadable, so then each is read on its own."""
     fields = {key: DOCUMENT_FIELDS[key] for key in keys}
-    return with_json_object(documents, "doc_text", fields, "document")
+    document = F.col("document")
+    for key in sorted(fields.keys() - {"batch_id"}):
+        document = document.withField(key, F.coalesce(f"document.{key}", _entry_by_entry(key)))
+    decoded = with_json_object(documents, "doc_text", fields, "document")
+    return decoded.withColumn("document", F.explode(F.array(document)))
+
+
+def _entry_by_entry(key: str) -> Column:
+    entry = DOCUMENT_FIELDS[key].removeprefix("array<").removesuffix(">")
+    texts = F.from_json("doc_text", f"{key} array<string>")[key]
+    return F.transform(texts, lambda text: F.from_json(text, entry))
 
 
 def _entries(decoded: DataFrame, key: str, names: dict[str, str], keep: tuple) -> DataFrame:

@@ -24,13 +24,17 @@ objects AS (
            CASE WHEN json_type(body, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                 THEN CAST(body ->> 'price' AS DOUBLE) END AS price
     FROM objects
+), extended AS (
+    SELECT *, replace(regexp_replace(timestamp_text, '^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)',
+                                     '\1-\2-\3T\4:\5:\6'), ',', '.') AS stamp
+    FROM fields
 ), events AS (
     SELECT *, CASE WHEN isfinite(price) THEN price END AS finite_price,
            make_timestamp(epoch_us(TRY_CAST(CASE
-               WHEN timestamp_text SIMILAR TO '\d{4}-\d\d-\d\dT[\d:.]+' THEN timestamp_text || 'Z'
-               WHEN timestamp_text SIMILAR TO '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)'
-               THEN timestamp_text END AS TIMESTAMPTZ))) AS event_time
-    FROM fields
+               WHEN stamp SIMILAR TO '\d{4}-\d\d-\d\dT[\d:.]+' THEN stamp || 'Z'
+               WHEN stamp SIMILAR TO '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)'
+               THEN stamp END AS TIMESTAMPTZ))) AS event_time
+    FROM extended
 )"""
 
 EVENT_COLUMNS = """

@@ -44,6 +44,9 @@ def test_event_times(spark):
         "2024-01-01T02:00:05+0200": at(5),
         "2023-12-31T20:30:05.250-03:30": at(5.25),
         "2024-01-01T00:01Z": at(60),
+        "20240101T000005Z": at(5),
+        "20240101T0101+0100": at(60),
+        "2024-01-01T00:00:05,5Z": at(5.5),
         **dict.fromkeys(["2024-02-30T00:00:00Z", "01/02/2024 10:00", "2024", "10:00:00", "", None]),
     }
     lines = lines_of(spark, (line(event(timestamp_text=text)) for text in cases))
