@@ -1,8 +1,9 @@
-"""The command line: follow a stream of lines, draw up the view of a graph, or run a single job."""
+"""The command line: run and maintain the application, view a graph, or run a single job."""
 
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -17,7 +18,10 @@ from marketgraph.sources.folders import Location
 from marketgraph.sources.lines import spool_lines, stream_lines
 from marketgraph.sources.scratch import temporary_work
 from marketgraph.sources.snapshots import GraphStore
+from marketgraph.sources.tables import read_table, table_location
+from marketgraph.sources.versions import VersionedTables
 from marketgraph.streaming.app import Marketplace, Queries
+from marketgraph.streaming.live_graph import LiveGraph
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP
 
 
@@ -56,6 +60,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", default="text", help="Spark source: text, socket or kafka")
     stream.add_argument("--once", action="store_true", help="stop when no line is waiting")
     stream.add_argument("--console", action="store_true", help="also print changed window rows")
+    stream.add_argument("--top", type=int, default=view.VISIBLE_NODES, help="nodes to view, or 0")
+    stream.add_argument("--state-partitions", type=int, help="tasks that hold the open windows")
+
+    load, compact, rebuild = add("load", _load), add("compact", _compact), add("rebuild", _rebuild)
+    for command in (load, compact, rebuild):
+        command.add_argument("root", help="folder of the application's outputs")
+    load.add_argument("tables", help="folder with the earlier events as event_history")
+    for command in (stream, load, rebuild):
+        command.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    add("leftovers", _leftovers).add_argument("root", help="an application's root or a job's store")
 
     drawing = add("view", _view)
     drawing.add_argument("graph", help="folder of a published graph, or one .json graph document")
@@ -65,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="see the command 'jobs'")
     run.add_argument("tables", help="folder of the input tables")
+    run.add_argument("options", nargs="*", metavar="KEY=VALUE", help="further job parameters")
     run.add_argument("--output", help="new folder for the result as Parquet; default: print")
     run.add_argument("--store", help="folder for what the job publishes; default: a temporary one")
 
@@ -73,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    """Turn a stream of JSON lines into window statistics, a history and a graph."""
+    """Turn a stream of JSON lines into window statistics, a history, a graph and its view."""
     if arguments.once and arguments.source == "socket":
         raise SystemExit("a socket has no end to catch up with; leave out --once")
     spark = session_builder().getOrCreate()
@@ -83,10 +98,45 @@ def _stream(arguments: argparse.Namespace) -> None:
         spooler, lines = spool_lines(lines, (Location(spark, arguments.root) / "spool").path)
         queries.append(spooler)
     trigger = UNTIL_CAUGHT_UP if arguments.once else None
-    queries += Marketplace(spark, arguments.root).start(lines, trigger, console=arguments.console)
+    app = Marketplace(
+        spark,
+        arguments.root,
+        file_format=arguments.format,
+        top=arguments.top,
+        state_partitions=arguments.state_partitions,
+    )
+    queries += app.start(lines, trigger, console=arguments.console)
     queries.wait()
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    """Add earlier events to a stopped application's history, and rebuild its graph."""
+    spark = session_builder().getOrCreate()
+    LiveGraph(spark, arguments.root, file_format=arguments.format).load(
+        read_table(spark, arguments.tables, "event_history"),
+        table_location(spark, arguments.tables, "event_history").qualified(),
+    )
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Gather the batches of an application's history into few files per day."""
+    LiveGraph(session_builder().getOrCreate(), arguments.root).history.compact()
+
+
+def _rebuild(arguments: argparse.Namespace) -> None:
+    """Rebuild a stopped application's graph from its own history."""
+    spark = session_builder().getOrCreate()
+    LiveGraph(spark, arguments.root, file_format=arguments.format).rebuild()
+
+
+def _leftovers(arguments: argparse.Namespace) -> None:
+    """List the superseded folders that can be deleted while nothing writes there."""
+    spark = session_builder().getOrCreate()
+    for store in (Marketplace(spark, arguments.root), VersionedTables(spark, arguments.root)):
+        for place in store.reclaimable():
+            print(place.path)
+
+
 def _view(arguments: argparse.Namespace) -> None:
     """Give the counters, markers and segments behind a drawing of the latest graph."""
     spark = session_builder().getOrCreate()
@@ -113,9 +163,15 @@ def _view(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job on a folder of tables."""
     job = jobs()[arguments.job]
+    parameters = inspect.signature(job).parameters
     options = {"store": arguments.store} if arguments.store else {}
-    if options and "store" not in inspect.signature(job).parameters:
+    if options and "store" not in parameters:
         raise SystemExit(f"{arguments.job} takes no --store")
+    for key, _, value in (option.partition("=") for option in arguments.options):
+        if key not in parameters:
+            raise SystemExit(f"{arguments.job} takes no {key}")
+        is_text = issubclass(str, parameters[key].annotation)
+        options[key] = value if is_text else json.loads(value)
     result = job(session_builder().getOrCreate(), arguments.tables, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions import checks
 from marketgraph.functions.times import utc_date
-from marketgraph.operators.graph import Graph, attach_degrees, degrees, edge_ends
+from marketgraph.operators.graph import Graph, attach_degrees, degrees, edge_ends, raw_edges
 from marketgraph.operators.skew import lookup_join
-from marketgraph.schemas import NODE_KEY, OFFER, PRODUCT, ROLES, SELLER, USER
+from marketgraph.schemas import EDGE_KEY, NODE_KEY, OFFER, PRODUCT, ROLES, SELLER, USER
 
 
 def graph_issues(graph: Graph) -> DataFrame:
@@ -95,3 +95,10 @@ def daily_volumes(dated_history: DataFrame) -> DataFrame:
         F.max("batch_id").alias("last_batch_id"),
         F.sum(checks.finite_price()).alias("total_price"),
     )
+
+
+def weights_against_history(edges: DataFrame, history: DataFrame) -> DataFrame:
+    """Each edge on either side with its published ``weight`` and its ``history_weight``."""
+    occurrences = raw_edges(history, F.lit(1).alias("history_weight"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("weight", "history_weight"))
+    return edges.unionByName(occurrences, allowMissingColumns=True).groupBy(*EDGE_KEY).agg(*sums)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.operators import graph
+from marketgraph.operators import graph, pruning
 from marketgraph.operators.graph import Graph
 from marketgraph.operators.skew import lookup_join
 from marketgraph.schemas import EDGE_KEY, NODE_KEY
@@ -44,11 +44,32 @@ def merge_nodes(stored_nodes: DataFrame, events: DataFrame, merged_edges: DataFr
     return graph.attach_degrees(vertices, merged_edges)
 
 
+def near_ties(stored: Graph, ties: DataFrame, nb_ties: int, nb_edges: int) -> Graph:
+    """Thin a stored graph of ``nb_edges`` at the scan, keeping all that a batch's ties can touch.
+
+    The ids of a small batch are pushed into the files. A larger one filters by a bitmap, and one
+    that comes near the size of the graph has nothing to gain.
+    """
+    if nb_ties <= pruning.MAX_LISTED_IDS:
+        listed = ties.select("src", "dst").collect()
+        sources, targets = (sorted({tie[end] for tie in listed} - {None}) for end in (0, 1))
+        return Graph(
+            stored.nodes.where(pruning.among("node_id", sources + targets)),
+            stored.edges.where(pruning.among("src", sources) & pruning.among("dst", targets)),
+        )
+    if 8 * nb_ties > nb_edges:
+        return stored
+    ids = graph.edge_ends(ties).select("node_id")
+    return Graph(
+        stored.nodes.where(pruning.probably_among(ids, 2 * nb_ties)),
+        stored.edges.where(pruning.probably_among(ties.select("src", "dst").dropna(), nb_ties)),
+    )
+
+
 def changed_nodes(stored: Graph, ties: DataFrame) -> DataFrame:
     """The nodes that a batch's collapsed ties add or change, with their degrees after the batch.
 
-    ``stored`` may hold several rows per key, as the parts of a growing graph do. It is first cut
-    down to the batch's keys: while Spark can broadcast those, it is scanned but never shuffled.
+    ``stored`` may hold several rows per key, as the parts of a growing graph do.
     ``is_new`` marks added nodes, and ``new_edges`` sums to the number of added edges.
     """
     role = graph.role_bit(F.col("node_type"))

@@ -117,6 +117,11 @@ def accumulate(
     )
 
 
+def value_band(number: Column) -> Column:
+    """A whole number that rises with a value, by one for about every 1.6% of its size."""
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 64)
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """The median of each group's finite values: the mean of the middle two for an even number.
 
@@ -130,7 +135,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str)
         .where(number.isNotNull())
         .groupBy(*keys, number)
         .count()
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * 64))
+        .withColumn("_band", value_band(number))
     )
     group = Window.partitionBy(*keys)
     middle_bands = (

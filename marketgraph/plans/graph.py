@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketgraph.operators import audit, graph, graph_reports, view
 from marketgraph.plans import sql
+from marketgraph.sources.folders import Location
 from marketgraph.sources.layers import Layers
 from marketgraph.sources.scratch import work_folder
 from marketgraph.sources.snapshots import GraphStore, upsert_edges, upsert_graph
-from marketgraph.sources.tables import read_graph, read_table, table_path
+from marketgraph.sources.tables import read_graph, read_table, table_location
+from marketgraph.streaming.live_graph import LiveGraph
 
 
 def weighted_edges(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,22 +55,35 @@ TOP_CONNECTED_EDGES_SQL = f"WITH {sql.HISTORY}, {sql.GRAPH}, {sql.TOP_EDGES} FRO
 
 
 def rebuild_graph_snapshot(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Publish the graph of the whole history as a JSON snapshot; return its nodes, read back."""
-    store = GraphStore(spark, store or work_folder(spark, "graph").path, file_format="json")
-    store.rebuild(read_table(spark, tables, "event_history"))
-    return store.snapshot().graph.nodes
+    """Publish the graph of the whole history as a JSON snapshot; return its nodes, read back.
+
+    Given an application's root as tables and its graph as store, its stream can resume afterwards.
+    """
+    target = GraphStore(spark, store or work_folder(spark, "graph").path, file_format="json")
+    is_live = table_location(spark, tables, "event_history").name == "history"
+    if is_live and target.root.qualified() == (Location(spark, tables) / "graph").qualified():
+        LiveGraph(spark, tables, file_format="json").rebuild()
+    else:
+        target.rebuild(read_table(spark, tables, "event_history"))
+    return target.snapshot().graph.nodes
 
 
 REBUILD_GRAPH_SNAPSHOT_SQL = f"WITH {sql.HISTORY}, {sql.GRAPH} SELECT * FROM central"
 
 
-def merge_graph_edges(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Upsert the history into the stored weighted edges; return the new version."""
+def merge_graph_edges(
+    spark: SparkSession, tables: str, store: str | None = None, piece: str | None = None
+) -> DataFrame:
+    """Upsert the history into the stored weighted edges; return the new version.
+
+    ``piece`` names the history, which is otherwise known by its place. Name it if different
+    histories with overlapping batch ids are put in one place in turn.
+    """
     return upsert_edges(
         store or work_folder(spark, "edges").path,
         initial=read_table(spark, tables, "graph_edges"),
         history=read_table(spark, tables, "event_history"),
-        source=table_path(tables, "event_history"),
+        source=piece or table_location(spark, tables, "event_history").qualified(),
     )
 
 
@@ -84,13 +99,18 @@ merged AS (
 MERGE_GRAPH_EDGES_SQL = f"WITH {sql.HISTORY}, {sql.GRAPH}, {_MERGED} SELECT * FROM merged"
 
 
-def merge_graph_degrees(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Publish the stored graph merged with the history; return its nodes with fresh degrees."""
+def merge_graph_degrees(
+    spark: SparkSession, tables: str, store: str | None = None, piece: str | None = None
+) -> DataFrame:
+    """Publish the stored graph merged with the history; return its nodes with fresh degrees.
+
+    ``piece`` is as in :func:`merge_graph_edges`.
+    """
     return upsert_graph(
         store or work_folder(spark, "graph").path,
         initial=read_graph(spark, tables),
         history=read_table(spark, tables, "event_history"),
-        source=table_path(tables, "event_history"),
+        source=piece or table_location(spark, tables, "event_history").qualified(),
     ).nodes
 
 

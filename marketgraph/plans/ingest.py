@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketgraph.operators import audit
-from marketgraph.operators.events import encode_events, check_lines, parse_events
+from marketgraph.functions.times import HOUR
+from marketgraph.operators import audit, erasure, feed
+from marketgraph.operators.events import check_lines, encode_events, parse_events
 from marketgraph.plans import sql
+from marketgraph.sources.folders import Location
 from marketgraph.sources.history import compact_by_day
 from marketgraph.sources.lines import read_lines, write_lines
 from marketgraph.sources.quarantine import publish_checked
 from marketgraph.sources.scratch import work_folder
+from marketgraph.sources.snapshots import NODES, GraphStore
 from marketgraph.sources.tables import read_table
 
 
@@ -48,10 +51,16 @@ def export_event_lines(spark: SparkSession, tables: str, store: str | None = Non
     return parse_events(read_lines(spark, output), "line_text").drop("event_time")
 
 
-def compact_history(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Rewrite the history into one folder of few files per day; return each day's volume."""
+def compact_history(
+    spark: SparkSession, tables: str, store: str | None = None, grace: float = HOUR
+) -> DataFrame:
+    """Rewrite the history into one folder of few files per day; return each day's volume.
+
+    Copies that this process made earlier are removed once superseded for ``grace`` seconds.
+    """
     history = read_table(spark, tables, "event_history")
-    return audit.daily_volumes(compact_by_day(history, store or work_folder(spark, "daily").path))
+    root = store or work_folder(spark, "daily").path
+    return audit.daily_volumes(compact_by_day(history, root, grace=grace, clean_up=True))
 
 
 COMPACT_HISTORY_SQL = f"""
@@ -82,3 +91,61 @@ SELECT event_time::DATE AS event_date, count(*) AS nb_rows,
        count(*) - count(*) FILTER (finite_price > 0) AS nb_bad_price
 FROM events GROUP BY event_date
 """
+
+
+def feed_health_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per minute, how many lines arrived, how late they were and how long the feed was silent."""
+    lines = read_table(spark, tables, "event_lines")
+    return feed.health_by_minute(parse_events(lines, "received_at"))
+
+
+FEED_HEALTH_REPORT_SQL = f"""
+WITH {sql.PARSED_LINES}, silences AS (
+    SELECT received_at,
+           epoch_us(received_at) - lag(epoch_us(received_at)) OVER (ORDER BY received_at) AS silence
+    FROM (SELECT DISTINCT received_at FROM events)
+), delays AS (
+    SELECT date_trunc('minute', received_at) AS minute_start, silence,
+           (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay,
+           count(delay) OVER (PARTITION BY minute_start ORDER BY delay) AS so_far,
+           count(delay) OVER (PARTITION BY minute_start) AS timed
+    FROM events JOIN silences USING (received_at)
+)
+SELECT minute_start, count(*) AS nb_lines, count(*) - count(delay) AS nb_untimed,
+       count(*) FILTER (delay > 10) AS nb_delayed,
+       min(delay) FILTER (2 * so_far >= timed) AS median_delay,
+       min(delay) FILTER (100 * so_far >= 99 * timed) AS p99_delay, max(delay) AS max_delay,
+       max(silence) / 1e6 AS longest_silence
+FROM delays GROUP BY minute_start
+"""
+
+
+def erase_inactive_users(
+    spark: SparkSession, tables: str, store: str | None = None, days: int = erasure.INACTIVE_DAYS
+) -> DataFrame:
+    """Publish a history and graph without long-inactive users; return what each node lost."""
+    root = Location(spark, store) if store else work_folder(spark, "erased")
+    before = read_table(spark, tables, "event_history")
+    after = compact_by_day(erasure.erase_inactive(before, days), (root / "events").path)
+    published = GraphStore(spark, (root / "graph").path)
+    published.rebuild(after)
+    return erasure.erasure_report(before, after, published.read(NODES))
+
+
+ERASE_INACTIVE_USERS_SQL = f"""
+WITH inactive AS (
+    SELECT user_id FROM event_history WHERE user_id IS NOT NULL GROUP BY user_id
+    HAVING max(epoch_us(event_time))
+           < (SELECT max(epoch_us(event_time)) FROM event_history) - 14 * 86400000000
+), original AS (
+    WITH {sql.HISTORY}, {sql.GRAPH} SELECT node_id, node_type, total_degree AS was FROM central
+), events AS (
+    SELECT * REPLACE (if(user_id IN (FROM inactive), NULL, user_id) AS user_id,
+                      if(user_id IN (FROM inactive), NULL, user_city) AS user_city)
+    FROM event_history
+), {sql.GRAPH}
+SELECT node_id, node_type, total_degree, was - total_degree AS lost_degree, count(*) AS nb_events,
+       count(user_city) AS nb_with_city
+FROM central JOIN original USING (node_id, node_type) JOIN sightings USING (node_id, node_type)
+GROUP BY node_id, node_type, total_degree, was
+"""

@@ -5,28 +5,34 @@ and resume from their checkpoint for each, as a periodic job would.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketgraph.functions.times import MINUTE, slot_start
+from marketgraph.operators import audit
 from marketgraph.operators.events import parse_events
+from marketgraph.operators.view import VISIBLE_NODES
 from marketgraph.plans import sql
-from marketgraph.sources.replay import deliveries, replay
-from marketgraph.sources.scratch import work_folder
+from marketgraph.sources.replay import half_hours, replay
+from marketgraph.sources.scratch import Scratch, work_folder
 from marketgraph.sources.snapshots import EDGES, NODES
-from marketgraph.sources.tables import read_table, stream_table
+from marketgraph.sources.tables import read_table, stream_table, table_location
 from marketgraph.streaming import alerts, offers, sessions
 from marketgraph.streaming.app import Marketplace
 from marketgraph.streaming.conversions import Conversions
-from marketgraph.streaming.live_graph import HistoryWriter, LiveGraph, LiveView
+from marketgraph.streaming.live_graph import HistoryWriter, LiveGraph
+from marketgraph.streaming.live_view import LiveDashboard, LiveView
 from marketgraph.streaming.recent_graph import RecentGraph
 from marketgraph.streaming.repeats import FirstDeliveries
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
-from marketgraph.streaming.window_stats import AUDIENCE, LiveWindows
+from marketgraph.streaming.window_stats import AUDIENCE, LiveWindows, WindowLog
 
 
-def marketplace_stream_app(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def marketplace_stream_app(
+    spark: SparkSession, tables: str, store: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Run the whole application on the lines; return the sizes of statistics, history and graph."""
-    app = Marketplace(spark, store or work_folder(spark, "marketplace").path)
+    root = store or work_folder(spark, "marketplace").path
+    app = Marketplace(spark, root, state_partitions=state_partitions)
     app.start(stream_table(spark, tables, "event_lines"), UNTIL_CAUGHT_UP).wait()
     return app.summary()
 
@@ -41,9 +47,12 @@ SELECT (SELECT count(*) FROM events) AS history_rows,
 """
 
 
-def stream_window_stats(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def stream_window_stats(
+    spark: SparkSession, tables: str, store: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep live counts and price totals per action over sliding 30-second windows."""
-    stats = LiveWindows(spark, store or work_folder(spark, "stats").path)
+    root = store or work_folder(spark, "stats").path
+    stats = LiveWindows(spark, root, state_partitions=state_partitions)
     events = parse_events(stream_table(spark, tables, "event_lines"))
     stats.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
     return stats.read()
@@ -57,32 +66,65 @@ FROM windowed GROUP BY ALL
 """
 
 
-def stream_window_stats_late(spark: SparkSession, tables: str) -> DataFrame:
+def stream_window_stats_late(
+    spark: SparkSession, tables: str, state_partitions: int | None = None
+) -> DataFrame:
     """Run the statistics once per half hour of arrivals, leaving out events for closed windows."""
-    stats = LiveWindows(spark, work_folder(spark, "stats").path)
-    half_hour = slot_start("received_at", 30 * MINUTE)
-    for lines in deliveries(read_table(spark, tables, "event_lines"), half_hour):
+    stats = LiveWindows(spark, work_folder(spark, "stats").path, state_partitions=state_partitions)
+    for lines in half_hours(spark, tables):
         stats.follow(parse_events(lines), UNTIL_CAUGHT_UP).awaitTermination()
     return stats.read()
 
 
-STREAM_WINDOW_STATS_LATE_SQL = f"""
-WITH {sql.PARSED_LINES}, {sql.WINDOWED}, limits AS (
+_DELIVERIES = """
+deliveries AS (
     SELECT time_bucket(INTERVAL 30 MINUTE, received_at) AS delivery,
+           (row_number() OVER (ORDER BY delivery))::INT AS delivery_no,
            max(max(event_time)) OVER earlier - INTERVAL 10 SECOND AS closed_until
     FROM events GROUP BY delivery
     WINDOW earlier AS (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-)
+)"""
+
+_COUNTED = f"""
+{sql.PARSED_LINES}, {sql.WINDOWED}, {_DELIVERIES}, counted AS (
+    FROM windowed JOIN deliveries ON delivery = time_bucket(INTERVAL 30 MINUTE, received_at)
+    WHERE closed_until IS NULL OR window_end > closed_until
+)"""
+
+STREAM_WINDOW_STATS_LATE_SQL = f"""
+WITH {_COUNTED}
 SELECT window_start, window_end, action_type, count(*) AS nb_actions,
        sum(finite_price) AS total_price
-FROM windowed JOIN limits ON delivery = time_bucket(INTERVAL 30 MINUTE, received_at)
-WHERE closed_until IS NULL OR window_end > closed_until GROUP BY ALL
+FROM counted GROUP BY ALL
 """
 
 
-def stream_window_audience(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def stream_window_changes(
+    spark: SparkSession, tables: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Log the running totals of the windows that each half hour of arrivals changes."""
+    log = WindowLog(spark, work_folder(spark, "changes").path, state_partitions=state_partitions)
+    for delivery_no, lines in enumerate(half_hours(spark, tables), 1):
+        log.follow(parse_events(lines), UNTIL_CAUGHT_UP, delivery_no).awaitTermination()
+    return log.read()
+
+
+STREAM_WINDOW_CHANGES_SQL = f"""
+WITH {_COUNTED}
+SELECT delivery_no, window_start, window_end, action_type,
+       (sum(count(*)) OVER so_far)::BIGINT AS nb_actions,
+       sum(sum(finite_price)) OVER so_far AS total_price
+FROM counted GROUP BY delivery_no, window_start, window_end, action_type
+WINDOW so_far AS (PARTITION BY window_start, action_type ORDER BY delivery_no)
+"""
+
+
+def stream_window_audience(
+    spark: SparkSession, tables: str, store: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep live estimates of the distinct users and products per action and window."""
-    audience = LiveWindows(spark, store or work_folder(spark, "audience").path, AUDIENCE)
+    root = store or work_folder(spark, "audience").path
+    audience = LiveWindows(spark, root, AUDIENCE, state_partitions=state_partitions)
     events = parse_events(stream_table(spark, tables, "event_lines"))
     audience.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
     return audience.read()
@@ -134,6 +176,45 @@ WITH {sql.PARSED_LINES}, {sql.GRAPH}, {sql.TOP_EDGES} SELECT * FROM top_edges
 """
 
 
+def stream_dashboard_view(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the application through to the viewer; return the drawing after each half hour."""
+    root, scratch = work_folder(spark, "dashboard").path, Scratch(spark, "drawings")
+    app = Marketplace(spark, root, file_format="json", top=VISIBLE_NODES)
+
+    def keep_drawing(delivery_no: int) -> DataFrame:
+        return scratch.save(app.view.drawing().select(F.lit(delivery_no).alias("delivery_no"), "*"))
+
+    app.view.refresh()
+    drawings = [keep_drawing(0)]
+    for lines in half_hours(spark, tables):
+        app.start(lines, UNTIL_CAUGHT_UP).wait()
+        drawings.append(keep_drawing(len(drawings)))
+    return scratch.union(drawings)
+
+
+def rebuild_live_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream onto a loaded history, compact and rebuild part-way; compare graph and history."""
+    root = work_folder(spark, "live-store").path
+    source = table_location(spark, tables, "event_history").qualified()
+    LiveGraph(spark, root).load(read_table(spark, tables, "event_history"), source)
+    for number, lines in enumerate(replay(spark, tables, "event_lines", at_least=2)):
+        live = LiveGraph(spark, root)
+        live.follow(parse_events(lines), UNTIL_CAUGHT_UP).awaitTermination()
+        if number == 0:
+            live.history.compact()
+            live.rebuild()
+    live = LiveGraph(spark, root)
+    return audit.weights_against_history(live.store.read(EDGES), live.history.read())
+
+
+REBUILD_LIVE_STORE_SQL = f"""
+WITH streamed AS (WITH {sql.PARSED_LINES}, {sql.GRAPH} FROM edges),
+     earlier AS (WITH {sql.HISTORY}, {sql.GRAPH} FROM edges)
+SELECT src, dst, edge_type, sum(e.weight)::BIGINT AS weight, sum(e.weight)::BIGINT AS history_weight
+FROM (FROM streamed UNION ALL FROM earlier) e GROUP BY src, dst, edge_type
+"""
+
+
 def stream_trending_products(
     spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:
@@ -176,7 +257,7 @@ WHERE isfinite(price) AND product_cat IS NOT NULL AND alert IS NOT NULL
 def stream_dedupe_events(spark: SparkSession, tables: str) -> DataFrame:
     """Pass each event on only once, also when its repeat comes after a restart."""
     distinct = FirstDeliveries(spark, work_folder(spark, "distinct-events").path)
-    for events in replay(spark, tables, "event_history", count=2):
+    for events in replay(spark, tables, "event_history", at_least=2):
         distinct.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
     return distinct.read()
 
@@ -251,7 +332,7 @@ QUALIFY row_number() OVER (offer ORDER BY event_time DESC, price, product_cat NU
 
 def stream_recent_graph(spark: SparkSession, tables: str) -> DataFrame:
     """Maintain the graph of the last seven days, so that old interactions expire."""
-    recent = RecentGraph(spark, work_folder(spark, "recent-graph").path, grace=0)
+    recent = RecentGraph(spark, work_folder(spark, "recent-graph").path, clean_up=True)
     for events in replay(spark, tables, "event_history", *RecentGraph.INPUT_COLUMNS):
         recent.follow(events, UNTIL_CAUGHT_UP).awaitTermination()
     return recent.edges()

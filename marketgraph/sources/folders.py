@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -32,6 +35,25 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def qualified(self) -> str:
+        """The one spelling of this path with its scheme, and without links or relative steps."""
+        system, path = self._resolve()
+        full = system.makeQualified(path)
+        if full.toUri().getScheme() == "file":
+            return Path(full.toUri().getPath()).resolve().as_uri()
+        return (system.resolvePath(full) if system.exists(full) else full).toString()
+
+    def has_content(self) -> bool:
+        """Whether this folder holds anything but hidden names. Stops at the first that it finds."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return False
+        listing = system.listStatusIterator(path)
+        while listing.hasNext():
+            if not listing.next().getPath().getName().startswith(_HIDDEN):
+                return True
+        return False
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         system, path = self._resolve()
@@ -43,7 +65,7 @@ class Location:
         if not system.exists(path):
             return []
         found = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if not name.startswith(_HIDDEN))
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``. An existing target is never replaced."""

@@ -1,33 +1,56 @@
 """The event history: every parsed event, unfiltered, as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketgraph.functions.times import utc_date
 from marketgraph.schemas import EVENT_SCHEMA, HISTORY_SCHEMA
+from marketgraph.sources.empty import empty_table
 from marketgraph.sources.folders import Location
-from marketgraph.sources.tables import empty_table
-from marketgraph.sources.versions import Table, publish_table
+from marketgraph.sources.pieces import Intake
+from marketgraph.sources.versions import Table, Version, VersionedTables, publish_table
 
-DAILY_HISTORY = Table("events", f"{HISTORY_SCHEMA}, event_date date", partition_by=("event_date",))
+# A stream numbers its batches from 0.
+BEFORE_THE_STREAM = -1
+
+
+def _by_day(history: DataFrame) -> DataFrame:
+    """Rebalancing gathers a small day in one file, and cuts a large one to the advisory size."""
+    return history.withColumn("event_date", utc_date("event_time")).hint("rebalance", "event_date")
+
+
+DAILY_HISTORY = Table(
+    "events", f"{HISTORY_SCHEMA}, event_date date", _by_day, partition_by=("event_date",)
+)
 
 
 class History:
-    """A Parquet table with one ``batch_id=N`` folder per batch, readable by any engine.
+    """One ``batch_id=N`` folder for each batch of a stream, and an archive with one per day.
 
-    A batch is written out of sight and then renamed, so it appears whole or not at all. Like
-    Spark's own streaming checkpoints, this needs a file system with atomic renames.
+    The archive holds events that were loaded from elsewhere, whatever their batch ids, and the
+    stream's batches up to the last compaction. A batch is written out of sight and then renamed, so
+    it appears whole or not at all. Like Spark's own streaming checkpoints, this needs a file system
+    with atomic renames.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, **options) -> None:
         self._spark = spark
         self._root = Location(spark, root)
+        hidden = self._root / "_archive"
+        self.archive = VersionedTables(spark, hidden.path, DAILY_HISTORY, **options)
 
     def is_empty(self) -> bool:
-        """Whether no batch is stored yet."""
-        return not self._root.names()
+        """Whether the stream has stored no batch yet."""
+        return not self._root.has_content() and self.last_batch() == BEFORE_THE_STREAM
+
+    def last_batch(self) -> int:
+        """The id of the last batch that the stream has stored."""
+        return max([_compacted(self.archive.latest()), *self._folders()])
 
     def append(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch unless it is already there, and return its stored events."""
+        """Store a batch unless it is already there, and return its events."""
+        if batch_id <= _compacted(self.archive.latest()):
+            return events
         target = self._root / f"batch_id={batch_id}"
         if not target.exists():
             draft = self._root.fresh("_draft")
@@ -35,18 +58,53 @@ class History:
             draft.move_to(target)
         return self._spark.read.schema(EVENT_SCHEMA).parquet(target.path)
 
-    def read(self) -> DataFrame:
-        """All stored events with their ``batch_id``."""
-        if not self._root.exists():
-            return empty_table(self._spark, HISTORY_SCHEMA)
-        return self._spark.read.schema(HISTORY_SCHEMA).parquet(self._root.path)
+    def read(self, through: int | None = None) -> DataFrame:
+        """All events with their ``batch_id``, or without the stream's batches after ``through``."""
+        version = self.archive.latest()
+        rows = self.archive.scan(DAILY_HISTORY, version).drop("event_date")
+        if not self._root.has_content():
+            return rows
+        batches = self._spark.read.schema(HISTORY_SCHEMA).parquet(self._root.path)
+        recent = batches.where(F.col("batch_id") > _compacted(version))
+        return rows.union(recent if through is None else recent.where(recent.batch_id <= through))
+
+    def load(self, earlier: DataFrame, source: str) -> None:
+        """Add the events of another history. Those that this ``source`` gave before count once."""
+        version = self.archive.latest()
+        loaded = version.notes["loaded"] if version else {}
+        if taken := Intake(*loaded.get(source, ())).take(earlier, source):
+            self._archive(taken[0], _compacted(version), {**loaded, source: taken[1]})
 
+    def compact(self) -> None:
+        """Copy the batches since the last compaction to the archive, and read them from there."""
+        version, last = self.archive.latest(), self.last_batch()
+        if last > _compacted(version):
+            batches = self._spark.read.schema(HISTORY_SCHEMA).parquet(self._root.path)
+            due = batches.where(F.col("batch_id").between(_compacted(version) + 1, last))
+            self._archive(due, last, version.notes["loaded"] if version else {})
 
-def compact_by_day(history: DataFrame, root: str) -> DataFrame:
+    def reclaimable(self) -> list[Location]:
+        """The batch folders and archive parts that no reader within the grace period can need."""
+        compacted = _compacted(self.archive.states_in_use()[-1])
+        spent = [place for number, place in self._folders().items() if number <= compacted]
+        return spent + self.archive.reclaimable()
+
+    def _folders(self) -> dict[int, Location]:
+        return {int(name.partition("=")[2]): self._root / name for name in self._root.names()}
+
+    def _archive(self, events: DataFrame, through: int, loaded: dict) -> None:
+        part = self.archive.new_part()
+        self.archive.write(part, DAILY_HISTORY, _by_day(events))
+        self.archive.publish(part, through, notes={"loaded": loaded})
+
+
+def compact_by_day(history: DataFrame, root: str, **options) -> DataFrame:
     """Publish a copy of the history with one folder per UTC event date, and return it.
 
-    Rebalancing gathers a small day in one file and cuts a large one into files of the advisory
-    partition size. Rows without a time get the null partition. A rerun supersedes the copy.
+    Rows without a time get the null partition. A rerun supersedes the copy.
     """
-    dated = history.withColumn("event_date", utc_date("event_time"))
-    return publish_table(dated.hint("rebalance", "event_date"), root, DAILY_HISTORY)
+    return publish_table(_by_day(history), root, DAILY_HISTORY, **options)
+
+
+def _compacted(version: Version | None) -> int:
+    return version.batch_id if version else BEFORE_THE_STREAM

@@ -1,12 +1,16 @@
 """Feed a stored table to a streaming job in deliveries, for backfills of bounded batch size."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgraph.functions.times import MINUTE, slot_start
 from marketgraph.sources.scratch import work_folder
-from marketgraph.sources.tables import read_table
+from marketgraph.sources.tables import read_table, table_location
+
+DELIVERY_BYTES = 4 << 30
 
 _ARRIVAL_COLUMNS = {"event_lines": "received_at", "event_history": "batch_id"}
 # Small row groups let a delivery be split over all cores even if it lies in a few files.
@@ -14,14 +18,29 @@ _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def replay(
-    spark: SparkSession, tables: str, name: str, *columns: str, count: int = 3
+    spark: SparkSession,
+    tables: str,
+    name: str,
+    *columns: str,
+    at_least: int = 3,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> Iterator[DataFrame]:
-    """A table, or some of its columns, as a stream that grows by one period of arrivals a step."""
+    """A table, or some of its columns, as a stream that grows by one period of arrivals a step.
+
+    There are so many periods that the average one has at most ``delivery_bytes`` of the table.
+    """
     rows, arrival = read_table(spark, tables, name), _ARRIVAL_COLUMNS[name]
     needed = rows.select(*columns, arrival) if columns else rows
+    count = max(at_least, math.ceil(table_location(spark, tables, name).size() / delivery_bytes))
     return deliveries(needed, equal_periods(rows, arrival, count))
 
 
+def half_hours(spark: SparkSession, tables: str) -> Iterator[DataFrame]:
+    """The lines as a stream that grows by one UTC half hour of arrivals a step."""
+    half_hour = slot_start("received_at", 30 * MINUTE)
+    return deliveries(read_table(spark, tables, "event_lines"), half_hour)
+
+
 def equal_periods(rows: DataFrame, arrival: str, count: int) -> Column:
     """A delivery number that cuts the range of a never-null arrival column in equal parts."""
     moment = F.col(arrival).cast("long")

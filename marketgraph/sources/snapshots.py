@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketgraph import schemas
 from marketgraph.operators import graph, merging
 from marketgraph.operators.graph import Graph
+from marketgraph.sources.pieces import GRAPH_COLUMNS, Intake, checksum
 from marketgraph.sources.scratch import Scratch, temporary_work
 from marketgraph.sources.versions import Table, Version, VersionedTables
 
@@ -22,8 +23,16 @@ def _summed_weights(edges: DataFrame) -> DataFrame:
 
 
 # Degrees only grow, so the highest stored one is current. Weights add up across parts.
-NODES = Table("nodes", schemas.NODE_SCHEMA, _highest_degrees, schemas.PUBLISHED_NODE_NAMES)
-EDGES = Table("edges", schemas.EDGE_SCHEMA, _summed_weights, schemas.PUBLISHED_EDGE_NAMES)
+NODES = Table(
+    "nodes", schemas.NODE_SCHEMA, _highest_degrees, schemas.PUBLISHED_NODE_NAMES, order=("node_id",)
+)
+EDGES = Table(
+    "edges",
+    schemas.EDGE_SCHEMA,
+    _summed_weights,
+    schemas.PUBLISHED_EDGE_NAMES,
+    order=("src", "dst"),
+)
 
 # A merge writes the same tables with one more column each, which other readers ignore.
 MERGED_NODES = Table("nodes", f"{NODES.schema}, is_new boolean", stored_names=NODES.stored_names)
@@ -41,7 +50,17 @@ class Snapshot:
 
 
 class GraphStore(VersionedTables):
-    """The versions of one graph, as Parquet or as JSON lines."""
+    """The versions of one graph, as Parquet or as JSON lines.
+
+    A version that was built from events has these notes:
+
+    - ``sizes``: the viewer's counters.
+    - ``streamed``: the graph holds the application's own history through this batch of its stream.
+      None means that it holds none of it. The ``batch_id`` is only a label, since the batches of
+      another history have nothing to do with those of the stream.
+    - ``checksum``: of all its events.
+    - ``base``: the number of the last version that replaced everything.
+    """
 
     def __init__(self, spark: SparkSession, root: str, **options) -> None:
         super().__init__(spark, root, NODES, EDGES, **options)
@@ -55,58 +74,89 @@ class GraphStore(VersionedTables):
             version.batch_id, Graph(self.read(NODES, version), self.read(EDGES, version))
         )
 
-    def rebuild(self, history: DataFrame) -> Version:
+    def streamed(self) -> int | None:
+        """The last batch of the application's stream that the latest version includes."""
+        version = self.latest()
+        return version.notes.get("streamed") if version else None
+
+    def rebuild(self, history: DataFrame, streamed: int | None = None) -> Version:
         """Publish the graph of a whole history, tagged with its greatest batch id.
 
-        The present graph stays readable until the new one is complete.
+        The present graph stays readable until the new one is complete. For the application's own
+        history, ``streamed`` is its stream's last batch. Any other history either has exactly the
+        events of the present graph, or is taken to have none of the application's, which its stream
+        then adds. If its batch ids overlap the stream's, that would be a guess, and is an error.
         """
-        return self._add(history, history.agg(F.max("batch_id")).first()[0], onto=None)
+        if streamed is None and (present := self.streamed()) is not None:
+            events, overlaps = history.agg(
+                checksum(*GRAPH_COLUMNS), F.bool_or(F.col("batch_id").between(0, present))
+            ).first()
+            if int(events) == self.latest().notes["checksum"]:
+                streamed = present
+            elif overlaps:
+                raise ValueError(
+                    f"cannot tell which of the events streamed into {self.root.path} this history "
+                    "holds; load it into the application's history and rebuild from that"
+                )
+        return self._add(history, streamed, onto=None)
 
     def add_batch(self, events: DataFrame, batch_id: int) -> Version:
-        """Publish the graph with one more batch of events. A batch is never added twice.
+        """Publish the graph with the stream's events up to this batch, unless it has them already.
 
-        Only the batch's edges and the nodes that it changes are written. The version's notes give
-        ``nb_nodes`` and ``nb_edges`` of the whole graph.
+        Only the events' edges and the nodes that they change are written, and only the stored rows
+        near their keys are read.
         """
         previous = self.latest()
-        if previous and "nb_nodes" not in previous.notes:
+        if previous and "sizes" not in previous.notes:
             raise ValueError("batches can only be added to a graph that was built from events")
-        if previous and previous.includes(batch_id):
+        if (streamed := self.streamed()) is not None and streamed >= batch_id:
             return previous
-        return self._add(events, batch_id, onto=previous)
+        return self._add(events.withColumn("batch_id", F.lit(batch_id)), batch_id, onto=previous)
 
-    def _add(self, events: DataFrame, batch_id: int | None, onto: Version | None) -> Version:
+    def _add(self, events: DataFrame, streamed: int | None, onto: Version | None) -> Version:
+        before = onto.notes if onto else {"sizes": {}, "checksum": 0, "base": self.next_number()}
+        part, seen, growth = self.new_part(), Observation(), Observation()
+        watched = events.select(*GRAPH_COLUMNS, "batch_id").observe(
+            seen, F.max("batch_id").alias("last"), checksum(*GRAPH_COLUMNS).alias("checksum")
+        )
         stored = Graph(self.scan(NODES, onto), self.scan(EDGES, onto))
-        part, growth = self.new_part(), Observation()
         with temporary_work():
-            ties = Scratch(self.spark, "ties").save(graph.collapse_ties(events))
+            ties, count = Scratch(self.spark, "ties").save_counting(graph.collapse_ties(watched))
             self.write(part, EDGES, graph.graph_of_ties(ties).edges)
+            if onto:
+                stored = merging.near_ties(stored, ties, count, before["sizes"]["nb_edges"])
+            new_type = F.when(F.col("is_new"), F.col("node_type"))
             nodes = merging.changed_nodes(stored, ties).observe(
-                growth, F.count_if("is_new").alias("nb_nodes"), F.sum("new_edges").alias("nb_edges")
+                growth,
+                *(F.count_if(new_type == role).alias(f"nb_{role}s") for role in schemas.ROLES),
+                F.count_if("is_new").alias("nb_nodes"),
+                F.sum("new_edges").alias("nb_edges"),
             )
             self.write(part, NODES, nodes)
-        sizes = {
-            name: (onto.notes[name] if onto else 0) + (added or 0)
-            for name, added in growth.get.items()
+        added = seen.get if count else {"last": None, "checksum": 0}
+        notes = {
+            "sizes": {key: before["sizes"].get(key, 0) + (n or 0) for key, n in growth.get.items()},
+            "streamed": streamed,
+            "checksum": before["checksum"] + int(added["checksum"]),
+            "base": before["base"],
         }
-        return self.publish(part, batch_id, replace=onto is None, notes=sizes)
+        return self.publish(part, added["last"], replace=onto is None, notes=notes)
 
 
 def upsert_edges(root: str, initial: DataFrame, history: DataFrame, source: str) -> DataFrame:
     """Merge a history into the edge table at ``root`` as a new version, and return the table.
 
-    ``initial`` holds the edges to start from while ``root`` is empty. Each version remembers the
-    last batch that it has from every ``source``, a name for the history. So a retry adds nothing,
-    and a later run adds only the batches that are new.
+    ``initial`` holds the edges to start from while ``root`` is empty. Each version remembers what
+    it has from every ``source``, a name for the history. So a retry adds nothing, a later run adds
+    only the batches that are new, and a source whose earlier batches have changed is refused.
     """
     store = VersionedTables(history.sparkSession, root, MERGED_EDGES)
     previous = store.latest()
-    events, progress = _unmerged(previous, history, source)
-    if previous is None or progress != previous.notes["merged"]:
-        part = store.new_part()
+    if pending := _unmerged(previous, history, source):
+        (events, merged), part = pending, store.new_part()
         stored = store.read(EDGES, previous) if previous else initial
         store.write(part, MERGED_EDGES, merging.merge_edges(stored, events))
-        store.publish(part, progress[source], replace=True, notes={"merged": progress})
+        store.publish(part, merged[source].last_batch, replace=True, notes={"merged": merged})
     return store.read(MERGED_EDGES)
 
 
@@ -114,22 +164,24 @@ def upsert_graph(root: str, initial: Graph, history: DataFrame, source: str) ->
     """Like :func:`upsert_edges`, for nodes and edges together as one snapshot."""
     store = GraphStore(history.sparkSession, root)
     previous = store.latest()
-    events, progress = _unmerged(previous, history, source)
-    if previous is None or progress != previous.notes["merged"]:
-        part = store.new_part()
+    if pending := _unmerged(previous, history, source):
+        (events, merged), part = pending, store.new_part()
         stored = store.snapshot().graph if previous else initial
         edges = store.write(part, MERGED_EDGES, merging.merge_edges(stored.edges, events))
         store.write(part, MERGED_NODES, merging.merge_nodes(stored.nodes, events, edges))
-        store.publish(part, progress[source], replace=True, notes={"merged": progress})
+        store.publish(part, merged[source].last_batch, replace=True, notes={"merged": merged})
     return Graph(store.read(MERGED_NODES), store.read(MERGED_EDGES))
 
 
-def _unmerged(previous: Version | None, history: DataFrame, source: str) -> tuple[DataFrame, dict]:
-    """The events still to merge, and the last batch of every source once they are."""
+def _unmerged(
+    previous: Version | None, history: DataFrame, source: str
+) -> tuple[DataFrame, dict] | None:
+    """The events still to merge and the record of all sources once they are; None if up to date."""
     if previous and "merged" not in previous.notes:
         raise ValueError("this graph was not made by merging; pass it as the initial one instead")
-    progress = previous.notes["merged"] if previous else {}
-    done = progress.get(source)
-    events = history if done is None else history.where(F.col("batch_id") > done)
-    last = events.agg(F.max("batch_id")).first()[0]
-    return events, {**progress, source: done if last is None else last}
+    merged = previous.notes["merged"] if previous else {}
+    taken = Intake(*merged.get(source, ())).take(history, source)
+    if previous and not taken:
+        return None
+    events, intake = taken or (history, Intake())
+    return events, {**merged, source: intake}

@@ -1,15 +1,19 @@
-"""The input tables: ``<folder>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables: ``<folder>/<name>.parquet``, each a Parquet file or a folder of them.
+
+The root of a running application serves as such a folder too, for its history and its graph.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketgraph.operators.graph import Graph
 from marketgraph.schemas import TABLE_SCHEMAS
+from marketgraph.sources.empty import empty_table
 from marketgraph.sources.folders import Location
+from marketgraph.sources.history import History
+from marketgraph.sources.snapshots import GraphStore
 
-# JSON text packs so tightly that this much of it keeps a core busy for longer than a shuffle takes.
-_JSON_BYTES_PER_TASK = {"event_lines": 400_000, "snapshot_docs": 50_000}
+# Where an application keeps these tables under its root.
+_LIVE_FOLDERS = {"event_history": "history", "graph_nodes": "graph", "graph_edges": "graph"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,43 +21,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table against its fixed schema; nothing is inferred from the files."""
-    return _on_idle_cores(_scan(spark, folder, name), folder, name)
+def table_location(spark: SparkSession, folder: str, name: str) -> Location:
+    """The table itself or, in the root of an application, the store that holds it."""
+    plain = Location(spark, table_path(folder, name))
+    if name not in _LIVE_FOLDERS or plain.exists():
+        return plain
+    live = Location(spark, folder) / _LIVE_FOLDERS[name]
+    return live if live.exists() else plain
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(0).select(*nulls).limit(0)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table against its fixed schema; nothing is inferred from the files."""
+    place = table_location(spark, folder, name)
+    if place.name == "history":
+        return History(spark, place.path).read()
+    if place.name == "graph":
+        if snapshot := GraphStore(spark, place.path).snapshot():
+            return snapshot.graph.nodes if name == "graph_nodes" else snapshot.graph.edges
+        return empty_table(spark, TABLE_SCHEMAS[name])
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(place.path)
 
 
 def read_graph(spark: SparkSession, folder: str) -> Graph:
-    """The published graph among the tables."""
+    """The published graph among the tables. Those of an application come from one snapshot."""
+    place = table_location(spark, folder, "graph_nodes")
+    if place.name == "graph" and (snapshot := GraphStore(spark, place.path).snapshot()):
+        return snapshot.graph
     return Graph(read_table(spark, folder, "graph_nodes"), read_table(spark, folder, "graph_edges"))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream. All files that are waiting at the start form the first batch."""
     # A file stream insists on a folder or a pattern, so the name is given as a pattern.
-    pattern = table_path(folder, f"{{{name}}}")
-    stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
-    return _on_idle_cores(stream, folder, name)
-
-
-def _scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def _on_idle_cores(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Spread JSON text that a scan would leave to a few cores. Large tables are not shuffled."""
-    if name not in _JSON_BYTES_PER_TASK:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = _scan(spark, folder, name).rdd.getNumPartitions()
-    if 2 * tasks >= cores:
-        return rows
-    worthwhile = Location(spark, table_path(folder, name)).size() // _JSON_BYTES_PER_TASK[name]
-    return rows.repartition(min(cores, worthwhile)) if worthwhile > 2 * tasks else rows
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, f"{{{name}}}"))

@@ -8,20 +8,27 @@ writer per root, and any number of readers.
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from marketgraph.functions.times import HOUR
+from marketgraph.sources.empty import empty_table
 from marketgraph.sources.folders import Location
-from marketgraph.sources.tables import empty_table
 
 # This many parts of one generation are combined into one part of the next. The number of parts,
 # and the number of times that a row is rewritten, then grow with the logarithm of the batches.
 PARTS_PER_FOLD = 8
+# In a sorted table, a lookup reads one page of this many rows for each key and file.
+_ROWS_PER_PAGE = 2048
+
+# The parts that this process has made and not yet removed. Their names are unique across stores.
+_made_here: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -29,7 +36,8 @@ class Table:
     """The schema of a stored table, and how the rows that several parts hold for a key combine.
 
     ``combine`` must give the same result whether it runs once or again on its own partial results.
-    ``stored_names`` renames columns in the files.
+    ``stored_names`` renames columns in the files. Parquet files are sorted by ``order``, so that a
+    filter on those columns skips most of their pages.
     """
 
     name: str
@@ -37,16 +45,19 @@ class Table:
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     stored_names: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Version:
-    """A published state. ``parts`` maps folder names, oldest first, to their generation."""
+    """A published state. ``parts`` maps folder names, oldest first, to their generation.
+
+    A part's name starts with its file format, so writers may change the format at any time.
+    """
 
     number: int
     batch_id: int | None
     parts: dict[str, int]
-    file_format: str
     published_at: float
     notes: dict
 
@@ -60,7 +71,8 @@ class VersionedTables:
 
     A version either replaces the content or adds a part to it, so a small batch costs a small
     write however large the tables are. A superseded version stays readable for at least ``grace``
-    seconds. After that its files are removed, but only if this same object wrote them.
+    seconds. After that its files are removed if this same object wrote them or, with ``clean_up``,
+    any object of this process. What other processes wrote is only listed, by :meth:`reclaimable`.
     """
 
     def __init__(
@@ -70,12 +82,14 @@ class VersionedTables:
         *tables: Table,
         file_format: str = "parquet",
         grace: float = HOUR,
+        clean_up: bool = False,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
         self._tables = tables
         self._file_format = file_format
         self._grace = grace
+        self._clean_up = clean_up
         self._own_versions: list[Version] = []
         self._own_parts: dict[str, Location] = {}
 
@@ -85,9 +99,7 @@ class VersionedTables:
         if self._own_versions and not self._manifest(self._own_versions[-1].number + 1).exists():
             return self._own_versions[-1]
         names = (self.root / "versions").names()
-        if not names:
-            return None
-        return Version(**json.loads((self.root / "versions" / names[-1]).read_text()))
+        return self._version(names[-1]) if names else None
 
     def read(self, table: Table, version: Version | None = None) -> DataFrame:
         """The table as of a version, by default the latest. It is empty before the first."""
@@ -97,27 +109,36 @@ class VersionedTables:
 
     def scan(self, table: Table, version: Version | None) -> DataFrame:
         """The rows of all parts, not yet combined: enough to look up keys without a shuffle."""
-        if version is None:
-            return empty_table(self.spark, table.schema)
-        return self._load(table, list(version.parts), version.file_format)
+        return self._load(table, list(version.parts) if version else [])
+
+    def next_number(self) -> int:
+        """The number that the next version will have."""
+        version = self.latest()
+        return version.number + 1 if version else 0
 
     def new_part(self) -> str:
         """Name a fresh folder to write to. It stays invisible until it is published."""
-        place = (self.root / "parts").fresh("part")
+        place = (self.root / "parts").fresh(self._file_format)
         self._own_parts[place.name] = place
+        _made_here.add(place.name)
         return place.name
 
     def write(self, part: str, table: Table, rows: DataFrame) -> DataFrame:
         """Write one table of a part, with one row per key, and return a reader of those files."""
         columns = StructType.fromDDL(table.schema).names
+        options = {"ignoreNullFields": False}
+        if table.order and self._file_format == "parquet":
+            rows = rows.sortWithinPartitions(*table.order)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
         stored = rows.select(*columns).withColumnsRenamed(dict(table.stored_names))
         writer = stored.write.format(self._file_format).partitionBy(*table.partition_by)
-        writer.save((self._own_parts[part] / table.name).path, ignoreNullFields=False)
-        return self._load(table, [part], self._file_format)
+        writer.save((self._own_parts[part] / table.name).path, **options)
+        return self._load(table, [part])
 
     def abandon(self, part: str) -> None:
         """Remove a part of this writer that will not be published."""
         self._own_parts.pop(part).remove()
+        _made_here.discard(part)
 
     def publish(
         self, part: str, batch_id: int | None, *, replace: bool = False, notes: dict | None = None
@@ -125,13 +146,10 @@ class VersionedTables:
         """Make a written part visible, on top of the present content or in place of it."""
         previous = self.latest()
         earlier = {} if replace or previous is None else previous.parts
-        if earlier and previous.file_format != self._file_format:
-            raise ValueError(f"cannot add {self._file_format} parts to {previous.file_format} ones")
         version = Version(
             number=previous.number + 1 if previous else 0,
             batch_id=batch_id,
             parts=self._folded({**earlier, part: 0}),
-            file_format=self._file_format,
             published_at=time.time(),
             notes=notes or {},
         )
@@ -142,25 +160,46 @@ class VersionedTables:
         self._expire()
         return version
 
-    def superseded(self) -> list[Location]:
-        """The parts that the latest version does not use, such as those left by earlier runs.
+    def states_in_use(self) -> list[Version | None]:
+        """What readers may have seen within the grace period, newest first. None is no data."""
+        deadline, states = time.time() - self._grace, []
+        for name in reversed((self.root / "versions").names()):
+            states.append(self._version(name))
+            if states[-1].published_at <= deadline:
+                return states
+        return [*states, None]
+
+    def reclaimable(self) -> list[Location]:
+        """The parts that no reader within the grace period can need, such as those of earlier runs.
 
-        Whoever owns the folder can delete them while no writer and no older reader is running.
+        Whoever owns the folder can delete them while no writer is running.
         """
-        version, parts = self.latest(), self.root / "parts"
-        return [parts / name for name in parts.names() if not version or name not in version.parts]
+        in_use = {name for state in self.states_in_use() if state for name in state.parts}
+        names = set((self.root / "parts").names()) - in_use
+        ours = (name for name in sorted(names) if re.fullmatch(r"[a-z]+-[0-9a-f]{32}", name))
+        return [self.root / "parts" / name for name in ours]
+
+    def _version(self, name: str) -> Version:
+        return Version(**json.loads((self.root / "versions" / name).read_text()))
 
     def _manifest(self, number: int) -> Location:
         return self.root / "versions" / f"{number:012d}.json"
 
-    def _load(self, table: Table, parts: list[str], file_format: str) -> DataFrame:
+    def _load(self, table: Table, parts: list[str]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, table.schema)
         schema = StructType.fromDDL(table.schema)
         stored = [
             StructField(table.stored_names.get(each.name, each.name), each.dataType)
             for each in schema
         ]
-        paths = [(self.root / "parts" / part / table.name).path for part in parts]
-        rows = self.spark.read.schema(StructType(stored)).format(file_format).load(paths)
+        # Parts of one format make one scan, unless each has partition folders of its own.
+        scans: dict[tuple, list[str]] = {}
+        for part in parts:
+            key = part.partition("-")[0], part if table.partition_by else None
+            scans.setdefault(key, []).append((self.root / "parts" / part / table.name).path)
+        read = (self.spark.read.load(at, key[0], StructType(stored)) for key, at in scans.items())
+        rows = reduce(DataFrame.unionByName, read)
         return rows.select(*(each.name for each in stored)).toDF(*schema.names)
 
     def _folded(self, parts: dict[str, int]) -> dict[str, int]:
@@ -170,7 +209,9 @@ class VersionedTables:
             return parts
         folded = self.new_part()
         for table in self._tables:
-            self.write(folded, table, table.combine(self._load(table, due, self._file_format)))
+            rows = table.combine(self._load(table, due))
+            clustered = rows.repartitionByRange(*table.order) if table.order else rows
+            self.write(folded, table, clustered)
         rest = {name: generation for name, generation in parts.items() if generation > youngest}
         return self._folded({**rest, folded: youngest + 1})
 
@@ -182,11 +223,15 @@ class VersionedTables:
         in_use = {name for version in versions for name in version.parts}
         for name in self._own_parts.keys() - in_use:
             self.abandon(name)
+        for place in self.reclaimable() if self._clean_up else ():
+            if place.name in _made_here:
+                place.remove()
+                _made_here.remove(place.name)
 
 
-def publish_table(rows: DataFrame, root: str, table: Table) -> DataFrame:
+def publish_table(rows: DataFrame, root: str, table: Table, **options) -> DataFrame:
     """Publish the rows as the whole new content of a single table, and return them as stored."""
-    store = VersionedTables(rows.sparkSession, root, table)
+    store = VersionedTables(rows.sparkSession, root, table, **options)
     part = store.new_part()
     stored = store.write(part, table, rows)
     store.publish(part, batch_id=None, replace=True)

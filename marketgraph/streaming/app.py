@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketgraph.operators.events import parse_events
+from marketgraph.operators.view import VISIBLE_NODES
 from marketgraph.sources.folders import Location
 from marketgraph.sources.snapshots import EDGES, NODES
 from marketgraph.streaming.live_graph import LiveGraph
+from marketgraph.streaming.live_view import LiveDashboard
 from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, WITHOUT_PAUSE, Trigger
 from marketgraph.streaming.window_stats import LiveWindows
 
@@ -32,12 +34,31 @@ class Queries(list[StreamingQuery]):
 
 
 class Marketplace:
-    """All live outputs under one root. Starting again on the same root resumes."""
+    """All live outputs under one root. Starting again on the same root resumes.
 
-    def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        statistics_root = Location(spark, root) / "window_stats"
-        self.window_stats = LiveWindows(spark, statistics_root.path, **options)
-        self.graph = LiveGraph(spark, root, **options)
+    ``file_format`` is that of the graph and its view, ``parquet`` or ``json``. With ``top``, the
+    view of so many nodes is refreshed after every snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        file_format: str = "parquet",
+        top: int | None = None,
+        state_partitions: int | None = None,
+        **options,
+    ) -> None:
+        folder, published = Location(spark, root), {"file_format": file_format, **options}
+        self.window_stats = LiveWindows(
+            spark, (folder / "window_stats").path, state_partitions=state_partitions, **options
+        )
+        self.graph = LiveGraph(spark, root, **published)
+        self.view = LiveDashboard(
+            self.graph.store, (folder / "view").path, top or VISIBLE_NODES, **published
+        )
+        self._on_publish = self.view.refresh if top else lambda: None
 
     def start(
         self, lines: DataFrame, trigger: Trigger | None = None, *, console: bool = False
@@ -51,7 +72,8 @@ class Marketplace:
         events, queries = parse_events(lines), Queries()
         try:
             queries.append(self.window_stats.follow(events, trigger or WITHOUT_PAUSE))
-            queries.append(self.graph.follow(events, trigger or EVERY_FIVE_SECONDS))
+            paced = trigger or EVERY_FIVE_SECONDS
+            queries.append(self.graph.follow(events, paced, self._on_publish))
             if console:
                 queries.append(self.window_stats.show(events, trigger or WITHOUT_PAUSE))
         except Exception:
@@ -59,6 +81,12 @@ class Marketplace:
             raise
         return queries
 
+    def reclaimable(self) -> list[Location]:
+        """What earlier runs and compactions have left behind, and no reader can still need."""
+        statistics = self.window_stats.table.store
+        stores = statistics, self.graph.history, self.graph.store, self.view.store
+        return [place for store in stores for place in store.reclaimable()]
+
     def summary(self) -> DataFrame:
         """One row with the sizes of all outputs, to reconcile them with each other."""
         store, one = self.graph.store, F.lit(1)

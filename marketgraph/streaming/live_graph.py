@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketgraph.operators import view
 from marketgraph.sources.folders import Location
 from marketgraph.sources.history import History
-from marketgraph.sources.snapshots import EDGES, NODES, GraphStore, Snapshot
+from marketgraph.sources.snapshots import GraphStore
+from marketgraph.sources.versions import Version
 from marketgraph.streaming.sinks import EVERY_FIVE_SECONDS, Trigger, resumable
 
 log = logging.getLogger(__name__)
@@ -21,9 +21,9 @@ log = logging.getLogger(__name__)
 class HistoryWriter:
     """Appends a stream of events to ``<root>/history``, each batch exactly once."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, **options) -> None:
         self._root = Location(spark, root)
-        self.history = History(spark, (self._root / "history").path)
+        self.history = History(spark, (self._root / "history").path, **options)
 
     def follow(
         self,
@@ -45,7 +45,7 @@ class LiveGraph:
     """The history and, in ``<root>/graph``, a snapshot of its graph after every batch."""
 
     def __init__(self, spark: SparkSession, root: str, **options) -> None:
-        self._writer = HistoryWriter(spark, root)
+        self._writer = HistoryWriter(spark, root, **{**options, "file_format": "parquet"})
         self.history = self._writer.history
         self.store = GraphStore(spark, (Location(spark, root) / "graph").path, **options)
 
@@ -55,35 +55,26 @@ class LiveGraph:
         trigger: Trigger = EVERY_FIVE_SECONDS,
         on_publish: Callable[[], object] = lambda: None,
     ) -> StreamingQuery:
-        """Start or resume. ``on_publish`` runs after each snapshot, and again if it is replayed."""
+        """Start or resume. ``on_publish`` runs after each snapshot, and again if it is replayed.
+
+        A graph that has none of this history yet, such as one rebuilt from other events, receives
+        all of it with the next batch.
+        """
 
         def publish(stored: DataFrame, batch_id: int) -> None:
-            sizes = self.store.add_batch(stored, batch_id).notes
+            missing = self.history.read(batch_id) if self.store.streamed() is None else stored
+            sizes = self.store.add_batch(missing, batch_id).notes["sizes"]
             log.info("batch %d: %d nodes, %d edges", batch_id, sizes["nb_nodes"], sizes["nb_edges"])
             on_publish()
 
         return self._writer.follow(events, trigger, then=publish)
 
+    def rebuild(self) -> Version:
+        """While the stream is stopped, replace the graph by that of the whole history."""
+        last = self.history.last_batch()
+        return self.store.rebuild(self.history.read(last), streamed=last)
 
-class LiveView:
-    """The most connected nodes of a published graph and their edges, as a small snapshot."""
-
-    def __init__(self, source: GraphStore, root: str, k: int = view.VISIBLE_NODES) -> None:
-        self._source = source
-        self._k = k
-        self.store = GraphStore(source.spark, root)
-
-    def refresh(self) -> Snapshot | None:
-        """Catch up with the latest complete snapshot. None means that there is no data yet."""
-        latest, shown = self._source.latest(), self.store.latest()
-        if latest is None:
-            log.info("no graph has been published yet")
-            return None
-        if shown is None or shown.notes["source_version"] != latest.number:
-            part = self.store.new_part()
-            nodes, edges = (self._source.read(table, latest) for table in (NODES, EDGES))
-            visible = self.store.write(part, NODES, view.top_nodes(nodes, self._k))
-            self.store.write(part, EDGES, view.edges_among(edges, visible))
-            notes = {"source_version": latest.number}
-            self.store.publish(part, latest.batch_id, replace=True, notes=notes)
-        return self.store.snapshot()
+    def load(self, earlier: DataFrame, source: str) -> Version:
+        """While the stream is stopped, add the events of another history and rebuild the graph."""
+        self.history.load(earlier, source)
+        return self.rebuild()

@@ -10,14 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketgraph.functions.times import HOUR, slot_start
+from marketgraph.operators.pruning import near_values
 from marketgraph.operators.skew import lookup_join
 from marketgraph.schemas import EVENT_SCHEMA
 from marketgraph.sources.versions import Table, VersionedTables
 from marketgraph.streaming.sinks import WITHOUT_PAUSE, LiveTable, Trigger
 
-# A batch that touches more hours than this is compared with the whole table.
-_MAX_LISTED_HOURS = 2000
-
 
 def hourly_table(name: str, schema: str) -> Table:
     """An append-only table with an ``hour`` column, by which Parquet statistics can skip files."""
@@ -39,14 +37,7 @@ def stored_near(
     """The rows of an hourly table that lie in the batch's hours, give or take ``margin`` hours."""
     version = store.latest()
     stored = store.scan(table, version)
-    if version is None:
-        return stored
-    hour, reach = F.col("hour"), margin * HOUR
-    around = F.explode(F.sequence(hour - reach, hour + reach, F.lit(HOUR)))
-    hours = batch.select(around).distinct().take(_MAX_LISTED_HOURS + 1)
-    if len(hours) > _MAX_LISTED_HOURS:
-        return stored
-    return stored.where(hour.isin([start for (start,) in hours]))
+    return stored.where(near_values(batch, "hour", HOUR, margin * HOUR)) if version else stored
 
 
 def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:

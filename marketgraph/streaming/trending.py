@@ -1,11 +1,12 @@
 """The busiest products of every sliding window, kept current."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketgraph.functions.times import LIVE_WINDOWS, Sliding, slot_start
 from marketgraph.operators.ordering import top_per_group
+from marketgraph.operators.pruning import near_values
 from marketgraph.operators.skew import lookup_join
 from marketgraph.sources.versions import Table, VersionedTables
 from marketgraph.streaming.sinks import WITHOUT_PAUSE, Trigger, feed
@@ -55,16 +56,13 @@ class TrendingProducts:
         store, previous = self._store, self._store.latest()
         if (previous and previous.includes(batch_id)) or events.isEmpty():
             return
-        part, span = store.new_part(), Observation()
-        counts = (
-            events.groupBy(slot_start("event_time", self._windows.pane).alias("pane"), "product_id")
-            .agg(F.count("*").alias("nb_actions"))
-            .observe(span, F.min("pane").alias("first"), F.max("pane").alias("last"))
-        )
-        added = store.write(part, _COUNTS, counts)
-        size = self._windows.size
-        nearby = F.col("pane").between(span.get["first"] - size, span.get["last"] + size)
-        lists = self._lists(added.unionByName(store.scan(_COUNTS, previous).where(nearby)), added)
+        part, pane = store.new_part(), self._windows.pane
+        by_pane = events.groupBy(slot_start("event_time", pane).alias("pane"), "product_id")
+        counts = added = store.write(part, _COUNTS, by_pane.agg(F.count("*").alias("nb_actions")))
+        if previous:
+            nearby = near_values(added, "pane", pane, reach=self._windows.size - pane)
+            counts = added.unionByName(store.scan(_COUNTS, previous).where(nearby))
+        lists = self._lists(counts, added)
         store.write(part, _LISTS, lists.withColumn("batch_id", F.lit(batch_id).cast("long")))
         store.publish(part, batch_id)
 
@@ -75,13 +73,14 @@ class TrendingProducts:
     def _lists(self, counts: DataFrame, added: DataFrame) -> DataFrame:
         start = F.explode(self._windows.starts(F.col("pane"))).alias("start")
         changed = added.select("pane").distinct().select(start)
+        in_windows = counts.select(start, "product_id", "nb_actions")
         totals = (
-            counts.select(start, "product_id", "nb_actions")
+            lookup_join(in_windows, changed, ["start"], "left_semi")
             .groupBy("start", "product_id")
             .agg(F.sum("nb_actions").alias("nb_actions"))
         )
         busiest_first = [F.desc("nb_actions"), "product_id"]
         ranked = top_per_group(totals, ["start"], busiest_first, self._k, "product_rank")
-        return lookup_join(ranked, changed, ["start"], "left_semi").select(
+        return ranked.select(
             *self._windows.bounds(F.col("start")), "product_rank", "product_id", "nb_actions"
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketgraph.functions.hashing import distinct_sketch
-from marketgraph.functions.times import LATENESS_SECONDS, LIVE_WINDOWS, Sliding
+from marketgraph.functions.times import DAY, LATENESS_SECONDS, LIVE_WINDOWS, MICROS, Sliding
 from marketgraph.operators.skew import shuffle_partitions
 from marketgraph.operators.windows import action_totals
 from marketgraph.session import settings
@@ -18,13 +18,15 @@ from marketgraph.streaming.sinks import WITHOUT_PAUSE, LiveTable, Trigger
 
 _KEY = ("window_start", "window_end", "action_type")
 _KEY_SCHEMA = "window_start timestamp, window_end timestamp, action_type string"
+# Spark's first watermark is the epoch. Moved on by this much, no four-digit year lies before it.
+_HEAD_START = 2000 * 366 * DAY
 
 
 class Measures(NamedTuple):
     """What is kept per window and action, starting with ``nb_actions``.
 
     The state holds only the open windows, however busy the stream is. Every state partition costs
-    a commit per batch, so there are at most ``max_partitions``, also on a large cluster.
+    a commit per batch, so by default there are at most ``max_partitions``.
     """
 
     schema: str
@@ -49,6 +51,9 @@ class LiveWindows:
 
     A window closes when events from ``lateness`` seconds after its end have been seen. Its state
     is then dropped, its last totals stand, and later events count only in their open windows.
+
+    Set ``state_partitions`` before the first start if single batches will span very many windows
+    or actions, as a long backlog does.
     """
 
     def __init__(
@@ -58,22 +63,30 @@ class LiveWindows:
         measures: Measures = TOTALS,
         windows: Sliding = LIVE_WINDOWS,
         lateness: int = LATENESS_SECONDS,
+        state_partitions: int | None = None,
         **options,
     ) -> None:
-        stored = Table("windows", f"{_KEY_SCHEMA}, {measures.schema}", _latest_totals)
+        stored = self._stored_table(f"{_KEY_SCHEMA}, {measures.schema}")
         self.table = LiveTable(spark, root, stored, **options)
         self._measures = measures
         self._windows = windows
         self._lateness = lateness
+        self._state_partitions = state_partitions
 
     def changes(self, events: DataFrame) -> DataFrame:
         """The stream that gives, in update mode, the running totals that each batch changed."""
+        shift = _HEAD_START // self._windows.slide * self._windows.slide * MICROS
+
+        def moved(instant: str, micros: int) -> Column:
+            return F.timestamp_micros(F.unix_micros(instant) + micros)
+
         totals = (
-            events.withWatermark("event_time", f"{self._lateness} seconds")
+            events.withColumn("event_time", moved("event_time", shift))
+            .withWatermark("event_time", f"{self._lateness} seconds")
             .groupBy(self._windows.window("event_time"), "action_type")
             .agg(*self._measures.aggregates())
         )
-        bounds = (F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
+        bounds = (moved(f"window.{at}", -shift).alias(f"window_{at}") for at in ("start", "end"))
         return totals.select(*bounds, *totals.columns[1:])
 
     def follow(self, events: DataFrame, trigger: Trigger = WITHOUT_PAUSE) -> StreamingQuery:
@@ -92,16 +105,37 @@ class LiveWindows:
         """The latest row of every window and action."""
         return self.table.read()
 
+    def _stored_table(self, schema: str) -> Table:
+        return Table("windows", schema, _latest_totals)
+
     def _settings(self, events: DataFrame) -> AbstractContextManager:
         partitions = min(shuffle_partitions(events), self._measures.max_partitions)
         values = {
-            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.shuffle.partitions": str(self._state_partitions or partitions),
             # Windows close in the batch after their time has come, so one must run without data.
             "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         }
         return settings(events.sparkSession, values)
 
 
+class WindowLog(LiveWindows):
+    """A table with every row that the statistics emit, under the number of its delivery."""
+
+    def follow(
+        self, events: DataFrame, trigger: Trigger = WITHOUT_PAUSE, delivery_no: int = 1
+    ) -> StreamingQuery:
+        """Start or resume appending the running totals of the groups that each batch changes."""
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("delivery_no", F.lit(delivery_no))
+
+        with self._settings(events):
+            return self.table.follow(self.changes(events), numbered, trigger)
+
+    def _stored_table(self, schema: str) -> Table:
+        return Table("changes", f"delivery_no int, {schema}")
+
+
 def _latest_totals(rows: DataFrame) -> DataFrame:
     """Rows are running totals, so of a window's rows the one with most events is current."""
     measures = [name for name in rows.columns if name not in _KEY]

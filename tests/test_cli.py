@@ -1,14 +1,26 @@
 """The command line, from a stored history through the stream to the view."""
 
+import json
+import shutil
+
 import pytest
 
 from marketgraph import cli
 from marketgraph.cli import main
+from marketgraph.operators.graph import build_graph
 from marketgraph.plans import graph
 from marketgraph.sources.snapshots import GraphStore
 from marketgraph.streaming.app import Marketplace, Queries
 from tests.conftest import TIME_ZONE
-from tests.support import Inbox, assert_matches_sql, assert_rows, event
+from tests.support import (
+    FIVE_EVENTS,
+    Inbox,
+    assert_matches_sql,
+    assert_rows,
+    event,
+    history,
+    rows_of,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +42,61 @@ def test_an_exported_history_streams_into_the_same_graph(spark, awkward, tmp_pat
     assert spark.read.json(f"{tables}/counters").first().nb_edges == edges.count()
 
 
+def test_the_console_shows_changed_windows_in_full(spark, tmp_path):
+    Inbox(spark, tmp_path / "inbox").send(event(5), event(6, price=2.5))
+    console, printed = spark._jvm.scala.Console, spark._jvm.java.io.ByteArrayOutputStream()
+    redirect = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$").setOutDirect
+    screen = console.out()
+    redirect(spark._jvm.java.io.PrintStream(printed, True))
+    try:
+        main(["stream", f"{tmp_path}/live", f"path={tmp_path}/inbox", "--once", "--console"])
+    finally:
+        redirect(screen)
+    shown = printed.toString().splitlines()
+    rows = [[cell.strip() for cell in row.split("|")[1:-1]] for row in shown]
+    assert ["2024-01-01 00:00:00", "2024-01-01 00:00:30", "AIME", "2", "12.5"] in rows
+    assert sum("AIME" in row for row in rows) == 3
+
+
+def test_one_root_is_streamed_compacted_rebuilt_and_reported_on(spark, tmp_path, capsys):
+    inbox, root = Inbox(spark, tmp_path / "inbox"), str(tmp_path / "live")
+    stream = ["stream", root, f"path={tmp_path}/inbox", "--once", "--format", "json", "--top", "3"]
+    inbox.send(*FIVE_EVENTS[:3])
+    main(stream)
+    (file,) = tmp_path.glob("live/view/parts/*/counters/*.json")
+    assert json.loads(file.read_text())["nb_edges"] == 3
+    main(["compact", root])
+    main(["rebuild", root])
+    main(["leftovers", root])
+    assert capsys.readouterr().out == ""
+    spent = Marketplace(spark, root, grace=0).reclaimable()
+    assert sorted(place.name[:5] for place in spent) == ["batch", "json-"]
+    for place in spent:
+        shutil.rmtree(place.path)
+    inbox.send(*FIVE_EVENTS[3:])
+    main(stream)
+
+    app, whole = Marketplace(spark, root), build_graph(history(spark, FIVE_EVENTS))
+    for found, built in zip(app.graph.store.snapshot().graph, whole):
+        assert_rows(found, rows_of(built))
+    assert_rows(
+        app.view.drawing().selectExpr("kind", "coalesce(node_id, src || dst, string(nb_edges))"),
+        [("marker", name) for name in ("prod_1", "prod_2", "sel_2")]
+        + [("segment", "sel_2prod_1"), ("segment", "sel_2prod_2"), ("counters", "7")],
+    )
+    reports = ("compact_history", "nb_rows", 5), ("dashboard_counters", "nb_nodes", 6)
+    for job, column, total in reports:
+        main(["run", job, root, "--output", f"{tmp_path}/{job}"])
+        assert_rows(spark.read.parquet(f"{tmp_path}/{job}").select(column), [(total,)])
+
+
+def test_job_parameters_can_be_given(spark, awkward, tmp_path):
+    main(["run", "erase_inactive_users", awkward, "days=9999999", "--output", f"{tmp_path}/kept"])
+    assert spark.read.parquet(f"{tmp_path}/kept").where("lost_degree > 0").isEmpty()
+    with pytest.raises(SystemExit, match="takes no days"):
+        main(["run", "weighted_edges", awkward, "days=1"])
+
+
 def test_a_socket_is_read_through_the_spool(spark, tmp_path, monkeypatch):
     def drain(queries):
         for query in queries:

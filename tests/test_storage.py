@@ -8,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from marketgraph.operators.documents import summarise_documents
 from marketgraph.operators.graph import build_graph
+from marketgraph.operators.view import counters
 from marketgraph.schemas import EDGE_SCHEMA
 from marketgraph.sources import versions
 from marketgraph.sources.documents import read_document
@@ -60,7 +62,7 @@ def test_a_writer_never_removes_what_another_run_wrote(spark, tmp_path):
         add(store, batch_id, replace=True)
     assert_rows(store.read(TOTALS, inherited), [("a", 1), (None, 0)])
     assert_rows(store.read(TOTALS), [("a", 1), (None, 2)])
-    assert [place.name for place in store.superseded()] == list(inherited.parts)
+    assert [place.name for place in store.reclaimable()] == list(inherited.parts)
 
 
 def test_work_folders_lie_under_the_checkpoint_folder_and_can_be_freed(spark):
@@ -113,9 +115,9 @@ def test_a_graph_grown_in_batches_equals_one_built_at_once(spark, awkward, tmp_p
     store = GraphStore(spark, str(tmp_path))
     assert store.snapshot() is None
     for number in (0, 1, 1, 2, 3, 4):
-        sizes = store.add_batch(events.where(piece == number), 10 * number).notes
+        notes = store.add_batch(events.where(piece == number), 10 * number).notes
         whole = build_graph(events.where(piece <= number))
-        assert sizes == {"nb_nodes": whole.nodes.count(), "nb_edges": whole.edges.count()}
+        assert notes["sizes"] == counters(whole).first().asDict()
     for grown, built in zip(store.snapshot().graph, whole):
         assert_rows(grown, rows_of(built))
 
@@ -184,3 +186,11 @@ def test_a_document_may_lack_keys(spark, tmp_path):
     file.write_text("")
     assert snapshot.batch_id is None and snapshot.graph.edges.isEmpty()
     assert_rows(snapshot.graph.nodes, [("usr_1", None, None, None, 2)])
+
+
+def test_an_entry_that_is_no_object_spoils_no_other(spark):
+    # The flawed document is made up for the test.
+    nodes, edges = [1, {"id": "b", "type": "user"}], [{"source": "b", "target": "b"}, []]
+    text = json.dumps({"nodes": nodes, "edges": edges})
+    found = summarise_documents(table(spark, [(1, text)], "snapshot_id bigint, doc_text string"))
+    assert_rows(found, [(1, True, None, 1, 0, 0, 2, 1, 1)])

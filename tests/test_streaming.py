@@ -5,14 +5,16 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketgraph.operators import pruning
 from marketgraph.sources import versions
 from marketgraph.sources.lines import spool_lines
 from marketgraph.sources.snapshots import EDGES
 from marketgraph.sources.versions import VersionedTables
-from marketgraph.streaming import offers, repeats, sessions
+from marketgraph.streaming import offers, repeats, sessions, trending
 from marketgraph.streaming.app import Marketplace
 from marketgraph.streaming.conversions import Conversions
-from marketgraph.streaming.live_graph import LiveGraph, LiveView
+from marketgraph.streaming.live_graph import LiveGraph
+from marketgraph.streaming.live_view import LiveView
 from marketgraph.streaming.recent_graph import RecentGraph
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable
 from marketgraph.streaming.trending import TrendingProducts
@@ -74,6 +76,8 @@ def test_the_application_runs_on_a_timer_by_default(spark, inbox, root):
         for query in queries:
             query.processAllAvailable()
         assert all(query.isActive for query in queries)
+        triggers = [query._jsq.streamingQuery().trigger() for query in queries]
+        assert [trigger.intervalMs() for trigger in triggers] == [0, 5000]
     finally:
         queries.stop()
     assert_rows(app.summary(), [(1, 3, 3, 3, 2, 2)])
@@ -121,6 +125,17 @@ def test_batches_emit_only_changed_windows_and_closed_ones_hold_no_state(spark,
     assert_rows(stats.read(), expected)
 
 
+def test_events_before_1970_count_and_close_their_windows(spark, inbox, root):
+    stats, long_ago = LiveWindows(spark, root, state_partitions=3), -100 * 365 * DAY
+    for seconds in ([long_ago, long_ago + 100], [long_ago + 1, 5]):
+        inbox.send(*map(event, seconds))
+        query = stats.follow(inbox.events(), UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+    starts = [second - back for second in (long_ago, long_ago + 100, 0) for back in (0, 10, 20)]
+    assert_rows(stats.read(), [(at(start), at(start + 30), "AIME", 1, 10.0) for start in starts])
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+
+
 def test_statistics_survive_a_crash(spark, inbox, root, crash):
     def start():
         return LiveWindows(spark, root).follow(inbox.events(), UNTIL_CAUGHT_UP)
@@ -184,13 +199,29 @@ def test_output_without_its_checkpoint_is_refused(spark, inbox, root):
 
 
 def test_an_overtaken_product_leaves_the_list(spark, inbox, root):
-    trending = TrendingProducts(spark, root, k=1)
+    lists = TrendingProducts(spark, root, k=1)
     inbox.send(event(5, product="early"), event(5, product="early"), event(15, product="rising"))
     inbox.send(event(25, product="rising"), event(25, product="rising"))
-    trending.follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
+    lists.follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
     leaders = dict.fromkeys([-20, -10], ("early", 2))
     leaders |= {0: ("rising", 3), 10: ("rising", 3), 20: ("rising", 2)}
-    assert_rows(trending.read(), [(at(s), at(s + 30), 1, *first) for s, first in leaders.items()])
+    assert_rows(lists.read(), [(at(s), at(s + 30), 1, *first) for s, first in leaders.items()])
+
+
+def test_a_very_late_event_reranks_only_its_own_windows(spark, inbox, root, monkeypatch):
+    lists, ranked, rank = TrendingProducts(spark, root), [], trending.top_per_group
+
+    def watched(totals, *args):
+        ranked.append(sorted(row.start - at(0).timestamp() for row in totals.collect()))
+        return rank(totals, *args)
+
+    monkeypatch.setattr(trending, "top_per_group", watched)
+    inbox.send(*map(event, range(0, 7200, 10)))
+    inbox.send(event(105), event(7205))
+    lists.follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
+    assert ranked[1] == [80, 90, 100, 7180, 7190, 7200]
+    busier = lists.read().where("nb_actions = 4").select("window_start")
+    assert_rows(busier, [(at(80),), (at(90),), (at(100),)])
 
 
 def test_a_delayed_event_joins_two_visits(spark, inbox, root):
@@ -214,9 +245,19 @@ def test_expired_days_leave_the_stored_state(spark, inbox, root):
     assert_rows(on_disk, [(at(DAY),), (at(2 * DAY),)])
 
 
+@pytest.mark.parametrize("grace, kept", [(0, [40]), (3600, [0, 20, 40])])
+def test_cleaning_up_frees_expired_days_across_restarts(spark, inbox, root, grace, kept):
+    for day in (0, 20, 40):
+        inbox.send(event(day * DAY, seller=None))
+        recent = RecentGraph(spark, root, grace=grace, clean_up=True)
+        recent.follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
+    on_disk = spark.read.parquet(f"{root}/parts/*/daily_edges").select("last_seen")
+    assert_rows(on_disk, [(at(day * DAY),) for day in kept])
+
+
 @pytest.mark.parametrize("listed_hours", [1, 100])
 def test_repeats_are_removed_across_restarts(spark, inbox, root, monkeypatch, listed_hours):
-    monkeypatch.setattr(repeats, "_MAX_LISTED_HOURS", listed_hours)
+    monkeypatch.setattr(pruning, "MAX_SLOTS", listed_hours)
     monkeypatch.setattr(versions, "PARTS_PER_FOLD", 2)
     for seconds in ([0, 0, 9 * DAY], [9 * DAY, 0, 1, None], [1], [None]):
         inbox.send(*(event(second, seller=None) for second in seconds))
