@@ -3,6 +3,9 @@
 Texts are laid down in blocks of a few megabytes. A block tells the shards how many of its texts
 hold each shingle, and the shards answer for the shingles that two texts or more hold. A shingle
 that a third of the corpus has thus reaches its shard once per block, not once per text.
+
+With too many shards, those messages would shrink to a shingle each. They then go through relays,
+which add up the counts of many blocks for a wide range of shingles, and ask in turn.
 """
 
 import math
@@ -21,6 +24,10 @@ from marketgraph.operators.skew import shuffle_partitions
 
 _SEPARATORS = arrays.WHITESPACE + string.punctuation.encode()
 _TEXT_BYTES_PER_SHARD = 8 << 20
+# No block or relay cuts its counts into more messages than this.
+MAX_MESSAGES = 2048
+_ASKED = "shard int, asker bigint, counts binary"
+_ANSWERED = "asker bigint, counts binary"
 _TEXTS = pa.schema({"text": pa.string()})
 _COUNTS = pa.schema({"shingle": pa.uint64(), "texts": pa.int64()})
 _VECTOR = "text_id bigint, shingles binary, weights binary, total double, commonness double"
@@ -57,22 +64,18 @@ class ShingledCorpus:
         ``commonness`` is highest for the text that its near copies were made from.
         """
         words, texts = self._words, self._texts
-        shards = max(
-            shuffle_partitions(self._blocks), math.ceil(self._size / _TEXT_BYTES_PER_SHARD)
-        )
+        tasks = max(shuffle_partitions(self._blocks), math.ceil(self._size / _TEXT_BYTES_PER_SHARD))
+        hops = max(1, math.ceil(math.log(tasks, MAX_MESSAGES)))
+        fan = math.ceil(tasks ** (1 / hops))
         blocks = self._blocks.select("block", "texts")
-        counts = blocks.mapInArrow(
-            partial(_count, words=words, shards=shards), "shard int, block bigint, counts binary"
-        )
-        answers = self._workspace.save(
-            documents.by_number(counts, "shard").applyInArrow(_sum, "block bigint, counts binary")
-        )
+        counts = blocks.mapInArrow(partial(_count, words=words, shards=fan), _ASKED)
+        answers = self._workspace.save(_frequencies(counts, fan, fan, hops))
 
         def weigh(block: pa.Table, answered: pa.Table) -> pa.Table:
             shared = arrays.unpack(answered["counts"], _COUNTS)
             return _weigh(block, shared, words, texts, least_shared)
 
-        together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        together = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
         return together.applyInArrow(weigh, _VECTOR)
 
 
@@ -118,36 +121,67 @@ def _shingles(packed: pa.Scalar, length: int) -> tuple[np.ndarray, np.ndarray, n
     return shingle[order[edges[pairs >> 32]]], pairs & 0xFFFFFFFF, occurrences
 
 
+def _frequencies(asked: DataFrame, shards: int, fan: int, hops: int) -> DataFrame:
+    """Tell each asker how many texts in all hold those of its shingles that are shared."""
+    relays = fan ** (hops - 1)
+    task = F.col("shard") * relays + F.pmod(F.xxhash64("asker"), F.lit(relays))
+    gathered = documents.by_number(asked.withColumn("task", task.cast("int")), "task")
+    if hops == 1:
+        return gathered.applyInArrow(lambda rows: _answer(rows, _summed(rows)), _ANSWERED)
+    passed_on = gathered.applyInArrow(
+        lambda rows: _ask(_summed(rows), rows["task"][0].as_py(), shards * fan), _ASKED
+    )
+    totals = _frequencies(passed_on, shards * fan, fan, hops - 1)
+    relayed = documents.by_number(totals.withColumn("task", F.col("asker").cast("int")), "task")
+    return gathered.cogroup(relayed).applyInArrow(
+        lambda rows, known: _answer(rows, arrays.unpack(known["counts"], _COUNTS)), _ANSWERED
+    )
+
+
 def _count(batches: Iterator[pa.RecordBatch], words: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, texts in zip(batch["block"], batch["texts"]):
+        for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
             shingle = _shingles(texts, words)[0]
             edges = arrays.stretches(shingle)
-            distinct = shingle[edges[:-1]]
-            shard, counts = arrays.pack_by(
-                ((distinct >> 32) * shards >> 32).astype(np.int32),
-                pa.record_batch([distinct, np.diff(edges)], schema=_COUNTS),
-            )
-            yield pa.record_batch(
-                {"shard": shard, "block": pa.repeat(block, len(shard)), "counts": counts}
-            )
+            counts = pa.table([shingle[edges[:-1]], np.diff(edges)], schema=_COUNTS)
+            yield from _ask(counts, block, shards).to_batches()
+
+
+def _ask(counts: pa.Table, asker: int, shards: int) -> pa.Table:
+    """Cut counts that are sorted by shingle into one message for each range of shingles."""
+    shingle, texts = (column.to_numpy() for column in counts.columns)
+    shard = ((shingle >> 32) * shards >> 32).astype(np.int32)
+    shard, packed = arrays.pack_by(shard, pa.record_batch([shingle, texts], schema=_COUNTS))
+    return pa.table({"shard": shard, "asker": np.full(len(shard), asker), "counts": packed})
+
+
+def _summed(asked: pa.Table) -> pa.Table:
+    counts = arrays.unpack(asked["counts"], _COUNTS)
+    shingle, number = np.unique(counts["shingle"].to_numpy(), return_inverse=True)
+    texts = np.bincount(number, counts["texts"].to_numpy()).astype(np.int64)
+    return pa.table([shingle, texts], schema=_COUNTS)
 
 
-def _sum(shard: pa.Table) -> pa.Table:
-    counts = arrays.unpack(shard["counts"], _COUNTS)
-    block = np.repeat(shard["block"].to_numpy(), [len(sent) for sent in counts["texts"].chunks])
-    shingle = counts["shingle"].to_numpy()
-    number = np.unique(shingle, return_inverse=True)[1]
-    holders = np.bincount(number, counts["texts"].to_numpy()).astype(np.int64)[number]
+def _holders(shingle: np.ndarray, totals: pa.Table) -> np.ndarray:
+    """How many texts hold each shingle. One that is not listed has only its own."""
+    shared = totals.filter(pc.greater(totals["texts"], 1))
+    known = pc.index_in(shingle, shared["shingle"].combine_chunks())
+    return shared["texts"].combine_chunks().take(known).fill_null(1).to_numpy()
+
+
+def _answer(asked: pa.Table, totals: pa.Table) -> pa.Table:
+    sent = arrays.unpack(asked["counts"], _COUNTS)["shingle"]
+    asker = np.repeat(asked["asker"].to_numpy(), [len(message) for message in sent.chunks])
+    shingle = sent.to_numpy()
+    holders = _holders(shingle, totals)
     shared = holders > 1
     answers = pa.record_batch([shingle[shared], holders[shared]], schema=_COUNTS)
-    return pa.table(list(arrays.pack_by(block[shared], answers)), ["block", "counts"])
+    return pa.table(list(arrays.pack_by(asker[shared], answers)), ["asker", "counts"])
 
 
 def _weigh(block: pa.Table, shared: pa.Table, words: int, texts: int, least: float) -> pa.Table:
     shingle, owner, occurrences = _shingles(block["texts"][0], words)
-    known = pc.index_in(shingle, shared["shingle"].combine_chunks())
-    holders = shared["texts"].combine_chunks().take(known).fill_null(1).to_numpy()
+    holders = _holders(shingle, shared)
     weight = tf_idf(occurrences, holders, texts)
     total = np.bincount(owner, weight).astype(float)
     eligible = (total > 0) & (np.bincount(owner, weight * (holders > 1)) >= (least - 1e-9) * total)

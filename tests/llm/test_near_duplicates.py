@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marketgraph.llm import jobs
+from marketgraph.llm import jobs, shingles
 from marketgraph.llm.near_duplicates import (
     MinHash,
     WeightedSampler,
@@ -58,8 +58,9 @@ def test_the_job_equals_comparing_all_pairs(spark, small):
     assert max(assert_classes(jobs.near_duplicate_classes(spark, small), rows).values()) > 1
 
 
-@pytest.mark.parametrize("part_shingles", [500_000, 2_000])
-def test_no_link_is_lost_in_a_large_group_or_along_a_chain(spark, part_shingles):
+@pytest.mark.parametrize("part_shingles, messages", [(500_000, 2048), (2_000, 2)])
+def test_no_link_is_lost_in_a_group_or_along_a_chain(spark, monkeypatch, part_shingles, messages):
+    monkeypatch.setattr(shingles, "MAX_MESSAGES", messages)
     base = prose(1, 300)
     texts = [base, *(edited(base, n, 1 + n % 9) for n in range(70))]
     # These are near each other, but too far from the text that leads their buckets.
