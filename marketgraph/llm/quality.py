@@ -40,11 +40,11 @@ def classify(
     held_out = F.pmod(documents.doc_key()["text_hash"], F.lit(method.held_out_every)) == 0
     models = kneser_ney.train(docs.where(~held_out), trusted_ids, method.order)
     scores = kneser_ney.perplexities(docs, models).select("*", "doc_key.*")
-    reference = scores.where(F.pmod("text_hash", F.lit(method.held_out_every)) == 0)
+    unseen = scores.where(F.pmod("text_hash", F.lit(method.held_out_every)) == 0)
     # Rounding bounds the number of distinct values that the exact quantile has to hold.
     quantile = F.percentile(F.round(F.log("perplexity"), 3), method.quantile)
     thresholds = (
-        lookup_join(reference, trusted_ids.select(documents.doc_id()), ["doc_id"], "left_semi")
+        lookup_join(unseen, trusted_ids.select(documents.doc_id()), ["doc_id"], "left_semi")
         .where(F.col("n_bytes") > 0)
         .groupBy("lang")
         .agg((F.exp(quantile) * method.tolerance).alias("threshold"))

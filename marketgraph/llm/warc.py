@@ -107,7 +107,9 @@ def write_archive(
         .join(revisits, "record_id", "left")
         .mapInArrow(partial(_members, date=date, segment_bytes=segment_bytes), "member binary")
     )
-    members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write
+    bounded = writer.option("maxRecordsPerFile", _FILE_BYTES // max(segment_bytes, 1024))
+    bounded.text(folder, compression="none", lineSep="\0")
     workspace.discard(index, revisits)
 
 
