@@ -85,7 +85,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each find, in code points.
 
     The pattern matches come first and always stay, even where two kinds overlap. The tagger adds
-    finds of seven characters or more that touch none of them, with ``likely_`` before their kind.
+    those of its plausible finds that touch none of them, with ``likely_`` before their kind.
     Within a kind, spans are ordered by start. Null and empty texts have none, and texts of any
     length are read whole. Every row is returned, repeated ones too, and an empty table gives none.
     """
@@ -119,10 +119,16 @@ def _reconcile(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]
     return matched + [
         Span(f"likely_{kind}", start, end)
         for kind, start, end in sorted(tagged)
-        if end - start >= _SHORTEST_TAGGED and not any(taken[start:end])
+        if _is_plausible(kind, text[start:end]) and not any(taken[start:end])
     ]
 
 
+def _is_plausible(kind: str, value: str) -> bool:
+    """An ordinary word is no address, number or key. Other kinds, such as names, may be one."""
+    is_word = value.isalpha() and value[1:].islower()
+    return kind not in FORMATS or (len(value) >= _SHORTEST_TAGGED and not is_word)
+
+
 def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
