@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.times import utc_date
 from marketgraph.schemas import EVENT_SCHEMA, HISTORY_SCHEMA
-from marketgraph.sources.empty import empty_table
 from marketgraph.sources.folders import Location
 from marketgraph.sources.pieces import Intake
 from marketgraph.sources.versions import Table, Version, VersionedTables, publish_table
@@ -64,9 +63,13 @@ class History:
         rows = self.archive.scan(DAILY_HISTORY, version).drop("event_date")
         if not self._root.has_content():
             return rows
-        batches = self._spark.read.schema(HISTORY_SCHEMA).parquet(self._root.path)
-        recent = batches.where(F.col("batch_id") > _compacted(version))
-        return rows.union(recent if through is None else recent.where(recent.batch_id <= through))
+        return rows.union(self._batches(_compacted(version), through))
+
+    def since(self, after: int, through: int) -> DataFrame:
+        """The events of the stream's batches in this range, none of which may be compacted yet."""
+        if _compacted(self.archive.latest()) > after:
+            raise ValueError(f"batches after {after} are compacted already; rebuild the graph")
+        return self._batches(after, through)
 
     def load(self, earlier: DataFrame, source: str) -> None:
         """Add the events of another history. Those that this ``source`` gave before count once."""
@@ -79,8 +82,7 @@ class History:
         """Copy the batches since the last compaction to the archive, and read them from there."""
         version, last = self.archive.latest(), self.last_batch()
         if last > _compacted(version):
-            batches = self._spark.read.schema(HISTORY_SCHEMA).parquet(self._root.path)
-            due = batches.where(F.col("batch_id").between(_compacted(version) + 1, last))
+            due = self._batches(_compacted(version), last)
             self._archive(due, last, version.notes["loaded"] if version else {})
 
     def reclaimable(self) -> list[Location]:
@@ -89,6 +91,11 @@ class History:
         spent = [place for number, place in self._folders().items() if number <= compacted]
         return spent + self.archive.reclaimable()
 
+    def _batches(self, after: int, through: int | None) -> DataFrame:
+        stored = self._spark.read.schema(HISTORY_SCHEMA).parquet(self._root.path)
+        later = stored.where(F.col("batch_id") > after)
+        return later if through is None else later.where(F.col("batch_id") <= through)
+
     def _folders(self) -> dict[int, Location]:
         return {int(name.partition("=")[2]): self._root / name for name in self._root.names()}
 

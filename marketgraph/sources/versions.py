@@ -223,8 +223,10 @@ class VersionedTables:
         in_use = {name for version in versions for name in version.parts}
         for name in self._own_parts.keys() - in_use:
             self.abandon(name)
-        for place in self.reclaimable() if self._clean_up else ():
-            if place.name in _made_here:
+        stored = (self.root / "parts").names() if self._clean_up else ()
+        inherited = _made_here.intersection(stored) - in_use
+        for place in self.reclaimable() if inherited else ():
+            if place.name in inherited:
                 place.remove()
                 _made_here.remove(place.name)
 

@@ -57,12 +57,16 @@ class LiveGraph:
     ) -> StreamingQuery:
         """Start or resume. ``on_publish`` runs after each snapshot, and again if it is replayed.
 
-        A graph that has none of this history yet, such as one rebuilt from other events, receives
-        all of it with the next batch.
+        A graph that is behind this history, such as one rebuilt from other events, receives all
+        that it lacks with the next batch.
         """
 
         def publish(stored: DataFrame, batch_id: int) -> None:
-            missing = self.history.read(batch_id) if self.store.streamed() is None else stored
+            missing, streamed = stored, self.store.streamed()
+            if streamed is None:
+                missing = self.history.read(batch_id)
+            elif streamed < batch_id - 1:
+                missing = self.history.since(streamed, batch_id)
             sizes = self.store.add_batch(missing, batch_id).notes["sizes"]
             log.info("batch %d: %d nodes, %d edges", batch_id, sizes["nb_nodes"], sizes["nb_edges"])
             on_publish()

@@ -16,7 +16,7 @@ from marketgraph.sources.replay import replay
 from marketgraph.sources.snapshots import EDGES, NODES, GraphStore
 from marketgraph.sources.tables import read_table, table_location
 from marketgraph.sources.versions import VersionedTables
-from marketgraph.streaming.live_graph import LiveGraph
+from marketgraph.streaming.live_graph import HistoryWriter, LiveGraph
 from marketgraph.streaming.live_view import LiveView
 from marketgraph.streaming.sinks import UNTIL_CAUGHT_UP
 from tests.support import (
@@ -79,6 +79,14 @@ def test_rebuilding_from_the_applications_own_events_counts_them_once(spark, tmp
     assert_graph_of(spark, root, FIVE_EVENTS)
 
 
+def test_the_graph_catches_up_with_batches_that_only_the_history_took(spark, tmp_path):
+    inbox, root = Inbox(spark, tmp_path / "inbox"), str(tmp_path / "live")
+    for writer, row in zip((LiveGraph, HistoryWriter, LiveGraph), FIVE_EVENTS[2:]):
+        inbox.send(row)
+        writer(spark, root).follow(inbox.events(), UNTIL_CAUGHT_UP).awaitTermination()
+    assert_graph_of(spark, root, FIVE_EVENTS[2:])
+
+
 def test_a_batch_replayed_after_compaction_and_rebuild_counts_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "PARTS_PER_FOLD", 3)
     inbox, root = Inbox(spark, tmp_path / "inbox"), str(tmp_path / "live")
