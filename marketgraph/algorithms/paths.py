@@ -27,7 +27,7 @@ def ego_network(edges: DataFrame, centre: str | None, radius: int = 2) -> DataFr
     complete = edges.where(has_both_ends())
     arcs, centre_id = edge_ends(complete), F.lit(centre).cast("string")
     start = edges.sparkSession.range(1, numPartitions=1).select(
-        centre_id.alias("node_id"), F.lit(0).alias("source")
+        F.posexplode(F.array(centre_id)).alias("source", "node_id")
     )
     distances = _breadth_first(arcs, start, scratch, radius).select("node_id", "hops")
     inside = complete.select(centre_id.alias("centre_id"), "*")

@@ -9,4 +9,5 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(0).select(*nulls).limit(0)
+    # Over an empty range the limit would be dropped as needless, and with it that knowledge.
+    return spark.range(1).select(*nulls).limit(0)
