@@ -10,15 +10,33 @@ from marketgraph.sources.scratch import Scratch
 
 
 def components(graph: Graph) -> DataFrame:
-    """Every id of the graph with the first id and the size of its connected component.
+    """Every id of the graph with the first id and the size of its connected component."""
+    scratch = Scratch(graph.edges.sparkSession, "components")
+    owners = connected_groups(graph.edges, scratch)
+    named = owners.groupBy("group", "depth").agg(
+        F.min("node_id").alias("first_id"), F.count("*").alias("size")
+    )
+    ids = graph.nodes.select("node_id").dropna().union(edge_ends(graph.edges).select("node_id"))
+    return scratch.finish(
+        ids.distinct()
+        .join(lookup_join(owners, named, ["group", "depth"]), "node_id", "left")
+        .select(
+            "node_id",
+            F.coalesce("first_id", "node_id").alias("component_id"),
+            F.coalesce("size", F.lit(1)).alias("component_size"),
+        )
+    )
+
+
+def connected_groups(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each linked ``node_id`` with a ``group`` and ``depth`` that together name its component.
 
     The graph is contracted until no link is left: each node merges into its lowest neighbour,
     under a fresh random numbering each time (Bögeholz et al., "In-database connected component
     analysis", 2020). That takes logarithmically many passes even on a long chain, and each pass
     works on a smaller graph. The first numbering puts hubs lowest, as they absorb the most.
     """
-    scratch = Scratch(graph.edges.sparkSession, "components")
-    network = build_network(graph.edges, scratch, F.desc("degree"), F.xxhash64("node_id"))
+    network = build_network(edges, scratch, F.desc("degree"), F.xxhash64("node_id"))
     links, remaining = scratch.save_counting(network.links.select("src", "dst"))
     merges = [network.nodes.select("node_id", "node")]
     while remaining:
@@ -40,20 +58,7 @@ def components(graph: Graph) -> DataFrame:
             F.coalesce("group", "into").alias("group"),
             F.coalesce("depth", F.lit(depth)).alias("depth"),
         )
-    owners = scratch.save(owners.withColumnRenamed("member", "node_id"))
-    named = owners.groupBy("group", "depth").agg(
-        F.min("node_id").alias("first_id"), F.count("*").alias("size")
-    )
-    ids = graph.nodes.select("node_id").dropna().union(edge_ends(graph.edges).select("node_id"))
-    return scratch.finish(
-        ids.distinct()
-        .join(lookup_join(owners, named, ["group", "depth"]), "node_id", "left")
-        .select(
-            "node_id",
-            F.coalesce("first_id", "node_id").alias("component_id"),
-            F.coalesce("size", F.lit(1)).alias("component_size"),
-        )
-    )
+    return scratch.save(owners.withColumnRenamed("member", "node_id"))
 
 
 def k_core(edges: DataFrame, k: int = 3) -> DataFrame:
