@@ -63,6 +63,8 @@ def chunks(
     for batch in batches:
         for rows in portions(np.diff(raw_bytes(batch[column])[1]), limit):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

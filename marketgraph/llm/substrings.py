@@ -23,11 +23,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +96,10 @@ def find_repeats(docs: DataFrame, min_words: int, group_bytes: int) -> DataFrame
     )
     heavy = np.sort(heaviest.toArrow()["prefix"].to_numpy().view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast(heavy)
-    deal = partial(_deal_leaves, min_words=min_words, heavy=shared, groups=groups)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            yield _deal_leaves(chunk, min_words, shared.value, groups)
 
     def deep_leaves(group: pa.Table) -> pa.Table:
         return _maximal_repeats(arrays.unpack(group["leaves"], _LEAF), min_words)
@@ -159,41 +162,42 @@ def _elect(phrases: np.ndarray, common: np.ndarray, choices: int) -> np.ndarray:
 
 
 def _deal_leaves(
-    batches: Iterator[pa.RecordBatch], min_words: int, heavy: Broadcast, groups: int
-) -> Iterator[pa.RecordBatch]:
+    chunk: pa.RecordBatch, min_words: int, heavy: np.ndarray, groups: int
+) -> pa.RecordBatch:
     """Send the suffix at each anchor, with its words, to the group of its shortest light prefix."""
-    is_heavy = partial(arrays.look_up, heavy.value, np.ones(len(heavy.value), bool), default=False)
+    is_heavy = partial(arrays.look_up, heavy, np.ones(len(heavy), bool), default=False)
     anchor_words = _anchor_words(min_words)
-    for chunk in arrays.chunks(batches):
-        data, offsets = arrays.raw_bytes(chunk["text"])
-        words = arrays.find_words(data, offsets)
-        prefixes = arrays.phrase_hashes(arrays.hash_words(data, words), min_words)
-        heads = prefixes[anchor_words]
-        windows = np.flatnonzero(words.remaining() >= min_words)
-        elected = _elect(heads, is_heavy(heads), min_words - anchor_words + 1)[windows]
-        edges = arrays.stretches(elected)
-        anchor, first, last = elected[edges[:-1]], windows[edges[:-1]], windows[edges[1:] - 1]
-        owner = np.searchsorted(words.bounds, first, "right") - 1
-
-        subtree = chunk["doc_key"].field("doc_id").fill_null(0).to_numpy().view(np.uint64)[owner]
-        known = np.ones(len(anchor), bool)
-        for hashes in prefixes.values():
-            light = known & ~is_heavy(hashes[anchor])
-            subtree[light], known[light] = hashes[anchor[light]], False
-
-        raw, starts = data.tobytes(), words.starts[first]
-        ends = np.where(known, starts, words.ends[last + min_words - 1])
-        columns = [
-            chunk["doc_key"].take(owner),
-            first - words.bounds[owner],
-            anchor - first,
-            heads[anchor].astype(np.uint32),
-            [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
-        ]
-        group = (arrays.mix(subtree) % groups).astype(np.int32)
-        order = np.lexsort((heads[anchor], group))
-        packed = arrays.pack_by(group[order], pa.record_batch(columns, schema=_LEAF).take(order))
-        yield pa.record_batch(list(packed), ["group", "leaves"])
+    data, offsets = arrays.raw_bytes(chunk["text"])
+    words = arrays.find_words(data, offsets)
+    prefixes = arrays.phrase_hashes(arrays.hash_words(data, words), min_words)
+    heads = prefixes[anchor_words]
+    windows = np.flatnonzero(words.remaining() >= min_words)
+    elected = _elect(heads, is_heavy(heads), min_words - anchor_words + 1)[windows]
+    edges = arrays.stretches(elected)
+    anchor, first, last = elected[edges[:-1]], windows[edges[:-1]], windows[edges[1:] - 1]
+    owner = np.searchsorted(words.bounds, first, "right") - 1
+
+    subtree = chunk["doc_key"].field("doc_id").fill_null(0).to_numpy().view(np.uint64)[owner]
+    known = np.ones(len(anchor), bool)
+    for hashes in prefixes.values():
+        light = known & ~is_heavy(hashes[anchor])
+        subtree[light], known[light] = hashes[anchor[light]], False
+    group = (arrays.mix(subtree) % groups).astype(np.int32)
+
+    raw, starts = data.tobytes(), words.starts[first]
+    spans = np.column_stack([starts, np.where(known, starts, words.ends[last + min_words - 1])])
+    numbers = first - words.bounds[owner], anchor - first, heads[anchor].astype(np.uint32)
+
+    def message(leaves: np.ndarray) -> bytes:
+        keys = chunk["doc_key"].take(owner[leaves])
+        texts = [raw[start:end] for start, end in spans[leaves].tolist()]
+        columns = [keys, *(each[leaves] for each in numbers), texts]
+        return arrays.pack(pa.record_batch(columns, schema=_LEAF))
+
+    order = np.lexsort((heads[anchor], group))
+    cuts = arrays.stretches(group[order])
+    messages = pa.array([message(order[start:end]) for start, end in pairwise(cuts)], pa.binary())
+    return pa.record_batch({"group": group[order[cuts[:-1]]], "leaves": messages})
 
 
 def _maximal_repeats(leaves: pa.Table, min_words: int) -> pa.Table:
