@@ -19,7 +19,7 @@ from marketgraph.operators.graph import degrees
 from marketgraph.operators.skew import lookup_join
 from marketgraph.sources.scratch import Scratch
 
-TOLERANCE = 0.001
+TOLERANCE = 0.0001
 
 
 def segment_hierarchy(edges: DataFrame, tolerance: float = TOLERANCE, seed: int = 0) -> DataFrame:
