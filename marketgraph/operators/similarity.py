@@ -169,9 +169,9 @@ def similar_users(pairs: DataFrame, threshold: float = 0.7, min_products: int =
 def _with_bands(items: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """The rare items with a null ``band``, but those of crowded products once per user's band."""
     rare = items.where(F.col("popularity") <= F.col("larger_limit"))
-    crowded, count = scratch.save_counting(
-        rare.groupBy("product_id").count().where(F.col("count") > CROWD)
-    )
+    is_sought = F.bool_or(F.col("popularity") <= F.col("smaller_limit"))
+    seekers = rare.groupBy("product_id").agg(F.when(is_sought, F.count("*")).alias("count"))
+    crowded, count = scratch.save_counting(seekers.where(F.col("count") > CROWD))
     if not count:
         return rare.withColumn("band", F.lit(None).cast("bigint"))
     misses_band = max(1 - threshold**_BAND_HASHES, _MISSED_AT_THRESHOLD)
