@@ -130,6 +130,9 @@ class VersionedTables:
         if table.order and self._file_format == "parquet":
             rows = rows.sortWithinPartitions(*table.order)
             options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+            # A dictionary of keys would have to be read whole for any one page.
+            for name in table.order:
+                options[f"parquet.enable.dictionary#{table.stored_names.get(name, name)}"] = False
         stored = rows.select(*columns).withColumnsRenamed(dict(table.stored_names))
         writer = stored.write.format(self._file_format).partitionBy(*table.partition_by)
         writer.save((self._own_parts[part] / table.name).path, **options)
