@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.structure import components
+from marketgraph.algorithms.structure import connected_groups
 from marketgraph.llm import arrays, documents
 from marketgraph.llm.shingles import ShingledCorpus
-from marketgraph.operators.graph import Graph
 from marketgraph.operators.skew import lookup_join, shuffle_partitions
 
 # A text counts as this many shingles more than it has, which also bounds the texts of a part.
@@ -60,11 +59,11 @@ def duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame
     corpus = ShingledCorpus(distinct, method.shingle_words, workspace)
     vectors = workspace.save(corpus.vectors(method.threshold))
     links = _links(vectors, method, workspace).withColumn("weight", F.lit(1))
-    classes = components(Graph(links.select(F.col("src").alias("node_id")).limit(0), links))
+    own_or_linked = F.struct(F.coalesce("group", "text_id").alias("number"), "depth")
     class_of_text = (
         corpus.numbering()
-        .join(classes, F.col("text_id") == F.col("node_id"), "left")
-        .select("digest", F.coalesce("component_id", "text_id").alias("group"))
+        .join(connected_groups(links, workspace), F.col("text_id") == F.col("node_id"), "left")
+        .select("digest", own_or_linked.alias("group"))
     )
     rows = docs.select(documents.doc_key(), digest).distinct()
     members = workspace.save(lookup_join(rows, class_of_text, ["digest"]).drop("digest"))
