@@ -170,7 +170,7 @@ def test_sampled_betweenness_is_close_to_exact_on_the_sample_graph(spark, medium
     edges = read_table(spark, medium, "graph_edges")
     exact, found = brandes(edges.collect()), betweenness(edges).collect()
     pairs = (len(exact) - 1) * (len(exact) - 2) / 2
-    assert max(abs(row.path_share - exact[row.node_id] / pairs) for row in found) < 2 * TARGET_ERROR
+    assert max(abs(row.path_share - exact[row.node_id] / pairs) for row in found) < TARGET_ERROR
     highest = {row.node_id for row in sorted(found, key=lambda row: -row.betweenness)[:80]}
     assert len(highest & set(sorted(exact, key=exact.get)[-80:])) >= 70
 
