@@ -74,7 +74,8 @@ def train_tagger(
     chance = F.xxhash64(documents.doc_key())
     room = F.greatest(F.length(documents.text()) - _PASSAGE_CHARS, F.lit(1))
     passage = F.substring(documents.text(), (F.pmod(chance, room) + 1).cast("int"), _PASSAGE_CHARS)
-    chosen = docs.select(chance.alias("chance"), passage).orderBy("chance").limit(sample).collect()
+    excerpts = docs.select(chance.alias("chance"), passage)
+    chosen = documents.hash_sample(excerpts, F.col("chance"), sample).collect()
     passages = [text for _, text in chosen if not pattern_spans(text)]
     examples = [*made_up_examples(passages, 16 * steps), *labelled]
     kinds = dict.fromkeys([*FORMATS, *(span.kind for _, spans in labelled for span in spans)])
