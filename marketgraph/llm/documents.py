@@ -47,7 +47,8 @@ def doc_key() -> Column:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """Each ``doc_key`` beside the whole ``row``, whose names can then clash with nothing."""
-    return docs.select(doc_key(), F.struct("*").alias("row"))
+    # With the type of a stored key, a join needs no cast and its partitioning can be used again.
+    return docs.select(doc_key().cast(KEY_TYPE).alias("doc_key"), F.struct("*").alias("row"))
 
 
 def by_number(rows: DataFrame, number: str) -> GroupedData:
