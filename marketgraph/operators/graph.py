@@ -30,9 +30,17 @@ def has_both_ends() -> Column:
     return F.col("src").isNotNull() & F.col("dst").isNotNull()
 
 
+def raw_ties(events: DataFrame, *keep: Column | str) -> DataFrame:
+    """Both edges of every event, even if they lack an end, with the role bit of their source."""
+    user_edge = ("user_id", "product_id", "action_type", F.lit(ROLE_BITS[USER]))
+    seller_edge = ("seller_id", "product_id", F.lit(OFFER), F.lit(ROLE_BITS[SELLER]))
+    both = F.stack(F.lit(2), *user_edge, *seller_edge)
+    return events.select(both.alias(*EDGE_KEY, "src_roles"), *keep)
+
+
 def raw_edges(events: DataFrame, *keep: Column | str) -> DataFrame:
     """The user edge and the seller edge of every event, repeats included, from a single scan."""
-    return _ties(events, *keep).where(has_both_ends()).drop("src_roles")
+    return raw_ties(events, *keep).where(has_both_ends()).drop("src_roles")
 
 
 def raw_vertices(events: DataFrame, *keep: Column | str) -> DataFrame:
@@ -100,7 +108,7 @@ def collapse_ties(events: DataFrame) -> DataFrame:
     every vertex. Nodes and edges then both follow without another look at the events.
     """
     return (
-        _ties(events)
+        raw_ties(events)
         .groupBy(*EDGE_KEY)
         .agg(F.count("*").alias("weight"), F.bit_or("src_roles").alias("src_roles"))
     )
@@ -140,10 +148,3 @@ def build_graph(events: DataFrame) -> Graph:
 def degree_centrality(events: DataFrame) -> DataFrame:
     """The nodes of the events' graph with their degrees: one scan and two shuffles."""
     return build_graph(events).nodes
-
-
-def _ties(events: DataFrame, *keep: Column | str) -> DataFrame:
-    user_edge = ("user_id", "product_id", "action_type", F.lit(ROLE_BITS[USER]))
-    seller_edge = ("seller_id", "product_id", F.lit(OFFER), F.lit(ROLE_BITS[SELLER]))
-    both = F.stack(F.lit(2), *user_edge, *seller_edge)
-    return events.select(both.alias(*EDGE_KEY, "src_roles"), *keep)

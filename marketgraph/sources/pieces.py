@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 GRAPH_COLUMNS = ("user_id", "product_id", "seller_id", "action_type")
 
 
-def checksum(*columns: str, where: Column | None = None) -> Column:
-    """An aggregate that adds up over any split of the rows, and is 0 only if there are none."""
+def checksum(*columns: str, times: Column | None = None) -> Column:
+    """An aggregate that adds up over any split of the rows, and is 0 only if there are none.
+
+    Each row counts so many ``times``, by default once.
+    """
     values = (part for name in columns for part in (F.col(name), F.isnull(name)))
     term = (F.shiftrightunsigned(F.xxhash64(*values), 8) + 1).cast("decimal(28, 0)")
-    return F.zeroifnull(F.sum(term if where is None else F.when(where, term)))
+    return F.zeroifnull(F.sum(term if times is None else term * times))
 
 
 class Intake(NamedTuple):
@@ -32,7 +35,7 @@ class Intake(NamedTuple):
         columns, batch = (*GRAPH_COLUMNS, "batch_id"), F.col("batch_id")
         is_new = F.lit(True) if self.last_batch is None else batch > self.last_batch
         last, whole, new = history.agg(
-            F.max(batch), checksum(*columns), checksum(*columns, where=is_new)
+            F.max(batch), checksum(*columns), checksum(*columns, times=is_new.cast("int"))
         ).first()
         known, whole, new = {0, self.total, *self.deliveries}, int(whole), int(new)
         if whole - new not in known:

@@ -58,7 +58,7 @@ class GraphStore(VersionedTables):
     - ``streamed``: the graph holds the application's own history through this batch of its stream.
       None means that it holds none of it. The ``batch_id`` is only a label, since the batches of
       another history have nothing to do with those of the stream.
-    - ``checksum``: of all its events.
+    - ``checksum``: of the ties of all its events.
     - ``base``: the number of the last version that replaced everything.
     """
 
@@ -88,8 +88,9 @@ class GraphStore(VersionedTables):
         then adds. If its batch ids overlap the stream's, that would be a guess, and is an error.
         """
         if streamed is None and (present := self.streamed()) is not None:
-            events, overlaps = history.agg(
-                checksum(*GRAPH_COLUMNS), F.bool_or(F.col("batch_id").between(0, present))
+            ties = graph.raw_ties(history, "batch_id")
+            events, overlaps = ties.agg(
+                checksum(*schemas.EDGE_KEY), F.bool_or(F.col("batch_id").between(0, present))
             ).first()
             if int(events) == self.latest().notes["checksum"]:
                 streamed = present
@@ -116,15 +117,19 @@ class GraphStore(VersionedTables):
     def _add(self, events: DataFrame, streamed: int | None, onto: Version | None) -> Version:
         before = onto.notes if onto else {"sizes": {}, "checksum": 0, "base": self.next_number()}
         part, seen, growth = self.new_part(), Observation(), Observation()
-        watched = events.select(*GRAPH_COLUMNS, "batch_id").observe(
-            seen, F.max("batch_id").alias("last"), checksum(*GRAPH_COLUMNS).alias("checksum")
-        )
+        # Tasks before a shuffle may run twice. That leaves a maximum right, but not a sum.
+        last = F.max("batch_id").alias("last")
+        watched = events.select(*GRAPH_COLUMNS, "batch_id").observe(seen, last)
         stored = Graph(self.scan(NODES, onto), self.scan(EDGES, onto))
         with temporary_work():
-            ties, count = Scratch(self.spark, "ties").save_counting(graph.collapse_ties(watched))
+            ties, added = Scratch(self.spark, "ties").save_measuring(
+                graph.collapse_ties(watched),
+                ties=F.count("*"),
+                checksum=checksum(*schemas.EDGE_KEY, times=F.col("weight")),
+            )
             self.write(part, EDGES, graph.graph_of_ties(ties).edges)
             if onto:
-                stored = merging.near_ties(stored, ties, count, before["sizes"]["nb_edges"])
+                stored = merging.near_ties(stored, ties, added["ties"], before["sizes"]["nb_edges"])
             new_type = F.when(F.col("is_new"), F.col("node_type"))
             nodes = merging.changed_nodes(stored, ties).observe(
                 growth,
@@ -133,14 +138,14 @@ class GraphStore(VersionedTables):
                 F.sum("new_edges").alias("nb_edges"),
             )
             self.write(part, NODES, nodes)
-        added = seen.get if count else {"last": None, "checksum": 0}
+        batch_id = seen.get["last"] if added["ties"] else None
         notes = {
             "sizes": {key: before["sizes"].get(key, 0) + (n or 0) for key, n in growth.get.items()},
             "streamed": streamed,
             "checksum": before["checksum"] + int(added["checksum"]),
             "base": before["base"],
         }
-        return self.publish(part, added["last"], replace=onto is None, notes=notes)
+        return self.publish(part, batch_id, replace=onto is None, notes=notes)
 
 
 def upsert_edges(root: str, initial: DataFrame, history: DataFrame, source: str) -> DataFrame:

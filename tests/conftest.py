@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from marketgraph.session import session_builder
 from tests.awkward import awkward_tables
-from tests.support import assert_no_slow_operator, plan_of, write_tables
+from tests.support import assert_no_slow_operator, assert_observed_once, plan_of, write_tables
 
 # Far from UTC, with a half-hour offset and summer time, so that any reliance on the zone shows.
 TIME_ZONE = "America/St_Johns"
@@ -58,6 +58,7 @@ def written_plans(monkeypatch) -> list[str]:
     def record(writer, rows) -> None:
         plans.append(plan_of(rows))
         assert_no_slow_operator(plans[-1])
+        assert_observed_once(plans[-1])
         make_writer(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record)

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -108,6 +109,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_observed_once(plan: str) -> None:
+    """Tasks before a shuffle run again when an executor is lost, so no total may be taken there."""
+    before_a_shuffle = plan.partition("Exchange")[2]
+    assert not re.search(r"CollectMetrics.*\b(sum|count)\(", before_a_shuffle), plan
+
+
 def assert_no_slow_operator(plan: str) -> None:
     """The plan holds no cross join and no Python."""
     assert [name for name in SLOW_OPERATORS if name in plan] == []
