@@ -6,9 +6,7 @@ Spark alone, so they can be in any store that it knows.
 """
 
 import base64
-import gzip
 import hashlib
-import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketgraph.llm import arrays, documents
+from marketgraph.llm.warc_files import stored_records
 from marketgraph.operators.skew import lookup_join
 
 _FILE_BYTES = 64 << 20
@@ -121,8 +120,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``segments``, ``problem`` and ``file``. A revisit has no payload, and the digest that it states.
 
     Nothing damaged raises or vanishes. A record whose segments, length, framing or digest do not
-    check out has a ``problem`` and no payload, and a file that breaks off gives one more such row.
-    A segment that comes twice counts once. A task holds one compressed file and one record.
+    check out has a ``problem`` and no payload. Each unreadable stretch of a file gives one more
+    such row, and the records after it are still read, unless the file is compressed as a whole. A
+    segment that comes twice counts once. A task holds one compressed file and one record.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     whole = files.mapInArrow(_whole_records, from_arrow_schema(_RECORD))
@@ -210,29 +210,7 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict, byte
     """The file, fields and block of each stored record. Where a file breaks, there is no block."""
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            raw = io.BytesIO(content.as_py())
-            is_gzip = raw.getvalue().startswith(b"\x1f\x8b")
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=raw), 512) if is_gzip else raw
-            try:
-                yield from ((path, *_parse(line, stream)) for line in stream if line.strip())
-            except (OSError, EOFError, ValueError, zlib.error):
-                yield path, {}, None
-
-
-def _parse(version: bytes, stream: io.BufferedIOBase) -> tuple[dict, bytes]:
-    fields, name = {}, None
-    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
-        if name and line[0] in " \t":
-            fields[name] = f"{fields[name]} {line.strip()}".strip()
-        else:
-            name, _, value = line.partition(":")
-            fields[name := name.lower()] = value.strip()
-    length = int(fields.get("content-length", ""))
-    if not version.startswith(b"WARC/") or not 0 <= length < 2**31:
-        raise ValueError("not a WARC record")
-    if len(block := stream.read(length)) < length:
-        raise EOFError("the block is cut off")
-    return fields, block
+            yield from ((path, *record) for record in stored_records(content.as_py()))
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Iterator[pa.RecordBatch]:
@@ -251,26 +229,35 @@ def _is_segment(fields: dict) -> bool:
     return "warc-segment-number" in fields or "warc-segment-origin-id" in fields
 
 
+def _origin(fields: dict) -> str | None:
+    """The id of the record that a segment belongs to. Whole records have none."""
+    if not _is_segment(fields):
+        return None
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+
+
 def _whole_records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        _record(file, fields, block, 1, "damaged file" if block is None else None)
-        for file, fields, block in _stored(files)
-        if not _is_segment(fields)
-    )
+    """All that has nothing to be joined with, segments without any id included."""
+
+    def alone(file: str, fields: dict, block: bytes | None) -> dict:
+        problem = "missing segments" if _is_segment(fields) else None
+        return _record(file, fields, block, 1, "damaged file" if block is None else problem)
+
+    rows = (alone(*stored) for stored in _stored(files) if not _origin(stored[1]))
     return _batches(rows, _RECORD, "payload")
 
 
 def _segments(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         {
-            "origin": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
+            "origin": origin,
             "number": _number(fields.get("warc-segment-number")),
             "fields": fields,
             "block": block,
             "file": file,
         }
         for file, fields, block in _stored(files)
-        if _is_segment(fields)
+        if (origin := _origin(fields))
     )
     return _batches(rows, _SEGMENT, "block")
 

@@ -4,16 +4,19 @@ import base64
 import gzip
 import hashlib
 import zlib
+from functools import partial
 
 import pytest
 
 from marketgraph.llm import jobs, warc
+from marketgraph.llm.warc_files import stored_records
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_rows, table
 
 SCHEMA = "page_id bigint, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 BLOCK = CHUNKED + b"4;note=1\r\nWiki\r\nA\r\npedia \r\nin\r\n0\r\nExpires: never\r\n\r\n"
+PACKINGS = [bytes, gzip.compress, partial(gzip.compress, compresslevel=0)]
 
 
 def digest(payload: bytes) -> str:
@@ -74,7 +77,7 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     a, b, c, total = BLOCK[:52], BLOCK[52:70], BLOCK[70:], len(BLOCK)
     plain = [stored("whole", c, 3, total), stored("whole", b, 2), stored("gap", c, 3, total)]
     plain += [stored("short", c, 2, total), stored("orphan", b, 2)]
-    plain += [stored("split", b + c, 2, total)]
+    plain += [stored("split", b + c, 2, total), stored(None, a, 1), stored(None, b + c, 2, total)]
     packed = [stored(name, a, 1) for name in ("whole", "gap", "short", "endless", "split")]
     packed += [stored("whole", b, 2), stored("split", c + b, 2, total), stored("cut", a + b)]
     packed += [stored("forged", BLOCK, **{"WARC-Payload-Digest": f"sha1:{digest(b'')}"})]
@@ -88,6 +91,7 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
             ("whole", "Wikipedia \r\nin", None),
             ("unframed", "4\r\nas is", None),
             *((name, None, "missing segments") for name in ("gap", "orphan", "endless")),
+            *[(None, None, "missing segments")] * 2,
             ("short", None, "wrong total length"),
             ("split", None, "conflicting segments"),
             ("cut", None, "broken chunks"),
@@ -97,6 +101,40 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     )
 
 
+def names_in(content: bytes) -> list[str | None]:
+    return [fields.get("warc-record-id") for fields, _ in stored_records(content)]
+
+
+@pytest.mark.parametrize("pack", PACKINGS)
+@pytest.mark.parametrize("place", range(3))
+def test_any_flipped_byte_costs_at_most_its_own_record(pack, place):
+    records = [pack(stored(name, BLOCK)) for name in "abc"]
+    others = [name for name in "abc" if name != "abc"[place]]
+    for at in range(len(records[place])):
+        broken = bytearray(records[place])
+        broken[at] ^= 0xFF
+        found = names_in(b"".join([*records[:place], broken, *records[place + 1 :]]))
+        assert [name for name in found if name in others] == others and len(found) > 2
+
+
+@pytest.mark.parametrize("pack", PACKINGS)
+@pytest.mark.parametrize("length", [3, len(BLOCK) + 30, 10**6, -1, "many"])
+def test_a_wrong_length_does_not_swallow_later_records(pack, length):
+    wrong = stored("wrong", BLOCK, **{"Content-Length": length})
+    records = [stored("a", BLOCK), wrong, wrong, stored("b", BLOCK), wrong, stored("c", BLOCK)]
+    assert names_in(b"".join(map(pack, records))) == ["a", None, "b", None, "c"]
+
+
+@pytest.mark.parametrize("member_bytes", [1000, 10**9])
+def test_gzip_members_need_not_follow_the_records(member_bytes):
+    blocks = [b"", prose(1, 20_000).encode(), BLOCK]
+    plain = b"".join(stored("any", block) for block in blocks)
+    cuts = range(0, len(plain), member_bytes)
+    padded = b"".join(gzip.compress(plain[at : at + member_bytes]) + bytes(3) for at in cuts)
+    assert [block for _, block in stored_records(padded)] == blocks
+    assert names_in(padded[:-8])[-1] is None and names_in(b"") == []
+
+
 @pytest.mark.parametrize("body", [b"", b"2\r\nab\r\n", b"3\r\nab\r\n0\r\n\r\n", b"-1\r\n\r\n0\r\n"])
 def test_broken_framing_gives_no_payload(body):
     assert warc.unchunk(body) is None
