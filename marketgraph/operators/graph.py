@@ -114,6 +114,12 @@ def collapse_ties(events: DataFrame) -> DataFrame:
     )
 
 
+def tie_vertices(ties: DataFrame) -> DataFrame:
+    """The vertices at the ends of the ties, repeats included."""
+    roles = F.when(F.col("incoming"), ROLE_BITS[PRODUCT]).otherwise(F.col("src_roles"))
+    return edge_ends(ties, "src_roles").select("node_id", each_role(roles))
+
+
 def tally_ids(ties: DataFrame, counts: Column) -> DataFrame:
     """Per id: its ``roles``, and its degrees over the ties for which ``counts`` holds."""
     counted, zero = counts.cast("int"), F.lit(0)

@@ -9,14 +9,14 @@ from marketgraph.operators.skew import lookup_join
 from marketgraph.schemas import EDGE_KEY, NODE_KEY
 
 
-def merge_edges(stored_edges: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the events' occurrences to the stored weights, and say how each edge changed.
+def merge_edges(stored_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """Add the weights of new edges, which may repeat, to the stored ones, and say how each changed.
 
     A union and one aggregation stand in for a full outer join: a single shuffle, with hot edges
     combined before it.
     """
     stored = stored_edges.where(graph.has_both_ends()).withColumnRenamed("weight", "stored")
-    added = graph.raw_edges(events, F.lit(1).alias("added"))
+    added = new_edges.withColumnRenamed("weight", "added")
     before, more = F.sum("stored"), F.sum("added")
     change = F.when(before.isNull(), "inserted").when(more.isNull(), "unchanged")
     return (
@@ -29,15 +29,15 @@ def merge_edges(stored_edges: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def merge_nodes(stored_nodes: DataFrame, events: DataFrame, merged_edges: DataFrame) -> DataFrame:
-    """The stored and the new nodes, flagged ``is_new``, with degrees counted afresh.
+def merge_nodes(stored_nodes: DataFrame, ties: DataFrame, merged_edges: DataFrame) -> DataFrame:
+    """The stored nodes and those of the ties, flagged ``is_new``, with degrees counted afresh.
 
     Degrees cannot simply be added, because an edge on both sides counts once.
     """
     stored = stored_nodes.where(F.col("node_id").isNotNull())
     vertices = (
         stored.select(*NODE_KEY, F.lit(False).alias("is_new"))
-        .unionByName(graph.raw_vertices(events, F.lit(True).alias("is_new")))
+        .unionByName(graph.tie_vertices(ties).withColumn("is_new", F.lit(True)))
         .groupBy(*NODE_KEY)
         .agg(F.bool_and("is_new").alias("is_new"))
     )

@@ -160,20 +160,27 @@ def upsert_edges(root: str, initial: DataFrame, history: DataFrame, source: str)
     if pending := _unmerged(previous, history, source):
         (events, merged), part = pending, store.new_part()
         stored = store.read(EDGES, previous) if previous else initial
-        store.write(part, MERGED_EDGES, merging.merge_edges(stored, events))
+        occurrences = graph.raw_edges(events, F.lit(1).alias("weight"))
+        store.write(part, MERGED_EDGES, merging.merge_edges(stored, occurrences))
         store.publish(part, merged[source].last_batch, replace=True, notes={"merged": merged})
     return store.read(MERGED_EDGES)
 
 
 def upsert_graph(root: str, initial: Graph, history: DataFrame, source: str) -> Graph:
-    """Like :func:`upsert_edges`, for nodes and edges together as one snapshot."""
+    """Like :func:`upsert_edges`, for nodes and edges together as one snapshot.
+
+    Once they are told from the earlier ones, the new events are read a single time for both tables.
+    """
     store = GraphStore(history.sparkSession, root)
     previous = store.latest()
     if pending := _unmerged(previous, history, source):
         (events, merged), part = pending, store.new_part()
         stored = store.snapshot().graph if previous else initial
-        edges = store.write(part, MERGED_EDGES, merging.merge_edges(stored.edges, events))
-        store.write(part, MERGED_NODES, merging.merge_nodes(stored.nodes, events, edges))
+        with temporary_work():
+            ties = Scratch(store.spark, "ties").save(graph.collapse_ties(events))
+            edges = merging.merge_edges(stored.edges, graph.graph_of_ties(ties).edges)
+            edges = store.write(part, MERGED_EDGES, edges)
+            store.write(part, MERGED_NODES, merging.merge_nodes(stored.nodes, ties, edges))
         store.publish(part, merged[source].last_batch, replace=True, notes={"merged": merged})
     return Graph(store.read(MERGED_NODES), store.read(MERGED_EDGES))
 

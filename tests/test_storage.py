@@ -134,6 +134,12 @@ def test_merging_in_pieces_or_twice_equals_merging_once(spark, awkward, tmp_path
     assert_rows(published.graph.edges, rows_of(edges.drop("change_type")))
 
 
+def test_merged_nodes_and_edges_share_one_scan(spark, awkward, tmp_path, written_plans):
+    stored, events = read_graph(spark, awkward), read_table(spark, awkward, "event_history")
+    upsert_graph(str(tmp_path), stored, events, "all")
+    assert sum(plan.count("FileScan parquet [user_id") for plan in written_plans) == 1
+
+
 def test_a_history_that_has_grown_adds_only_its_new_batches(spark, tmp_path):
     initial = table(spark, [("usr_1", "prod_1", "AIME", 10)], EDGE_SCHEMA)
     for batches, weight in (([], 10), ([0], 11), ([0, 5, 5], 13), ([0, 5, 5], 13)):
