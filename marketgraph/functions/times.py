@@ -11,30 +11,32 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
-_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
-_OFFSET = r"Z|[+-]\d\d(:?\d\d)?"
 _BASIC_FORMAT = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
+_TO_THE_MINUTE = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_TO_THE_SECOND = rf"{_TO_THE_MINUTE}:\d\d(?:\.\d+)?"
+_WITH_OFFSET = rf"{_TO_THE_SECOND}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+# In this order, these replacements spell out every other form with seconds and an offset.
+_COMPLETIONS = (
+    (rf"{_BASIC_FORMAT}(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (_BASIC_FORMAT, "$1-$2-$3T$4:$5"),
+    (",", "."),
+    (rf"{_TO_THE_MINUTE}(?=[Z+-]|\z)", "$0:00"),
+    (rf"{_TO_THE_SECOND}\z", "$0Z"),
+)
 
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time. No offset means UTC; anything unreadable gives null.
 
-    The basic format, without dashes and colons, and a decimal comma are read too.
+    The basic format, without dashes and colons, and a decimal comma are read too. A bare cast would
+    also accept "2025" or "12:30", and would read zoneless times as local.
     """
-    with_seconds = F.regexp_replace(text, rf"{_BASIC_FORMAT}(\d\d)", "$1-$2-$3T$4:$5:$6")
-    extended = F.regexp_replace(with_seconds, _BASIC_FORMAT, "$1-$2-$3T$4:$5")
-    return F.coalesce(_parse_extended(text), _parse_extended(F.translate(extended, ",", ".")))
-
-
-def _parse_extended(text: Column) -> Column:
-    """A bare cast would also accept "2025" or "12:30", and would read zoneless times as local."""
-    with_offset = F.when(text.rlike(rf"^{_LOCAL_TIME}({_OFFSET})\z"), text).when(
-        text.rlike(rf"^{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    with_seconds = F.when(F.substring(text, 17, 1) == ":", with_offset).otherwise(
-        F.overlay(with_offset, F.lit(":00"), 17, 0)
-    )
-    return with_seconds.try_cast("timestamp")
+    # Each step is used once. Copies of the chain would make the generated code too long to compile.
+    completed = text
+    for pattern, replacement in _COMPLETIONS:
+        completed = F.regexp_replace(completed, pattern, replacement)
+    if_complete = F.get(F.regexp_extract_all(completed, F.lit(_WITH_OFFSET), 0), 0)
+    return F.when(text.rlike(_WITH_OFFSET), text).otherwise(if_complete).try_cast("timestamp")
 
 
 def round_down(number: Column, step: int) -> Column:

@@ -3,11 +3,12 @@
 import json
 import math
 import random
+import re
 from datetime import UTC, datetime
 
 import pytest
 
-from marketgraph.operators.events import encode_events, check_lines, parse_events
+from marketgraph.operators.events import check_lines, encode_events, parse_events
 from marketgraph.plans.ingest import export_event_lines
 from marketgraph.schemas import WIRE_FIELDS
 from marketgraph.sources.quarantine import publish_checked
@@ -119,3 +120,10 @@ def test_times_survive_the_hour_that_the_local_clock_repeats(spark):
     instants = [datetime(2024, 11, 3, hour, 45, tzinfo=UTC) for hour in range(2, 7)]
     events = history(spark, [event(event_time=instant) for instant in instants])
     assert_rows(parse_events(encode_events(events)).select("event_time"), zip(instants))
+
+
+@pytest.mark.parametrize("decode", [parse_events, check_lines])
+def test_decoding_is_short_enough_for_the_jvm_to_compile(spark, small, capsys, decode):
+    decode(read_table(spark, small, "event_lines")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
