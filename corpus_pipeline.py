@@ -5,13 +5,17 @@ All but the last return the columns that they were given, with ``n_chars`` follo
 and empty texts go in the first stage, and repeated rows in the second. An empty table stays empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.llm import documents, jobs, near_duplicates, packing, pii, quality, substrings
+from marketgraph.session import session_builder
+from marketgraph.sources.folders import Location
 from marketgraph.sources.scratch import temporary_work
+from marketgraph.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +63,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table in ``output``, under the name of the stage.
+
+    A table appears whole or not at all, so a run that broke off resumes with the first one missing.
+    One that was made from an input of another place or size is an error, and is never replaced.
+    """
+    folder, source = Location(spark, output), Location(spark, table_path(sf_dir, "documents"))
+    for name, stage in STAGES:
+        target, origin = folder / name, f"{source.qualified()} ({source.size()} bytes)"
+        if not target.exists():
+            draft = folder.fresh("_draft")
+            with temporary_work():
+                stage(spark, spark.read.parquet(source.path), sf_dir).write.parquet(draft.path)
+            (draft / "_origin").write_text(origin)
+            draft.move_to(target)
+        elif not (target / "_origin").exists() or (target / "_origin").read_text() != origin:
+            raise ValueError(f"{target.path} was not made from {origin}; choose another output")
+        source = target
+    return spark.read.parquet(source.path)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="folder for the table of each stage; reuse it to resume")
+    arguments = parser.parse_args(argv)
+    run_into(session_builder("corpus-pipeline").getOrCreate(), arguments.tables, arguments.output)
+
+
 def _rewrite(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Change the texts while the other columns ride along in a struct, safe from any clash."""
     others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
@@ -66,3 +100,7 @@ def _rewrite(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataF
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     columns = [new.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
     return changed.select(*columns)
+
+
+if __name__ == "__main__":
+    main()
