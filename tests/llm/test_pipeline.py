@@ -1,12 +1,13 @@
 """The stages one after another, on sample documents with made-up cases among them."""
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marketgraph.llm import jobs
-from tests.llm.support import with_clashes
-from tests.support import table
+from tests.llm.support import corpus, with_clashes
+from tests.support import assert_rows, table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -65,6 +66,29 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small, tmp_pa
         assert packed == b"".join(number.to_bytes(4, "little") for number in ids)
 
 
+def test_a_broken_run_resumes_with_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    tables, output, started = str(tmp_path), f"{tmp_path}/output", []
+    corpus(spark, [(1, "x")]).write.parquet(f"{tables}/documents.parquet")
+
+    def appending(letter):
+        def stage(session, docs, folder):
+            started.append(letter)
+            ending = F.raise_error("broken off") if started == ["a", "b"] else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return letter, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    with pytest.raises(Exception, match="broken off"):
+        corpus_pipeline.run_into(spark, tables, output)
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run_into(spark, tables, output).select("text"), [("xabc",)])
+    assert started == ["a", "b", "b", "c"]
+    corpus(spark, [(2, "y")]).write.parquet(f"{tables}/documents.parquet", "append")
+    with pytest.raises(ValueError, match="was not made from"):
+        corpus_pipeline.run_into(spark, tables, output)
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     labels = table(spark, [], "doc_id bigint, quality int, toxic int")
