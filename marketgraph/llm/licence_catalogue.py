@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 # From the most to the least restrictive.
 TERMS = ("reserved", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
+# A notice need not say "license", as in "Released under MIT", but then it says "under".
+_CUES = ("licen", "under", "right", "permi", "warrant", "liab", "distribut", "domain")
 
 
 class Rule(NamedTuple):
@@ -20,13 +22,14 @@ class Rule(NamedTuple):
 class Catalogue:
     """Known sentences by id, and rules in order of precedence.
 
-    A sentence is a pattern over lower-case words with single spaces between them, and must hold one
-    of the ``cues``. A rule uses up the sentences that it matches.
+    A sentence is a pattern over lower-case words with single spaces between them. Every wording
+    that it accepts must hold one of the ``cues``, as text without any is not matched. A rule uses
+    up the sentences that it matches.
     """
 
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
-    cues: tuple[str, ...] = ("licen", "right", "permi", "warrant", "liab", "distribut", "domain")
+    cues: tuple[str, ...] = _CUES
 
     def __post_init__(self) -> None:
         for name, pattern in self.sentences.items():

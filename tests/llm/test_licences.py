@@ -1,9 +1,12 @@
 """Licence sentences and the rules over them. The holders named here are made up."""
 
+from dataclasses import replace
+from itertools import product
+
 import pytest
 
 from marketgraph.llm import jobs
-from marketgraph.llm.licence_catalogue import Catalogue, Rule
+from marketgraph.llm.licence_catalogue import COMMON_LICENCES, Catalogue, Rule
 from marketgraph.llm.licences import scan_licences
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import assert_rows
@@ -73,6 +76,28 @@ def test_notices_odd_rows_and_near_misses(spark):
     assert_rows(found.drop("sentences"), [(doc_id, *case[1:]) for doc_id, case in numbered])
 
 
+def test_the_cues_hide_no_notice_that_lacks_the_word_license(spark):
+    verbs = "licensed", "released", "distributed", "published", "available", "provided"
+    forms = "{} under {}.", "Hello. This work is {} under {}. Bye.", "a = 1\n# {} UNDER {}\nb = 2"
+    names = {
+        "CC BY-NC 4.0": (["CC-BY-NC-4.0"], "non-commercial"),
+        "CC BY-SA 4.0": (["CC-BY-SA-4.0"], "copyleft"),
+        "GPLv3": (["GPL-3.0-only"], "copyleft"),
+        "MIT": (["MIT"], "permissive"),
+    }
+    cases = [(form.format(v, name), names[name]) for form, v, name in product(forms, verbs, names)]
+    # With a cue elsewhere in the text or in the sentence, the stricter notice must still count.
+    both = ["MIT", "GPL-3.0-only"], "copyleft"
+    cases += [(f"Licensed under MIT{end}Released under GPLv3", both) for end in (". ", "\n")]
+    docs = corpus(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    found = scan_licences(docs)
+    expected = [(doc_id, *verdict, []) for doc_id, (_, verdict) in enumerate(cases)]
+    assert_rows(found.drop("sentences"), expected)
+    # Every text holds the empty cue, so nothing is spared the matcher.
+    unfiltered = scan_licences(docs, replace(COMMON_LICENCES, cues=("",)))
+    assert_rows(found, unfiltered.collect())
+
+
 def test_the_job_finds_every_licence_line_without_python_or_a_shuffle(spark, medium, capsys):
     expected = [
         (doc_id, sorted(name for line, name in ONE_LINERS.items() if line in text))
