@@ -16,7 +16,8 @@ class PerplexityFilter:
     One trusted text in ``held_out_every`` is left out of training, together with its copies. The
     threshold of a language is the ``quantile`` of their perplexities, times ``tolerance``. A
     document must exceed it by ``standard_errors`` of its own estimate, so that a short one is not
-    rejected for a single odd word.
+    rejected for a single odd word. Short junk has the largest errors of all, so this allowance ends
+    at ``max_allowance`` times the threshold.
     """
 
     order: int = 5
@@ -24,6 +25,7 @@ class PerplexityFilter:
     quantile: float = 0.9
     tolerance: float = 1.1
     standard_errors: float = 3.0
+    max_allowance: float = 2.0
 
 
 def classify(
@@ -49,8 +51,9 @@ def classify(
         .groupBy("lang")
         .agg((F.exp(quantile) * method.tolerance).alias("threshold"))
     )
-    at_least = F.col("perplexity") * F.exp(-method.standard_errors * F.col("standard_error"))
-    passes = F.coalesce(at_least <= F.col("threshold"), F.lit(True)) & (F.col("n_bytes") > 0)
+    allowance = F.exp(method.standard_errors * F.col("standard_error"))
+    limit = F.col("threshold") * F.least(allowance, F.lit(method.max_allowance))
+    passes = F.coalesce(F.col("perplexity") <= limit, F.lit(True)) & (F.col("n_bytes") > 0)
     return lookup_join(scores, thresholds, ["lang"], "left").select(
         "doc_key", "doc_id", "lang", "perplexity", "threshold", passes.alias("is_kept")
     )

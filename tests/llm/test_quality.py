@@ -93,6 +93,20 @@ def test_unseen_good_documents_stay_and_junk_goes(spark, medium):
     assert sum(good) >= 0.98 * len(good) and sum(junk) <= 0.25 * len(junk)
 
 
+def test_a_short_text_may_exceed_the_threshold_but_not_several_times(spark, medium):
+    # Made up for the test: scraps of markup, and short sentences in the corpus's invented words.
+    junk = ["The and | of the | it. |", "Ourere | ertible | thheedre. |", "It is the ###"]
+    clean = ["Edstou reinan ed for.", "Ouat thntthea.", "Th eron atst tiorre edhe it."]
+    added = table(spark, [(-n, text, "en") for n, text in enumerate(junk + clean, 1)], SCHEMA)
+    docs = jobs.read(spark, medium, "documents").select(added.columns).union(added)
+    found = quality.classify(docs, jobs.trusted_ids(spark, medium)).collect()
+    short = sorted((row for row in found if row.doc_id < 0), key=lambda row: -row.doc_id)
+    assert all(row.perplexity > 2 * row.threshold for row in short[: len(junk)])
+    assert any(row.perplexity > row.threshold for row in short[len(junk) :])
+    assert [row.is_kept for row in short] == [False] * len(junk) + [True] * len(clean)
+    assert all(row.perplexity <= 2 * row.threshold for row in found if row.is_kept)
+
+
 def test_an_empty_table(spark):
     nothing = table(spark, [], SCHEMA)
     assert quality.classify(nothing, nothing).count() == 0
