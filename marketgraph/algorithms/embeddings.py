@@ -1,9 +1,18 @@
 """Short vectors for nodes, close together where the nodes' surroundings overlap."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import both_ways, build_network, sending, walkable
+from marketgraph.algorithms.network import (
+    both_ways,
+    bounded_passes,
+    build_network,
+    receiving,
+    sending,
+    walkable,
+)
 from marketgraph.functions.hashing import noise
 from marketgraph.sources.scratch import Scratch
 
@@ -14,21 +23,24 @@ def embed_nodes(edges: DataFrame, dimensions: int = 32, steps: int = 6, seed: in
     This is FastRP (Chen et al., 2019): random vectors are repeatedly averaged over neighbours,
     which projects each node's random-walk profile without ever forming it. Walks alternate between
     users and products, so the last two steps are added up to put both in one space. No model is
-    held in one place.
+    held in one place, and the disks hold the messages of only one step at a time.
     """
     scratch = Scratch(edges.sparkSession, "embeddings")
     network = build_network(walkable(edges), scratch)
     axes = [f"axis_{number}" for number in range(dimensions)]
-    vectors = network.nodes.select(
-        "node", *(noise(f"{seed}/{axis}", "node_id").cast("float").alias(axis) for axis in axes)
-    )
+    drawn = {axis: noise(f"{seed}/{axis}", "node_id").cast("float") for axis in axes}
+    ids = network.nodes.select("node", "node_id")
     arcs = both_ways(network.links.withColumn("weight", F.log1p("weight")), "weight")
-    with sending(arcs, network.nodes) as send:
+    receive, average = receiving(network.nodes), partial(_mean_direction, axes=axes)
+    with bounded_passes(network.nodes), sending(arcs, network.nodes) as send:
+        previous = ids.withColumns(drawn).drop("node_id")
+        # A random vector follows from its id, so the first step sends only that.
+        vectors = scratch.save(receive(send(ids), lambda sent: average(sent.withColumns(drawn))))
         for _ in range(steps - 1):
-            vectors = _mean_direction(send(vectors), axes)
-        vectors = scratch.save(vectors)
-        last_two = vectors.union(_mean_direction(send(vectors), axes))
-        blended = _mean_direction(last_two.withColumn("weight", F.lit(1.0)), axes)
+            scratch.discard(previous)
+            previous, vectors = vectors, scratch.save(receive(send(vectors), average))
+        last_two = previous.union(vectors).repartition("node")
+        blended = average(last_two.withColumn("weight", F.lit(1.0)))
         return scratch.finish(
             network.nodes.join(blended, "node").select("node_id", F.array(*axes).alias("embedding"))
         )

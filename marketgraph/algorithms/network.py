@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.operators.graph import edge_ends
-from marketgraph.operators.skew import Salting, lookup_join, shuffle_partitions
+from marketgraph.operators.skew import MIN_SHARD_ROWS, Salting, lookup_join, shuffle_partitions
+from marketgraph.session import bounded_tasks, settings
 from marketgraph.sources.scratch import Scratch
 
 # Joins node state, keyed by ``node``, to the arcs that leave those nodes.
 Send = Callable[[DataFrame], DataFrame]
+# Brings messages to their ``node`` and applies an aggregation whose keys include it.
+Receive = Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Network(NamedTuple):
@@ -101,3 +106,39 @@ def sending(arcs: DataFrame, senders: DataFrame) -> Iterator[Send]:
         yield send
     finally:
         resident.unpersist()
+
+
+def count_arcs(nodes: DataFrame) -> int:
+    """The number of arcs, given the ``degree`` of each node."""
+    return nodes.agg(F.sum("degree")).first()[0] or 0
+
+
+@contextmanager
+def bounded_passes(nodes: DataFrame) -> Iterator[None]:
+    """Size tasks by the nodes' ``degree``, and free the shuffle files of a pass once it is saved.
+
+    Spark would otherwise keep those of all passes until the driver happens to collect its garbage.
+    """
+    spark = nodes.sparkSession
+    with bounded_tasks(spark, count_arcs(nodes)), settings(spark, _RELEASE_SHUFFLES):
+        yield
+
+
+def receiving(receivers: DataFrame) -> Receive:
+    """Aggregate messages after a single shuffle by ``node``, given the ``degree`` of each.
+
+    Most nodes get too few messages from any one task for combining them there to pay. That is done
+    only for hubs, which get more than half of a core's share and would hold up the pass.
+    """
+    cores = receivers.sparkSession.sparkContext.defaultParallelism
+    most = max(count_arcs(receivers) / (2 * cores), MIN_SHARD_ROWS)
+    hubs = [row.node for row in receivers.where(F.col("degree") > most).select("node").collect()]
+
+    def receive(messages: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not hubs:
+            return aggregate(messages.repartition("node"))
+        is_hub = F.col("node").isin(hubs)
+        others = aggregate(messages.where(~is_hub).repartition("node"))
+        return others.union(aggregate(messages.where(is_hub)))
+
+    return receive

@@ -1,7 +1,9 @@
 """Session settings. Library users can bring their own session instead."""
 
+import math
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# What one task of a bounded step takes on: compressed bytes of a file or a shuffle, and rows.
+TASK_BYTES = 16 << 20
+TASK_ROWS = 250_000
+_TASK_SIZES = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def session_builder(name: str = "marketgraph") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and folders are the launcher's."""
@@ -32,3 +39,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def bounded_tasks(spark: SparkSession, nb_rows: int = 0) -> AbstractContextManager:
+    """Within a block that shuffles so many rows, more data means more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and ids take about ten times as much in a hash table or
+    a sort. Where the session's own settings give smaller tasks, they stay.
+    """
+    values = {key: min(_in_bytes(spark.conf.get(key)), TASK_BYTES) for key in _TASK_SIZES}
+    partitions = "spark.sql.shuffle.partitions"
+    values[partitions] = max(int(spark.conf.get(partitions)), math.ceil(nb_rows / TASK_ROWS))
+    return settings(spark, {key: str(value) for key, value in values.items()})
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
