@@ -59,3 +59,20 @@ def test_hubs_get_the_same_embedding_from_partial_sums(spark, monkeypatch):
     plain = vectors()
     monkeypatch.setattr(network, "MIN_SHARD_ROWS", 8)
     assert np.allclose(vectors(), plain, atol=1e-6)
+
+
+def test_credit_is_sent_only_towards_the_source(spark, monkeypatch):
+    delivered, credit_paths = [], betweenness._credit_paths
+
+    def record(levels, searches, send, scratch):
+        sent = send(levels[2]).select(*searches).collect()
+        delivered.extend(value for row in sent for value in row if value is not None)
+        return credit_paths(levels, searches, send, scratch)
+
+    monkeypatch.setattr(betweenness, "_credit_paths", record)
+    monkeypatch.setattr(betweenness, "_WORD_BITS", 3, raising=False)
+    edges = chain(*"abcde")
+    found = betweenness.betweenness(table(spark, edges, EDGE_SCHEMA))
+    assert_rows(found.select("node_id", "betweenness"), exact_betweenness(edges).items())
+    # Six ordered pairs lie two steps apart, each with one way back.
+    assert delivered == [1.0] * 6
