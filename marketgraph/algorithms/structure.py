@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import both_ways, build_network, relabel, undirected_links
+from marketgraph.algorithms.network import (
+    both_ways,
+    bounded_passes,
+    build_network,
+    relabel,
+    sending,
+    undirected_links,
+)
 from marketgraph.operators.graph import Graph, edge_ends
 from marketgraph.operators.skew import lookup_join
 from marketgraph.sources.scratch import Scratch
@@ -65,29 +72,30 @@ def k_core(edges: DataFrame, k: int = 3) -> DataFrame:
     """The largest set of ids in which each has ``k`` neighbours, with their neighbour counts.
 
     Weak nodes are peeled off until none is left. Only the counts are rewritten in a pass; the
-    links are just scanned for the neighbours of the nodes that left.
+    links are shuffled once, and then just scanned for the neighbours of the nodes that left.
     """
     scratch = Scratch(edges.sparkSession, "core")
-    arcs = edge_ends(scratch.save(undirected_links(edges).drop("weight")))
-    is_weak = F.col("core_neighbours") < k
-    pending = arcs.groupBy("node_id").agg(
-        F.count("*").alias("nb_neighbours"), F.count("*").alias("core_neighbours")
+    arcs = both_ways(scratch.save(undirected_links(edges).drop("weight")))
+    is_weak = F.col("remaining") < k
+    degrees = arcs.groupBy(F.col("src").alias("node")).agg(
+        F.count("*").alias("degree"), F.count("*").alias("remaining")
     )
-    members = pending
-    while True:
-        saved, measured = scratch.save_measuring(pending, weak=F.count_if(is_weak))
-        scratch.discard(members)
-        members = saved
-        if not measured["weak"]:
-            return scratch.finish(members)
-        leaving = members.where(is_weak).select(F.col("node_id").alias("other_id"))
-        losses = lookup_join(arcs, leaving, ["other_id"], "left_semi").groupBy("node_id").count()
-        pending = (
-            members.where(~is_weak)
-            .join(losses, "node_id", "left")
-            .withColumn("core_neighbours", F.col("core_neighbours") - F.zeroifnull("count"))
-            .drop("count")
-        )
+    members, measured = scratch.save_measuring(degrees, weak=F.count_if(is_weak))
+    with bounded_passes(members), sending(arcs, members) as send:
+        while measured["weak"]:
+            leaving = members.where(is_weak).select("node")
+            # Saved, the few losses of a late pass are seen to be small, and the members stay put.
+            losses = scratch.save(send(leaving).groupBy("node").count())
+            staying, measured = scratch.save_measuring(
+                members.where(~is_weak)
+                .join(losses, "node", "left")
+                .withColumn("remaining", F.col("remaining") - F.zeroifnull("count"))
+                .drop("count"),
+                weak=F.count_if(is_weak),
+            )
+            scratch.discard(members, losses)
+            members = staying
+    return scratch.finish(members).toDF("node_id", "nb_neighbours", "core_neighbours")
 
 
 def _merge_targets(links: DataFrame) -> DataFrame:

@@ -76,3 +76,12 @@ def test_credit_is_sent_only_towards_the_source(spark, monkeypatch):
     assert_rows(found.select("node_id", "betweenness"), exact_betweenness(edges).items())
     # Six ordered pairs lie two steps apart, each with one way back.
     assert delivered == [1.0] * 6
+
+
+def test_peeling_does_not_shuffle_the_links_again(spark, configure, written_plans):
+    configure(NO_BROADCAST)
+    core = structure.k_core(table(spark, chain(*"abcadef"), EDGE_SCHEMA), k=2)
+    assert_rows(core, [("a", 3, 2), ("b", 2, 2), ("c", 2, 2)])
+    assert core.columns == ["node_id", "nb_neighbours", "core_neighbours"]
+    is_resident = ["InMemoryTableScan" in plan for plan in written_plans if "stack(" in plan]
+    assert is_resident == [False, True, True, True]
