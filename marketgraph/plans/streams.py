@@ -204,7 +204,9 @@ def rebuild_live_store(spark: SparkSession, tables: str) -> DataFrame:
             live.history.compact()
             live.rebuild()
     live = LiveGraph(spark, root)
-    return audit.weights_against_history(live.store.read(EDGES), live.history.read())
+    # The comparison adds up the snapshot's parts itself, which saves shuffling them twice.
+    published = live.store.scan(EDGES, live.store.latest())
+    return audit.weights_against_history(published, live.history.read())
 
 
 REBUILD_LIVE_STORE_SQL = f"""

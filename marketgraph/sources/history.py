@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.times import utc_date
 from marketgraph.schemas import EVENT_SCHEMA, HISTORY_SCHEMA
+from marketgraph.session import bounded_tasks, settings
 from marketgraph.sources.folders import Location
 from marketgraph.sources.pieces import Intake
-from marketgraph.sources.versions import Table, Version, VersionedTables, publish_table
+from marketgraph.sources.versions import DENSE_FILES, Table, Version, VersionedTables, publish_table
 
 # A stream numbers its batches from 0.
 BEFORE_THE_STREAM = -1
+# About a megabyte of events, which is also the least that Spark aims for when it rebalances.
+_MIN_FILE_ROWS = 50_000
 
 
 def _by_day(history: DataFrame) -> DataFrame:
@@ -18,6 +21,18 @@ def _by_day(history: DataFrame) -> DataFrame:
     return history.withColumn("event_date", utc_date("event_time")).hint("rebalance", "event_date")
 
 
+def _by_day_if_scattered(history: DataFrame) -> DataFrame:
+    """Like :func:`_by_day`, but rows that give few or large files as they lie are not shuffled."""
+    dated = history.withColumn("event_date", utc_date("event_time"))
+    days = (
+        dated.withColumn("task", F.spark_partition_id())
+        .groupBy("event_date")
+        .agg(F.count_distinct("task").alias("files"), F.count("*").alias("rows"))
+    )
+    extra_files, rows = days.agg(F.sum(F.col("files") - 1), F.sum("rows")).first()
+    return dated if rows and extra_files * _MIN_FILE_ROWS <= rows else _by_day(history)
+
+
 DAILY_HISTORY = Table(
     "events", f"{HISTORY_SCHEMA}, event_date date", _by_day, partition_by=("event_date",)
 )
@@ -76,13 +91,15 @@ class History:
         version = self.archive.latest()
         loaded = version.notes["loaded"] if version else {}
         if taken := Intake(*loaded.get(source, ())).take(earlier, source):
-            self._archive(taken[0], _compacted(version), {**loaded, source: taken[1]})
+            with bounded_tasks(earlier.sparkSession):
+                dated = _by_day_if_scattered(taken[0])
+                self._archive(dated, _compacted(version), {**loaded, source: taken[1]})
 
     def compact(self) -> None:
         """Copy the batches since the last compaction to the archive, and read them from there."""
         version, last = self.archive.latest(), self.last_batch()
         if last > _compacted(version):
-            due = self._batches(_compacted(version), last)
+            due = _by_day(self._batches(_compacted(version), last))
             self._archive(due, last, version.notes["loaded"] if version else {})
 
     def reclaimable(self) -> list[Location]:
@@ -99,9 +116,10 @@ class History:
     def _folders(self) -> dict[int, Location]:
         return {int(name.partition("=")[2]): self._root / name for name in self._root.names()}
 
-    def _archive(self, events: DataFrame, through: int, loaded: dict) -> None:
+    def _archive(self, dated: DataFrame, through: int, loaded: dict) -> None:
         part = self.archive.new_part()
-        self.archive.write(part, DAILY_HISTORY, _by_day(events))
+        with settings(dated.sparkSession, DENSE_FILES):
+            self.archive.write(part, DAILY_HISTORY, dated)
         self.archive.publish(part, through, notes={"loaded": loaded})
 
 

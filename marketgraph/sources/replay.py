@@ -61,7 +61,7 @@ def deliveries(rows: DataFrame, delivery: Column) -> Iterator[DataFrame]:
     folder = work_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path)
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path, compression="zstd")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
         (waiting / name).move_to(inbox / name)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marketgraph import schemas
 from marketgraph.operators import graph, merging
 from marketgraph.operators.graph import Graph
+from marketgraph.session import bounded_tasks, settings
 from marketgraph.sources.pieces import GRAPH_COLUMNS, Intake, checksum
 from marketgraph.sources.scratch import Scratch, temporary_work
-from marketgraph.sources.versions import Table, Version, VersionedTables
+from marketgraph.sources.versions import DENSE_FILES, Table, Version, VersionedTables
 
 
 def _highest_degrees(nodes: DataFrame) -> DataFrame:
@@ -99,7 +100,10 @@ class GraphStore(VersionedTables):
                     f"cannot tell which of the events streamed into {self.root.path} this history "
                     "holds; load it into the application's history and rebuild from that"
                 )
-        return self._add(history, streamed, onto=None)
+        spark = history.sparkSession
+        # Every event gives two ties.
+        with bounded_tasks(spark, 2 * history.count()), settings(spark, DENSE_FILES):
+            return self._add(history, streamed, onto=None)
 
     def add_batch(self, events: DataFrame, batch_id: int) -> Version:
         """Publish the graph with the stream's events up to this batch, unless it has them already.
@@ -123,7 +127,7 @@ class GraphStore(VersionedTables):
         stored = Graph(self.scan(NODES, onto), self.scan(EDGES, onto))
         with temporary_work():
             ties, added = Scratch(self.spark, "ties").save_measuring(
-                graph.collapse_ties(watched),
+                graph.collapse_ties(watched).sortWithinPartitions(*EDGES.order),
                 ties=F.count("*"),
                 checksum=checksum(*schemas.EDGE_KEY, times=F.col("weight")),
             )

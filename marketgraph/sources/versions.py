@@ -26,6 +26,8 @@ from marketgraph.sources.folders import Location
 PARTS_PER_FOLD = 8
 # In a sorted table, a lookup reads one page of this many rows for each key and file.
 _ROWS_PER_PAGE = 2048
+# For writes of a whole history or graph, where the smaller files are worth the slower codec.
+DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 # The parts that this process has made and not yet removed. Their names are unique across stores.
 _made_here: set[str] = set()

@@ -85,3 +85,20 @@ def test_peeling_does_not_shuffle_the_links_again(spark, configure, written_plan
     assert core.columns == ["node_id", "nb_neighbours", "core_neighbours"]
     is_resident = ["InMemoryTableScan" in plan for plan in written_plans if "stack(" in plan]
     assert is_resident == [False, True, True, True]
+
+
+@pytest.mark.parametrize("tasks, is_shuffled", [(1, False), (4, True)])
+def test_a_loaded_history_is_shuffled_only_to_avoid_small_files(
+    spark, tmp_path, written_plans, tasks, is_shuffled
+):
+    events = history(spark, [event(n % 2 * 86400, f"usr_{n}") for n in range(40)])
+    earlier = Scratch(spark, "test").save(events.repartition(tasks))
+    stored = History(spark, str(tmp_path))
+    stored.load(earlier, "earlier")
+    assert ("Exchange" in written_plans[-1]) == is_shuffled
+    assert len(stored.read().inputFiles()) == 2
+    assert_rows(stored.read(), rows_of(events))
+
+
+def test_a_resumed_graph_meets_its_history_in_one_shuffle(spark, awkward):
+    assert plan_of(JOBS["rebuild_live_store"](spark, awkward)).count("Exchange") == 1
