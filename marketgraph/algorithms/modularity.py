@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketgraph.algorithms.network import (
     both_ways,
     build_network,
+    receiving,
     relabel,
     sending,
     undirected_links,
@@ -86,6 +87,20 @@ def _local_moves(
     state = nodes.select("node", "strength", "turns", F.col("node").alias("community"))
     # The gains of staying at home add up to the modularity, but for a constant.
     at_home, visited = F.max(F.when(F.col("is_home"), F.col("gain"))).alias("at_home"), []
+    best = F.max(F.struct("gain", "is_home", "community"))["community"]
+
+    def choose(offered: DataFrame) -> DataFrame:
+        options = offered.groupBy("node", "turns", "community").agg(
+            gain.alias("gain"), is_home.alias("is_home"), own_strength.alias("strength")
+        )
+        return options.groupBy("node").agg(
+            own_strength.alias("strength"),
+            F.max("turns").alias("turns"),
+            best.alias("community"),
+            at_home,
+        )
+
+    receive = receiving(nodes)
     with sending(arcs, nodes) as send:
         for sweep in count():
             moves = F.bit_get("turns", F.lit(sweep // 2 % 64)) == sweep % 2
@@ -95,15 +110,9 @@ def _local_moves(
             )
             offers = lookup_join(state.select("node", "community"), communities, ["community"])
             is_open = ~F.col("may_vanish") | (F.col("src") < F.col("node"))
-            options = (
-                send(offers)
-                .where((F.col("src") == F.col("node")) | (moves & is_open))
-                .groupBy("node", "turns", "community")
-                .agg(gain.alias("gain"), is_home.alias("is_home"), own_strength.alias("strength"))
-            )
-            best = F.max(F.struct("gain", "is_home", "community"))["community"]
+            offered = send(offers).where((F.col("src") == F.col("node")) | (moves & is_open))
             moved, measured = scratch.save_measuring(
-                options.groupBy("node", "strength", "turns").agg(best.alias("community"), at_home),
+                receive(offered, choose),
                 score=F.zeroifnull(F.sum("at_home")) / volume,
             )
             visited.append((measured["score"], state))

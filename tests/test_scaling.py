@@ -102,3 +102,16 @@ def test_a_loaded_history_is_shuffled_only_to_avoid_small_files(
 
 def test_a_resumed_graph_meets_its_history_in_one_shuffle(spark, awkward):
     assert plan_of(JOBS["rebuild_live_store"](spark, awkward)).count("Exchange") == 1
+
+
+def test_only_the_options_of_hubs_are_shuffled_twice(spark, written_plans):
+    edges = table(spark, niche_market(niches=2), EDGE_SCHEMA)
+    by_option = re.compile(r"hashpartitioning\(node#\d+L, turns#\d+L, community")
+    plain = rows_of(modularity.segment_hierarchy(edges, tolerance=0.5))
+    assert not any(map(by_option.search, written_plans))
+    with (
+        mock.patch.object(network, "MIN_SHARD_ROWS", 20),
+        mock.patch.object(network, "count_arcs", return_value=0),
+    ):
+        assert_rows(modularity.segment_hierarchy(edges, tolerance=0.5), plain)
+    assert any(map(by_option.search, written_plans))
