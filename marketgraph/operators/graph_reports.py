@@ -9,6 +9,8 @@ from marketgraph.operators.ordering import accumulate, running_sum, top_per_grou
 from marketgraph.operators.view import VISIBLE_NODES, most_connected_first
 from marketgraph.operators.windows import BATCHES_PER_BLOCK
 from marketgraph.schemas import EDGE_KEY, INTENT, LIKE, NODE_KEY, OFFER, PURCHASE
+from marketgraph.session import bounded_tasks
+from marketgraph.sources.scratch import Scratch
 
 _WEIGHT_NAMES = {
     LIKE: "like_weight",
@@ -104,11 +106,15 @@ def top_nodes_by_day(events: DataFrame, k: int = VISIBLE_NODES) -> DataFrame:
 
     Degrees never fall. So a node in a day's top was also among the top of the nodes that changed
     on the day of its own last change. Only those ``k`` contenders per day are carried forward,
-    instead of every node to every day.
+    instead of every node to every day. They are found at once, in tasks of bounded size.
     """
     dated = events.where(F.col("event_time").isNotNull()).withColumn("day", utc_date("event_time"))
     order = most_connected_first()
-    contenders = top_per_group(_degree_changes(dated), ["day"], order, k, "node_rank")
+    # Every event gives two edges.
+    with bounded_tasks(events.sparkSession, 2 * events.count()):
+        contenders = Scratch(events.sparkSession, "contenders").save(
+            top_per_group(_degree_changes(dated), ["day"], order, k, "node_rank")
+        )
     calendar = dated.select("day").distinct().agg(F.collect_list("day")).scalar()
     until = F.col("next_change")
     days_in_force = F.filter(

@@ -115,3 +115,25 @@ def test_only_the_options_of_hubs_are_shuffled_twice(spark, written_plans):
     ):
         assert_rows(modularity.segment_hierarchy(edges, tolerance=0.5), plain)
     assert any(map(by_option.search, written_plans))
+
+
+def widest_shuffles(spark, name, folder, plans):
+    """The most partitions of any shuffle in a job, over 100 events and over 400."""
+    widths = []
+    for size in (100, 400):
+        (folder / str(size)).mkdir()
+        events = [
+            event(n, f"usr_{n // 2}", action=("VOUT", "ACHAT")[n % 2], batch_id=n)
+            for n in range(size)
+        ]
+        tables = write_tables(folder / str(size), event_history=events)
+        plans.clear()
+        assert_matches_sql(JOBS[name](spark, tables), tables, STATEMENTS[name])
+        counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "\n".join(plans))
+        widths.append(max(map(int, counts), default=0))
+    return widths
+
+
+def test_daily_rankings_take_more_tasks_as_events_grow(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    assert widest_shuffles(spark, "daily_top_nodes", tmp_path, written_plans) == [10, 40]
