@@ -8,8 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from marketgraph.functions.times import HOUR
 from marketgraph.operators.journeys import USER_PRODUCT, quick_purchases, timed_actions
 from marketgraph.schemas import INTENT, PURCHASE
+from marketgraph.session import bounded_tasks
 from marketgraph.sources.versions import Table, VersionedTables
-from marketgraph.streaming.repeats import hourly_table, stored_near, unseen, with_hour
+from marketgraph.streaming.repeats import (
+    bounded_lookup,
+    hourly_table,
+    stored_near,
+    unseen,
+    with_hour,
+)
 from marketgraph.streaming.sinks import WITHOUT_PAUSE, Trigger, feed
 
 _PAIR = "user_id string, product_id string"
@@ -34,7 +41,8 @@ class Conversions:
         """Start or resume on a stream of events."""
         actions = timed_actions(events, INTENT, PURCHASE)
         needed = actions.select(*USER_PRODUCT, "action_type", "event_time")
-        return feed(self._store, with_hour(needed), self._add_batch, trigger)
+        with bounded_tasks(events.sparkSession):
+            return feed(self._store, with_hour(needed), self._add_batch, trigger)
 
     def read(self) -> DataFrame:
         """All matches so far."""
@@ -46,7 +54,8 @@ class Conversions:
             return
         known = stored_near(store, _ACTIONS, actions, margin=math.ceil(self._within / HOUR))
         part = store.new_part()
-        new = store.write(part, _ACTIONS, unseen(actions, known))
+        with bounded_lookup(actions, known):
+            new = store.write(part, _ACTIONS, unseen(actions, known))
         of_new_intents = quick_purchases(new, known.union(new), self._within)
         of_known_intents = quick_purchases(known, new, self._within)
         store.write(part, _MATCHES, of_new_intents.union(of_known_intents))

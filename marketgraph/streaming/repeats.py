@@ -4,6 +4,8 @@ The output table is the memory. Streaming state could not be bounded without dro
 and Spark's stateful ``dropDuplicates`` would send all copies of an event to one task.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +15,9 @@ from marketgraph.functions.times import HOUR, slot_start
 from marketgraph.operators.pruning import near_values
 from marketgraph.operators.skew import lookup_join
 from marketgraph.schemas import EVENT_SCHEMA
+from marketgraph.session import bounded_tasks
 from marketgraph.sources.versions import Table, VersionedTables
-from marketgraph.streaming.sinks import WITHOUT_PAUSE, LiveTable, Trigger
+from marketgraph.streaming.sinks import WITHOUT_PAUSE, LiveTable, Trigger, feed
 
 
 def hourly_table(name: str, schema: str) -> Table:
@@ -45,6 +48,11 @@ def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup_join(batch.distinct(), stored, batch.columns, "left_anti")
 
 
+def bounded_lookup(batch: DataFrame, stored: DataFrame) -> AbstractContextManager:
+    """Within a block, spread a batch and the stored rows that it meets over enough tasks."""
+    return bounded_tasks(batch.sparkSession, batch.count() + stored.count())
+
+
 _EVENTS = hourly_table("events", EVENT_SCHEMA)
 
 
@@ -57,12 +65,15 @@ class FirstDeliveries:
     def follow(self, events: DataFrame, trigger: Trigger = WITHOUT_PAUSE) -> StreamingQuery:
         """Start or resume appending the new events. Those without a time are left out."""
         timed = events.select(*StructType.fromDDL(EVENT_SCHEMA).names).dropna(subset="event_time")
-        return self._table.follow(with_hour(timed), self._new_events, trigger)
+        with bounded_tasks(events.sparkSession):
+            return feed(self._table.store, with_hour(timed), self._add_batch, trigger)
 
     def read(self) -> DataFrame:
         """Every event so far, once."""
         store = self._table.store
         return store.scan(_EVENTS, store.latest()).drop("hour")
 
-    def _new_events(self, batch: DataFrame) -> DataFrame:
-        return unseen(batch, stored_near(self._table.store, _EVENTS, batch))
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        known = stored_near(self._table.store, _EVENTS, batch)
+        with bounded_lookup(batch, known):
+            self._table.upsert(unseen(batch, known), batch_id)

@@ -137,3 +137,9 @@ def widest_shuffles(spark, name, folder, plans):
 def test_daily_rankings_take_more_tasks_as_events_grow(spark, tmp_path, monkeypatch, written_plans):
     monkeypatch.setattr(session, "TASK_ROWS", 20)
     assert widest_shuffles(spark, "daily_top_nodes", tmp_path, written_plans) == [10, 40]
+
+
+@pytest.mark.parametrize("name", ["stream_dedupe_events", "stream_intent_to_purchase"])
+def test_lookups_take_more_tasks_as_events_grow(spark, tmp_path, monkeypatch, written_plans, name):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    assert widest_shuffles(spark, name, tmp_path, written_plans) == [10, 40]
